@@ -1 +1 @@
-"""Column expressions: times, labels, rounding, KPIs and the planning formulas."""
+"""Column expressions: times, text, rounding, CSV fields and the planning formulas."""

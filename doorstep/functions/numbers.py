@@ -27,3 +27,11 @@ def share(condition: Column) -> Column:
 def total(amount: Column | str) -> Column:
     """Aggregate: a sum that is zero, not null, when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def log_cell(value: Column, cells_per_unit: int) -> Column:
+    """The number of the cell that holds ``value`` on a signed logarithmic grid.
+
+    Cells keep the order of their values, and any range of doubles needs only a bounded number.
+    """
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * cells_per_unit)

@@ -11,22 +11,17 @@ MICROS_PER_MINUTE = 60_000_000
 HOURS_PER_BUCKET = 4
 
 
-def duration_micros(start: str = "dispatch_time", end: str = "delivered_time") -> Column:
-    """Signed whole microseconds from ``start`` to ``end``, as a double so sums cannot overflow."""
-    seconds = (F.col(end) - F.col(start)).cast("decimal(20,6)").cast("double")
-    return F.rint(seconds * 1e6)
-
-
 def duration_min(start: str = "dispatch_time", end: str = "delivered_time") -> Column:
-    """Signed fractional minutes from ``start`` to ``end``."""
-    return duration_micros(start, end) / MICROS_PER_MINUTE
+    """Signed fractional minutes from ``start`` to ``end``, to the microsecond."""
+    micros = F.call_function("div", F.col(end) - F.col(start), F.expr("INTERVAL 1 MICROSECOND"))
+    return micros / MICROS_PER_MINUTE
 
 
 def mean_minutes(minutes: Column) -> Column:
     """Aggregate: the mean of durations, added up as whole microseconds.
 
     Whole numbers add up to the same total in any order, so equal means come out equal and a
-    rerun on differently split data repeats them.
+    mean that lies exactly between two roundings is recognised as such.
     """
     return F.avg(F.rint(minutes * MICROS_PER_MINUTE)) / MICROS_PER_MINUTE
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import round_half_even, total
+from doorstep.operators.features import scored_profiles
 from doorstep.operators.labels import standardize_zones
 from doorstep.operators.missing import handle_missing
 from doorstep.operators.outliers import flag_outliers, with_timing
@@ -45,6 +46,11 @@ def without_outliers(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~F.col("is_outlier"))
 
 
+def zone_profiles(cleaned: DataFrame) -> DataFrame:
+    """Volume, speed and failed attempts of each zone's plausible records, with standard scores."""
+    return scored_profiles(without_outliers(cleaned), "zone_id")
+
+
 def audit(records: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Metric rows for what each stage of ``clean`` did, and for the gaps that remain."""
     usable = F.count("promised_window_end")

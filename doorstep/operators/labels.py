@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from doorstep.functions.text import strip_white_space
 from doorstep.operators.lookup import Measured, lookup
 from doorstep.operators.ordered import with_position
-from doorstep.schema import ZONE_ALIASES
 from doorstep.scratch import checkpoint
 from doorstep.sources.tables import literal_table
 
@@ -26,7 +25,7 @@ DEFAULT_ALIASES = {
 
 def default_aliases(spark: SparkSession) -> DataFrame:
     """``DEFAULT_ALIASES`` as an alias table."""
-    return literal_table(spark, list(DEFAULT_ALIASES.items()), ZONE_ALIASES)
+    return literal_table(spark, [*DEFAULT_ALIASES.items()], "alias_label string, zone_id string")
 
 
 def standardize_zones(rows: DataFrame, aliases: DataFrame) -> DataFrame:

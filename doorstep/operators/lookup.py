@@ -9,13 +9,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, StringType, StructType
 
+from doorstep.functions.numbers import total
 from doorstep.scratch import checkpoint
 from doorstep.session import broadcast_bytes
 
 # A key is hot if it holds more than one part in this many, so there are fewer hot keys than that.
 _MAX_HOT_KEYS = 1000
+# What a row costs in a hash table, beside its fields.
+_ROW_OVERHEAD_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -25,17 +28,25 @@ class Measured:
     table: DataFrame
     figures: Row
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.figures.n_bytes <= broadcast_bytes(self.table.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The table, marked for a broadcast join if it is small and for a shuffle otherwise."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
+    def where(self, condition: Column | str) -> "Measured":
+        """A part of the table. It keeps the figures of the whole, whose size bounds its own."""
+        return Measured(self.table.where(condition), self.figures)
+
 
 def measure(table: DataFrame, **figures: Column) -> Measured:
     """Compute ``table`` once, and take its size and the given aggregates of it."""
     stored = checkpoint(table)
-    row_bytes = sum((_field_bytes(field) for field in stored.schema), F.lit(8))
-    found = stored.agg(
-        F.count("*").alias("n_rows"),
-        F.coalesce(F.sum(row_bytes), F.lit(0)).alias("n_bytes"),
-        *[figure.alias(name) for name, figure in figures.items()],
-    )
-    return Measured(stored, found.first())
+    wanted = {"n_rows": F.count("*"), "n_bytes": total(_row_bytes(stored.schema))} | figures
+    return Measured(stored, stored.agg(*[c.alias(name) for name, c in wanted.items()]).first())
 
 
 def lookup(
@@ -48,10 +59,8 @@ def lookup(
     rest meet in a shuffle that no key can unbalance.
     """
     measured = table if isinstance(table, Measured) else measure(table)
-    if measured.figures.n_bytes <= broadcast_bytes(rows.sparkSession):
-        joined = rows.join(F.broadcast(measured.table), list(keys), how)
-    elif rows.isStreaming:
-        joined = rows.join(measured.table, list(keys), how)
+    if measured.is_small or rows.isStreaming:
+        joined = rows.join(measured.for_join(), list(keys), how)
     else:
         joined = _join_around_hot_keys(rows, measured.table, list(keys), how)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
@@ -60,22 +69,22 @@ def lookup(
 def _join_around_hot_keys(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str
 ) -> DataFrame:
-    key = F.struct(*keys)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heavy = counts.where(F.col("_rows") > rows.count() / _MAX_HOT_KEYS)
-    hot = F.broadcast(checkpoint(heavy.select(key.alias("_hot"))))
+    key = F.xxhash64(*keys)
+    counts = rows.groupBy(key.alias("_hot")).count()
+    heavy = counts.where(F.col("count") > rows.count() / _MAX_HOT_KEYS)
+    hot = F.broadcast(checkpoint(heavy.select("_hot")))
 
     def part(side: DataFrame, kind: str) -> DataFrame:
         return side.join(hot, key == F.col("_hot"), kind)
 
     hot_rows = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), keys, how)
-    return hot_rows.unionByName(part(rows, "left_anti").join(table.hint("merge"), keys, how))
+    other_rows = part(rows, "left_anti").join(table.hint("merge"), keys, how)
+    return hot_rows.unionByName(other_rows)
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    raise TypeError(f"Cannot measure the nested column {field.name}.")
+def _row_bytes(schema: StructType) -> Column:
+    nested = [field.name for field in schema if not isinstance(field.dataType, AtomicType)]
+    if nested:
+        raise TypeError(f"Cannot measure the nested columns {nested}.")
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    return F.octet_length(F.concat_ws("", *texts)) + (_ROW_OVERHEAD_BYTES + 8 * len(schema))

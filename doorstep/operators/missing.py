@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.ordered import last_known, nulls_last, with_preceding
+from doorstep.functions.nulls import nulls_last
+from doorstep.operators.ordered import last_known, with_preceding
 from doorstep.operators.quantiles import median_of
 from doorstep.schema import UNKNOWN_OUTCOME
 

@@ -6,18 +6,19 @@ within blocks, and a table with one row per block carries what came before into
 The cuts only decide how work is shared; any cuts give the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.nulls import nulls_last
 from doorstep.operators.lookup import lookup
 from doorstep.scratch import checkpoint
 from doorstep.session import task_rows
 
-# Blocks grow with the table, so that the sample and the cuts do not.
-_MAX_BLOCKS = 32_768
+# Blocks grow with the table, so that the sample and the broadcast cuts do not.
+_MAX_BLOCKS = 131_072
 _SAMPLES_PER_BLOCK = 16
 # Blocks are hashed to tasks, and several small ones per task even out better than one large.
 _BLOCKS_PER_TASK = 8
@@ -32,6 +33,10 @@ class Running:
     of_block: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def of(self, column: str) -> "Running":
+        """The same aggregate of another column."""
+        return Running(F.col(column), self.in_window, self.of_block, self.combine)
+
 
 def running_total(value: Column) -> Running:
     """The sum of ``value``."""
@@ -58,11 +63,6 @@ def last_known(value: Column) -> Running:
     )
 
 
-def nulls_last(value: Column) -> list[Column]:
-    """Ascending sort keys that put the nulls of ``value`` at the end."""
-    return [value.isNull(), value]
-
-
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **running: Running
 ) -> DataFrame:
@@ -73,27 +73,21 @@ def with_preceding(
     """
     blocked = _cut_large_groups(rows, keys, order)
     if blocked is None:
-        earlier = _earlier_rows(keys, order)
-        return rows.withColumns({n: r.in_window(r.value).over(earlier) for n, r in running.items()})
+        return _in_windows(rows, keys, order, running)
 
     block = [*keys, "_block"]
-    earlier_blocks = _earlier_rows(keys, ["_block"])
-    carried = (
+    across = {f"_{name}": aggregate.of(f"_{name}") for name, aggregate in running.items()}
+    per_block = (
         blocked.where("_is_cut")
         .groupBy(*block)
-        .agg(*[r.of_block(r.value).alias(n) for n, r in running.items()])
-        .select(
-            *block,
-            *[r.in_window(F.col(n)).over(earlier_blocks).alias(f"_{n}") for n, r in running.items()],
-        )
-    )
-    earlier = _earlier_rows(block, order)
-    within = blocked.withColumns(
-        {n: r.in_window(r.value).over(earlier) for n, r in running.items()}
-    )
-    return lookup(within, carried, block).select(
-        *rows.columns, *[r.combine(F.col(f"_{n}"), F.col(n)).alias(n) for n, r in running.items()]
+        .agg(*[each.of_block(each.value).alias(f"_{name}") for name, each in running.items()])
     )
+    carried = _in_windows(per_block, keys, ["_block"], across)
+    combined = [
+        each.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, each in running.items()
+    ]
+    within = _in_windows(blocked.drop("_place"), block, order, running)
+    return lookup(within, carried, block).select(*rows.columns, *combined)
 
 
 def with_position(
@@ -110,14 +104,34 @@ def ranked(report: DataFrame, by: Column, tie_break: str) -> DataFrame:
     return placed.withColumn("sort_position", F.col("sort_position").cast("int"))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def quick_keys(keys: Sequence[str]) -> list[Column | str]:
+    """``keys`` led by their hash, for windows that only need equal keys to be adjacent.
+
+    Spark sorts on the first eight bytes and compares whole rows when those tie, which they
+    nearly always do for ids such as ``VAN-000123``.
+    """
+    return [F.xxhash64(*keys), *keys] if keys else []
+
+
+def _in_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    running: Mapping[str, Running],
+) -> DataFrame:
+    window = Window.partitionBy(*quick_keys(keys)).orderBy(*order)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    # Shuffling by the bare keys lets a later grouping by them reuse this shuffle.
+    together = rows.repartition(*keys) if keys else rows
+    return together.withColumns(
+        {name: each.in_window(each.value).over(earlier) for name, each in running.items()}
+    )
 
 
 def _cut_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame | None:
-    """``rows`` with the ``_block`` of their group, or None if no group needs cutting."""
+    """``rows`` with the ``_block`` of their group, or None if every group fits in a task."""
     limit, n_rows = task_rows(rows.sparkSession), rows.count()
     if n_rows <= limit:
         return None
@@ -125,10 +139,11 @@ def _cut_large_groups(
     block_rows = max(limit / _BLOCKS_PER_TASK, n_rows / _MAX_BLOCKS, _SAMPLES_PER_BLOCK)
     placed = rows.withColumn("_place", F.struct(*order))
     sample = placed.select(*keys, "_place").sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("_place")), lambda _, i: (i + 1) % _SAMPLES_PER_BLOCK == 0
+    spaced = F.expr(
+        f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {_SAMPLES_PER_BLOCK} = 0)"
     )
-    cuts = checkpoint(sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0))
+    is_large = F.size("_cuts") * block_rows >= limit
+    cuts = checkpoint(sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(is_large))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if most_cuts is None:
         return None
@@ -142,10 +157,9 @@ def _cut_large_groups(
 
 def _count_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:
     """A binary search of ``_cuts``, unrolled so that it stays inside generated code."""
-    block = F.col("_block")
     placed = placed.withColumns({"_block": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
     for power in reversed(range(most_cuts.bit_length())):
-        further = block + 2**power
-        passed = F.get("_cuts", further - 1) <= F.col("_place")
-        placed = placed.withColumn("_block", F.when(passed, further).otherwise(block))
+        further = f"_block + {2**power}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, _block)")
+        placed = placed.withColumn("_block", step)
     return placed.drop("_cuts")

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.times import duration_min, hour_bucket
 from doorstep.operators.lookup import lookup
-from doorstep.operators.quantiles import OUTER_QUARTILES, approx_quantiles, exact_quantiles
+from doorstep.operators.quantiles import (
+    DEFAULT_ACCURACY,
+    OUTER_QUARTILES,
+    approx_quantiles,
+    exact_quantiles,
+)
 
 SEGMENT = ("zone_id", "dispatch_hour_bucket")
 FENCES = ("lower_fence", "upper_fence")
@@ -32,7 +37,7 @@ def duration_fences(timed: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
 
 
 def estimate_fences(
-    timed: DataFrame, factor: float = IQR_FACTOR, accuracy: int = 1000
+    timed: DataFrame, factor: float = IQR_FACTOR, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
     """Fences from estimated quartiles, with the exact number of durations outside them."""
     quartiles = approx_quantiles(timed, SEGMENT, F.col("duration_min"), OUTER_QUARTILES, accuracy)

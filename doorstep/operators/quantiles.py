@@ -1,19 +1,23 @@
-"""Quantiles per group, exact or estimated, without holding a group's values in one task.
+"""Quantiles per group, exact or estimated, without holding a large group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, and nearly
-every duration is distinct. Here the values are counted in the cells of a grid instead. Running
-counts show which few cells hold the wanted ranks, and only those cells are counted again, more
-finely, until each rank falls on a known value. Every pass is a scan and a combinable count.
+every duration is distinct, so it serves only for input that fits in a task. Beyond that, values
+are counted in the cells of a grid. Running counts show which few cells hold the wanted ranks,
+and only those are counted again, more finely, until each rank falls on a known value. Every pass
+is a scan and a count that tasks combine before the shuffle.
+
+A cell is a row with its group's size ``n``, its smallest and largest value ``_low`` and
+``_high``, and the zero-based ranks ``_first`` and ``_last`` of those two within the group.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.lookup import Measured, lookup, measure
+from doorstep.functions.nulls import all_known
+from doorstep.functions.numbers import log_cell
+from doorstep.operators.lookup import lookup, measure
 from doorstep.session import task_rows
 
 MEDIAN = {"median": 0.5}
@@ -25,6 +29,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FINE_GRID = 65_536
 COARSE_GRID = 64
 
+# Estimated ranks are off by at most one part in this many.
+DEFAULT_ACCURACY = 1000
+
 _PARTS_PER_CELL = 4096
 
 
@@ -38,34 +45,17 @@ def exact_quantiles(
     """One row per group with its size ``n`` and a column for each of the named ``quantiles``.
 
     Quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``. Rows with a null
-    key or value are left out, and values must be finite. ``rows`` is read two or three times.
+    key or value are left out, and values must be finite. ``rows`` is read several times, so
+    stage it if it is costly.
     """
-    x, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    limit = task_rows(rows.sparkSession)
-    values = _known_values(rows, keys, value).withColumn(
-        "_cell", F.floor(F.signum(x) * F.log1p(F.abs(x)) * grid)
-    )
-    ranks = [edge(_rank(p)) for p in quantiles.values() for edge in (F.floor, F.ceil)]
-    # A cell knows its first and last value, so it is settled unless a rank lies between them.
-    is_open = (low < high) & _any((r > F.col("_first")) & (r < F.col("_last")) for r in ranks)
-    size = F.col("_last") - F.col("_first") + 1
-    part = F.when(size <= limit, x).otherwise(F.floor((x - low) / (high - low) * _PARTS_PER_CELL))
-
-    counted = _count(values, [*keys, "_cell"])
-    sized = counted.withColumn("n", F.sum("_count").over(Window.partitionBy(*keys)))
-    cells = _holding(ranks, sized.withColumn("_first", F.lit(0)), keys, "_cell")
-    while True:
-        found = measure(cells, widest=F.max(F.when(is_open, size)))
-        cells, widest = found.table, found.figures.widest
-        if widest is None:
-            break
-        open_cells = Measured(cells.where(is_open), found.figures)
-        inside = lookup(values, open_cells, [*keys, "_cell"], "inner").where(x.between(low, high))
-        parts = _count(inside, [*keys, "_cell", "n", "_first", part.alias("_part")])
-        cells = cells.where(~is_open).unionByName(_holding(ranks, parts, keys, "_part"))
-        if widest <= limit:
-            break
-    return cells.groupBy(*keys, "n").agg(*[_interpolate(p).alias(n) for n, p in quantiles.items()])
+    values = _known_values(rows, keys, value)
+    if rows.count() <= task_rows(rows.sparkSession):
+        return _per_group(values, keys, F.percentile("_value", list(quantiles.values())), quantiles)
+
+    ranks = [f"{edge}({_rank(p)})" for p in quantiles.values() for edge in ("floor", "ceil")]
+    cells = _settle(values.withColumn("_cell", log_cell(F.col("_value"), grid)), keys, ranks)
+    found = [F.expr(_interpolated(p)).alias(name) for name, p in quantiles.items()]
+    return cells.groupBy(*keys, "n").agg(*found)
 
 
 def approx_quantiles(
@@ -73,15 +63,11 @@ def approx_quantiles(
     keys: Sequence[str],
     value: Column,
     quantiles: Mapping[str, float],
-    accuracy: int,
+    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """As ``exact_quantiles`` in one pass, with ranks that are off by at most ``n / accuracy``."""
     sketch = F.percentile_approx("_value", list(quantiles.values()), accuracy)
-    return (
-        _known_values(rows, keys, value)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), *[sketch[i].alias(name) for i, name in enumerate(quantiles)])
-    )
+    return _per_group(_known_values(rows, keys, value), keys, sketch, quantiles)
 
 
 def median_of(rows: DataFrame, column: str) -> float | None:
@@ -91,45 +77,72 @@ def median_of(rows: DataFrame, column: str) -> float | None:
 
 
 def _known_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    return rows.select(*keys, value.cast("double").alias("_value")).dropna()
-
-
-def _rank(probability: float) -> Column:
-    return probability * (F.col("n") - 1)
+    return rows.select(*keys, value.cast("double").alias("_value")).where(all_known(*keys, "_value"))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+def _per_group(
+    values: DataFrame, keys: Sequence[str], found: Column, quantiles: Mapping[str, float]
+) -> DataFrame:
+    named = [found[index].alias(name) for index, name in enumerate(quantiles)]
+    return values.groupBy(*keys).agg(F.count("*").alias("n"), *named).where("n > 0")
+
+
+def _settle(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """Cells that hold each of ``ranks`` at one of their ends, or hold a single value."""
+    limit = task_rows(values.sparkSession)
+    inner_rank = " OR ".join(f"{rank} > _first AND {rank} < _last" for rank in ranks)
+    is_open = F.expr(f"_low < _high AND ({inner_rank})")
+    size = F.expr("_last - _first + 1")
+    # A cell that fits in a task is cut into single values, and a larger one into equal parts.
+    equal_part = F.expr(f"floor((_value - _low) / (_high - _low) * {_PARTS_PER_CELL})")
+    part = F.when(size <= limit, F.col("_value")).otherwise(equal_part).alias("_part")
+
+    counted = _count(values, [*keys, "_cell"]).withColumns(
+        {"n": F.sum("_count").over(Window.partitionBy(*keys)), "_first": F.lit(0)}
+    )
+    cells = _holding(ranks, counted, keys, "_cell")
+    while True:
+        found = measure(cells, widest=F.max(F.when(is_open, size)))
+        if found.figures.widest is None:
+            return found.table
+        candidates = lookup(values, found.where(is_open), [*keys, "_cell"], "inner")
+        inside = candidates.where("_value BETWEEN _low AND _high")
+        parts = _count(inside, [*keys, "_cell", "n", "_first", part])
+        cells = found.table.where(~is_open).unionByName(_holding(ranks, parts, keys, "_part"))
+        if found.figures.widest <= limit:
+            return cells
 
 
 def _count(values: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
-    return values.groupBy(*cell).agg(
-        F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+    figures = ("count(*) AS _count", "min(_value) AS _low", "max(_value) AS _high")
+    return values.groupBy(*cell).agg(*map(F.expr, figures))
 
 
-def _holding(
-    ranks: Sequence[Column], counted: DataFrame, keys: Sequence[str], order: str
-) -> DataFrame:
-    """The cells that hold one of ``ranks``, with the ranks ``_first`` to ``_last`` they span.
+def _holding(ranks: Sequence[str], counted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Turn counts into ranks, and keep the cells that hold one of ``ranks``.
 
     On input, ``_first`` is the rank at which the stretch that was cut into these cells begins.
     """
     stretch = Window.partitionBy(*keys, "_first").orderBy(order)
-    last = F.col("_first") + F.sum("_count").over(stretch) - 1
     return (
-        counted.withColumn("_last", last)
-        .withColumn("_first", F.col("_last") - F.col("_count") + 1)
-        .where(_any(rank.between(F.col("_first"), F.col("_last")) for rank in ranks))
+        counted.withColumn("_last", F.expr("_first - 1") + F.sum("_count").over(stretch))
+        .withColumn("_first", F.expr("_last - _count + 1"))
+        .where(" OR ".join(f"{rank} BETWEEN _first AND _last" for rank in ranks))
         .select(*keys, "n", "_cell", "_low", "_high", "_first", "_last")
     )
 
 
-def _interpolate(probability: float) -> Column:
-    def value_at(rank: Column) -> Column:
-        value = F.when(rank == F.col("_first"), F.col("_low")).otherwise(F.col("_high"))
-        return F.max(F.when(rank.between(F.col("_first"), F.col("_last")), value))
+def _rank(probability: float) -> str:
+    return f"({float(probability)}D * (n - 1))"
+
+
+def _interpolated(probability: float) -> str:
+    """SQL for one quantile from settled cells, in the very arithmetic of ``percentile``."""
+
+    def value_at(rank: str) -> str:
+        return f"max(if({rank} BETWEEN _first AND _last, if({rank} = _first, _low, _high), NULL))"
 
     rank = _rank(probability)
-    below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
-    return below + (above - below) * (rank - F.floor(rank))
+    below, above = value_at(f"floor{rank}"), value_at(f"ceil{rank}")
+    between = f"(ceil{rank} - {rank}) * {below} + ({rank} - floor{rank}) * {above}"
+    return f"if({below} = {above}, {below}, {between})"

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.ordered import with_position
+from doorstep.functions.nulls import all_known
+from doorstep.operators.ordered import quick_keys, with_position
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -16,7 +17,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     Spark turns a rank filter into a group limit that also runs before the shuffle, so each
     task sends one row per key, however often the key occurs.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*quick_keys(keys)).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
@@ -28,7 +29,7 @@ def top_per_group(
     Beyond the size up to which Spark trims groups before the shuffle, large groups are numbered
     in blocks instead. Rows with a null key are left out.
     """
-    rows = rows.dropna(subset=list(keys))
+    rows = rows.where(all_known(*keys))
     if size <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         placed = rows.withColumn("sort_position", place)

@@ -75,6 +75,15 @@ ZONES = StructType(
 )
 ZONE_ALIASES = StructType(_fields(alias_label=StringType(), zone_id=StringType()))
 
+TABLES = {
+    "deliveries": DELIVERIES,
+    "delivery_scans": SCANS,
+    "delivery_csv_lines": EXPORT_LINES,
+    "analysis_deliveries": ANALYSIS,
+    "zones": ZONES,
+    "zone_aliases": ZONE_ALIASES,
+}
+
 # Values of ``delivery_outcome``; the last is only ever written by cleaning.
 DELIVERED = "DELIVERED"
 REDELIVERY_REQUIRED = "REDELIVERY_REQUIRED"

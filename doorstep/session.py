@@ -11,19 +11,23 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.doorstep.taskRows"
 BROADCAST_BYTES = "spark.doorstep.broadcastBytes"
 
+# Results never depend on these; they only make a session that we start ourselves faster.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column costs milliseconds per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(name: str = "doorstep") -> SparkSession:
     """The running session or a new one; master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def task_rows(spark: SparkSession) -> int:
-    """How many rows one task may put in order before it pays to spread them over several."""
-    return int(spark.conf.get(TASK_ROWS, "250000"))
+    """How many rows of one group a task may put in order before they are spread over several."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

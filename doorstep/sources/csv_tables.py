@@ -3,11 +3,15 @@
 For CSV written by other systems, whose lines may be broken, see ``sources.exports``.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from doorstep.functions.csv_fields import null_if_missing
+from doorstep.session import in_parallel
 from doorstep.sources.files import require_input
 
 # RFC 4180 quoting, untrimmed text and full microseconds; Spark's defaults give none of these.
@@ -33,6 +37,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build the named reports side by side, write each as ``<folder>/<name>``, and return them."""
+
+    def write(name: str) -> DataFrame:
+        report = reports[name]()
+        write_csv(report, f"{folder}/{name}")
+        return report
+
+    written = in_parallel(spark, *[partial(write, name) for name in reports])
+    return dict(zip(reports, written, strict=True))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV by column position. Empty fields and NaN are null; a bad value fails."""
     require_input(spark, path, "CSV files")

@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop's file system API, so that any Spark path works."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,28 +9,37 @@ class MissingInputError(FileNotFoundError):
     """A job was pointed at a path that holds no data."""
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = _locate(spark, path)
     return system.exists(located)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, located = _locate(spark, pattern)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, located = _locate(spark, path)
+    return system.isFile(located)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within ``folder`` that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, located = _locate(spark, f"{literal}/{pattern}")
     return [found.getPath().toString() for found in system.globStatus(located) or ()]
 
 
+def require_folder(spark: SparkSession, path: str, what: str) -> None:
+    """Stop with a clear message if ``path`` is missing."""
+    if not exists(spark, path):
+        raise MissingInputError(f"No {what} found: {path} does not exist.")
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a clear message if ``path`` is missing or an empty folder."""
+    require_folder(spark, path, what)
     system, located = _locate(spark, path)
-    if not system.exists(located) or not system.listStatusIterator(located).hasNext():
-        raise MissingInputError(f"No {what} found at {path}.")
+    if not system.listStatusIterator(located).hasNext():
+        raise MissingInputError(f"No {what} found: {path} is empty.")
 
 
 def make_temporary(spark: SparkSession, parent: str, name: str) -> str:
@@ -40,3 +51,8 @@ def make_temporary(spark: SparkSession, parent: str, name: str) -> str:
     system.mkdirs(located)
     system.deleteOnExit(located)
     return path
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,26 +1,22 @@
 """Parquet tables, and small tables written out in code."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from doorstep import schema as schemas
+from doorstep.schema import TABLES
 
-_SCHEMAS = {
-    "deliveries": schemas.DELIVERIES,
-    "delivery_scans": schemas.SCANS,
-    "delivery_csv_lines": schemas.EXPORT_LINES,
-    "analysis_deliveries": schemas.ANALYSIS,
-    "zones": schemas.ZONES,
-    "zone_aliases": schemas.ZONE_ALIASES,
-}
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where one of the carrier's tables is stored, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the carrier's tables, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the carrier's tables, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -40,13 +36,12 @@ def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def literal_table(
-    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A handful of rows as a DataFrame that starts no Python workers when it is read."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-        for row in rows or [[None] * len(fields)]
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs))).where(F.lit(bool(rows)))
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame; unlike ``createDataFrame``, it starts no Python workers.
+
+    ``schema`` lists plain columns, as in ``"name string, amount bigint"``.
+    """
+    names = [column.split()[0] for column in schema.split(",")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
