@@ -1,9 +1,11 @@
-"""Strict reading of one CSV line: its fields, and the typed value of each.
+"""Strict reading of one CSV line.
 
-Spark's CSV reader guesses at stray quotes, accepts ``Infinity`` or a bare date, and does not
-say which field was at fault. These expressions give null for anything doubtful instead.
+Spark's CSV parser guesses at stray quotes, accepts ``Infinity`` or a bare date, and does not say
+which field was at fault. So it supplies the values, and patterns decide whether to trust them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -12,41 +14,69 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
+    StructType,
     TimestampNTZType,
 )
 
+WRONG_FIELD_COUNT = "field_count"
+
 # Possessive quantifiers keep matching linear in the length of a line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-_SHAPES = {
-    TimestampNTZType(): r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,9})?\z",
-    DoubleType(): r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
-    LongType(): r"\A[+-]?\d++\z",
-    BooleanType(): r"\A(?i:true|false)\z",
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_MISSING = "NaN|"
+_VALUES = {
+    TimestampNTZType(): r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,9})?",
+    DoubleType(): r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    LongType(): r"[+-]?\d++",
+    BooleanType(): "(?i:true|false)",
 }
+_FAILED = "_failed"
+
 
+def parse_record(line: Column, schema: StructType) -> Column:
+    """A struct of the line's values, to be checked by ``first_fault`` and read by ``known_value``."""
+    options = {"escape": '"', "columnNameOfCorruptRecord": _FAILED}
+    return F.from_csv(line, f"{schema.toDDL()}, {_FAILED} string", options)
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is malformed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
 
+def known_value(value: Column, kind: DataType) -> Column:
+    """A parsed value, or null for empty text, NaN and infinity."""
+    if kind == StringType():
+        return F.when(~value.isin("", "NaN"), value)
+    if kind == DoubleType():
+        return F.when(F.abs(value) < float("inf"), value)
+    return value
 
-def unquote(field: Column) -> Column:
-    """A well-formed field without its outer quotes, and with inner ones undoubled."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
+def first_fault(line: Column, record: Column, schema: StructType) -> Column:
+    """Null for a sound line; otherwise ``field_count`` or the first column that is unreadable.
 
-def null_if_missing(text: Column) -> Column:
-    """Null for the two spellings of a missing value: nothing at all, and NaN."""
-    return F.when(~text.isin("", "NaN"), text)
+    One pattern passes a sound line, and only the others are examined field by field.
+    """
+    shapes = [_shape(field.dataType) for field in schema]
+    is_sound = _has_fields(line, shapes) & record[_FAILED].isNull()
+    faults = F.when(~_has_fields(line, [_ANY_FIELD] * len(schema)), WRONG_FIELD_COUNT)
 
+    def field_is(index: int, shape: str) -> Column:
+        return _has_fields(line, [shape if i == index else _ANY_FIELD for i in range(len(schema))])
 
-def read_value(text: Column, kind: DataType) -> Column:
-    """``text`` as a value of the given type; null if it is null or unreadable."""
-    if kind == StringType():
-        return text
-    value = F.when(text.rlike(_SHAPES[kind]), text.try_cast(kind))
-    return F.when(F.abs(value) < float("inf"), value) if kind == DoubleType() else value
+    for index, field in enumerate(schema):
+        if field.dataType == StringType():
+            continue
+        value = record[field.name]
+        is_value = known_value(value, field.dataType).isNotNull() & field_is(index, shapes[index])
+        faults = faults.when(~(is_value | field_is(index, _maybe_quoted(_MISSING))), field.name)
+        if field.dataType == DoubleType():
+            is_sound &= ~F.abs(value).eqNullSafe(float("inf"))
+    return F.when(~is_sound, faults)
+
+
+def _shape(kind: DataType) -> str:
+    return _ANY_FIELD if kind == StringType() else _maybe_quoted(f"{_VALUES[kind]}|{_MISSING}")
+
+
+def _maybe_quoted(pattern: str) -> str:
+    return f'(?:{pattern}|"(?:{pattern})")'
+
+
+def _has_fields(line: Column, shapes: Sequence[str]) -> Column:
+    return line.rlike(rf"\A{','.join(shapes)}\z")

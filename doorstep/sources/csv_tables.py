@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from doorstep.functions.csv_fields import null_if_missing
+from doorstep.functions.csv_fields import known_value
 from doorstep.session import in_parallel
 from doorstep.sources.files import require_input
 
@@ -55,9 +55,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV by column position. Empty fields and NaN are null; a bad value fails."""
     require_input(spark, path, "CSV files")
     rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
-    texts = [f.name for f in schema if f.dataType == StringType()]
-    numbers = [f.name for f in schema if f.dataType == DoubleType()]
-    return rows.withColumns(
-        {name: null_if_missing(rows[name]) for name in texts}
-        | {name: F.when(~F.isnan(rows[name]), rows[name]) for name in numbers}
-    )
+    return rows.withColumns({f.name: known_value(rows[f.name], f.dataType) for f in schema})
