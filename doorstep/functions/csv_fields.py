@@ -20,6 +20,9 @@ from pyspark.sql.types import (
 
 WRONG_FIELD_COUNT = "field_count"
 
+# As in RFC 4180, a quote is escaped by doubling it and no other character is special.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Possessive quantifiers keep matching linear in the length of a line.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _MISSING = "NaN|"
@@ -34,7 +37,7 @@ _FAILED = "_failed"
 
 def parse_record(line: Column, schema: StructType) -> Column:
     """A struct of the line's values, to be checked by ``first_fault`` and read by ``known_value``."""
-    options = {"escape": '"', "columnNameOfCorruptRecord": _FAILED}
+    options = QUOTING | {"columnNameOfCorruptRecord": _FAILED}
     return F.from_csv(line, f"{schema.toDDL()}, {_FAILED} string", options)
 
 

@@ -98,7 +98,8 @@ def _fit(
     point = F.struct(*features)
     for attempt in range(_MAX_STARTS):
         start = {"seed": seed + attempt, "initSteps": 2 + attempt * k}
-        model = KMeans(k=k, maxIter=_MAX_ITERATIONS, **start).fit(points)
+        # The block solver fails if the start yields fewer than k centres.
+        model = KMeans(k=k, maxIter=_MAX_ITERATIONS, solver="row", **start).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         groups = points.groupBy(_nearest(features, centres).alias("centre")).agg(
             F.min(key).alias("first_key"),

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.functions.csv_fields import known_value
+from doorstep.functions.csv_fields import QUOTING, known_value
 from doorstep.session import in_parallel
 from doorstep.sources.files import require_input
 
 # RFC 4180 quoting, untrimmed text and full microseconds; Spark's defaults give none of these.
-_DIALECT = {
+_DIALECT = QUOTING | {
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
