@@ -154,7 +154,9 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _aliases(spark: SparkSession, options: Options) -> DataFrame:
-    return _read(spark, options.aliases, ZONE_ALIASES) if options.aliases else default_aliases(spark)
+    if options.aliases is None:
+        return default_aliases(spark)
+    return _read(spark, options.aliases, ZONE_ALIASES)
 
 
 def _history(spark: SparkSession, options: Options) -> DataFrame:
@@ -177,7 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         "train": (_train, "records output --trees"),
         "merge": (_merge, "feed output --history"),
         "watch-exports": (_watch_exports, f"exports {live}"),
-        "watch-latest": (_watching(deliveries.latest_deliveries, _aliases), f"feed {live} --aliases"),
+        "watch-latest": (
+            _watching(deliveries.latest_deliveries, _aliases),
+            f"feed {live} --aliases",
+        ),
         "watch-kpis": (_watching(deliveries.zone_hour_kpis, _aliases), f"feed {live} --aliases"),
         "watch-outcomes": (_watching(outcomes.filled_outcomes), f"feed {live}"),
         "watch-alerts": (

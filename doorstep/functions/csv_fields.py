@@ -36,7 +36,7 @@ _FAILED = "_failed"
 
 
 def parse_record(line: Column, schema: StructType) -> Column:
-    """A struct of the line's values, to be checked by ``first_fault`` and read by ``known_value``."""
+    """The line's values as a struct, for ``first_fault`` to check and ``known_value`` to read."""
     options = QUOTING | {"columnNameOfCorruptRecord": _FAILED}
     return F.from_csv(line, f"{schema.toDDL()}, {_FAILED} string", options)
 

@@ -24,13 +24,13 @@ def run(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, Data
     """
     files.require_input(spark, input_path, "analysis table")
     filled = fill_with_median(spark.read.schema(ANALYSIS).parquet(input_path), "package_weight_kg")
-    boxed = distributions.with_boxes(filled, **COST_BOX)
+    time, boxed = "delivery_time_min", distributions.with_boxes(filled, **COST_BOX)
     reports = {
         "dataset": lambda: filled,
         "summary": lambda: statistics.summary(filled).withColumnsRenamed(SUMMARY_HEADINGS),
         "time_by_zone": lambda: statistics.zone_times(filled),
-        "time_histogram": lambda: distributions.histogram(filled, "delivery_time_min"),
-        "time_density": lambda: distributions.density_curve(filled, "delivery_time_min"),
+        "time_histogram": lambda: distributions.histogram(filled, time).orderBy("bin_no"),
+        "time_density": lambda: distributions.density_curve(filled, time).orderBy("point_no"),
         "cost_by_zone": lambda: statistics.zones_by_cost(filled),
         "distance_time_points": lambda: distributions.scatter_points(filled, SCATTER),
         "cost_boxes": lambda: distributions.box_statistics(boxed, **COST_BOX),

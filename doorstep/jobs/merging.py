@@ -57,11 +57,14 @@ class DeliveryStore:
         if self.current.version() is None:
             return keep_latest(arrivals, *ORIGIN)
         ids = measure(arrivals.select("delivery_id").distinct()).for_join()
-        stored = self.current.read().join(ids, "delivery_id", "left_semi")
-        contenders = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            arrivals.withColumn("is_stored", F.lit(False))
+        rivals = (
+            self.current.read()
+            .join(ids, "delivery_id", "left_semi")
+            .select("delivery_id", "delivered_time", *ORIGIN, F.lit(True).alias("is_stored"))
         )
-        return keep_latest(contenders, *ORIGIN, "is_stored").where("NOT is_stored").drop("is_stored")
+        contenders = arrivals.unionByName(rivals, allowMissingColumns=True)
+        latest = keep_latest(contenders, *ORIGIN, "is_stored")
+        return latest.where(F.isnull("is_stored")).drop("is_stored")
 
 
 @dataclass(frozen=True)

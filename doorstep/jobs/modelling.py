@@ -31,9 +31,10 @@ def run(
     """
     output_dir = output_dir or new_folder(spark, "modelling")
     records = ingest.in_file_order(ingest.run(spark, input_dir, f"{output_dir}/ingest"))
+    hours = statistics.hourly_duration(records)
     descriptive = {
         "duration_by_zone": lambda: statistics.zones_by_duration(records),
-        "duration_by_hour": lambda: checkpoint(statistics.hourly_duration(records)),
+        "duration_by_hour": lambda: checkpoint(hours.orderBy("dispatch_hour")),
         "zone_clusters": lambda: with_clusters(scored_profiles(records, "zone_id"), "zone_id"),
         "busiest_van_day_route": lambda: _busiest_route(records),
     }
@@ -47,7 +48,8 @@ def run(
         "eta_feature_importances": model.importances,
     }
     tables |= write_reports(spark, learned, output_dir)
-    return tables | write_reports(spark, {"overview": lambda: _overview(records, tables)}, output_dir)
+    overview = {"overview": lambda: _overview(records, tables)}
+    return tables | write_reports(spark, overview, output_dir)
 
 
 def _busiest_route(records: DataFrame) -> DataFrame:
@@ -65,11 +67,11 @@ def _overview(records: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         return tables[name].select(F.lit(name).alias("section"), item.alias("item"), figure)
 
     exact, learned = "exact_value", "learned_value"
-    van_day = F.concat_ws(" ", "van_id", "route_date")
+    hour, van_day = F.col("dispatch_hour").cast("string"), F.concat_ws(" ", "van_id", "route_date")
     sections = [
         section("rows", F.lit("all"), "count", exact),
         section("duration_by_zone", F.col("zone_id"), "avg_duration_min", exact),
-        section("duration_by_hour", F.col("dispatch_hour").cast("string"), "avg_duration_min", exact),
+        section("duration_by_hour", hour, "avg_duration_min", exact),
         section("busiest_van_day_route", van_day, "total_cost", exact),
         *[section("eta_metrics", F.lit(n), n, exact) for n in ("n_train", "n_test")],
         *[section("eta_metrics", F.lit(e), e, learned) for e in ("mae_min", "baseline_mae_min")],

@@ -6,8 +6,11 @@ So one aggregation reduces the records to such cells, and MLlib fits the cells:
 set by zones, hours and the grid of distances, not by the size of the table.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +50,14 @@ STANDARD_BOOSTING = Boosting()
 class EtaModel:
     """Trees with the zone codes they know, and the mean duration that they have to beat.
 
-    ``trees`` and ``mean_min`` are None if there was nothing to learn from.
+    ``trees`` and ``mean_min`` are None if there was nothing to learn from. ``gains`` says by how
+    much each tree lowered the mean squared error in training.
     """
 
     trees: GBTRegressionModel | None
     zone_codes: Measured
     mean_min: float | None
+    gains: Sequence[float] = ()
 
     @classmethod
     def fit(
@@ -68,7 +73,8 @@ class EtaModel:
             with_zone_codes(examples, codes)
             .groupBy(*[value.alias(name) for name, value in inputs.items()])
             .agg(mean_minutes(F.col("duration_min")).alias("label"), F.count("*").alias("weight")),
-            mean_min=F.expr("sum(label * weight) / sum(weight)"),
+            mean_min=F.expr("sum(weight * label) / sum(weight)"),
+            mean_square=F.expr("sum(weight * label * label) / sum(weight)"),
         )
         if not cells.figures.n_rows:
             return cls(None, codes, None)
@@ -82,8 +88,11 @@ class EtaModel:
             maxBins=_MAX_BINS,
             seed=boosting.seed,
         )
-        trees = regressor.fit(with_feature_vector(laid_out(cells, list(inputs)), inputs))
-        return cls(trees, codes, cells.figures.mean_min)
+        training = with_feature_vector(laid_out(cells, list(inputs)), list(inputs))
+        trees, mean = regressor.fit(training), cells.figures.mean_min
+        variance = cells.figures.mean_square - mean**2
+        errors = [variance, *trees.evaluateEachIteration(training, "squared")]
+        return cls(trees, codes, mean, [max(old - new, 0.0) for old, new in pairwise(errors)])
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``zone_code``, ``baseline_min``, ``predicted_min`` and ``predicted_arrival``.
@@ -94,7 +103,8 @@ class EtaModel:
         scored, minutes = coded, F.lit(None).cast("double")
         if self.trees is not None:
             inputs = {name: F.coalesce(value, F.lit(0)) for name, value in _tree_inputs().items()}
-            scored = self.trees.transform(with_feature_vector(coded.withColumns(inputs), inputs))
+            vectors = with_feature_vector(coded.withColumns(inputs), list(inputs))
+            scored = self.trees.transform(vectors)
             minutes = F.when(all_known("distance_km", "dispatch_time"), F.col("prediction"))
         baseline = F.lit(self.mean_min).cast("double").alias("baseline_min")
         arrival = add_minutes(F.col("dispatch_time"), F.col("predicted_min"))
@@ -102,28 +112,34 @@ class EtaModel:
         return predicted.withColumn("predicted_arrival", arrival)
 
     def importances(self) -> DataFrame:
-        """Each feature's share in the reduction of squared error, to three decimals."""
-        shares = [0] * len(FEATURES) if self.trees is None else self.trees.featureImportances
-        rows = [(name, round(float(shares[i]), 3)) for i, name in enumerate(FEATURES)]
-        spark = self.zone_codes.table.sparkSession
+        """Each feature's share in the reduction of squared error, to three decimals.
+
+        Each tree counts by its real gain. MLlib's figure for the whole model ignores that only
+        the first tree is applied in full, and so overrates what the later ones split on.
+        """
+        earned = np.zeros(len(FEATURES))
+        for tree, gain in zip(self.trees.trees if self.trees else (), self.gains, strict=True):
+            earned += gain * tree.featureImportances.toArray()
+        shares = (earned / (earned.sum() or 1)).round(3).tolist()
+        spark, rows = self.zone_codes.table.sparkSession, list(zip(FEATURES, shares, strict=True))
         return literal_table(spark, rows, "feature string, importance double")
 
     def save(self, folder: str) -> None:
-        """Store the trees, their zone codes and the baseline, in place of any earlier model."""
+        """Store the trees, zone codes and training figures in place of any earlier model."""
         codes = self.zone_codes.table
         if self.trees is not None:
             self.trees.write().overwrite().save(f"{folder}/trees")
         write_table(codes, f"{folder}/zone_codes")
-        baseline = literal_table(codes.sparkSession, [(self.mean_min,)], "mean_min double")
-        write_table(baseline, f"{folder}/baseline")
+        figures, schema = [(self.mean_min, self.gains)], "mean_min double, gains array<double>"
+        write_table(literal_table(codes.sparkSession, figures, schema), f"{folder}/training")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EtaModel":
         """The model that ``save`` stored in ``folder``."""
-        files.require_input(spark, f"{folder}/baseline", "duration model")
-        mean_min = spark.read.parquet(f"{folder}/baseline").first().mean_min
+        files.require_input(spark, f"{folder}/training", "duration model")
+        mean_min, gains = spark.read.parquet(f"{folder}/training").first()
         trees = None if mean_min is None else GBTRegressionModel.load(f"{folder}/trees")
-        return cls(trees, measure(spark.read.parquet(f"{folder}/zone_codes")), mean_min)
+        return cls(trees, measure(spark.read.parquet(f"{folder}/zone_codes")), mean_min, gains)
 
 
 def usable(records: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.numbers import total
 from doorstep.functions.text import names_where
 from doorstep.functions.times import add_minutes
-from doorstep.operators.cleaning import clean, without_outliers
+from doorstep.operators.cleaning import REQUIRED_COLUMNS, clean, without_outliers
 from doorstep.operators.ordered import with_position
-from doorstep.operators.quality import metric_rows
+from doorstep.operators.quality import metric_rows, repeated_ids
 from doorstep.operators.sampling import exact_sample, is_drawn
 from doorstep.schema import DELIVERIES
 from doorstep.scratch import checkpoint
@@ -113,11 +112,10 @@ def recovery(
         defect: F.count_if(_struck(defect) & (is_original if defect in _BLANKED else True))
         for defect in DEFECTS
     }
-    return (
-        metric_rows(damaged, injected)
-        .toDF("defect", "n_injected")
-        .join(_faults(clean(damaged, aliases), zones).toDF("defect", "n_missed"), "defect")
-    )
+    filled = ("van_id", "delivery_outcome", "package_weight_kg")
+    cleaned = clean(damaged.select(*REQUIRED_COLUMNS, *filled, "defects"), aliases)
+    missed = _faults(cleaned, zones).toDF("defect", "n_missed")
+    return metric_rows(damaged, injected).toDF("defect", "n_injected").join(missed, "defect")
 
 
 def _overwrite(
@@ -137,6 +135,6 @@ def _faults(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     faults = {defect: F.col(column).isNull() for defect, column in _BLANKED.items()}
     faults |= {defect: _struck(defect) & ~F.col("is_outlier") for defect in ("short", "long")}
     faults["label"] = F.col("is_listed").isNull()
-    listed = cleaned.join(zones.select("zone_id", F.lit(True).alias("is_listed")), "zone_id", "left")
-    repeats = metric_rows(cleaned.groupBy("delivery_id").count(), {"copy": total(F.col("count") - 1)})
-    return metric_rows(listed, {d: F.count_if(f) for d, f in faults.items()}).unionByName(repeats)
+    listed = cleaned.join(zones.selectExpr("zone_id", "true AS is_listed"), "zone_id", "left")
+    counts = metric_rows(listed, {defect: F.count_if(fault) for defect, fault in faults.items()})
+    return counts.unionByName(repeated_ids(cleaned, "copy"))

@@ -79,9 +79,9 @@ def fitted_tariffs(deliveries: DataFrame) -> DataFrame:
     moments = {
         "n": "count(*)",
         "both_vary": "min(km) < max(km) AND min(kg) < max(kg)",
-        "mean_km": "avg(km)",
-        "mean_kg": "avg(kg)",
-        "mean_cost": "avg(cost)",
+        "avg_km": "avg(km)",
+        "avg_kg": "avg(kg)",
+        "avg_cost": "avg(cost)",
         "km_km": "var_pop(km)",
         "kg_kg": "var_pop(kg)",
         "km_kg": "covar_pop(km, kg)",
@@ -89,15 +89,16 @@ def fitted_tariffs(deliveries: DataFrame) -> DataFrame:
         "kg_cost": "covar_pop(kg, cost)",
     }
     is_determined = f"n >= 3 AND both_vary AND km_kg * km_kg <= {_MAX_COLLINEARITY} * km_km * kg_kg"
+    short_names = {"distance_km": "km", "package_weight_kg": "kg", "transport_cost": "cost"}
     fitted = (
-        deliveries.selectExpr("zone_id", "distance_km km", "package_weight_kg kg", "transport_cost cost")
+        deliveries.withColumnsRenamed(short_names)
         .where(all_known("zone_id", "km", "kg", "cost"))
         .groupBy("zone_id")
         .agg(*[F.expr(moment).alias(name) for name, moment in moments.items()])
         .withColumn("det", F.expr(f"if({is_determined}, km_km * kg_kg - km_kg * km_kg, NULL)"))
         .withColumn("cost_per_km", F.expr("(kg_kg * km_cost - km_kg * kg_cost) / det"))
         .withColumn("cost_per_kg", F.expr("(km_km * kg_cost - km_kg * km_cost) / det"))
-        .withColumn("base_cost", F.expr("mean_cost - cost_per_km * mean_km - cost_per_kg * mean_kg"))
+        .withColumn("base_cost", F.expr("avg_cost - cost_per_km * avg_km - cost_per_kg * avg_kg"))
     )
     prices = ("base_cost", "cost_per_km", "cost_per_kg")
     return fitted.select(

@@ -52,7 +52,7 @@ def network_kpis(deliveries: DataFrame) -> DataFrame:
     )
     # The carrier has its row even when there are no deliveries.
     nothing = literal_table(deliveries.sparkSession, [(0,)], "n bigint")
-    grain = F.array(*map(F.lit, ("depot_zone", "depot", "zone", "all")))[F.grouping_id().cast("int")]
+    grain = F.lit(["depot_zone", "depot", "zone", "all"])[F.grouping_id().cast("int")]
     keys_known = F.expr(
         "(grouping(depot_id) = 1 OR depot_id IS NOT NULL)"
         " AND (grouping(zone_id) = 1 OR zone_id IS NOT NULL)"
@@ -76,8 +76,7 @@ def weekly_scorecards(deliveries: DataFrame) -> DataFrame:
     cards = checkpoint(kpis_by(weekly, ["van_id", "week_start"]))
     level = ["week_start", "on_time_rate"]
     vans_per_level = checkpoint(cards.where(all_known(*level)).groupBy(*level).count())
-    places = with_preceding(
-        vans_per_level, ["week_start"], [-F.col("on_time_rate")], ahead=running_total(F.col("count"))
-    )
+    best_first, vans = [-F.col("on_time_rate")], running_total(F.col("count"))
+    places = with_preceding(vans_per_level, ["week_start"], best_first, ahead=vans)
     rank = (F.coalesce("ahead", F.lit(0)) + 1).cast("int")
     return lookup(cards, places.select(*level, rank.alias("on_time_rank")), level)

@@ -105,7 +105,7 @@ def ranked(report: DataFrame, by: Column, tie_break: str) -> DataFrame:
 
 
 def quick_keys(keys: Sequence[str]) -> list[Column | str]:
-    """``keys`` led by their hash, for windows that only need equal keys to be adjacent.
+    """``keys`` led by their hash, for windows and aggregates that sort only to find equal keys.
 
     Spark sorts on the first eight bytes and compares whole rows when those tie, which they
     nearly always do for ids such as ``VAN-000123``.
@@ -139,9 +139,8 @@ def _cut_large_groups(
     block_rows = max(limit / _BLOCKS_PER_TASK, n_rows / _MAX_BLOCKS, _SAMPLES_PER_BLOCK)
     placed = rows.withColumn("_place", F.struct(*order))
     sample = placed.select(*keys, "_place").sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)
-    spaced = F.expr(
-        f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {_SAMPLES_PER_BLOCK} = 0)"
-    )
+    in_order = F.sort_array(F.collect_list("_place"))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0)
     is_large = F.size("_cuts") * block_rows >= limit
     cuts = checkpoint(sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(is_large))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]

@@ -38,25 +38,27 @@ def label_metrics(
     return metric_rows(per_label, {name: total(name) for name in counts} | distinct)
 
 
+def repeated_ids(records: DataFrame, metric: str) -> DataFrame:
+    """A metric row for the records beyond the first of each id, all null ids counting as one."""
+    return metric_rows(records.groupBy("delivery_id").count(), {metric: total(F.col("count") - 1)})
+
+
 def quality_metrics(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows, repeated ids, distinct zone labels, and the nulls in each of ``columns``."""
     counts = {"rows": F.count("*")} | null_counts(columns)
-    scans_per_id = records.groupBy("delivery_id").count()
-    repeats = metric_rows(scans_per_id, {"duplicate_ids": total(F.col("count") - 1)})
+    repeats = repeated_ids(records, "duplicate_ids")
     return label_metrics(records, counts, {"distinct_zone_labels": "zone_id"}).unionByName(repeats)
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its exact nulls and estimated distinct values, in one pass."""
+    hashes = rows.select(*[F.when(F.isnotnull(c), F.xxhash64(c)).alias(c) for c in columns])
+    n_rows = F.count("*")
 
     def profile(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_nulls"),
-            F.least(estimate, F.count(name)).alias("approx_distinct"),
-        )
-
-    return rows.agg(F.array(*map(profile, columns)).alias("columns")).select(F.inline("columns"))
+        known = F.count(name)
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS))
+        return F.struct(F.lit(name), n_rows, n_rows - known, F.least(estimate, known))
+
+    profiles = hashes.agg(F.array(*map(profile, columns)).alias("each")).select(F.inline("each"))
+    return profiles.toDF("column_name", "n_rows", "n_nulls", "approx_distinct")

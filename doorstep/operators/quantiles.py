@@ -77,7 +77,8 @@ def median_of(rows: DataFrame, column: str) -> float | None:
 
 
 def _known_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    return rows.select(*keys, value.cast("double").alias("_value")).where(all_known(*keys, "_value"))
+    values = rows.select(*keys, value.cast("double").alias("_value"))
+    return values.where(all_known(*keys, "_value"))
 
 
 def _per_group(
@@ -118,7 +119,9 @@ def _count(values: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
     return values.groupBy(*cell).agg(*map(F.expr, figures))
 
 
-def _holding(ranks: Sequence[str], counted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _holding(
+    ranks: Sequence[str], counted: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
     """Turn counts into ranks, and keep the cells that hold one of ``ranks``.
 
     On input, ``_first`` is the rank at which the stretch that was cut into these cells begins.

@@ -1,6 +1,6 @@
 """Descriptive statistics: grouped means, summaries and correlations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -68,19 +68,24 @@ def zones_by_cost(deliveries: DataFrame) -> DataFrame:
     return ranked(means, -round_half_even(F.col("avg_cost"), RANKING_DECIMALS), "zone_id")
 
 
+def zones_by_median_cost(deliveries: DataFrame) -> DataFrame:
+    """Zones with their exact median transport cost, from the cheapest to the dearest."""
+    cost = F.col("transport_cost")
+    medians = exact_quantiles(deliveries, ["zone_id"], cost, {"median_cost": 0.5})
+    return ranked(medians, round_half_even(F.col("median_cost"), RANKING_DECIMALS), "zone_id")
+
+
 def summary(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per ``variable`` with its count, mean, sample deviation, range and exact quartiles.
 
     ``DataFrame.summary`` would not do: its quartiles are estimates and are not interpolated.
     """
-    each = [
-        F.struct(F.lit(name).alias("variable"), *_moments(F.col(name).cast("double")))
-        for name in measures
-    ]
-    moments = rows.agg(F.array(*each).alias("variables")).select(F.inline("variables"))
-    values = _stacked(rows, [], measures)
+    doubles = rows.select(*[F.col(name).cast("double") for name in measures])
+    values = doubles.unpivot([], list(measures), "variable", "value")
     quartiles = exact_quantiles(values, ["variable"], F.col("value"), QUARTILES, FINE_GRID)
-    return moments.join(quartiles.drop("n"), "variable", "left").select("variable", *SUMMARY_HEADINGS)
+    moments = _per_measure(rows, [], measures, _moments)
+    described = moments.join(quartiles.drop("n"), "variable", "left")
+    return described.select("variable", *SUMMARY_HEADINGS)
 
 
 def by_statistic(summarised: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -97,12 +102,14 @@ def approx_summary(
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """A ``summary`` of every group in a single pass, with estimated quartiles."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
+
+    def figures(value: Column) -> list[Column]:
+        sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
+        return _moments(value) + [sketch[i].alias(name) for i, name in enumerate(QUARTILES)]
+
     return (
-        _stacked(rows, keys, measures)
-        .where(all_known(*keys, "value"))
-        .groupBy(*keys, "variable")
-        .agg(*_moments(F.col("value")), *[sketch[i].alias(q) for i, q in enumerate(QUARTILES)])
+        _per_measure(rows.where(all_known(*keys)), keys, measures, figures)
+        .where("n > 0")
         .withColumn("std", zero_if_tiny(F.col("std"), 1e-9))
         .select(*keys, "variable", *SUMMARY_HEADINGS)
     )
@@ -142,9 +149,18 @@ def correlations(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
     )
 
 
-def _stacked(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    values = [F.col(name).cast("double").alias(name) for name in measures]
-    return rows.select(*keys, *values).unpivot(list(keys), list(measures), "variable", "value")
+def _per_measure(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    figures: Callable[[Column], list[Column]],
+) -> DataFrame:
+    """One row per group and ``variable``, from one aggregation of all measures side by side."""
+    each = [
+        F.struct(F.lit(name).alias("variable"), *figures(F.col(name).cast("double")))
+        for name in measures
+    ]
+    return rows.groupBy(*keys).agg(F.array(*each).alias("_each")).select(*keys, F.inline("_each"))
 
 
 def _moments(value: Column) -> list[Column]:

@@ -9,6 +9,7 @@ from doorstep.functions.nulls import all_known
 from doorstep.operators.ordered import quick_keys, with_position
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+_HEATS = 1024
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -26,14 +27,19 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``size`` rows of each group in ascending ``order``, with their ``sort_position``.
 
-    Beyond the size up to which Spark trims groups before the shuffle, large groups are numbered
-    in blocks instead. Rows with a null key are left out.
+    Each task passes on only its own first rows, and these meet in heats before the final, so
+    that no task receives them all. Beyond the size up to which Spark trims groups before a
+    shuffle, large groups are numbered in blocks instead. Rows with a null key are left out.
     """
+
+    def best_of(entrants: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*quick_keys(group)).orderBy(*order))
+        return entrants.withColumn("sort_position", place).where(F.col("sort_position") <= size)
+
     rows = rows.where(all_known(*keys))
     if size <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        placed = rows.withColumn("sort_position", place)
-    else:
-        placed = with_position(rows, keys, order, "sort_position")
-    kept = placed.where(F.col("sort_position") <= size)
-    return kept.withColumn("sort_position", F.col("sort_position").cast("int"))
+        in_heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+        return best_of(best_of(in_heats, *keys, "_heat").drop("_heat"), *keys)
+    position = F.col("sort_position")
+    kept = with_position(rows, keys, order, "sort_position").where(position <= size)
+    return kept.withColumn("sort_position", position.cast("int"))

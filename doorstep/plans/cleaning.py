@@ -50,6 +50,11 @@ def weight_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.fill_with_median(records, weight).select("row_seq", weight, "was_missing")
 
 
+def missing_values_handled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records after the first stage alone: gaps filled, and those without a promise gone."""
+    return missing.handle_missing(raw_records(spark, data_dir))
+
+
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of each delivery."""
     return rescans.keep_latest(raw_records(spark, data_dir))
@@ -68,7 +73,8 @@ def approx_segment_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw record, whether its duration is implausible for its zone and time of day."""
     flagged = outliers.flag_outliers(outliers.with_timing(raw_records(spark, data_dir)))
-    return flagged.select("row_seq", "zone_id", "duration_min", "dispatch_hour_bucket", "is_outlier")
+    timing = ("duration_min", "dispatch_hour_bucket")
+    return flagged.select("row_seq", "zone_id", *timing, "is_outlier")
 
 
 def outlier_flags_labels_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from doorstep.plans.inputs_sql import (
     RECORD,
     cleaned,
+    completed,
     fences,
     filled_outcome,
     flagged,
@@ -61,6 +62,8 @@ WEIGHT_MEDIAN_FILL = """
            deliveries.package_weight_kg IS NULL AS was_missing
     FROM deliveries"""
 
+MISSING_VALUES_HANDLED = f"SELECT * FROM {completed('deliveries')}"
+
 DEDUPE_LATEST = f"SELECT * FROM {latest('deliveries')}"
 
 SEGMENT_FENCES = f"SELECT * FROM {fences(timed('deliveries'))}"

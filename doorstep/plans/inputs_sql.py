@@ -62,16 +62,19 @@ def filled_outcome(order: str = "dispatch_time NULLS LAST, row_seq") -> str:
         'UNKNOWN')"""
 
 
+def completed(source: str) -> str:
+    """``source`` with outcomes and weights filled, less the records without a window end."""
+    return f"""(
+        SELECT * REPLACE (
+            {filled_outcome()} AS delivery_outcome,
+            coalesce(package_weight_kg, median(package_weight_kg) OVER ()) AS package_weight_kg)
+        FROM {source} QUALIFY promised_window_end IS NOT NULL)"""
+
+
 def cleaned(source: str = "deliveries") -> str:
     """``source`` after all stages of cleaning."""
     return f"""(
-        WITH filled AS (
-            SELECT * REPLACE (
-                {filled_outcome()} AS delivery_outcome,
-                coalesce(package_weight_kg, median(package_weight_kg) OVER ()) AS package_weight_kg)
-            FROM {source}),
-        promised AS (SELECT * FROM filled WHERE promised_window_end IS NOT NULL),
-        survivors AS {timed(latest("promised"))}
+        WITH survivors AS {timed(latest(completed(source)))}
         SELECT * FROM {standardized(flagged("survivors"))})"""
 
 
@@ -79,7 +82,8 @@ def null_metrics(source: str, columns: str) -> str:
     """A metric row for each of ``columns`` that has nulls."""
     return f"""
         SELECT 'nulls:' || name, amount
-        FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) AS "\\0" FROM (SELECT {columns} FROM {source}))
+        FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) AS "\\0"
+                       FROM (SELECT {columns} FROM {source}))
               ON COLUMNS(*) INTO NAME name VALUE amount)
         WHERE amount > 0"""
 

@@ -83,7 +83,8 @@ def eta_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ("scan_id", "delivery_id", "zone_id", "dispatch_time", "distance_km")
     scans = read_table(spark, data_dir, "delivery_scans").select(*needed).distinct()
     scored = eta.EtaModel.load(spark, folder).predict(scans)
-    return scored.select("scan_id", "delivery_id", "zone_code", "predicted_min", "predicted_arrival")
+    prediction = ("zone_code", "predicted_min", "predicted_arrival")
+    return scored.select("scan_id", "delivery_id", *prediction)
 
 
 def failed_attempt_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def cost_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.zones_by_cost(analysis_table(spark, data_dir))
 
 
+def median_cost_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones by their typical cost, which a few very dear deliveries cannot move; cheapest first."""
+    return statistics.zones_by_median_cost(analysis_table(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map: how each measure correlates with each other one."""
     return statistics.correlations(analysis_table(spark, data_dir))

@@ -7,7 +7,8 @@ _MEAN_DURATION = """
     round_even(avg(epoch_us(delivered_time) - epoch_us(dispatch_time)) / 6e6, 0) / 10"""
 
 DURATION_BY_ZONE = f"""
-    SELECT *, row_number() OVER (ORDER BY avg_duration_min NULLS LAST, zone_id)::INT AS sort_position
+    SELECT *, row_number() OVER (ORDER BY avg_duration_min NULLS LAST, zone_id)::INT
+              AS sort_position
     FROM (SELECT zone_id, count(*) AS n_rows, {_MEAN_DURATION} AS avg_duration_min
           FROM deliveries WHERE zone_id IS NOT NULL GROUP BY zone_id)"""
 
@@ -51,6 +52,12 @@ COST_BY_ZONE = """
     FROM (SELECT zone_id, avg(transport_cost) AS avg_cost
           FROM analysis_deliveries WHERE zone_id IS NOT NULL GROUP BY zone_id)"""
 
+MEDIAN_COST_BY_ZONE = """
+    SELECT zone_id, count(*) AS n, median(transport_cost) AS median_cost,
+           row_number() OVER (ORDER BY round(median_cost, 6), zone_id)::INT AS sort_position
+    FROM analysis_deliveries WHERE zone_id IS NOT NULL AND transport_cost IS NOT NULL
+    GROUP BY zone_id"""
+
 _PAIRS = " UNION ALL ".join(
     f"""
     SELECT '{x}' AS var_x, '{y}' AS var_y, count(*) AS n_pairs,

@@ -39,7 +39,7 @@ class LayeredTable:
         return max(self._committed(_LAYER), default=None)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit ``rows`` as the next update, or as ``version`` unless that is committed already."""
+        """Commit ``rows`` as the next update, or as ``version`` unless that exists already."""
         layers = self._committed(_LAYER)
         if version is None:
             version = max(layers, default=-1) + 1
@@ -85,7 +85,8 @@ class LayeredTable:
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         # Whatever lies in the folder was left by an attempt that stopped before its commit.
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(kind, version))
+        writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
+        writer.parquet(self._folder(kind, version))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if self.schema is not None:

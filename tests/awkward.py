@@ -8,7 +8,7 @@ import io
 import random
 from datetime import datetime, timedelta
 
-from doorstep.schema import ANALYSIS, RECORD_COLUMNS
+from doorstep.schema import ANALYSIS, EXPORT_LINES, RECORD_COLUMNS
 from doorstep.sources.exports import HEADER
 
 ZONES = [("North Zone 1", 6.0, 1.0), ("South Zone 2", 12.0, 1.6), ("Idle Zone", 3.0, 0.9)]
@@ -21,8 +21,8 @@ ALIASES = [
 LABELS = [
     *["North Zone 1"] * 10,
     *["South Zone 2"] * 4,
-    *("N. Zone 1", " N. Zone 1\t", "　South Zone 2 ", "NZ1", "Old Town", "north zone 1"),
-    *("", " ", "NaN", 'Yard "B", rear', "Ösketh", "Ösketh", "～", "\U0001f4e6"),
+    *("N. Zone 1", "\u00a0N. Zone 1\t", "\u3000South Zone 2 ", "NZ1", "Old Town", "north zone 1"),
+    *("", " ", "NaN", 'Yard "B", rear', "O\u0308sketh", "\u00d6sketh", "\uff5e", "\U0001f4e6"),
 ]
 OUTCOMES = [
     *["DELIVERED"] * 5,
@@ -33,7 +33,8 @@ OUTCOMES = [
 DAYS = [datetime(2025, 3, day) for day in (7, 8, 9, 10, 13)] + [
     datetime(2025, 4, day) for day in (6, 7, 9, 10)
 ]
-FILE_NAMES = ["b.csv", "b.csv", "a b+c%20.csv", "_é/x=1.csv", "007"]
+FAULTS = ["2025-02-30 10:00:00", "2025-03-01", "Infinity", "1e999", "2,5", " 1", "1.0", "yes"]
+FILE_NAMES = ["b.csv", "b.csv", "a b+c%20.csv", "_\u00e9/x=1.csv", "007"]
 
 
 def tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
@@ -90,7 +91,7 @@ def _scans(rng: random.Random, size: int) -> list[dict]:
 def _lines(rng: random.Random, size: int) -> list[dict]:
     lines = [(name, HEADER) for name in [*FILE_NAMES, "header_only.csv"]]
     lines += [(rng.choice(FILE_NAMES), _line(rng, record)) for record in _records(rng, size)]
-    numbered = [{"line_id": 3 * n, "file_name": f, "line_text": t} for n, (f, t) in enumerate(lines)]
+    numbered = [dict(zip(EXPORT_LINES.names, (3 * n, *line))) for n, line in enumerate(lines)]
     return rng.sample(numbered, len(numbered))
 
 
@@ -98,8 +99,7 @@ def _line(rng: random.Random, record: dict) -> str:
     fields = [rng.choice(["", "NaN"]) if v is None else str(v) for v in record.values()]
     fields = [" ".join(field.splitlines()) for field in fields]
     if rng.random() < 0.25:
-        faults = ["2025-02-30 10:00:00", "2025-03-01", "Infinity", "1e999", "2,5", " 1", "1.0", "yes"]
-        fields[rng.randrange(len(fields))] = rng.choice(faults)
+        fields[rng.randrange(len(fields))] = rng.choice(FAULTS)
     text = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, lineterminator="", quoting=quoting).writerow(fields)

@@ -27,7 +27,8 @@ def test_the_whole_sequence_agrees_with_pandas(spark, awkward_dir, at_any_size):
     plausible = []
     for _, minutes in kept.duration_min.groupby([kept.zone_id, kept.dispatch_time.dt.hour // 4]):
         q1, q3 = minutes.quantile([0.25, 0.75])
-        plausible += [n for n, m in minutes.items() if q1 - 1.5 * (q3 - q1) <= m <= q3 + 1.5 * (q3 - q1)]
+        reach = 1.5 * (q3 - q1)
+        plausible += [n for n, taken in minutes.items() if q1 - reach <= taken <= q3 + reach]
     spellings = by_key(aliases, "alias_label", "zone_id")
     expected = kept.assign(
         is_outlier=~kept.index.isin(plausible),
@@ -82,7 +83,7 @@ def test_a_misspelt_zone_hides_an_outlier_unless_labels_come_first(spark, labels
 
 def test_labels_are_replaced_whole_once_and_case_sensitively(spark):
     aliases = frame(spark, [("N1", "North 1"), ("NZ", "N1")], "alias_label string, zone_id string")
-    cases = {"\tN1 　": "North 1", "NZ": "N1", "n1": "n1", "N10": "N10", " ": "", None: None}
+    cases = {"\tN1 \u3000": "North 1", "NZ": "N1", "n1": "n1", "N10": "N10", " ": "", None: None}
     typed = frame(spark, [(label, label) for label in cases], "typed string, zone_id string")
     assert by_key(labels.standardize_zones(typed, aliases), "typed", "zone_id") == cases
 
@@ -90,7 +91,8 @@ def test_labels_are_replaced_whole_once_and_case_sensitively(spark):
 def test_standard_scores_use_the_population_deviation(spark):
     rows = frame(spark, [(1, 0.1), (2, 0.1), (3, 0.1), (None, None)], "x int, same double")
     scored = features.with_standard_scores(rows, ["x", "same"])
-    assert by_key(scored, "x", "x_z") == pytest.approx({1: -(1.5**0.5), 2: 0, 3: 1.5**0.5, None: None})
+    step = 1.5**0.5
+    assert by_key(scored, "x", "x_z") == pytest.approx({1: -step, 2: 0, 3: step, None: None})
     assert by_key(scored, "x", "same_z") == {1: 0, 2: 0, 3: 0, None: None}
 
 

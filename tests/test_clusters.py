@@ -34,7 +34,8 @@ def _assert_converged(rows: list[dict], key: str, features, k: int) -> None:
 
 def test_planted_groups_are_recovered(spark):
     centres = np.tile([[0, 0], [9, 0], [0, 9]], (40, 1))
-    points = _points(spark, [*(centres + np.random.default_rng(0).normal(size=(120, 2))), (None, 1)])
+    noise = np.random.default_rng(0).normal(size=(120, 2))
+    points = _points(spark, [*(centres + noise), (None, 1)])
     found = rows_of(clusters.with_clusters(points, "name", FEATURES).orderBy("name"))
     assert [row["cluster"] for row in found] == [0, 1, 2] * 40 + [None]
     _assert_converged(found, "name", FEATURES, 3)
@@ -95,9 +96,10 @@ def test_the_sweep_describes_the_vans_nearest_to_each_centre(spark, small_dir):
     vans = rows_of(models.van_clusters(spark, small_dir).select(*PROFILE_SCORES).dropna())
     points = np.array([list(van.values()) for van in vans])
     sweep = rows_of(models.van_cluster_count_sweep(spark, small_dir))
-    assert [(r["k"], r["cluster"]) for r in sweep] == [(k, n) for k in range(2, 7) for n in range(k)]
+    assert {row["k"] for row in sweep} == set(range(2, 7))
     for k in range(2, 7):
         rows = [row for row in sweep if row["k"] == k]
+        assert [row["cluster"] for row in rows] == list(range(k))
         centres = np.array([[r["volume_z"], r["duration_z"], r["failure_z"]] for r in rows])
         squared = ((points[:, None] - centres) ** 2).sum(axis=2)
         for number, row in enumerate(rows):

@@ -62,7 +62,7 @@ def test_the_reason_names_the_leftmost_fault(spark):
             *("2025-01-01T10:00:00", "2025-01-01 10:00:00Z", "2025-01-01 10:00:00.1234567890"),
         ],
         "distance_km": ["Inf", "Infinity", "nan", "1e999", "1d", "0x10", " 1", '"2,5"', "."],
-        "shipment_volume": ["1.0", "9223372036854775808", "٣"],
+        "shipment_volume": ["1.0", "9223372036854775808", "\u0663"],
         "first_attempt_success": ["1", "yes", "true "],
     }
     cases = {_line(**{name: text}): name for name, texts in unreadable.items() for text in texts}
@@ -83,7 +83,7 @@ def test_text_is_read_as_pythons_csv_module_wrote_it(spark, quoting):
 
 
 def test_awkward_text_survives_a_round_trip_and_other_readers_agree(spark, tmp_path):
-    texts = _texts('a", \\#\r\n\x00﻿')
+    texts = _texts('a", \\#\r\n\x00\ufeff')
     records = [record(n, zone_id=text, delivery_outcome=text) for n, text in enumerate(texts)]
     for _ in range(2):
         write_csv(frame(spark, records), str(tmp_path))
@@ -121,17 +121,17 @@ def test_any_value_survives_a_round_trip_exactly(spark, tmp_path_factory, change
 def test_row_seq_follows_the_files_however_they_are_split(spark, tmp_path, split_bytes):
     folder = tmp_path / "exports"
     folder.mkdir()
-    number = 0
-    for name, size in (("a 1.csv", 40), ("a+2.csv", 300), ("b.csv", 7)):
+    number, sizes = 0, {"a 1.csv": 40, "a+2.csv": 300, "b.csv": 7}
+    for name, size in sizes.items():
         lines = [_line(delivery_id=str(number + n)) for n in range(2, size + 1)]
-        (folder / name).write_text("\r\n".join(["﻿" + exports.HEADER, *lines]), "utf-8")
+        (folder / name).write_text("\r\n".join(["\ufeff" + exports.HEADER, *lines]), "utf-8")
         number += size
     with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         loaded = ingest.run(spark, str(folder), str(tmp_path / "out"))
     ids = by_key(ingest.in_file_order(loaded), "row_seq", "delivery_id")
     assert len(ids) == number - 3
     assert all(str(row_seq) == delivery_id for row_seq, delivery_id in ids.items())
-    assert by_key(loaded.ledger, "file_name", "n_lines") == {"a 1.csv": 40, "a+2.csv": 300, "b.csv": 7}
+    assert by_key(loaded.ledger, "file_name", "n_lines") == sizes
 
 
 @pytest.mark.parametrize(("folder", "message"), [("absent", "does not exist"), (".", "is empty")])

@@ -58,7 +58,7 @@ def test_each_zone_gives_at_most_200_complete_points(spark, medium_dir):
     columns = ("delivery_id", "zone_id", "distance_km", "delivery_time_min")
     points = [tuple(r[c] for c in columns) for r in stored_rows(medium_dir, "analysis_deliveries")]
     eligible = {point for point in points if None not in point}
-    sample = [tuple(row.values()) for row in rows_of(draws.scatter_sample_by_zone(spark, medium_dir))]
+    sample = [tuple(row) for row in draws.scatter_sample_by_zone(spark, medium_dir).collect()]
     assert set(sample) < eligible
     per_zone = Counter(point[1] for point in eligible)
     assert Counter(point[1] for point in sample) == {z: min(n, 200) for z, n in per_zone.items()}
@@ -111,7 +111,7 @@ def test_all_defects_are_recorded_and_copies_inherit_earlier_ones(spark, awkward
     damaged = rows_of(defects.damage(frame(spark, records)))
     assert_same_rows(defects.damage(frame(spark, records[::-1]).repartition(4)), damaged)
 
-    copies = sorted((row["copy_of"], row["row_seq"]) for row in damaged if row["copy_of"] is not None)
+    copies = sorted((r["copy_of"], r["row_seq"]) for r in damaged if r["copy_of"] is not None)
     assert [seq - max(sources) for _, seq in copies] == [*range(1, min(8, n_records) + 1)]
     assert len(damaged) == n_records + len(copies)
     strikes = Counter()
@@ -126,10 +126,10 @@ def test_all_defects_are_recorded_and_copies_inherit_earlier_ones(spark, awkward
 
 
 def test_cleaning_deals_with_the_injected_defects(spark, small_dir):
-    report = {row["defect"]: row for row in rows_of(draws.cleaning_recovery_check(spark, small_dir))}
-    assert {name: row["n_injected"] for name, row in report.items()} == SIZES
-    for name, row in report.items():
-        assert row["n_missed"] <= (row["n_injected"] if name in ("short", "long") else 0)
+    report = rows_of(draws.cleaning_recovery_check(spark, small_dir))
+    assert {row["defect"]: row["n_injected"] for row in report} == SIZES
+    for row in report:
+        assert row["n_missed"] <= (row["n_injected"] if row["defect"] in ("short", "long") else 0)
 
 
 def test_an_abbreviation_that_no_alias_covers_is_reported_as_missed(spark):

@@ -63,7 +63,8 @@ def test_cleaning_writes_its_reports_and_replaces_earlier_ones(
     after = _metrics(_report(tmp_path / "quality_after"))
     assert (after["rows"], after["duplicate_ids"]) == (len(cleaned), 0) == (audit["rows_out"], 0)
     zones = run_sql(exported_dir, cleaning_sql.ZONE_FEATURES_NORMALIZED)
-    written = {z["zone_id"]: float(z["avg_duration_z"]) for z in _report(tmp_path / "zone_features")}
+    features = _report(tmp_path / "zone_features")
+    written = {z["zone_id"]: float(z["avg_duration_z"]) for z in features}
     assert written == pytest.approx({z["zone_id"]: z["avg_duration_z"] for z in zones})
     assert (tmp_path / "notes.txt").exists()
 
@@ -140,7 +141,7 @@ def test_ingested_records_feed_the_other_commands(spark, exports, awkward_dir, t
     _run("damage", records, tmp_path)
     assert len(_report(tmp_path / "damaged")) == spark.read.parquet(str(records)).count() + 8
     _run("train", records, tmp_path / "model", "--trees", 2)
-    _run("watch-eta", f"{awkward_dir}/delivery_scans.parquet", tmp_path / "model", tmp_path / "live")
+    _run("watch-eta", f"{awkward_dir}/delivery_scans.parquet", tmp_path / "model", tmp_path)
     assert "baseline_mae_min" in capsys.readouterr().out
 
 

@@ -16,7 +16,8 @@ def sides(spark):
     keys = [("hot", 1)] * 2000 + [(None, 1)] * 300 + [(f"k{n}", n % 2) for n in range(3000)]
     rows = [(*key, n) for n, key in enumerate(rng.sample(keys, len(keys)))]
     entries = [("hot", 1, "h"), (None, 1, "null")] + [(f"k{n}", 1, str(n)) for n in range(900)]
-    return frame(spark, rows, "a string, b int, n int"), frame(spark, entries, "a string, b int, v string")
+    key = "a string, b int"
+    return frame(spark, rows, f"{key}, n int"), frame(spark, entries, f"{key}, v string")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -35,7 +36,8 @@ def test_only_a_table_that_measures_small_is_broadcast_whole(spark, sides, capsy
 
 
 def test_long_text_counts_towards_the_size(spark):
-    assert measure(frame(spark, [("é" * 5000,), (None,)], "label string")).figures.n_bytes > 10_000
+    labels = frame(spark, [("\u00e9" * 5000,), (None,)], "label string")
+    assert measure(labels).figures.n_bytes > 10_000
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):

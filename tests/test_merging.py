@@ -82,5 +82,6 @@ def test_a_refresh_writes_only_the_groups_that_changed(spark, tmp_path):
     counts = by_key(kpis.read(), "dispatch_date", "n_deliveries")
     assert counts == {days[n].date(): 1 for n in (0, 1, 3)}
     assert sorted(path.name for path in (tmp_path / "kpis").iterdir()) == ["layer-0", "layer-1"]
-    written = by_key(spark.read.parquet(f"{tmp_path}/kpis/layer-1"), "dispatch_date", "n_deliveries")
+    update = spark.read.parquet(f"{tmp_path}/kpis/layer-1")
+    written = by_key(update, "dispatch_date", "n_deliveries")
     assert written == {days[2].date(): None, days[3].date(): 1}

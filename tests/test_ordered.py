@@ -66,10 +66,10 @@ def test_a_hot_group_is_spread_over_tasks(spark):
 
 
 def test_ranks_put_nulls_last_and_break_ties_by_code_point(spark):
-    report = [("\U0001f4e6", 1.0), ("～", 1.0), ("a", None), ("b", 0.5), ("B", 1.0)]
+    report = [("\U0001f4e6", 1.0), ("\uff5e", 1.0), ("a", None), ("b", 0.5), ("B", 1.0)]
     placed = ordered.ranked(frame(spark, report, "name string, x double"), F.col("x"), "name")
     assert by_key(placed, "sort_position", "name") == dict(
-        enumerate(["b", "B", "～", "\U0001f4e6", "a"], start=1)
+        enumerate(["b", "B", "\uff5e", "\U0001f4e6", "a"], start=1)
     )
 
 
@@ -81,7 +81,8 @@ def test_top_rows_of_each_group(spark, rows, threshold, as_if_huge):
         for position, (_, place, value) in enumerate(list(members)[:45], start=1)
     ]
     with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
-        assert_same_rows(top_per_group(frame(spark, rows, SCHEMA), ["key"], ["place"], 45), expected)
+        top = top_per_group(frame(spark, rows, SCHEMA), ["key"], ["place"], 45)
+        assert_same_rows(top, expected)
 
 
 def test_groups_are_trimmed_before_the_shuffle(spark, rows, capsys):

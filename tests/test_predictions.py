@@ -77,6 +77,22 @@ def test_fitting_cells_gives_the_trees_that_fitting_records_would(spark, history
     assert [r["predicted_min"] for r in rows] == pytest.approx([r["prediction"] for r in rows])
 
 
+def test_importance_is_the_share_of_the_variance_that_a_feature_explains(spark):
+    effects = [(km, zone, 3 * km + delay) for km in (1, 5) for zone, delay in (("a", 0), ("b", 6))]
+    records = [record(n, m, distance_km=km, zone_id=z) for n, (km, z, m) in enumerate(effects * 5)]
+    stumps = eta.Boosting(trees=12, depth=1, rate=0.5)
+    model = eta.EtaModel.fit(eta.usable(frame(spark, records)), stumps)
+    importances = by_key(model.importances(), "feature", "importance")
+    assert importances == {"distance_km": 36 / 45, "dispatch_hour": 0, "zone_code": 9 / 45}
+
+
+def test_the_gains_add_up_to_the_fall_in_the_records_squared_error(history):
+    model = eta.EtaModel.fit(eta.usable(history), FEW_TREES)
+    rows = model.predict(eta.usable(history)).toArrow().to_pandas()
+    left_over = ((rows.predicted_min - rows.duration_min) ** 2).mean()
+    assert sum(model.gains) == pytest.approx(rows.duration_min.var(ddof=0) - left_over)
+
+
 def test_held_out_durations_never_reach_the_model(spark, history):
     def random_trial(records):
         return eta.holdout_trial(records, FEW_TREES)[1].where("is_test")

@@ -53,7 +53,8 @@ def test_the_arcs_along_a_route_add_up_to_its_cost(spark, fleet):
         for arc in rows_of(routing.arc_costs(stops))
     }
     for row in rows_of(routing.routes(stops)):
-        assert sum(arcs[row["van_id"], a, b] for a, b in pairwise(row["route"])) == row["total_cost"]
+        costs = [arcs[row["van_id"], a, b] for a, b in pairwise(row["route"])]
+        assert sum(costs) == row["total_cost"]
 
 
 def test_savings_compare_with_the_order_of_dispatch(spark, fleet):

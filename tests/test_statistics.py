@@ -14,11 +14,13 @@ from tests.support import by_key, frame, record, rows_of
 
 
 def _values(spark, *values):
-    return frame(spark, [("a", "A", value) for value in values], "delivery_id string, g string, x double")
+    rows = [("a", "A", value) for value in values]
+    return frame(spark, rows, "delivery_id string, g string, x double")
 
 
 def test_halves_round_to_the_even_neighbour(spark):
-    rounded = _values(spark, 2.25, 2.35, -0.25, None).withColumn("r", round_half_even(F.col("x"), 1))
+    halves = _values(spark, 2.25, 2.35, -0.25, None)
+    rounded = halves.withColumn("r", round_half_even(F.col("x"), 1))
     assert by_key(rounded, "x", "r") == {2.25: 2.2, 2.35: 2.4, -0.25: -0.2, None: None}
 
 

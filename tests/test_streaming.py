@@ -165,7 +165,8 @@ def test_every_exported_line_is_stored_once(spark, awkward_dir, feed, output, mo
     ledger = land_and_run(*names[2:])
 
     def expected(statement: str, columns: str = "*") -> list[dict]:
-        return run_sql(awkward_dir, f"SELECT {columns} FROM ({statement}) WHERE file_name IN {names}")
+        landed = f"SELECT {columns} FROM ({statement}) WHERE file_name IN {names}"
+        return run_sql(awkward_dir, landed)
 
     assert_same_rows(ledger, expected(updates_sql.STREAM_CSV_INGEST))
     records, quarantine = (LayeredTable(spark, f"{output}/{n}") for n in ("records", "quarantine"))
