@@ -46,9 +46,11 @@ class DeliveryStore:
         source = [F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id")]
         arrivals = records.select(*RECORD_COLUMNS, *source)
         has_id = all_known("delivery_id")
+        # In order of dispatch, Parquet's statistics let a reader of recent dates skip the rest.
+        winners = self._winners(arrivals.where(has_id)).sortWithinPartitions("dispatch_time")
         in_parallel(
             records.sparkSession,
-            lambda: self.current.write(self._winners(arrivals.where(has_id))),
+            lambda: self.current.write(winners),
             lambda: self.set_aside.write(arrivals.where(~has_id).distinct()),
         )
 
@@ -56,11 +58,8 @@ class DeliveryStore:
         """The arrivals that beat each other and what is stored; only these need writing."""
         if self.current.version() is None:
             return keep_latest(arrivals, *ORIGIN)
-        ids = measure(arrivals.select("delivery_id").distinct()).for_join()
-        rivals = (
-            self.current.read()
-            .join(ids, "delivery_id", "left_semi")
-            .select("delivery_id", "delivered_time", *ORIGIN, F.lit(True).alias("is_stored"))
+        rivals = self.current.matching(arrivals).select(
+            "delivery_id", "delivered_time", *ORIGIN, F.lit(True).alias("is_stored")
         )
         contenders = arrivals.unionByName(rivals, allowMissingColumns=True)
         latest = keep_latest(contenders, *ORIGIN, "is_stored")
@@ -102,15 +101,25 @@ class KpiTable:
         since, version = self._stored.version(), self._deliveries.version()
         if since == version:
             return
-        keys, current = self._grain.keys, self._grain.grouped(self._deliveries.read(version))
         if since is None:
-            self._stored.write(kpis_by(current, keys), version)
-            return
-        changes = self._grain.grouped(self._deliveries.changes(since, version))
-        touched = measure(changes.select(*keys).distinct())
-        figures = kpis_by(lookup(current, touched, keys, "left_semi"), keys)
-        # A group that lost its last delivery is stored without figures, which hides its old row.
-        self._stored.write(touched.table.join(figures, keys, "left"), version)
+            figures = kpis_by(self._deliveries.read(version, self._grain.grouped), self._grain.keys)
+        else:
+            figures = self._recomputed(self._deliveries.changes(since, version), version)
+        self._stored.write(figures, version)
+
+    def _recomputed(self, changes: DataFrame, version: int) -> DataFrame:
+        """New figures for the groups of ``changes``; null ones hide a group that is now empty."""
+        grain = self._grain
+        groups = grain.grouped(changes).select(*grain.keys).distinct()
+        touched = measure(groups, earliest=F.min(grain.period).cast("string"))
+        earliest = F.lit(touched.figures.earliest).cast("timestamp_ntz")
+
+        def members(deliveries: DataFrame) -> DataFrame:
+            recent = grain.grouped(deliveries.where(F.col("dispatch_time") >= earliest))
+            return lookup(recent, touched, grain.keys, "left_semi")
+
+        figures = kpis_by(self._deliveries.read(version, members), grain.keys)
+        return touched.table.join(figures, grain.keys, "left")
 
 
 def in_arrival_batches(scans: DataFrame, batches: int) -> list[DataFrame]:

@@ -23,7 +23,7 @@ _ROW_OVERHEAD_BYTES = 40
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with ``n_rows``, ``n_bytes`` and any other figures asked for."""
+    """A stored table with ``n_rows``, ``n_bytes`` and any other figures asked for."""
 
     table: DataFrame
     figures: Row
@@ -37,14 +37,14 @@ class Measured:
         """The table, marked for a broadcast join if it is small and for a shuffle otherwise."""
         return self.table.hint("broadcast" if self.is_small else "merge")
 
-    def where(self, condition: Column | str) -> "Measured":
-        """A part of the table. It keeps the figures of the whole, whose size bounds its own."""
-        return Measured(self.table.where(condition), self.figures)
-
 
 def measure(table: DataFrame, **figures: Column) -> Measured:
     """Compute ``table`` once, and take its size and the given aggregates of it."""
-    stored = checkpoint(table)
+    return measure_stored(checkpoint(table), **figures)
+
+
+def measure_stored(stored: DataFrame, **figures: Column) -> Measured:
+    """As ``measure``, for rows that are already stored and so cheap to read again."""
     wanted = {"n_rows": F.count("*"), "n_bytes": total(_row_bytes(stored.schema))} | figures
     return Measured(stored, stored.agg(*[c.alias(name) for name, c in wanted.items()]).first())
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
 from doorstep.functions.numbers import log_cell
-from doorstep.operators.lookup import lookup, measure
+from doorstep.operators.lookup import lookup, measure_stored
+from doorstep.scratch import checkpoint
 from doorstep.session import task_rows
 
 MEDIAN = {"median": 0.5}
@@ -103,14 +104,15 @@ def _settle(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> Dat
     )
     cells = _holding(ranks, counted, keys, "_cell")
     while True:
-        found = measure(cells, widest=F.max(F.when(is_open, size)))
-        if found.figures.widest is None:
-            return found.table
-        candidates = lookup(values, found.where(is_open), [*keys, "_cell"], "inner")
+        cells = checkpoint(cells)
+        unsettled = measure_stored(cells.where(is_open), widest=F.max(size))
+        if not unsettled.figures.n_rows:
+            return cells
+        candidates = lookup(values, unsettled, [*keys, "_cell"], "inner")
         inside = candidates.where("_value BETWEEN _low AND _high")
         parts = _count(inside, [*keys, "_cell", "n", "_first", part])
-        cells = found.table.where(~is_open).unionByName(_holding(ranks, parts, keys, "_part"))
-        if found.figures.widest <= limit:
+        cells = cells.where(~is_open).unionByName(_holding(ranks, parts, keys, "_part"))
+        if unsettled.figures.widest <= limit:
             return cells
 
 

@@ -15,6 +15,7 @@ from doorstep.sources.tables import read_table, table_path
 from doorstep.streaming import deliveries, ingest, monitors, outcomes
 
 MERGE_BATCHES = 2
+FILES_PER_BATCH = 10_000
 
 
 def upsert_scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def daily_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the CSV exports, each loaded once as it landed."""
-    lines = stream_lines(spark, export_folder(spark, data_dir))
+    lines = stream_lines(spark, export_folder(spark, data_dir), FILES_PER_BATCH)
     return ingest.load_exports(lines, new_folder(spark, "stream")).when_caught_up()
 
 
@@ -58,7 +59,8 @@ def stream_zone_hour_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_outcome_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan's outcome, taken from its van's most recent scan where it was missing."""
-    feed, output = _feed(spark, data_dir), new_folder(spark, "stream")
+    # The files of a backlog need not follow the order of arrival, so they form a single batch.
+    feed, output = _feed(spark, data_dir, max_files=None), new_folder(spark, "stream")
     return outcomes.filled_outcomes(feed, output).when_caught_up()
 
 
@@ -88,5 +90,5 @@ def stream_eta_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.eta_error(feed, model, output).when_caught_up()
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_scans(spark, table_path(data_dir, "delivery_scans"))
+def _feed(spark: SparkSession, data_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    return stream_scans(spark, table_path(data_dir, "delivery_scans"), max_files)

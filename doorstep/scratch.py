@@ -1,7 +1,6 @@
 """Intermediate results in shared storage, where they outlive the loss of any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="doorstep-")
+        folder = files.make_temporary(spark, tempfile.gettempdir(), "doorstep")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -26,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder in shared storage that lasts until the application ends."""
-    return files.make_temporary(spark, shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return files.make_temporary(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.doorstep.taskRows"
 BROADCAST_BYTES = "spark.doorstep.broadcastBytes"
 
-# Results never depend on these; they only make a session that we start ourselves faster.
+# Results never depend on these; they save time and storage in a session that we start.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,7 @@
 """Looking at folders through Hadoop's file system API, so that any Spark path works."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +43,9 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"No {what} found: {path} is empty.")
 
 
-def make_temporary(spark: SparkSession, parent: str, name: str) -> str:
+def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder inside ``parent`` that is removed again when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, located = _locate(spark, path)
     if system.exists(located):
         raise FileExistsError(path)

@@ -6,13 +6,14 @@ marks it with ``_SUCCESS``. Nothing that was committed is ever rewritten or remo
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.operators.lookup import measure
 from doorstep.operators.top import first_per_group
 from doorstep.sources import files
 
@@ -49,24 +50,36 @@ class LayeredTable:
         if self.keys and len(self._folders(version)) > self.max_layers:
             self._commit(self.read(version), _SNAPSHOT, version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after ``version``."""
+    def read(
+        self,
+        version: int | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table as it stands, or as it stood after ``version``.
+
+        ``only`` picks rows before replaced ones are looked for, so the rest are never shuffled.
+        """
         folders = self._folders(version)
         if not self.keys or len(folders) < 2:
-            return self._load(folders)
+            return only(self._load(folders))
         oldest, updates = self._load(folders[:1]), self._load(folders[1:])
-        unchanged = oldest.join(updates, list(self.keys), "left_anti")
+        unchanged = only(oldest).join(updates, list(self.keys), "left_anti")
         if len(folders) > 2:
             layer = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("long")
             numbered = updates.withColumn("_layer", layer)
             updates = first_per_group(numbered, self.keys, [F.desc("_layer")]).drop("_layer")
-        return updates.unionByName(unchanged)
+        return only(updates).unionByName(unchanged)
 
     def changes(self, since: int, version: int) -> DataFrame:
         """The rows written after ``since`` and up to ``version``, with the rows they replaced."""
         layers = [n for n in self._committed(_LAYER) if since < n <= version]
         written = self._load([self._folder(_LAYER, n) for n in layers])
-        return written.unionByName(self.read(since).join(written, list(self.keys), "left_semi"))
+        return written.unionByName(self.matching(written, since))
+
+    def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows that have the keys of any of ``rows``."""
+        wanted = measure(rows.select(*self.keys).distinct()).for_join()
+        return self.read(version, lambda stored: stored.join(wanted, list(self.keys), "left_semi"))
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version}"
