@@ -7,19 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from doorstep.jobs import analysis, cleaning, ingest, modelling, validation
+from doorstep.jobs import analysis, cleaning, drill, ingest, modelling, validation
 from doorstep.jobs.merging import DeliveryStore, KpiTable
-from doorstep.models.eta import Boosting, EtaModel, usable
-from doorstep.operators.defects import damage
+from doorstep.models.eta import Boosting, EtaModel, score_scans, usable
 from doorstep.operators.labels import default_aliases
 from doorstep.plans.catalogue import named_queries
-from doorstep.schema import DELIVERIES, RECORD_COLUMNS, SCANS, ZONE_ALIASES
+from doorstep.schema import DELIVERIES, SCANS, ZONE_ALIASES
 from doorstep.session import get_session
 from doorstep.sources import files
-from doorstep.sources.csv_tables import write_csv
 from doorstep.sources.exports import stream_lines
 from doorstep.sources.feed import stream_scans
-from doorstep.sources.tables import write_table
+from doorstep.sources.tables import table_path, write_table
 from doorstep.streaming import deliveries, monitors, outcomes
 from doorstep.streaming.ingest import load_exports
 from doorstep.streaming.runner import LiveTable
@@ -65,9 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
-    """Load CSV exports into the typed table 'records' and quarantine unreadable lines."""
+    """Load CSV exports into the table 'deliveries.parquet' and quarantine unreadable lines."""
     loaded = ingest.run(spark, options.exports, options.output)
-    write_table(ingest.in_file_order(loaded), f"{options.output}/records")
+    write_table(ingest.in_file_order(loaded), table_path(options.output, "deliveries"))
     return loaded.ledger
 
 
@@ -83,6 +81,12 @@ def _model(spark: SparkSession, options: Options) -> DataFrame:
     return tables["eta_metrics"]
 
 
+def _extract(spark: SparkSession, options: Options) -> DataFrame:
+    """Clean loaded records into the table 'analysis_deliveries.parquet' that 'analyze' reads."""
+    records, aliases = _records(spark, options), _aliases(spark, options)
+    return cleaning.write_analysis_table(records, aliases, options.output)
+
+
 def _analyze(spark: SparkSession, options: Options) -> DataFrame:
     """Write summary statistics and the tables behind the charts."""
     analysis.run(spark, options.table, options.output)
@@ -91,24 +95,28 @@ def _analyze(spark: SparkSession, options: Options) -> DataFrame:
 
 def _validate(spark: SparkSession, options: Options) -> DataFrame:
     """Store the records that break the schema's ranges apart from the others."""
-    validated = validation.run(_read(spark, options.records, DELIVERIES), options.output)
+    validated = validation.run(_records(spark, options), options.output)
     return validated.failing.groupBy("broken_rules").count()
 
 
 def _damage(spark: SparkSession, options: Options) -> DataFrame:
     """Write the CSV export 'damaged' with known defects, to exercise cleaning."""
-    damaged = damage(_read(spark, options.records, DELIVERIES))
-    write_csv(damaged.select(*RECORD_COLUMNS), f"{options.output}/damaged")
-    return damaged.groupBy("defects").count()
+    return drill.run(_records(spark, options), options.output).groupBy("defects").count()
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train the duration model on all usable records and save it."""
-    model = EtaModel.fit(usable(_read(spark, options.records, DELIVERIES)), Boosting(options.trees))
+    model = EtaModel.fit(usable(_records(spark, options)), Boosting(options.trees))
     model.save(options.output)
     return model.importances()
 
 
+def _score(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the table 'predictions' of arrival times with a saved duration model."""
+    scored = score_scans(_saved_model(spark, options), _read(spark, options.feed, SCANS))
+    return write_table(scored, f"{options.output}/predictions")
+
+
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
     """Merge scans into the stored current deliveries and refresh the daily KPIs."""
     store, scans = DeliveryStore(spark, options.output), _read(spark, options.feed, SCANS)
@@ -159,7 +167,7 @@ def _aliases(spark: SparkSession, options: Options) -> DataFrame:
     return _read(spark, options.aliases, ZONE_ALIASES)
 
 
-def _history(spark: SparkSession, options: Options) -> DataFrame:
+def _records(spark: SparkSession, options: Options) -> DataFrame:
     return _read(spark, options.records, DELIVERIES)
 
 
@@ -173,10 +181,12 @@ def _parser() -> argparse.ArgumentParser:
         "ingest": (_ingest, "exports output"),
         "clean": (_clean, "exports output --aliases --labels-first"),
         "model": (_model, "exports output --trees"),
+        "extract": (_extract, "records output --aliases"),
         "analyze": (_analyze, "table output"),
         "validate": (_validate, "records output"),
         "damage": (_damage, "records output"),
         "train": (_train, "records output --trees"),
+        "score": (_score, "feed model output"),
         "merge": (_merge, "feed output --history"),
         "watch-exports": (_watch_exports, f"exports {live}"),
         "watch-latest": (
@@ -186,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         "watch-kpis": (_watching(deliveries.zone_hour_kpis, _aliases), f"feed {live} --aliases"),
         "watch-outcomes": (_watching(outcomes.filled_outcomes), f"feed {live}"),
         "watch-alerts": (
-            _watching(monitors.outlier_alerts, _history, _aliases),
+            _watching(monitors.outlier_alerts, _records, _aliases),
             f"feed records {live} --aliases",
         ),
         "watch-quality": (_watching(monitors.feed_quality), f"feed {live}"),

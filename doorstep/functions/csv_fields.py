@@ -36,9 +36,14 @@ _FAILED = "_failed"
 
 
 def parse_record(line: Column, schema: StructType) -> Column:
-    """The line's values as a struct, for ``first_fault`` to check and ``known_value`` to read."""
+    """The line's values as a struct, for ``first_fault`` to check and ``known_value`` to read.
+
+    It is null unless the line has the right number of well-formed fields. Other lines are kept
+    from the parser, which would fail the whole job on one with thousands of commas.
+    """
     options = QUOTING | {"columnNameOfCorruptRecord": _FAILED}
-    return F.from_csv(line, f"{schema.toDDL()}, {_FAILED} string", options)
+    parsed = F.from_csv(line, f"{schema.toDDL()}, {_FAILED} string", options)
+    return F.when(_has_fields(line, [_ANY_FIELD] * len(schema)), parsed)
 
 
 def known_value(value: Column, kind: DataType) -> Column:
@@ -57,7 +62,7 @@ def first_fault(line: Column, record: Column, schema: StructType) -> Column:
     """
     shapes = [_shape(field.dataType) for field in schema]
     is_sound = _has_fields(line, shapes) & record[_FAILED].isNull()
-    faults = F.when(~_has_fields(line, [_ANY_FIELD] * len(schema)), WRONG_FIELD_COUNT)
+    faults = F.when(record.isNull(), WRONG_FIELD_COUNT)
 
     def field_is(index: int, shape: str) -> Column:
         return _has_fields(line, [shape if i == index else _ANY_FIELD for i in range(len(schema))])

@@ -1,11 +1,13 @@
 """The cleaning job: from raw CSV exports to a cleaned table, quality reports and zone features.
 
-Written to the output folder as headed CSV, beside the tables of the load in ``ingest``:
+``run`` writes to the output folder as headed CSV, beside the tables of the load in ``ingest``:
 
 - ``cleaned``: the records that survive, with their duration and outlier flag;
 - ``quality_before``, ``audit`` and ``quality_after``: metrics of the input, of what each stage
   did, and of the result;
 - ``zone_features``: volume, speed and failed attempts per zone, standardised for clustering.
+
+The two smaller jobs start from records that are already loaded, and write one Parquet table.
 """
 
 from dataclasses import dataclass
@@ -14,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.numbers import total
 from doorstep.jobs import ingest
-from doorstep.operators.cleaning import audit, clean, zone_profiles
+from doorstep.operators.cleaning import REQUIRED_COLUMNS, analysis_view, audit, clean, zone_profiles
 from doorstep.operators.labels import default_aliases
 from doorstep.operators.quality import metric_rows, quality_metrics
-from doorstep.schema import CLEANED_COLUMNS, RECORD_COLUMNS
+from doorstep.schema import ANALYSIS, CLEANED_COLUMNS, RECORD_COLUMNS
 from doorstep.sources.csv_tables import write_reports
+from doorstep.sources.tables import table_path, write_table
 
 
 @dataclass(frozen=True)
@@ -52,3 +55,16 @@ def run(
         "zone_features": lambda: zone_profiles(cleaned),
     }
     return CleaningResult(**write_reports(spark, reports, output_dir))
+
+
+def write_cleaned_table(records: DataFrame, aliases: DataFrame, output_dir: str) -> DataFrame:
+    """Store ``cleaned_deliveries`` in place of any earlier table, and return it."""
+    cleaned = clean(records, aliases).select("row_seq", *CLEANED_COLUMNS)
+    return write_table(cleaned, table_path(output_dir, "cleaned_deliveries"))
+
+
+def write_analysis_table(records: DataFrame, aliases: DataFrame, output_dir: str) -> DataFrame:
+    """Store ``analysis_deliveries``, the input of the analysis job, in the same way."""
+    needed = [name for name in records.columns if name in (*REQUIRED_COLUMNS, *ANALYSIS.names)]
+    cleaned = clean(records.select(*needed), aliases)
+    return write_table(analysis_view(cleaned), table_path(output_dir, "analysis_deliveries"))

@@ -149,6 +149,13 @@ def usable(records: DataFrame) -> DataFrame:
     )
 
 
+def score_scans(model: EtaModel, scans: DataFrame) -> DataFrame:
+    """One prediction for each message of the scanner feed, however often it was sent."""
+    messages = scans.select("scan_id", "delivery_id", "zone_id", "dispatch_time", "distance_km")
+    prediction = ("zone_code", "predicted_min", "predicted_arrival")
+    return model.predict(messages.distinct()).select("scan_id", "delivery_id", *prediction)
+
+
 def holdout_trial(
     records: DataFrame, boosting: Boosting = STANDARD_BOOSTING
 ) -> tuple[EtaModel, DataFrame]:

@@ -26,9 +26,9 @@ def forward_fill(rows: DataFrame, column: str, key: str, order: Sequence[str]) -
     )
     place = [part for name in order for part in nulls_last(F.col(name))]
     filled = (
-        with_preceding(narrow, [key], place, earlier=last_known(value))
+        with_preceding(narrow, [key], place, _earlier=last_known(value))
         .where(value.isNull())
-        .select(key, *order, F.col("earlier").alias(column), "_others.*")
+        .select(key, *order, F.col("_earlier").alias(column), "_others.*")
     )
     settled = rows.where(~has_key | value.isNotNull()).withColumn(column, F.when(has_key, value))
     return settled.unionByName(filled)

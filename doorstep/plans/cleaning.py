@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.jobs.cleaning import write_analysis_table, write_cleaned_table
 from doorstep.operators import cleaning, labels, missing, outliers, rescans, validation
 from doorstep.plans.inputs import aliases, cleaned_records, raw_records
-from doorstep.schema import CLEANED_COLUMNS, RECORD_COLUMNS
+from doorstep.schema import RECORD_COLUMNS
 from doorstep.scratch import new_folder
-from doorstep.sources.tables import write_table
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table as written: gaps filled, re-scans gone, outliers flagged, zones tidy."""
-    cleaned = cleaned_records(spark, data_dir, *RECORD_COLUMNS).select("row_seq", *CLEANED_COLUMNS)
-    return write_table(cleaned, f"{new_folder(spark, 'cleaning')}/cleaned")
+    records, output = raw_records(spark, data_dir), new_folder(spark, "cleaning")
+    return write_cleaned_table(records, aliases(spark, data_dir), output)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,8 @@ def zone_features_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-column table that statistics and charts read, as written from the raw records."""
-    measures = ("distance_km", "package_weight_kg", "shipment_volume", "transport_cost")
-    cleaned = cleaned_records(spark, data_dir, *measures, "first_attempt_success")
-    return write_table(cleaning.analysis_view(cleaned), f"{new_folder(spark, 'cleaning')}/analysis")
+    records, output = raw_records(spark, data_dir), new_folder(spark, "cleaning")
+    return write_analysis_table(records, aliases(spark, data_dir), output)
 
 
 def outcome_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
+from doorstep.jobs import drill
 from doorstep.jobs.analysis import SCATTER
 from doorstep.operators import defects, sampling
 from doorstep.operators.defects import STANDARD_DEFECTS
 from doorstep.plans.inputs import aliases, analysis_table, cleaned_records, raw_records, zones
 from doorstep.schema import RECORD_COLUMNS
 from doorstep.scratch import new_folder, stage
-from doorstep.sources.csv_tables import write_csv
 
 SAMPLE_ROWS = 1000
 POINTS_PER_ZONE = 200
@@ -60,9 +60,7 @@ def inject_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_all_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with every kind of defect in turn, also written as a CSV export to clean."""
-    damaged = defects.damage(raw_records(spark, data_dir))
-    write_csv(damaged.select(*RECORD_COLUMNS), f"{new_folder(spark, 'drill')}/damaged")
-    return damaged
+    return drill.run(raw_records(spark, data_dir), new_folder(spark, "drill"))
 
 
 def cleaning_recovery_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,11 +80,8 @@ def eta_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new scan, scored by a model of the history that was saved and loaded again."""
     folder = new_folder(spark, "model")
     eta.EtaModel.fit(eta.usable(raw_records(spark, data_dir))).save(folder)
-    needed = ("scan_id", "delivery_id", "zone_id", "dispatch_time", "distance_km")
-    scans = read_table(spark, data_dir, "delivery_scans").select(*needed).distinct()
-    scored = eta.EtaModel.load(spark, folder).predict(scans)
-    prediction = ("zone_code", "predicted_min", "predicted_arrival")
-    return scored.select("scan_id", "delivery_id", *prediction)
+    scans = read_table(spark, data_dir, "delivery_scans")
+    return eta.score_scans(eta.EtaModel.load(spark, folder), scans)
 
 
 def failed_attempt_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from doorstep.sources import files
 def stream_scans(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The feed as a stream with its declared schema, at most ``max_files`` files to a batch."""
     files.require_folder(spark, path, "scanner feed")
-    reader = spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.schema(SCANS).parquet(path)
+    return files.watcher(spark, max_files).schema(SCANS).parquet(path)

@@ -4,6 +4,7 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class MissingInputError(FileNotFoundError):
@@ -43,6 +44,15 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"No {what} found: {path} is empty.")
 
 
+def watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes at most ``max_files`` into a batch.
+
+    By default Spark would ignore a file that lands with a modification time over a week old.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder inside ``parent`` that is removed again when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

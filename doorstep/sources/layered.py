@@ -2,7 +2,8 @@
 
 Parquet has no ``MERGE``, and overwriting a table in place loses it if the job stops halfway.
 Each update is therefore written as ``layer-<version>``, and counts from the moment that Spark
-marks it with ``_SUCCESS``. Nothing that was committed is ever rewritten or removed.
+marks it with ``_SUCCESS``. Nothing that was committed is ever rewritten or removed, so readers
+are never disturbed. There must be only one writer at a time.
 """
 
 import re

@@ -11,7 +11,7 @@ from doorstep.operators.lookup import lookup
 from doorstep.operators.outliers import FENCES, SEGMENT, duration_fences, with_timing
 from doorstep.operators.trends import rolling_mean
 from doorstep.streaming.resends import first_arrivals
-from doorstep.streaming.runner import LiveTable, append_to, keep_report
+from doorstep.streaming.runner import LiveTable, append_to, keep_daily_report
 
 LATE_AFTER_MIN = 60
 
@@ -77,7 +77,7 @@ def feed_quality(scans: DataFrame, output_dir: str, every: str | None = None) ->
         .groupBy("received_date")
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
-    return keep_report(daily, output_dir, "quality", every)
+    return keep_daily_report(daily, output_dir, "quality", every)
 
 
 def cost_trend(scans: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
@@ -94,7 +94,7 @@ def cost_trend(scans: DataFrame, output_dir: str, every: str | None = None) -> L
     def with_rolling_mean(days: DataFrame) -> DataFrame:
         return days.withColumn("rolling_mean", rolling_mean("daily_mean", "dispatch_date"))
 
-    return keep_report(daily, output_dir, "trend", every, with_rolling_mean)
+    return keep_daily_report(daily, output_dir, "trend", every, with_rolling_mean)
 
 
 def eta_error(

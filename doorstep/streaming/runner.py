@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from doorstep.session import configured
-from doorstep.sources import files
 from doorstep.sources.layered import LayeredTable
-from doorstep.sources.tables import write_table
 
 # No scan is too late to count, so state never expires. It is kept on disk and uploaded as changes.
 _STATE_DEFAULTS = {
@@ -53,27 +51,25 @@ def start(
 
 def append_to(rows: DataFrame, output_dir: str, name: str, every: str | None) -> LiveTable:
     """Append each row of a stream exactly once to the Parquet table ``<output_dir>/<name>``."""
-    path = f"{output_dir}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveTable(start(rows.sparkSession, writer, output_dir, every), _reader(rows, path))
+    spark, path = rows.sparkSession, f"{output_dir}/{name}"
+    query = start(spark, rows.writeStream.format("parquet").option("path", path), output_dir, every)
+    return LiveTable(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def keep_report(
+def keep_daily_report(
     totals: DataFrame,
     output_dir: str,
     name: str,
     every: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> LiveTable:
-    """After each batch, rewrite a report that is as short as a calendar from running totals."""
-    path = f"{output_dir}/{name}"
-
-    def store(batch: DataFrame, _: int) -> None:
-        write_table(finish(batch), path)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    query = start(totals.sparkSession, writer, output_dir, every)
-    return LiveTable(query, _reader(finish(totals), path))
+    """After each batch, store a report made of running ``totals`` per date, their first column."""
+    spark = totals.sparkSession
+    table = LayeredTable(spark, f"{output_dir}/{name}", totals.columns[:1], finish(totals).schema)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, number: store_batch(table, finish(batch), number)
+    )
+    return LiveTable(start(spark, writer, output_dir, every), table.read)
 
 
 def store_batch(table: LayeredTable, batch: DataFrame, number: int) -> None:
@@ -95,14 +91,3 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-def _reader(like: DataFrame, path: str) -> Callable[[], DataFrame]:
-    """Reads the table at ``path``, which is empty until the first batch has written it."""
-    spark = like.sparkSession
-
-    def read() -> DataFrame:
-        written = [path] if files.exists(spark, path) else []
-        return spark.read.schema(like.schema).parquet(*written)
-
-    return read

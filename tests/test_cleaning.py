@@ -51,6 +51,12 @@ def test_outcomes_pass_forward_within_a_van_only(spark):
     assert filled == {0: "x", 1: "UNKNOWN", 2: "x", 3: "x", 4: "UNKNOWN", 5: "UNKNOWN"}
 
 
+def test_any_column_can_be_filled_forward(spark):
+    rows = frame(spark, [(1, 2, None), (1, 1, 0.5), (1, 0, None)], "key int, place int, x double")
+    filled = missing.forward_fill(rows, "x", "key", ["place"])
+    assert by_key(filled, "place", "x") == {0: None, 1: 0.5, 2: 0.5}
+
+
 def test_dropped_records_still_count_towards_the_median(spark):
     records = [record(n, package_weight_kg=w) for n, w in enumerate([1.0, 2.0, 3.0, None])]
     records.append(record(4, package_weight_kg=10.0, promised_window_end=None))

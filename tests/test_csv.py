@@ -69,7 +69,7 @@ def test_the_reason_names_the_leftmost_fault(spark):
     cases[_line(transport_cost="x", dispatch_time="2025-13-01 00:00:00")] = "dispatch_time"
     cases[_line(distance_km="x") + ",extra"] = "field_count"
     cases |= {_line(zone_id=text): "field_count" for text in ('"open', 'a"b', '"a"b', "a,b")}
-    cases |= {" ": "field_count", _line()[:40]: "field_count"}
+    cases |= dict.fromkeys([" ", _line()[:40], "," * 50_000, '"' * 50_001], "field_count")
     assert {row["line_text"]: row["reason"] for row in _parsed(spark, cases)} == cases
 
 

@@ -135,13 +135,20 @@ def test_validation_puts_each_record_in_exactly_one_table(spark, awkward_dir, tm
 
 def test_ingested_records_feed_the_other_commands(spark, exports, awkward_dir, tmp_path, capsys):
     _run("ingest", exports, tmp_path)
-    records = tmp_path / "records"
+    records, feed = tmp_path / "deliveries.parquet", f"{awkward_dir}/delivery_scans.parquet"
+    for _ in range(2):
+        _run("extract", records, tmp_path)
+    ids = [row["delivery_id"] for row in stored_rows(str(tmp_path), "analysis_deliveries")]
+    assert 0 < len(ids) == len(set(ids))
     _run("validate", records, tmp_path / "checked")
     assert "missing_id" in capsys.readouterr().out
     _run("damage", records, tmp_path)
     assert len(_report(tmp_path / "damaged")) == spark.read.parquet(str(records)).count() + 8
     _run("train", records, tmp_path / "model", "--trees", 2)
-    _run("watch-eta", f"{awkward_dir}/delivery_scans.parquet", tmp_path / "model", tmp_path)
+    _run("score", feed, tmp_path / "model", tmp_path)
+    scored = spark.read.parquet(f"{tmp_path}/predictions").select("scan_id")
+    assert_same_rows(scored, run_sql(awkward_dir, "SELECT DISTINCT scan_id FROM delivery_scans"))
+    _run("watch-eta", feed, tmp_path / "model", tmp_path / "live")
     assert "baseline_mae_min" in capsys.readouterr().out
 
 

@@ -1,6 +1,8 @@
 """Streams that get their input piecemeal, are stopped and crash, against one batch computation."""
 
+import os
 import random
+from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from doorstep.sources.feed import stream_scans
 from doorstep.sources.layered import LayeredTable
 from doorstep.sources.tables import read_table
 from doorstep.streaming import deliveries, ingest, monitors, outcomes
-from tests.support import arrow_table, assert_same_rows, by_key, run_sql, scan, stored_rows
+from tests.support import MONDAY, arrow_table, assert_same_rows, by_key, run_sql, scan, stored_rows
 
 JOBS = {
     "latest": (deliveries.latest_deliveries, [aliases], updates_sql.STREAM_LATEST_DELIVERIES),
@@ -42,7 +44,11 @@ def output(tmp_path) -> Path:
 
 
 def _land(feed: Path, scans: list[dict]) -> None:
-    pq.write_table(arrow_table(scans, SCANS), feed / f"{len(list(feed.iterdir()))}.parquet")
+    """Add a file that looks a month older than the one before it, as a late upload may."""
+    number = len(list(feed.iterdir()))
+    pq.write_table(arrow_table(scans, SCANS), feed / f"{number}.parquet")
+    written = (MONDAY - timedelta(days=30 * number)).timestamp()
+    os.utime(feed / f"{number}.parquet", (written, written))
 
 
 def _arrivals(data_dir: str, in_order: bool) -> list[list[dict]]:
