@@ -1,13 +1,13 @@
 """Durations that are implausible for their zone and time of day, by Tukey's fences."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import duration_min, hour_bucket
 from doorstep.operators.lookup import lookup
 from doorstep.operators.quantiles import (
-    DEFAULT_ACCURACY,
     OUTER_QUARTILES,
+    SKETCH_SIZE,
     approx_quantiles,
     exact_quantiles,
 )
@@ -37,17 +37,17 @@ def duration_fences(timed: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
 
 
 def estimate_fences(
-    timed: DataFrame, factor: float = IQR_FACTOR, accuracy: int = DEFAULT_ACCURACY
+    timed: DataFrame, factor: float = IQR_FACTOR, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
     """Fences from estimated quartiles, with the exact number of durations outside them."""
-    quartiles = approx_quantiles(timed, SEGMENT, F.col("duration_min"), OUTER_QUARTILES, accuracy)
+    duration = F.col("duration_min")
+    quartiles = approx_quantiles(timed, SEGMENT, duration, OUTER_QUARTILES, sketch_size)
     fences = with_fences(quartiles, factor)
-    outside = ~F.col("duration_min").between(*map(F.col, FENCES))
     figures = [F.first(name).alias(name) for name in fences.columns if name not in SEGMENT]
     return (
         lookup(timed.select(*SEGMENT, "duration_min"), fences, SEGMENT, "inner")
         .groupBy(*SEGMENT)
-        .agg(*figures, F.count_if(outside).alias("n_outliers"))
+        .agg(*figures, F.count_if(_outside_fences()).alias("n_outliers"))
     )
 
 
@@ -56,6 +56,9 @@ def flag_outliers(
 ) -> DataFrame:
     """Flag durations outside their segment's fences, and records that cannot be judged."""
     fences = duration_fences(timed, factor).select(*SEGMENT, *FENCES)
-    outside = ~F.col("duration_min").between(*map(F.col, FENCES))
     judged = lookup(timed, fences, SEGMENT)
-    return judged.withColumn(flag, F.coalesce(outside, F.lit(True))).drop(*FENCES)
+    return judged.withColumn(flag, F.coalesce(_outside_fences(), F.lit(True))).drop(*FENCES)
+
+
+def _outside_fences() -> Column:
+    return ~F.col("duration_min").between(*map(F.col, FENCES))

@@ -30,8 +30,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FINE_GRID = 65_536
 COARSE_GRID = 64
 
-# Estimated ranks are off by at most one part in this many.
-DEFAULT_ACCURACY = 1000
+# A KLL sketch of this size takes about 50 kB, and misses a rank by less than 0.2% of the group.
+SKETCH_SIZE = 2000
 
 _PARTS_PER_CELL = 4096
 
@@ -51,7 +51,8 @@ def exact_quantiles(
     """
     values = _known_values(rows, keys, value)
     if rows.count() <= task_rows(rows.sparkSession):
-        return _per_group(values, keys, F.percentile("_value", list(quantiles.values())), quantiles)
+        percentiles = F.percentile("_value", list(quantiles.values()))
+        return _per_group(values, keys, _named(percentiles, quantiles))
 
     ranks = [f"{edge}({_rank(p)})" for p in quantiles.values() for edge in ("floor", "ceil")]
     cells = _settle(values.withColumn("_cell", log_cell(F.col("_value"), grid)), keys, ranks)
@@ -64,11 +65,21 @@ def approx_quantiles(
     keys: Sequence[str],
     value: Column,
     quantiles: Mapping[str, float],
-    accuracy: int = DEFAULT_ACCURACY,
+    sketch_size: int = SKETCH_SIZE,
 ) -> DataFrame:
-    """As ``exact_quantiles`` in one pass, with ranks that are off by at most ``n / accuracy``."""
-    sketch = F.percentile_approx("_value", list(quantiles.values()), accuracy)
-    return _per_group(_known_values(rows, keys, value), keys, sketch, quantiles)
+    """As ``exact_quantiles``, but ``estimated`` in a single pass."""
+    estimates = estimated(F.col("_value"), quantiles, sketch_size)
+    return _per_group(_known_values(rows, keys, value), keys, estimates)
+
+
+def estimated(value: Column, quantiles: Mapping[str, float], sketch_size: int) -> list[Column]:
+    """Aggregates that estimate the named ``quantiles``; reruns may differ within the error.
+
+    ``percentile_approx`` would buffer 50,000 values per group and column in every task.
+    """
+    sketch = F.kll_sketch_agg_double(value, sketch_size)
+    found = F.kll_sketch_get_quantile_double(sketch, F.lit([*map(float, quantiles.values())]))
+    return _named(F.when(F.count(value) > 0, found), quantiles)
 
 
 def median_of(rows: DataFrame, column: str) -> float | None:
@@ -82,11 +93,12 @@ def _known_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     return values.where(all_known(*keys, "_value"))
 
 
-def _per_group(
-    values: DataFrame, keys: Sequence[str], found: Column, quantiles: Mapping[str, float]
-) -> DataFrame:
-    named = [found[index].alias(name) for index, name in enumerate(quantiles)]
-    return values.groupBy(*keys).agg(F.count("*").alias("n"), *named).where("n > 0")
+def _named(found: Column, quantiles: Mapping[str, float]) -> list[Column]:
+    return [found[index].alias(name) for index, name in enumerate(quantiles)]
+
+
+def _per_group(values: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+    return values.groupBy(*keys).agg(F.count("*").alias("n"), *figures).where("n > 0")
 
 
 def _settle(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:

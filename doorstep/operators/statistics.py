@@ -10,7 +10,13 @@ from doorstep.functions.nulls import all_known
 from doorstep.functions.numbers import round_half_even, zero_if_tiny
 from doorstep.functions.times import duration_min, mean_minutes
 from doorstep.operators.ordered import ranked
-from doorstep.operators.quantiles import DEFAULT_ACCURACY, FINE_GRID, QUARTILES, exact_quantiles
+from doorstep.operators.quantiles import (
+    FINE_GRID,
+    QUARTILES,
+    SKETCH_SIZE,
+    estimated,
+    exact_quantiles,
+)
 from doorstep.schema import MEASURES
 from doorstep.sources.tables import literal_table
 
@@ -99,13 +105,12 @@ def approx_summary(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str] = MEASURES,
-    accuracy: int = DEFAULT_ACCURACY,
+    sketch_size: int = SKETCH_SIZE,
 ) -> DataFrame:
     """A ``summary`` of every group in a single pass, with estimated quartiles."""
 
     def figures(value: Column) -> list[Column]:
-        sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-        return _moments(value) + [sketch[i].alias(name) for i, name in enumerate(QUARTILES)]
+        return _moments(value) + estimated(value, QUARTILES, sketch_size)
 
     return (
         _per_measure(rows.where(all_known(*keys)), keys, measures, figures)

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.session import is_local
 from doorstep.sources import files
 from doorstep.sources.tables import write_table
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
         folder = files.make_temporary(spark, tempfile.gettempdir(), "doorstep")
     if context.getCheckpointDir() is None:

@@ -26,6 +26,11 @@ def get_session(name: str = "doorstep") -> SparkSession:
     return SparkSession.getActiveSession() or builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one group a task may put in order before they are spread over several."""
     return int(spark.conf.get(TASK_ROWS, "500000"))

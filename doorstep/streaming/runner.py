@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from doorstep.session import configured
+from doorstep.session import configured, is_local
 from doorstep.sources.layered import LayeredTable
 
 # No scan is too late to count, so state never expires. It is kept on disk and uploaded as changes.
@@ -18,6 +18,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State is split once and for all at the first start, when a cluster may not be at full size yet.
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ def start(
     works off what has arrived and then stops. Settings made on the session take precedence.
     """
     cores = spark.sparkContext.defaultParallelism
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with configured(spark, unset):

@@ -65,6 +65,12 @@ def _assert_near_rank(estimate, values, probability):
     assert ordered[low] <= estimate <= ordered[high]
 
 
+def test_sketches_merged_from_many_tasks_stay_within_their_error(spark):
+    rows = spark.range(0, 2_000_000, numPartitions=32)
+    [found] = rows_of(quantiles.approx_quantiles(rows, [], F.col("id") / 2e6, quantiles.QUARTILES))
+    assert found == pytest.approx({"n": 2_000_000} | quantiles.QUARTILES, abs=0.005)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_estimated_fences_are_close_and_their_counts_exact(spark, request, tables):
     data_dir, segments = request.getfixturevalue(tables), defaultdict(list)
