@@ -44,6 +44,6 @@ def run(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, Data
 def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """The summary that ``run`` wrote, with plain column names in place of its headings."""
     schema = StructType().add("variable", "string")
-    for name in SUMMARY_HEADINGS:
-        schema.add(name, "long" if name == "n" else "double")
-    return read_csv(spark, f"{output_dir}/summary", schema)
+    for heading in SUMMARY_HEADINGS.values():
+        schema.add(heading, "long" if heading == "count" else "double")
+    return read_csv(spark, f"{output_dir}/summary", schema).toDF("variable", *SUMMARY_HEADINGS)

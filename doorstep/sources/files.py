@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -23,11 +24,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths within ``folder`` that match a glob pattern."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths within ``folder`` that match a glob pattern, from the last name to the first.
+
+    They are fetched from the JVM one by one, so a caller that stops early pays little.
+    """
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     system, located = _locate(spark, f"{literal}/{pattern}")
-    return [found.getPath().toString() for found in system.globStatus(located) or ()]
+    for found in reversed(system.globStatus(located) or ()):
+        yield found.getPath().toString()
 
 
 def require_folder(spark: SparkSession, path: str, what: str) -> None:

@@ -1,4 +1,4 @@
-"""Parquet tables that change by gaining a folder, so that an update costs what it adds.
+"""Parquet tables that change by gaining a folder, so that an update writes only what it adds.
 
 Parquet has no ``MERGE``, and overwriting a table in place loses it if the job stops halfway.
 Each update is therefore written as ``layer-<version>``, and counts from the moment that Spark
@@ -6,8 +6,7 @@ marks it with ``_SUCCESS``. Nothing that was committed is ever rewritten or remo
 are never disturbed. There must be only one writer at a time.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 from doorstep.operators.lookup import measure
 from doorstep.operators.top import first_per_group
 from doorstep.sources import files
+from doorstep.sources.tables import empty_table
 
 _LAYER, _SNAPSHOT = "layer", "snapshot"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -38,16 +38,16 @@ class LayeredTable:
 
     def version(self) -> int | None:
         """The number of the latest committed update, if there is one."""
-        return max(self._committed(_LAYER), default=None)
+        return next(self._committed(_LAYER), None)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit ``rows`` as the next update, or as ``version`` unless that exists already."""
-        layers = self._committed(_LAYER)
-        if version is None:
-            version = max(layers, default=-1) + 1
-        if version in layers:
-            return
-        self._commit(rows, _LAYER, version)
+        """Commit ``rows`` as the next update, or as ``version`` unless that was the last one."""
+        latest = next(self._committed(_LAYER), -1)
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"Cannot write version {version}: {self.path} is at {latest}.")
+        if version > latest:
+            self._commit(rows, _LAYER, version)
         if self.keys and len(self._folders(version)) > self.max_layers:
             self._commit(self.read(version), _SNAPSHOT, version)
 
@@ -63,7 +63,7 @@ class LayeredTable:
         folders = self._folders(version)
         if not self.keys or len(folders) < 2:
             return only(self._load(folders))
-        oldest, updates = self._load(folders[:1]), self._load(folders[1:])
+        updates, oldest = self._load(folders[:-1]), self._load(folders[-1:])
         unchanged = only(oldest).join(updates, list(self.keys), "left_anti")
         if len(folders) > 2:
             layer = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("long")
@@ -71,31 +71,37 @@ class LayeredTable:
             updates = first_per_group(numbered, self.keys, [F.desc("_layer")]).drop("_layer")
         return only(updates).unionByName(unchanged)
 
-    def changes(self, since: int, version: int) -> DataFrame:
-        """The rows written after ``since`` and up to ``version``, with the rows they replaced."""
-        layers = [n for n in self._committed(_LAYER) if since < n <= version]
-        written = self._load([self._folder(_LAYER, n) for n in layers])
-        return written.unionByName(self.matching(written, since))
-
     def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows that have the keys of any of ``rows``."""
         wanted = measure(rows.select(*self.keys).distinct()).for_join()
         return self.read(version, lambda stored: stored.join(wanted, list(self.keys), "left_semi"))
 
+    def changes(self, since: int, version: int) -> DataFrame:
+        """The rows written after ``since`` and up to ``version``, with the rows they replaced."""
+        written = self._load(self._layers(since, version))
+        return written.unionByName(self.matching(written, since))
+
     def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version}"
+        return f"{self.path}/{kind}-{version:010d}"
+
+    def _committed(self, kind: str, after: int = -1, up_to: int | None = None) -> Iterator[int]:
+        """Versions from the newest back, so that a caller who stops early checks few marks."""
+        for path in files.matching(self.spark, self.path, f"{kind}-*"):
+            version = int(path.rpartition("-")[2])
+            if version <= after:
+                return
+            if (up_to is None or version <= up_to) and files.exists(self.spark, f"{path}/_SUCCESS"):
+                yield version
 
-    def _committed(self, kind: str, up_to: int | None = None) -> list[int]:
-        marks = files.matching(self.spark, self.path, f"{kind}-*/_SUCCESS")
-        versions = (int(re.search(r"-(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
-        return sorted(n for n in versions if up_to is None or n <= up_to)
+    def _layers(self, after: int, up_to: int | None) -> list[str]:
+        return [self._folder(_LAYER, version) for version in self._committed(_LAYER, after, up_to)]
 
     def _folders(self, version: int | None) -> list[str]:
-        """The latest snapshot, if any, and the layers after it, oldest first."""
-        snapshots = self._committed(_SNAPSHOT, version)[-1:]
-        layers = [n for n in self._committed(_LAYER, version) if n > max(snapshots, default=-1)]
-        base = [self._folder(_SNAPSHOT, n) for n in snapshots]
-        return base + [self._folder(_LAYER, n) for n in layers]
+        """What makes up a version, newest first: its layers, back to a snapshot if there is one."""
+        snapshot = next(self._committed(_SNAPSHOT, up_to=version), None)
+        if snapshot is None:
+            return self._layers(-1, version)
+        return [*self._layers(snapshot, version), self._folder(_SNAPSHOT, snapshot)]
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         # Whatever lies in the folder was left by an attempt that stopped before its commit.
@@ -103,8 +109,9 @@ class LayeredTable:
         writer.parquet(self._folder(kind, version))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        if not folders:
+        if folders:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*folders)
+        if self.schema is None:
             raise files.MissingInputError(f"No table found: nothing is stored in {self.path}.")
-        return self.spark.read.parquet(*folders)
+        return empty_table(self.spark, self.schema)

@@ -17,16 +17,20 @@ def _pairs(spark, **values):
     return frame(spark, values.items(), "key string, value int")
 
 
+def _versions(folder, kind: str) -> list[int]:
+    return sorted(int(path.name.removeprefix(f"{kind}-")) for path in folder.glob(f"{kind}-*"))
+
+
 def test_newer_rows_win_and_every_version_stays_readable_across_snapshots(spark, tmp_path):
     table, states = LayeredTable(spark, str(tmp_path), ["key"], max_layers=4), [{}]
     for version in range(12):
         update = {f"k{version % 5}": version, "always": version}
         table.write(_pairs(spark, **update))
         states.append(states[-1] | update)
-    assert sorted(path.name for path in tmp_path.glob("snapshot-*")) == ["snapshot-4", "snapshot-8"]
+    assert _versions(tmp_path, "snapshot") == [4, 8]
     for version in (0, 3, 4, 5, 11):
         assert by_key(table.read(version), "key", "value") == states[version + 1]
-    assert not any("layer-7" in path for path in table.read().inputFiles())
+    assert not any("layer-0000000007" in path for path in table.read().inputFiles())
 
 
 def test_a_layer_counts_only_once_it_is_committed(spark, tmp_path):
@@ -35,8 +39,8 @@ def test_a_layer_counts_only_once_it_is_committed(spark, tmp_path):
         table.read()
     table.write(_pairs(spark, a=1))
     # What a write leaves behind if it is cut off; made up for the test.
-    (tmp_path / "layer-1").mkdir()
-    (tmp_path / "layer-1" / "part-0.parquet").write_text("half a file")
+    (tmp_path / "layer-0000000001").mkdir()
+    (tmp_path / "layer-0000000001" / "part-0.parquet").write_text("half a file")
     assert by_key(table.read(), "key", "value") == {"a": 1}
 
     table.write(_pairs(spark, a=2), version=1)
@@ -44,6 +48,13 @@ def test_a_layer_counts_only_once_it_is_committed(spark, tmp_path):
     assert by_key(table.read(), "key", "value") == {"a": 2}
 
 
+def test_a_writer_that_lost_its_place_is_stopped(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), ["key"])
+    table.write(_pairs(spark, a=1), version=5)
+    with pytest.raises(ValueError, match="is at 5"):
+        table.write(_pairs(spark, a=2), version=0)
+
+
 def test_order_and_replays_of_batches_change_nothing(spark, awkward_dir, tmp_path):
     first, second, third = in_arrival_batches(read_table(spark, awkward_dir, "delivery_scans"), 3)
     store = DeliveryStore(spark, str(tmp_path))
@@ -81,7 +92,7 @@ def test_a_refresh_writes_only_the_groups_that_changed(spark, tmp_path):
 
     counts = by_key(kpis.read(), "dispatch_date", "n_deliveries")
     assert counts == {days[n].date(): 1 for n in (0, 1, 3)}
-    assert sorted(path.name for path in (tmp_path / "kpis").iterdir()) == ["layer-0", "layer-1"]
-    update = spark.read.parquet(f"{tmp_path}/kpis/layer-1")
+    assert _versions(tmp_path / "kpis", "layer") == [0, 1]
+    update = spark.read.parquet(f"{tmp_path}/kpis/layer-0000000001")
     written = by_key(update, "dispatch_date", "n_deliveries")
     assert written == {days[2].date(): None, days[3].date(): 1}
