@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,9 +125,11 @@ class KpiTable:
 
 def in_arrival_batches(scans: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a backlog of scans into batches that cover equal spans of ``received_time``."""
-    second = F.expr("(received_time - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 SECOND")
-    first, last = scans.agg(F.min(second), F.max(second)).first()
+    received = F.col("received_time")
+    epoch, tick = F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL 1 MICROSECOND")
+    ticks = F.call_function("div", received - epoch, tick)
+    first, last = scans.agg(F.min(ticks), F.max(ticks)).first()
     if first is None:
         return []
-    batch = F.floor((second - first) * batches / (last - first + 1))
-    return [scans.where(batch == number) for number in range(batches)]
+    edges = [epoch + tick * (first + (last + 1 - first) * n // batches) for n in range(batches + 1)]
+    return [scans.where((received >= start) & (received < end)) for start, end in pairwise(edges)]

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
-from doorstep.models.training import laid_out, with_feature_vector
+from doorstep.models.training import training_set
 from doorstep.operators.features import PROFILE_SCORES
 from doorstep.operators.lookup import measure
 from doorstep.operators.sampling import SEED
-from doorstep.scratch import checkpoint
 from doorstep.session import in_parallel
 from doorstep.sources.tables import literal_table
 
@@ -80,9 +79,7 @@ def cluster_count_sweep(
 
 def _points(profiles: DataFrame, key: str, features: Sequence[str]) -> DataFrame | None:
     complete = measure(profiles.where(all_known(*features)).select(key, *features))
-    if not complete.figures.n_rows:
-        return None
-    return checkpoint(with_feature_vector(laid_out(complete, [key]), features))
+    return training_set(complete, [key], features) if complete.figures.n_rows else None
 
 
 def _fit(

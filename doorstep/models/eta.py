@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from doorstep.functions.nulls import all_known
 from doorstep.functions.numbers import log_cell, round_half_even
 from doorstep.functions.times import add_minutes, duration_min, mean_minutes
-from doorstep.models.training import laid_out, with_feature_vector
+from doorstep.models.training import training_set, with_feature_vector
 from doorstep.operators.labels import with_zone_codes, zone_code_table
 from doorstep.operators.lookup import Measured, lookup, measure
 from doorstep.operators.sampling import SEED, TEST_DAYS, with_random_holdout, with_recent_holdout
 from doorstep.sources import files
-from doorstep.sources.tables import literal_table, write_table
+from doorstep.sources.tables import literal_table
 
 FEATURES = ("distance_km", "dispatch_hour", "zone_code")
 
@@ -88,7 +88,7 @@ class EtaModel:
             maxBins=_MAX_BINS,
             seed=boosting.seed,
         )
-        training = with_feature_vector(laid_out(cells, list(inputs)), list(inputs))
+        training = training_set(cells, keys=list(inputs), features=list(inputs))
         trees, mean = regressor.fit(training), cells.figures.mean_min
         variance = cells.figures.mean_square - mean**2
         errors = [variance, *trees.evaluateEachIteration(training, "squared")]
@@ -125,13 +125,16 @@ class EtaModel:
         return literal_table(spark, rows, "feature string, importance double")
 
     def save(self, folder: str) -> None:
-        """Store the trees, zone codes and training figures in place of any earlier model."""
+        """Store the trees, their zone codes and the training figures in a folder of their own.
+
+        A saved model is never overwritten, since a stop halfway would mix the parts of two.
+        """
         codes = self.zone_codes.table
         if self.trees is not None:
-            self.trees.write().overwrite().save(f"{folder}/trees")
-        write_table(codes, f"{folder}/zone_codes")
+            self.trees.save(f"{folder}/trees")
+        codes.write.parquet(f"{folder}/zone_codes")
         figures, schema = [(self.mean_min, self.gains)], "mean_min double, gains array<double>"
-        write_table(literal_table(codes.sparkSession, figures, schema), f"{folder}/training")
+        literal_table(codes.sparkSession, figures, schema).write.parquet(f"{folder}/training")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EtaModel":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
 from doorstep.functions.numbers import total
-from doorstep.models.training import laid_out, with_feature_vector
+from doorstep.models.training import training_set
 from doorstep.operators.lookup import Measured, lookup, measure
 from doorstep.operators.sampling import TEST_DAYS, with_recent_holdout
 from doorstep.scratch import stage
@@ -86,7 +86,7 @@ class FailureModel:
         if not cells.figures.has_both_results:
             return cls(rates, _log_odds(rates.overall), {})
         regression = LogisticRegression(weightCol="count", regParam=_PENALTY, standardization=False)
-        fitted = regression.fit(with_feature_vector(laid_out(cells, [*effects, "label"]), effects))
+        fitted = regression.fit(training_set(cells, keys=[*effects, "label"], features=effects))
         weights = dict(zip(effects, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(rates, fitted.intercept, weights)
 

@@ -7,9 +7,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from doorstep.operators.lookup import Measured
+from doorstep.scratch import checkpoint
 
 # A fit makes up to hundreds of passes, and each task of each pass has a fixed cost.
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 25_000
 
 
 def with_feature_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,11 +18,12 @@ def with_feature_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
 
 
-def laid_out(examples: Measured, keys: Sequence[str]) -> DataFrame:
-    """``examples`` split and ordered by their unique ``keys`` alone.
+def training_set(examples: Measured, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``examples`` with their feature vector, split and ordered by their unique ``keys`` alone.
 
     MLlib's seeded sampling follows partitions and row order, so a seed only makes a fit
     repeatable if these do not depend on how the input was stored or on the cluster's size.
     """
     tasks = max(1, math.ceil(examples.figures.n_rows / _ROWS_PER_TASK))
-    return examples.table.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    laid_out = examples.table.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return checkpoint(with_feature_vector(laid_out, features))
