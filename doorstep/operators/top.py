@@ -1,4 +1,4 @@
-"""The first few rows of every group."""
+"""The first few rows of a table, or of every group."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,15 @@ _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 _HEATS = 1024
 
 
+def first_rows(rows: DataFrame, size: int, position: str = "row_seq") -> DataFrame:
+    """The ``size`` rows with the smallest unique ``position``.
+
+    The cut-off is found in that column alone, so the others are read only where they are wanted.
+    """
+    last = rows.select(position).orderBy(position).limit(size).agg(F.max(position)).first()[0]
+    return rows.where(F.col(position) <= last).orderBy(position).limit(size)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group in ``order``. Null keys form a group of their own.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.jobs import validation as validation_job
-from doorstep.operators import labels, quality, rescans, validation
+from doorstep.operators import labels, quality, rescans, top, validation
 from doorstep.plans.inputs import aliases, raw_records, zones
 from doorstep.schema import RECORD_COLUMNS
 from doorstep.scratch import new_folder
@@ -13,7 +13,7 @@ PREVIEW_ROWS = 5
 
 def first_rows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first few records in file order."""
-    return raw_records(spark, data_dir).orderBy("row_seq").limit(PREVIEW_ROWS)
+    return top.first_rows(raw_records(spark, data_dir), PREVIEW_ROWS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

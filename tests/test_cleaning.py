@@ -1,11 +1,13 @@
 """The cleaning steps on cases worked out by hand, and the whole sequence against pandas."""
 
+import unicodedata
 from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.functions.text import strip_white_space
 from doorstep.operators import cleaning, features, labels, missing, outliers, rescans, validation
 from doorstep.schema import CLEANED_COLUMNS
 from doorstep.sources.tables import read_table
@@ -94,6 +96,15 @@ def test_labels_are_replaced_whole_once_and_case_sensitively(spark):
     assert by_key(labels.standardize_zones(typed, aliases), "typed", "zone_id") == cases
 
 
+def test_exactly_the_unicode_white_space_is_stripped(spark):
+    characters = [chr(code) for code in range(0x3100)]
+    padded = [text for c in characters for text in (f"{c}a", f"a{c}", f"{c}a{c}b{c}")]
+    white = "\t\n\v\f\r\x85" + "".join(c for c in characters if unicodedata.category(c)[0] == "Z")
+    texts = frame(spark, [(text,) for text in set(padded)], "text string")
+    stripped = by_key(texts.withColumn("bare", strip_white_space(F.col("text"))), "text", "bare")
+    assert stripped == {text: text.strip(white) for text in padded}
+
+
 def test_standard_scores_use_the_population_deviation(spark):
     rows = frame(spark, [(1, 0.1), (2, 0.1), (3, 0.1), (None, None)], "x int, same double")
     scored = features.with_standard_scores(rows, ["x", "same"])
