@@ -90,6 +90,13 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
+def last_four_weeks(source: str) -> str:
+    """SQL for the ``row_seq`` of the rows in the 28 days that end on the latest dispatch."""
+    return f"""
+        SELECT row_seq FROM {source}
+        QUALIFY dispatch_time::DATE > max(dispatch_time::DATE) OVER () - 28"""
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same rows in any order. Doubles may differ by the error of adding in another order."""
     actual, expected = (

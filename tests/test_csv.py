@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import datetime
 from itertools import product
 
@@ -134,6 +135,17 @@ def test_row_seq_follows_the_files_however_they_are_split(spark, tmp_path, split
     assert by_key(loaded.ledger, "file_name", "n_lines") == sizes
 
 
+def test_a_large_export_is_unpacked_in_parts_that_keep_its_order(spark, tmp_path):
+    names = ["a.csv"] * 20 + ["b.csv"] * 900 + ["\u00e9.csv"] * 30
+    lines = [(7 * n, name, _line(delivery_id=str(n))) for n, name in enumerate(names, start=1)]
+    archive = frame(spark, random.Random(0).sample(lines, len(lines)), EXPORT_LINES)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        folder = exports.unpack_exports(archive, f"{tmp_path}/exports")
+    assert len(list(tmp_path.glob("exports/file_name=b.csv/part-*"))) > 4
+    records = ingest.in_file_order(ingest.run(spark, folder, f"{tmp_path}/out"))
+    assert by_key(records, "row_seq", "delivery_id") == {n: str(n) for n in range(1, 951)}
+
+
 @pytest.mark.parametrize(("folder", "message"), [("absent", "does not exist"), (".", "is empty")])
 def test_a_missing_input_stops_the_load(spark, tmp_path, folder, message):
     with pytest.raises(MissingInputError, match=f"No CSV exports found: .* {message}"):

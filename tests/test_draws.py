@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from doorstep.operators import defects, sampling
 from doorstep.operators.defects import DEFECTS, STANDARD_DEFECTS
 from doorstep.plans import draws
-from doorstep.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, frame, record, rows_of, stored_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    record,
+    rows_of,
+    stored_rows,
+    write_tables,
+)
 
 SIZES = {"weight": 15, "outcome": 10, "window": 6, "copy": 8, "short": 5, "long": 4, "label": 20}
 
@@ -80,17 +87,20 @@ def _struck_by(source: dict, names) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("step", "names"),
+    ("query", "names"),
     [
-        (defects.blank_values, ["weight", "outcome", "window"]),
-        (defects.distort_durations, ["short", "long"]),
-        (defects.abbreviate_labels, ["label"]),
+        (draws.inject_missing_values, ["weight", "outcome", "window"]),
+        (draws.inject_bad_durations, ["short", "long"]),
+        (draws.inject_label_variants, ["label"]),
     ],
 )
-def test_a_step_changes_only_the_rows_it_drew(spark, awkward_dir, step, names):
+def test_a_step_changes_only_the_rows_it_drew(spark, awkward_dir, query, names):
     sources = {row["row_seq"]: row for row in stored_rows(awkward_dir, "deliveries")}
     strikes = Counter()
-    for row in rows_of(step(read_table(spark, awkward_dir, "deliveries"))):
+    for row in rows_of(query(spark, awkward_dir)):
+        if "injected_min" in row:
+            minutes = row.pop("injected_min")
+            row |= {"short_drawn": minutes == 1, "long_drawn": minutes == 420}
         struck = [name for name in names if row.pop(f"{name}_drawn")]
         assert row == _struck_by(sources.pop(row["row_seq"]), struck)
         strikes.update(struck)
@@ -98,6 +108,18 @@ def test_a_step_changes_only_the_rows_it_drew(spark, awkward_dir, step, names):
     assert strikes == {name: SIZES[name] for name in names}
 
 
+def test_copies_equal_their_sources_and_follow_the_last_record(spark, awkward_dir):
+    sources = {row["row_seq"]: row for row in stored_rows(awkward_dir, "deliveries")}
+    rows = rows_of(draws.inject_duplicates(spark, awkward_dir))
+    copied = sorted({row["copy_of"] for row in rows} - {None})
+    assert len(copied) == SIZES["copy"]
+    copies = [
+        sources[source] | {"row_seq": seq, "copy_of": source}
+        for seq, source in enumerate(copied, start=max(sources) + 1)
+    ]
+    assert_same_rows(rows, [row | {"copy_of": None} for row in sources.values()] + copies)
+
+
 def test_the_long_duration_wins_where_both_are_drawn(spark, tmp_path):
     frame(spark, [record(1), record(2)]).write.parquet(f"{tmp_path}/deliveries.parquet")
     injected = by_key(draws.inject_bad_durations(spark, str(tmp_path)), "row_seq", "injected_min")
@@ -105,10 +127,12 @@ def test_the_long_duration_wins_where_both_are_drawn(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_records", [3, 30, 400])
-def test_all_defects_are_recorded_and_copies_inherit_earlier_ones(spark, awkward_dir, n_records):
+def test_all_defects_are_recorded_and_copies_inherit_earlier_ones(
+    spark, awkward_dir, tmp_path, n_records
+):
     records = stored_rows(awkward_dir, "deliveries")[:n_records]
     sources = {row["row_seq"]: row for row in records}
-    damaged = rows_of(defects.damage(frame(spark, records)))
+    damaged = rows_of(draws.inject_all_defects(spark, write_tables(tmp_path, deliveries=records)))
     assert_same_rows(defects.damage(frame(spark, records[::-1]).repartition(4)), damaged)
 
     copies = sorted((r["copy_of"], r["row_seq"]) for r in damaged if r["copy_of"] is not None)

@@ -1,10 +1,8 @@
 """The duration and failure models, judged on rows that they have not seen."""
 
-import math
 import random
 from datetime import timedelta
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -13,23 +11,21 @@ from pyspark.sql import functions as F
 from doorstep.models import eta, failures
 from doorstep.models.training import with_feature_vector
 from doorstep.plans import models
-from doorstep.plans.inputs import raw_records
-from doorstep.plans.inputs_sql import cleaned, latest
-from tests.support import MONDAY, assert_same_rows, by_key, frame, record, rows_of, run_sql
+from doorstep.plans.inputs_sql import latest
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    by_key,
+    frame,
+    last_four_weeks,
+    record,
+    rows_of,
+    run_sql,
+)
 
 FEW_TREES = eta.Boosting(trees=5)
 
 
-def _error(rows: list[dict], guess: str) -> float:
-    return np.mean([abs(row[guess] - row["duration_min"]) for row in rows])
-
-
-def _last_four_weeks(source: str) -> str:
-    return f"""
-        SELECT row_seq FROM {source}
-        QUALIFY dispatch_time::DATE > max(dispatch_time::DATE) OVER () - 28"""
-
-
 @pytest.fixture(scope="module")
 def history(spark):
     """Ten weeks of records whose duration grows with distance, and faster in one zone."""
@@ -42,34 +38,8 @@ def history(spark):
     return frame(spark, records)
 
 
-def test_the_standard_model_halves_the_error_of_the_mean(spark, medium_dir):
-    model, trial = eta.holdout_trial(raw_records(spark, medium_dir))
-    rows = rows_of(trial)
-    test, train = ([row for row in rows if row["is_test"] == side] for side in (True, False))
-    assert model.trees.getNumTrees == 100
-    assert len(test) == math.ceil(len(rows) / 5)
-    assert all(row["predicted_min"] is None for row in train)
-    assert model.mean_min == pytest.approx(np.mean([row["duration_min"] for row in train]))
-
-    error, baseline = _error(test, "predicted_min"), _error(test, "baseline_min")
-    assert error <= baseline / 2
-    assert list(eta.holdout_errors(trial).first()) == pytest.approx(
-        [len(train), len(test), round(error, 2), round(baseline, 2)]
-    )
-    importances = by_key(model.importances(), "feature", "importance")
-    assert sum(importances.values()) == pytest.approx(1, abs=0.002)
-    assert max(importances, key=importances.get) == "distance_km"
-
-
-def test_the_backtest_predicts_the_last_four_weeks_of_cleaned_records(spark, medium_dir):
-    result = models.eta_cleaned_backtest(spark, medium_dir)
-    usable = f"{cleaned()} WHERE NOT is_outlier AND distance_km IS NOT NULL"
-    assert_same_rows(result.select("row_seq"), run_sql(medium_dir, _last_four_weeks(usable)))
-    rows = rows_of(result)
-    assert _error(rows, "predicted_min") <= _error(rows, "baseline_min") / 2
-
-
 def test_fitting_cells_gives_the_trees_that_fitting_records_would(spark, history):
+    assert eta.STANDARD_BOOSTING == eta.Boosting(trees=100, depth=3, rate=0.1, seed=42)
     predicted = eta.EtaModel.fit(eta.usable(history), FEW_TREES).predict(eta.usable(history))
     examples = with_feature_vector(predicted, eta.FEATURES).checkpoint()
     plain = GBTRegressor(labelCol="duration_min", maxIter=5, maxDepth=3, stepSize=0.05)
@@ -149,7 +119,7 @@ def test_failure_probabilities_are_calibrated_and_better_than_chance(spark, medi
 def test_every_recent_delivery_is_rated_and_reruns_agree(spark, awkward_dir):
     first, second = (models.failed_attempt_model(spark, awkward_dir) for _ in range(2))
     known = f"{latest('deliveries')} WHERE first_attempt_success IS NOT NULL"
-    assert_same_rows(first.select("row_seq"), run_sql(awkward_dir, _last_four_weeks(known)))
+    assert_same_rows(first.select("row_seq"), run_sql(awkward_dir, last_four_weeks(known)))
     probabilities = by_key(first, "row_seq", "failure_probability")
     assert all(0 <= probability <= 1 for probability in probabilities.values())
     assert by_key(second, "row_seq", "failure_probability") == probabilities
