@@ -1,5 +1,7 @@
 """Durations that are implausible for their zone and time of day, by Tukey's fences."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ def with_timing(records: DataFrame) -> DataFrame:
     return records.withColumns({"duration_min": duration_min(), "dispatch_hour_bucket": bucket})
 
 
-def duration_fences(timed: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
+def duration_fences(
+    timed: DataFrame, factor: float = IQR_FACTOR, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
     """Size, exact quartiles and fences of the durations in each segment."""
-    quartiles = exact_quantiles(timed, SEGMENT, F.col("duration_min"), OUTER_QUARTILES)
+    quartiles = exact_quantiles(timed, segment, F.col("duration_min"), OUTER_QUARTILES)
     return with_fences(quartiles, factor)
 
 
@@ -52,11 +56,14 @@ def estimate_fences(
 
 
 def flag_outliers(
-    timed: DataFrame, flag: str = "is_outlier", factor: float = IQR_FACTOR
+    timed: DataFrame,
+    flag: str = "is_outlier",
+    factor: float = IQR_FACTOR,
+    segment: Sequence[str] = SEGMENT,
 ) -> DataFrame:
     """Flag durations outside their segment's fences, and records that cannot be judged."""
-    fences = duration_fences(timed, factor).select(*SEGMENT, *FENCES)
-    judged = lookup(timed, fences, SEGMENT)
+    fences = duration_fences(timed, factor, segment).select(*segment, *FENCES)
+    judged = lookup(timed, fences, segment)
     return judged.withColumn(flag, F.coalesce(_outside_fences(), F.lit(True))).drop(*FENCES)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators.top import top_per_group
+from doorstep.scratch import checkpoint
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -68,7 +69,8 @@ def _nth_lowest(tickets: DataFrame, rank: int) -> Row | None:
     """The ticket at the one-based ``rank``, or the highest if there are fewer.
 
     Tickets are counted by their leading bits to find the stretch that holds the rank, until the
-    rank is so near the start of a stretch that a small top-k settles it.
+    rank is so near the start of a stretch that a small top-k settles it. Only the first count and
+    the copying of its stretch read the whole table.
     """
     for shift in _SHIFTS:
         if rank <= _MAX_CANDIDATES:
@@ -79,7 +81,7 @@ def _nth_lowest(tickets: DataFrame, rank: int) -> Row | None:
         reached = stretches.where(F.col("lower") < rank).orderBy(F.desc("prefix")).first()
         if reached is None:
             return None
-        tickets = tickets.where(prefix == reached["prefix"])
+        tickets = checkpoint(tickets.where(prefix == reached["prefix"]))
         rank = min(rank - reached["lower"], reached["count"])
     lowest = tickets.orderBy("ticket", "key").limit(rank)
     return lowest.agg(F.max(F.struct("ticket", "key"))).first()[0]

@@ -81,6 +81,13 @@ def test_a_duration_on_the_fence_is_no_outlier_but_one_that_cannot_be_judged_is(
     assert {n for n, flag in by_key(flagged, "row_seq", "is_outlier").items() if flag} == {5, 7}
 
 
+def test_segments_and_the_reach_of_the_fences_can_be_chosen(spark):
+    records = [record(n, minutes, zone_id=str(n)) for n, minutes in enumerate([1, 2, 3, 4, 7])]
+    timed = outliers.with_timing(frame(spark, records))
+    flagged = outliers.flag_outliers(timed, factor=1, segment=["depot_id"])
+    assert [row["row_seq"] for row in rows_of(flagged.where("is_outlier"))] == [4]
+
+
 @pytest.mark.parametrize("labels_first", [False, True])
 def test_a_misspelt_zone_hides_an_outlier_unless_labels_come_first(spark, labels_first):
     records = [record(n, 10 + n) for n in range(8)] + [record(8, 420, zone_id=" N. Zone 1")]
