@@ -1,6 +1,7 @@
 """The latest record of every delivery while scans stream in, and KPIs that follow it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from doorstep.operators.rescans import recency
 from doorstep.schema import RECORD_COLUMNS
 from doorstep.sources.layered import LayeredTable
 from doorstep.streaming.resends import first_arrivals
-from doorstep.streaming.runner import LiveTable, start, store_batch
+from doorstep.streaming.runner import LiveTable, for_each_batch, store_batch
 
 
 def latest_deliveries(
@@ -25,10 +26,8 @@ def latest_deliveries(
     counted = _latest(distinct_scans, details, F.count("*").alias("n_scans"))
     latest = counted.select("scan_id", *RECORD_COLUMNS, "n_scans")
     table = _table_for(latest, output_dir)
-    writer = latest.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: store_batch(table, batch, number)
-    )
-    return LiveTable(start(scans.sparkSession, writer, output_dir, every), table.read)
+    query = for_each_batch(latest, partial(store_batch, table), output_dir, every, "update")
+    return LiveTable(query, table.read)
 
 
 def zone_hour_kpis(
@@ -43,8 +42,7 @@ def zone_hour_kpis(
         store_batch(table, batch, number)
         kpis.refresh()
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(store)
-    return LiveTable(start(scans.sparkSession, writer, output_dir, every), kpis.read)
+    return LiveTable(for_each_batch(latest, store, output_dir, every, "update"), kpis.read)
 
 
 def _identified(scans: DataFrame, aliases: DataFrame) -> DataFrame:

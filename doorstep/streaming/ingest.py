@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from doorstep.session import in_parallel
 from doorstep.sources import exports
 from doorstep.sources.layered import LayeredTable
-from doorstep.streaming.runner import LiveTable, computed_once, start
+from doorstep.streaming.runner import LiveTable, computed_once, for_each_batch
 
 _OUTPUTS = {
     "records": exports.accepted_lines,
@@ -33,5 +33,5 @@ def load_exports(lines: DataFrame, output_dir: str, every: str | None = None) ->
             writes = [partial(tables[n].write, part(batch), number) for n, part in _OUTPUTS.items()]
             in_parallel(batch.sparkSession, *writes)
 
-    query = start(spark, parsed.writeStream.foreachBatch(store), output_dir, every)
+    query = for_each_batch(parsed, store, output_dir, every)
     return LiveTable(query, lambda: exports.merged_ledger(tables["ledger"].read()))

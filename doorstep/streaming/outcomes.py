@@ -8,7 +8,7 @@ from doorstep.operators.missing import fill_outcomes
 from doorstep.operators.top import first_per_group
 from doorstep.sources.layered import LayeredTable
 from doorstep.streaming.resends import first_arrivals
-from doorstep.streaming.runner import LiveTable, computed_once, start
+from doorstep.streaming.runner import LiveTable, computed_once, for_each_batch
 
 ARRIVAL_ORDER = ("received_time", "scan_id")
 
@@ -32,8 +32,7 @@ def filled_outcomes(scans: DataFrame, output_dir: str, every: str | None = None)
             known = batch.where(all_known("van_id", "delivery_outcome"))
             vans.write(first_per_group(known, ["van_id"], [*map(F.desc, ARRIVAL_ORDER)]), number)
 
-    query = start(spark, reports.writeStream.foreachBatch(store), output_dir, every)
-    return LiveTable(query, filled.read)
+    return LiveTable(for_each_batch(reports, store, output_dir, every), filled.read)
 
 
 def _marked(reports: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
-"""Starting a stream so that it can stop at any moment and resume where it was."""
+"""Starting a stream so that it can stop at any moment and resume where it was.
 
+Progress is kept in ``<output_dir>/checkpoint``. A stream looks for new files ``every`` so often,
+such as ``"1 minute"``; without an interval it works off what has arrived and then stops.
+"""
+
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +26,8 @@ _STATE_DEFAULTS = {
 # State is split once and for all at the first start, when a cluster may not be at full size yet.
 _MIN_CLUSTER_PARTITIONS = 200
 
+_ONE_AT_A_TIME = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -35,27 +42,23 @@ class LiveTable:
         return self.read()
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
+def for_each_batch(
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output_dir: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume a stream whose progress is kept in ``<output_dir>/checkpoint``.
-
-    It looks for new files ``every`` so often, such as ``"1 minute"``. Without an interval it
-    works off what has arrived and then stops. Settings made on the session take precedence.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with configured(spark, unset):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+    """Hand each batch and its number to ``store``, which must be safe to call again for it."""
+    with _starting(rows.sparkSession):
+        return _start(rows.writeStream.outputMode(mode).foreachBatch(store), output_dir, every)
 
 
 def append_to(rows: DataFrame, output_dir: str, name: str, every: str | None) -> LiveTable:
     """Append each row of a stream exactly once to the Parquet table ``<output_dir>/<name>``."""
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
-    query = start(spark, rows.writeStream.format("parquet").option("path", path), output_dir, every)
+    with _starting(spark):
+        query = _start(rows.writeStream.format("parquet").option("path", path), output_dir, every)
     return LiveTable(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
@@ -69,10 +72,11 @@ def keep_daily_report(
     """After each batch, store a report made of running ``totals`` per date, their first column."""
     spark = totals.sparkSession
     table = LayeredTable(spark, f"{output_dir}/{name}", totals.columns[:1], finish(totals).schema)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, number: store_batch(table, finish(batch), number)
-    )
-    return LiveTable(start(spark, writer, output_dir, every), table.read)
+
+    def store(batch: DataFrame, number: int) -> None:
+        store_batch(table, finish(batch), number)
+
+    return LiveTable(for_each_batch(totals, store, output_dir, every, "complete"), table.read)
 
 
 def store_batch(table: LayeredTable, batch: DataFrame, number: int) -> None:
@@ -94,3 +98,20 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def _starting(spark: SparkSession) -> Iterator[None]:
+    """Lend the session our settings for state, where it has none, while one stream starts."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
+    with _ONE_AT_A_TIME:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with configured(spark, unset):
+            yield
+
+
+def _start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
