@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from doorstep.functions.numbers import total
 from doorstep.scratch import checkpoint
@@ -83,8 +83,19 @@ def _join_around_hot_keys(
 
 
 def _row_bytes(schema: StructType) -> Column:
-    nested = [field.name for field in schema if not isinstance(field.dataType, AtomicType)]
-    if nested:
-        raise TypeError(f"Cannot measure the nested columns {nested}.")
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return F.octet_length(F.concat_ws("", *texts)) + (_ROW_OVERHEAD_BYTES + 8 * len(schema))
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in schema)
+    return sum(fields, F.lit(_ROW_OVERHEAD_BYTES))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, AtomicType):
+        return slot
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return slot + F.zeroifnull(items)
+    raise TypeError(f"Cannot measure a column of type {kind.simpleString()}.")
