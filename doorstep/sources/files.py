@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths within ``folder`` that match a glob pattern, from the last name to the first.
 
