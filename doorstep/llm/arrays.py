@@ -36,6 +36,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator
             yield batch[rows]
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows as dictionaries, converted only when they are reached."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of their bounds. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -111,18 +111,16 @@ def _sort_pairs(
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                (block,) = batch.slice(row, 1).to_pylist()
-                pairs = _pairs(block, offset, n_buckets)
-                columns = {"left": pairs.left, "right": pairs.right, "tally": tally(block, pairs)}
-                requests = [
-                    {"bucket": bucket, "sender": block["block"], "n_pairs": len(rows)}
-                    | {name: arrays.pack(values[rows]) for name, values in columns.items()}
-                    for bucket, rows in pairs.buckets
-                ]
-                if requests:
-                    yield pa.RecordBatch.from_pylist(requests)
+        for block in arrays.one_by_one(batches):
+            pairs = _pairs(block, offset, n_buckets)
+            columns = {"left": pairs.left, "right": pairs.right, "tally": tally(block, pairs)}
+            requests = [
+                {"bucket": bucket, "sender": block["block"], "n_pairs": len(rows)}
+                | {name: arrays.pack(values[rows]) for name, values in columns.items()}
+                for bucket, rows in pairs.buckets
+            ]
+            if requests:
+                yield pa.RecordBatch.from_pylist(requests)
 
     def sort(requests: pa.Table) -> pa.Table:
         left, right, tallies = (

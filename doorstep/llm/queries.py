@@ -1,16 +1,52 @@
-"""The corpus operators as named queries, each a function of ``(spark, data_dir)``."""
+"""The corpus operators as named queries, each a function of ``(spark, data_dir)``.
 
-from pyspark.sql import DataFrame, SparkSession
+The classifiers hold out one fold of the documents, so their results can be judged on labels that
+they have never seen.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm import suffix_dedup
-from doorstep.llm.tables import read_corpus_table, standard_tokenizer
+from doorstep.llm import decontamination, suffix_dedup, top_k, toxicity, warc
+from doorstep.llm.frames import spread
+from doorstep.llm.jaccard_join import JaccardJoin
+from doorstep.llm.language import LanguageModel
+from doorstep.llm.line_templates import TemplateTree
+from doorstep.llm.quality import QualityModel
+from doorstep.llm.tables import read_corpus_table, read_labels, standard_tokenizer
+from doorstep.scratch import new_folder, stage
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, learned from two thirds of the labels."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    model = QualityModel.fit(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _verdicts(docs, held_out, model.score(F.col("text")), threshold=0.5)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return JaccardJoin().classes(_documents(spark, data_dir))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each one's payload as it is read back."""
+    folder = new_folder(spark, "archive")
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = warc.read_records(warc.read_index(spark, folder), folder).select(
+        *["page_id", "record_id", "record_type", "refers_to"],
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    return warc.resolve_revisits(stage(records), "payload_bytes", "payload_digest").select(
+        *["page_id", "payload_bytes", "payload_digest", "record_type"],
+        F.col("response_page_id").alias("refers_to"),
+    )
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
-    cut = suffix_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    return cut.select(
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -22,9 +58,61 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of their decoding."""
     tokenizer, ids = standard_tokenizer(), F.col("token_ids")
-    return tokenizer.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    return tokenizer.encode(_documents(spark, data_dir)).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(tokenizer.serialize(ids), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
+    found = LanguageModel.fit(docs.where(~held_out)).predict(F.col("text"))
+    return (
+        spread(docs)
+        .select("doc_id", held_out.alias("held_out"), found.alias("found"))
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from three quarters of the labels."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
+    model = toxicity.ToxicityModel.fit(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _verdicts(docs, held_out, model.score(F.col("text")), toxicity.THRESHOLD)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every vector whose id is divisible by 50."""
+    vectors = top_k.quantised(read_corpus_table(spark, data_dir, "embeddings"))
+    return top_k.search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs, and how many these were."""
+    return TemplateTree().drop_lines(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with these items and the closest one's distance."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return (
+        decontamination.find_leaks(_documents(spark, data_dir), items)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("items"), F.min("distance").alias("distance"))
+    )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = spread(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
