@@ -30,13 +30,15 @@ class RandomIndexing:
 
     Tokens are words, in their own case, and runs of symbols. They are hashed into ``slots``, which
     bounds the table however many there are. An index vector has ``nonzero`` entries of 1 or -1
-    among its ``dimensions``, and neighbours are up to ``window`` tokens away.
+    among its ``dimensions``, and neighbours are up to ``window`` tokens away. A token seen fewer
+    than about ``min_count`` times gets no vector, since it would only echo its own few documents.
     """
 
     slots: int = 1 << 16
     dimensions: int = 32
     nonzero: int = 4
     window: int = 2
+    min_count: int = 10
 
     def fit(self, docs: DataFrame) -> "WordVectors":
         """Sum the contexts of every token in every ``text``; tokens never seen get zeros."""
@@ -53,7 +55,10 @@ class RandomIndexing:
         sums = np.zeros((self.slots, self.dimensions), np.float32)
         if len(slabs):
             sums.flat = arrays.unpack_all(slabs.sort_by("slab")["sums"], np.int64)
-        return WordVectors(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1))
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        # A sum of n random entries of 1 or -1 has a squared length of about n.
+        is_rare = lengths**2 < self.min_count * 2 * self.window * self.nonzero
+        return WordVectors(np.where(is_rare, 0, sums / np.maximum(lengths, 1)))
 
     def _context_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(self.slots * self.dimensions, np.int64)

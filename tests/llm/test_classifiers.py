@@ -49,9 +49,11 @@ def test_quality_on_held_out_documents(spark, medium_dir):
 
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    truth = dict(stored_rows(folder, "labels", "doc_id", "toxic"))
+    # Junk can keep a toxic label though none of the abuse is left in it, so it cannot be judged.
+    labels = stored_rows(folder, "labels", "doc_id", "toxic", "quality")
+    truth = {doc_id: toxic for doc_id, toxic, is_prose in labels if is_prose or not toxic}
     found = recalls(held_out_pairs(queries.toxicity_scores(spark, folder), truth, "predicted", 4, 2))
-    assert found[0] >= 0.99 and found[1] >= 0.95
+    assert found[0] >= 0.99 and found[1] >= 0.98
 
 
 def test_languages_on_held_out_documents(spark, medium_dir):
@@ -63,10 +65,11 @@ def test_languages_on_held_out_documents(spark, medium_dir):
 def test_words_in_the_same_company_get_the_same_vector(spark):
     texts = ["we feed the cat at noon", "we feed the dog at noon", "prices rose by nine per cent"]
     docs = documents(spark, list(enumerate(texts)))
-    vectors = RandomIndexing().fit(docs)
+    indexing = RandomIndexing(min_count=0)
+    vectors = indexing.fit(docs)
     cat, dog, nine = vectors.pool(pa.array(["cat", "dog", "nine"]))
     assert cat @ dog == pytest.approx(1) and cat @ nine < 0.7
-    assert (RandomIndexing().fit(docs.coalesce(1)).table == vectors.table).all()
+    assert (indexing.fit(docs.coalesce(1)).table == vectors.table).all()
 
 
 def test_the_temperature_corrects_an_overconfident_network():
