@@ -23,7 +23,8 @@ def mean_minutes(minutes: Column) -> Column:
     Whole numbers add up to the same total in any order, so equal means come out equal and a
     mean that lies exactly between two roundings is recognised as such.
     """
-    return F.avg(F.rint(minutes * MICROS_PER_MINUTE)) / MICROS_PER_MINUTE
+    micros = F.rint(minutes * MICROS_PER_MINUTE).cast("long").cast("decimal(28, 0)")
+    return F.try_divide(F.sum(micros).cast("double"), F.count(minutes)) / MICROS_PER_MINUTE
 
 
 def add_minutes(time: Column, minutes: Column | float) -> Column:

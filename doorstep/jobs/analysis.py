@@ -23,14 +23,20 @@ def run(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, Data
     Missing weights are filled with the median first, and every result uses the filled table.
     """
     files.require_input(spark, input_path, "analysis table")
-    filled = fill_with_median(spark.read.schema(ANALYSIS).parquet(input_path), "package_weight_kg")
-    time, boxed = "delivery_time_min", distributions.with_boxes(filled, **COST_BOX)
+    table, time = spark.read.schema(ANALYSIS).parquet(input_path), "delivery_time_min"
+    extent = distributions.extent_of(table, time)
+    n_rows = extent.n_rows
+    filled = fill_with_median(table, "package_weight_kg", n_rows)
+    boxed = distributions.with_boxes(filled, **COST_BOX, n_rows=n_rows)
+    histogram = distributions.histogram(filled, time, extent=extent)
+    density = distributions.density_curve(filled, time, extent=extent)
+    headings = ["variable", *SUMMARY_HEADINGS.values()]
     reports = {
         "dataset": lambda: filled,
-        "summary": lambda: statistics.summary(filled).withColumnsRenamed(SUMMARY_HEADINGS),
+        "summary": lambda: statistics.summary(filled, n_rows=n_rows).toDF(*headings),
         "time_by_zone": lambda: statistics.zone_times(filled),
-        "time_histogram": lambda: distributions.histogram(filled, time).orderBy("bin_no"),
-        "time_density": lambda: distributions.density_curve(filled, time).orderBy("point_no"),
+        "time_histogram": lambda: histogram.orderBy("bin_no"),
+        "time_density": lambda: density.orderBy("point_no"),
         "cost_by_zone": lambda: statistics.zones_by_cost(filled),
         "distance_time_points": lambda: distributions.scatter_points(filled, SCATTER),
         "cost_boxes": lambda: distributions.box_statistics(boxed, **COST_BOX),

@@ -34,11 +34,12 @@ def clean(records: DataFrame, aliases: DataFrame, labels_first: bool = False) ->
     ``records`` needs only ``REQUIRED_COLUMNS``. Select just the others you want, because the
     survivors are written to scratch storage so that finding the fences repeats no shuffle.
     """
-    survivors = stage(with_timing(keep_latest(handle_missing(records))))
+    n_rows = records.count()
+    survivors = stage(with_timing(keep_latest(handle_missing(records, n_rows))))
     survivors = survivors.withColumn("raw_label", F.col("zone_id"))
     if labels_first:
-        return flag_outliers(standardize_zones(survivors, aliases))
-    return standardize_zones(flag_outliers(survivors), aliases)
+        return flag_outliers(standardize_zones(survivors, aliases), n_rows=n_rows)
+    return standardize_zones(flag_outliers(survivors, n_rows=n_rows), aliases)
 
 
 def without_outliers(cleaned: DataFrame) -> DataFrame:
@@ -66,6 +67,14 @@ def audit(records: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
+def with_fates(records: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Every record with its ``fate``: ``kept`` as cleaned, or ``no_window_end`` or ``duplicate``."""
+    kept = cleaned.select("row_seq", *CLEANED_COLUMNS, F.lit("kept").alias("fate"))
+    fate = F.when(F.isnull("promised_window_end"), "no_window_end").otherwise("duplicate")
+    others = records.join(kept, "row_seq", "left_anti").withColumn("fate", fate)
+    return kept.unionByName(others, allowMissingColumns=True)
+
+
 def analysis_view(cleaned: DataFrame) -> DataFrame:
     """Cleaned records that have an id, in the nine columns that statistics and charts read."""
     derived = {

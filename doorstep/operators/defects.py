@@ -3,7 +3,7 @@
 Every step draws its rows repeatably and marks them in a column named ``<defect>_drawn``.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from doorstep.functions.times import add_minutes
 from doorstep.operators.cleaning import REQUIRED_COLUMNS, clean, without_outliers
 from doorstep.operators.ordered import with_position
 from doorstep.operators.quality import metric_rows, repeated_ids
-from doorstep.operators.sampling import exact_sample, is_drawn
+from doorstep.operators.sampling import contenders, is_drawn
 from doorstep.schema import DELIVERIES
 from doorstep.scratch import checkpoint
 
@@ -52,36 +52,65 @@ _BLANKED = {
 }
 
 
-def blank_values(records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame:
+@dataclass(frozen=True)
+class Pool:
+    """The ``keys`` that a plan's draws can fall on, and the table's last ``row_seq``."""
+
+    keys: DataFrame
+    last_seq: int | None
+
+    @classmethod
+    def of(cls, records: DataFrame, plan: DefectPlan) -> "Pool":
+        """Two passes over ``row_seq`` serve all the draws."""
+        n_rows, last_seq = records.agg(F.count("*"), F.max("row_seq")).first()
+        draws = [astuple(getattr(plan, defect)) for defect in DEFECTS]
+        return cls(contenders(records, n_rows, draws), last_seq)
+
+    def with_copies(self, size: int) -> "Pool":
+        """The pool after ``append_copies``."""
+        first = (self.last_seq or 0) + 1
+        added = self.keys.sparkSession.range(first, first + min(size, self.keys.count()), 1, 1)
+        return Pool(self.keys.union(added), None)
+
+
+def blank_values(
+    records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS, pool: Pool | None = None
+) -> DataFrame:
     """Remove some weights, outcomes and window ends."""
     for defect, column in _BLANKED.items():
-        records = _overwrite(records, plan, defect, column, F.lit(None))
+        records = _overwrite(records, plan, pool, defect, column, F.lit(None))
     return records
 
 
-def append_copies(records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame:
+def append_copies(
+    records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS, pool: Pool | None = None
+) -> DataFrame:
     """Append exact copies after the last ``row_seq``; ``copy_of`` is the source's, or null."""
-    sources = checkpoint(exact_sample(records, plan.copy.size, plan.copy.seed))
-    last_seq = records.agg(F.max("row_seq")).first()[0]
+    pool = pool or Pool.of(records, plan)
+    sources = checkpoint(records.where(is_drawn(pool.keys, plan.copy.size, plan.copy.seed)))
     numbered = with_position(
         sources.withColumnRenamed("row_seq", "copy_of"), [], ["copy_of"], "row_seq"
     )
-    copies = numbered.withColumn("row_seq", F.col("row_seq") + last_seq)
+    copies = numbered.withColumn("row_seq", F.col("row_seq") + pool.last_seq)
     return records.unionByName(copies, allowMissingColumns=True)
 
 
-def distort_durations(records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame:
+def distort_durations(
+    records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS, pool: Pool | None = None
+) -> DataFrame:
     """Make some deliveries implausibly quick, then some implausibly slow."""
     for defect, minutes in (("short", plan.short_min), ("long", plan.long_min)):
         arrival = add_minutes(F.col("dispatch_time"), minutes)
-        records = _overwrite(records, plan, defect, "delivered_time", arrival)
+        records = _overwrite(records, plan, pool, defect, "delivered_time", arrival)
     return records
 
 
-def abbreviate_labels(records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame:
+def abbreviate_labels(
+    records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS, pool: Pool | None = None
+) -> DataFrame:
     """Abbreviate a word in some zone labels. Labels without it are drawn but do not change."""
     short_form = F.replace("zone_id", F.lit(plan.word), F.lit(plan.abbreviation))
-    return _overwrite(records, plan, "label", "zone_id", short_form)
+    return _overwrite(records, plan, pool, "label", "zone_id", short_form)
 
 
 def damage(records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame:
@@ -89,8 +118,10 @@ def damage(records: DataFrame, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame
 
     ``defects`` lists the steps that drew the row or, before it was copied, its source.
     """
-    for step in (blank_values, append_copies, distort_durations, abbreviate_labels):
-        records = step(records, plan)
+    pool = Pool.of(records, plan)
+    records = append_copies(blank_values(records, plan, pool), plan, pool)
+    pool = pool.with_copies(plan.copy.size)
+    records = abbreviate_labels(distort_durations(records, plan, pool), plan, pool)
     marks = {defect: F.col(f"{defect}_drawn") for defect in DEFECTS}
     marked = records.withColumn("copy_drawn", F.col("copy_of").isNotNull())
     return marked.withColumn("defects", names_where(marks)).drop(*marks.values())
@@ -119,10 +150,10 @@ def recovery(
 
 
 def _overwrite(
-    records: DataFrame, plan: DefectPlan, defect: str, column: str, value: Column
+    records: DataFrame, plan: DefectPlan, pool: Pool | None, defect: str, column: str, value: Column
 ) -> DataFrame:
     draw = getattr(plan, defect)
-    drawn = is_drawn(records, draw.size, draw.seed)
+    drawn = is_drawn(pool.keys if pool else records, draw.size, draw.seed)
     changed = F.when(drawn, value).otherwise(F.col(column))
     return records.withColumns({column: changed, f"{defect}_drawn": drawn})
 

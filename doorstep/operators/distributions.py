@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
@@ -27,13 +27,22 @@ _HISTOGRAM = "bin_no int, lower_edge double, upper_edge double, n_deliveries big
 _CURVE = "point_no int, x double, density double, curve_height double"
 
 
-def histogram(rows: DataFrame, column: str, bins: int = BINS) -> DataFrame:
+def extent_of(rows: DataFrame, column: str) -> Row:
+    """In one pass: ``n_rows``, and the ``n``, ``deviation``, ``low`` and ``high`` of a column."""
+    figures = {"n": F.count, "deviation": F.stddev_samp, "low": F.min, "high": F.max}
+    named = [figure(column).alias(name) for name, figure in figures.items()]
+    return rows.agg(F.count("*").alias("n_rows"), *named).first()
+
+
+def histogram(
+    rows: DataFrame, column: str, bins: int = BINS, extent: Row | None = None
+) -> DataFrame:
     """Counts in equal bins from the smallest to the largest value, empty bins included.
 
     A bin holds its lower edge, and the last one also its upper edge. If all values are equal,
     the range reaches 0.5 to either side of them.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    *_, low, high = extent or extent_of(rows, column)
     if low is None:
         return literal_table(rows.sparkSession, [], _HISTOGRAM)
     if low == high:
@@ -52,15 +61,18 @@ def histogram(rows: DataFrame, column: str, bins: int = BINS) -> DataFrame:
 
 
 def density_curve(
-    rows: DataFrame, column: str, points: int = CURVE_POINTS, bins: int = BINS
+    rows: DataFrame,
+    column: str,
+    points: int = CURVE_POINTS,
+    bins: int = BINS,
+    extent: Row | None = None,
 ) -> DataFrame:
     """A Gaussian kernel density at evenly spaced points, with the bandwidth of Scott's rule.
 
     ``curve_height`` is scaled to lie over a ``histogram`` of that many ``bins``. Each distinct
     value is visited once and adds only to the points that its kernel reaches.
     """
-    figures = (F.count(column), F.stddev_samp(column), F.min(column), F.max(column))
-    n, deviation, low, high = rows.agg(*figures).first()
+    _, n, deviation, low, high = extent or extent_of(rows, column)
     if low == high:
         return literal_table(rows.sparkSession, [], _CURVE)
     bandwidth, step = deviation * n**-0.2, (high - low) / (points - 1)
@@ -93,13 +105,13 @@ def scatter_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_known(*columns)).groupBy(*columns).agg(F.count("*").alias("n_deliveries"))
 
 
-def with_boxes(rows: DataFrame, key: str, column: str) -> DataFrame:
+def with_boxes(rows: DataFrame, key: str, column: str, n_rows: int | None = None) -> DataFrame:
     """Rows that have ``key`` and ``column``, with the quartiles of their group.
 
     ``side`` is ``low`` or ``high`` for a flier, a value beyond the fences, and otherwise null.
     """
     value = F.col(column)
-    boxes = with_fences(exact_quantiles(rows, [key], value, QUARTILES))
+    boxes = with_fences(exact_quantiles(rows, [key], value, QUARTILES, n_rows=n_rows))
     side = F.when(F.col("lower_fence") - value > _TOLERANCE, "low").when(
         value - F.col("upper_fence") > _TOLERANCE, "high"
     )

@@ -1,4 +1,7 @@
-"""Filling the gaps in delivery records, and dropping the records that cannot be filled."""
+"""Filling the gaps in delivery records, and dropping the records that cannot be filled.
+
+A caller that knows a bound on the number of rows passes it as ``n_rows``, which saves a count.
+"""
 
 from collections.abc import Sequence
 
@@ -11,7 +14,9 @@ from doorstep.operators.quantiles import median_of
 from doorstep.schema import UNKNOWN_OUTCOME
 
 
-def forward_fill(rows: DataFrame, column: str, key: str, order: Sequence[str]) -> DataFrame:
+def forward_fill(
+    rows: DataFrame, column: str, key: str, order: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """Fill nulls in ``column`` with the nearest earlier value of the same ``key``.
 
     ``order`` is ascending with nulls last. A row without a key belongs to no sequence and gets
@@ -26,7 +31,7 @@ def forward_fill(rows: DataFrame, column: str, key: str, order: Sequence[str]) -
     )
     place = [part for name in order for part in nulls_last(F.col(name))]
     filled = (
-        with_preceding(narrow, [key], place, _earlier=last_known(value))
+        with_preceding(narrow, [key], place, n_rows, _earlier=last_known(value))
         .where(value.isNull())
         .select(key, *order, F.col("_earlier").alias(column), "_others.*")
     )
@@ -35,30 +40,33 @@ def forward_fill(rows: DataFrame, column: str, key: str, order: Sequence[str]) -
 
 
 def fill_outcomes(
-    records: DataFrame, order: Sequence[str] = ("dispatch_time", "row_seq")
+    records: DataFrame,
+    order: Sequence[str] = ("dispatch_time", "row_seq"),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Give a record without an outcome its van's most recent one, or else UNKNOWN.
 
     The value is borrowed from another delivery and may contradict ``first_attempt_success``;
     ``validation.repair`` derives it from the record itself instead.
     """
-    filled = forward_fill(records, "delivery_outcome", "van_id", order)
+    filled = forward_fill(records, "delivery_outcome", "van_id", order, n_rows)
     return filled.fillna({"delivery_outcome": UNKNOWN_OUTCOME})
 
 
-def fill_with_median(rows: DataFrame, column: str) -> DataFrame:
+def fill_with_median(rows: DataFrame, column: str, n_rows: int | None = None) -> DataFrame:
     """Fill nulls with the column's exact median, which placeholders such as 999.99 barely move."""
-    return rows.withColumn(column, F.coalesce(column, F.lit(median_of(rows, column))))
+    return rows.withColumn(column, F.coalesce(column, F.lit(median_of(rows, column, n_rows))))
 
 
-def handle_missing(records: DataFrame) -> DataFrame:
+def handle_missing(records: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Fill outcomes and weights, then drop records whose promise has no end.
 
     Records that are dropped still lend their outcome and count towards the median. A fill is
     skipped if its column was not selected.
     """
+    n_rows = records.count() if n_rows is None else n_rows
     if "package_weight_kg" in records.columns:
-        records = fill_with_median(records, "package_weight_kg")
+        records = fill_with_median(records, "package_weight_kg", n_rows)
     if "delivery_outcome" in records.columns:
-        records = fill_outcomes(records)
+        records = fill_outcomes(records, n_rows=n_rows)
     return records.where(F.col("promised_window_end").isNotNull())

@@ -64,14 +64,19 @@ def last_known(value: Column) -> Running:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **running: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    n_rows: int | None = None,
+    **running: Running,
 ) -> DataFrame:
     """Add each aggregate, taken over the earlier rows of the row's group; null on the first row.
 
     ``keys`` may be empty but must not hold nulls. ``order`` is ascending and must be unique
-    within a group. ``rows`` is read several times, so checkpoint it if it is costly.
+    within a group. ``rows`` is read several times, so checkpoint it if it is costly; it is counted
+    too, unless ``n_rows`` bounds its size.
     """
-    blocked = _cut_large_groups(rows, keys, order)
+    blocked = _cut_large_groups(rows, keys, order, rows.count() if n_rows is None else n_rows)
     if blocked is None:
         return _in_windows(rows, keys, order, running)
 
@@ -129,10 +134,10 @@ def _in_windows(
 
 
 def _cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n_rows: int
 ) -> DataFrame | None:
     """``rows`` with the ``_block`` of their group, or None if every group fits in a task."""
-    limit, n_rows = task_rows(rows.sparkSession), rows.count()
+    limit = task_rows(rows.sparkSession)
     if n_rows <= limit:
         return None
 

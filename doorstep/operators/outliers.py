@@ -33,10 +33,14 @@ def with_timing(records: DataFrame) -> DataFrame:
 
 
 def duration_fences(
-    timed: DataFrame, factor: float = IQR_FACTOR, segment: Sequence[str] = SEGMENT
+    timed: DataFrame,
+    factor: float = IQR_FACTOR,
+    segment: Sequence[str] = SEGMENT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Size, exact quartiles and fences of the durations in each segment."""
-    quartiles = exact_quantiles(timed, segment, F.col("duration_min"), OUTER_QUARTILES)
+    duration = F.col("duration_min")
+    quartiles = exact_quantiles(timed, segment, duration, OUTER_QUARTILES, n_rows=n_rows)
     return with_fences(quartiles, factor)
 
 
@@ -60,9 +64,10 @@ def flag_outliers(
     flag: str = "is_outlier",
     factor: float = IQR_FACTOR,
     segment: Sequence[str] = SEGMENT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Flag durations outside their segment's fences, and records that cannot be judged."""
-    fences = duration_fences(timed, factor, segment).select(*segment, *FENCES)
+    fences = duration_fences(timed, factor, segment, n_rows).select(*segment, *FENCES)
     judged = lookup(timed, fences, segment)
     return judged.withColumn(flag, F.coalesce(_outside_fences(), F.lit(True))).drop(*FENCES)
 

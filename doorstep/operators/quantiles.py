@@ -42,15 +42,16 @@ def exact_quantiles(
     value: Column,
     quantiles: Mapping[str, float],
     grid: int = COARSE_GRID,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per group with its size ``n`` and a column for each of the named ``quantiles``.
 
     Quantile p is interpolated linearly at the zero-based rank ``p * (n - 1)``. Rows with a null
     key or value are left out, and values must be finite. ``rows`` is read several times, so
-    stage it if it is costly.
+    stage it if it is costly; it is counted too, unless ``n_rows`` bounds the size of every group.
     """
     values = _known_values(rows, keys, value)
-    if rows.count() <= task_rows(rows.sparkSession):
+    if (rows.count() if n_rows is None else n_rows) <= task_rows(rows.sparkSession):
         percentiles = F.percentile("_value", list(quantiles.values()))
         return _per_group(values, keys, _named(percentiles, quantiles))
 
@@ -82,9 +83,9 @@ def estimated(value: Column, quantiles: Mapping[str, float], sketch_size: int) -
     return _named(F.when(F.count(value) > 0, found), quantiles)
 
 
-def median_of(rows: DataFrame, column: str) -> float | None:
+def median_of(rows: DataFrame, column: str, n_rows: int | None = None) -> float | None:
     """The exact median of a whole column; None if it has no values."""
-    found = exact_quantiles(rows, [], F.col(column), MEDIAN, FINE_GRID).first()
+    found = exact_quantiles(rows, [], F.col(column), MEDIAN, FINE_GRID, n_rows).first()
     return found["median"] if found else None
 
 

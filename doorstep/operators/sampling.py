@@ -8,6 +8,8 @@ the table itself is never sorted or shuffled.
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,25 @@ def is_drawn(rows: DataFrame, size: int, seed: int = SEED, key: str = "row_seq")
     return (ticket < last.ticket) | ((ticket == last.ticket) & (F.col(key) <= last.key))
 
 
+def contenders(
+    rows: DataFrame, n_rows: int, sizes: Sequence[tuple[int, int]], key: str = "row_seq"
+) -> DataFrame:
+    """The few keys among which all draws of these sizes and seeds fall, found in one pass.
+
+    ``is_drawn`` gives the same condition for them as for all ``n_rows``. A draw keeps several
+    times the share of tickets that it needs; should that ever be too few, all keys are returned.
+    """
+    shares = [min(Fraction(2 * size + _MAX_CANDIDATES, n_rows or 1), 1) for size, _ in sizes]
+    is_low = [
+        _ticket(key, seed) <= int(share * (2**64 - 1)) - 2**63
+        for (_, seed), share in zip(sizes, shares, strict=True)
+    ]
+    kept = checkpoint(rows.select(key).where(reduce(or_, is_low)).hint("rebalance"))
+    found = kept.agg(F.array(*map(F.count_if, is_low))).first()[0]
+    enough = all(n >= min(size, n_rows) for n, (size, _) in zip(found, sizes, strict=True))
+    return kept if enough else rows.select(key)
+
+
 def exact_sample(rows: DataFrame, size: int, seed: int = SEED, key: str = "row_seq") -> DataFrame:
     """``size`` rows drawn uniformly without replacement."""
     return rows.where(is_drawn(rows, size, seed, key))

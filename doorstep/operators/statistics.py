@@ -1,7 +1,7 @@
 """Descriptive statistics: grouped means, summaries and correlations."""
 
 from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from doorstep.operators.quantiles import (
     exact_quantiles,
 )
 from doorstep.schema import MEASURES
-from doorstep.sources.tables import literal_table
 
 # The columns of a summary, and the headings that reports give them.
 SUMMARY_HEADINGS = {
@@ -81,14 +80,17 @@ def zones_by_median_cost(deliveries: DataFrame) -> DataFrame:
     return ranked(medians, round_half_even(F.col("median_cost"), RANKING_DECIMALS), "zone_id")
 
 
-def summary(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def summary(
+    rows: DataFrame, measures: Sequence[str] = MEASURES, n_rows: int | None = None
+) -> DataFrame:
     """One row per ``variable`` with its count, mean, sample deviation, range and exact quartiles.
 
     ``DataFrame.summary`` would not do: its quartiles are estimates and are not interpolated.
     """
     doubles = rows.select(*[F.col(name).cast("double") for name in measures])
     values = doubles.unpivot([], list(measures), "variable", "value")
-    quartiles = exact_quantiles(values, ["variable"], F.col("value"), QUARTILES, FINE_GRID)
+    n_rows = rows.count() if n_rows is None else n_rows
+    quartiles = exact_quantiles(values, ["variable"], F.col("value"), QUARTILES, FINE_GRID, n_rows)
     moments = _per_measure(rows, [], measures, _moments)
     described = moments.join(quartiles.drop("n"), "variable", "left")
     return described.select("variable", *SUMMARY_HEADINGS)
@@ -125,32 +127,24 @@ def correlations(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
 
     ``r`` is null if either measure is constant on those rows, where Spark's ``corr`` would fail.
     """
-    pairs = list(combinations_with_replacement(measures, 2))
-    value = {name: F.col(name).cast("double") for name in measures}
-    stacked = [part for i, (x, y) in enumerate(pairs) for part in (F.lit(i), value[x], value[y])]
-    figures = (
-        rows.select(F.stack(F.lit(len(pairs)), *stacked).alias("pair", "x", "y"))
-        .where(all_known("x", "y"))
-        .groupBy("pair")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.expr("min(x) < max(x) AND min(y) < max(y)").alias("both_vary"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))").alias("r"),
-        )
-    )
-    both_ways = {cell: i for i, pair in enumerate(pairs) for cell in (pair, pair[::-1])}
-    matrix = literal_table(
-        rows.sparkSession,
-        [(x, y, i) for (x, y), i in both_ways.items()],
-        "var_x string, var_y string, pair int",
-    )
-    r = F.when(F.col("both_vary"), F.expr("if(var_x = var_y OR abs(r) > 1, signum(r), r)"))
-    return matrix.join(figures, "pair", "left").select(
-        "var_x",
-        "var_y",
-        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-        r.alias("r"),
-        round_half_even(r, 2).alias("r_label"),
+
+    def cell(var_x: str, var_y: str) -> str:
+        # Mirrored cells name the same aggregates, which Spark then computes once.
+        one, other = sorted((var_x, var_y))
+        x = f"if(`{other}` IS NULL, NULL, double(`{one}`))"
+        y = f"if(`{one}` IS NULL, NULL, double(`{other}`))"
+        ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+        r = "1D" if one == other else ratio
+        return f"""struct(
+            '{var_x}' AS var_x, '{var_y}' AS var_y, count({x}) AS n_pairs,
+            if(min({x}) < max({x}) AND min({y}) < max({y}), {r}, NULL) AS r)"""
+
+    cells = ", ".join(cell(*pair) for pair in product(measures, repeat=2))
+    return (
+        rows.agg(F.expr(f"array({cells})").alias("cells"))
+        .select(F.inline("cells"))
+        .withColumn("r", F.expr("if(abs(r) > 1, signum(r), r)"))
+        .withColumn("r_label", round_half_even(F.col("r"), 2))
     )
 
 

@@ -71,6 +71,24 @@ def test_each_zone_gives_at_most_200_complete_points(spark, medium_dir):
     assert Counter(point[1] for point in sample) == {z: min(n, 200) for z, n in per_zone.items()}
 
 
+def test_a_zones_sample_is_even_and_ignores_the_layout(spark):
+    points = spark.range(6000).withColumn("zone", F.col("id") % 3)
+
+    def sample(rows):
+        return by_key(sampling.sample_per_group(rows, ["zone"], 200, key="id"), "id", "zone")
+
+    drawn = sample(points)
+    assert sample(points.repartition(5).sortWithinPartitions(F.desc("id"))) == drawn
+    assert all(80 <= n <= 120 for n in Counter(z for n, z in drawn.items() if n < 3000).values())
+
+
+def test_a_few_contenders_give_the_draws_of_the_whole_table(spark):
+    rows, sizes = spark.range(50_000), [(15, 1), (300, 2)]
+    few = sampling.contenders(rows, 50_000, sizes, key="id")
+    assert few.count() < 1000
+    assert all(_drawn(few, *draw) == _drawn(rows, *draw) for draw in sizes)
+
+
 def _struck_by(source: dict, names) -> dict:
     """What the named defects make of a record."""
     dispatch, zone = source["dispatch_time"], source["zone_id"]
