@@ -2,8 +2,8 @@
 
 Boosting makes three passes per tree, which no large table can afford. Under squared loss,
 records with the same features act exactly like their mean duration, weighted by their number.
-So one aggregation reduces the records to such cells, and MLlib fits the cells: their number is
-set by zones, hours and the grid of distances, not by the size of the table.
+So one aggregation reduces the records to such cells, and MLlib fits the cells. Nothing is rounded
+for this: their number is that of the distinct zones, hours and distances that occur together.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
-from doorstep.functions.numbers import log_cell, round_half_even
+from doorstep.functions.numbers import round_half_even
 from doorstep.functions.times import add_minutes, duration_min, mean_minutes
 from doorstep.models.training import training_set, with_feature_vector
 from doorstep.operators.labels import with_zone_codes, zone_code_table
@@ -27,20 +27,16 @@ from doorstep.sources.tables import literal_table
 
 FEATURES = ("distance_km", "dispatch_hour", "zone_code")
 
-# The trees see a distance as its cell on this grid, in steps of about 1.5%.
-_DISTANCE_GRID = 64
-# Enough split candidates to tell every zone label from its neighbours.
-_MAX_BINS = 512
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown."""
+    """How the trees are grown. MLlib tries up to ``bins`` thresholds of each feature."""
 
     trees: int = 100
     depth: int = 3
     rate: float = 0.1
     seed: int = SEED
+    bins: int = 512
 
 
 STANDARD_BOOSTING = Boosting()
@@ -85,7 +81,7 @@ class EtaModel:
             maxDepth=boosting.depth,
             # MLlib fits each tree to twice the residual.
             stepSize=boosting.rate / 2,
-            maxBins=_MAX_BINS,
+            maxBins=boosting.bins,
             seed=boosting.seed,
         )
         training = training_set(cells, keys=list(inputs), features=list(inputs))
@@ -125,11 +121,13 @@ class EtaModel:
         return literal_table(spark, rows, "feature string, importance double")
 
     def save(self, folder: str) -> None:
-        """Store the trees, their zone codes and the training figures in a folder of their own.
+        """Store the trees, their zone codes and the training figures as the folder's next version.
 
-        A saved model is never overwritten, since a stop halfway would mix the parts of two.
+        The figures come last and mark the version as whole, so a stop halfway harms nothing.
         """
         codes = self.zone_codes.table
+        latest = next(files.matching(codes.sparkSession, folder, "version-*"), "version-0")
+        folder = f"{folder}/version-{int(latest.rpartition('-')[2]) + 1:06d}"
         if self.trees is not None:
             self.trees.save(f"{folder}/trees")
         codes.write.parquet(f"{folder}/zone_codes")
@@ -138,8 +136,11 @@ class EtaModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EtaModel":
-        """The model that ``save`` stored in ``folder``."""
-        files.require_input(spark, f"{folder}/training", "duration model")
+        """The latest model that ``save`` stored whole in ``folder``."""
+        mark = next(files.matching(spark, folder, "version-*/training/_SUCCESS"), None)
+        if mark is None:
+            raise files.MissingInputError(f"No duration model found in {folder}.")
+        folder = mark.removesuffix("/training/_SUCCESS")
         mean_min, gains = spark.read.parquet(f"{folder}/training").first()
         trees = None if mean_min is None else GBTRegressionModel.load(f"{folder}/trees")
         return cls(trees, measure(spark.read.parquet(f"{folder}/zone_codes")), mean_min, gains)
@@ -165,8 +166,9 @@ def holdout_trial(
     """Train on a random four fifths; all usable records come back, predicted where ``is_test``."""
     split = with_random_holdout(usable(records), seed=boosting.seed)
     model = EtaModel.fit(split.where("NOT is_test"), boosting, zone_code_table(split))
-    on_test_rows = F.when(F.col("is_test"), F.col("predicted_min"))
-    return model, model.predict(split).withColumn("predicted_min", on_test_rows)
+    tested = model.predict(split.where("is_test"))
+    trained = with_zone_codes(split.where("NOT is_test"), model.zone_codes)
+    return model, tested.unionByName(trained, allowMissingColumns=True)
 
 
 def holdout_errors(trial: DataFrame) -> DataFrame:
@@ -196,24 +198,32 @@ def zone_mean_errors(records: DataFrame, days: int = TEST_DAYS) -> DataFrame:
 
     A zone without a past is predicted by the mean over all zones.
     """
-    timed = records.where(all_known("zone_id", "dispatch_time", "delivered_time"))
-    split = with_recent_holdout(timed.withColumn("duration_min", duration_min()), days)
-    past = measure(
-        split.where("NOT is_test")
-        .groupBy("zone_id")
-        .agg(F.count("*").alias("n_train"), F.avg("duration_min").alias("zone_mean")),
-        overall_mean=F.expr("sum(zone_mean * n_train) / sum(n_train)"),
+    split = _recent_split(records, days)
+    return _with_zone_means(split.where("is_test"), split).groupBy("zone_id").agg(
+        F.max("n_train").alias("n_train"),
+        F.count("*").alias("n_test"),
+        F.max("zone_mean").alias("predicted_min"),
+        mean_absolute_error(F.col("zone_mean")).alias("mae_min"),
     )
-    guess = F.coalesce("zone_mean", F.lit(past.figures.overall_mean))
-    return (
-        lookup(split.where("is_test"), past, ["zone_id"])
-        .groupBy("zone_id")
-        .agg(
-            F.coalesce(F.max("n_train"), F.lit(0)).alias("n_train"),
-            F.count("*").alias("n_test"),
-            F.max(guess).alias("predicted_min"),
-            mean_absolute_error(guess).alias("mae_min"),
-        )
+
+
+def zone_errors(
+    records: DataFrame, boosting: Boosting = STANDARD_BOOSTING, days: int = TEST_DAYS
+) -> DataFrame:
+    """Per zone, the errors of the model and of ``zone_mean_errors`` on the same recent records.
+
+    One model serves all zones. Records without a distance are counted but not scored.
+    """
+    split = _recent_split(records, days)
+    model = EtaModel.fit(usable(split.where("NOT is_test")), boosting)
+    tested = _with_zone_means(model.predict(split.where("is_test")), split)
+    baseline = F.when(all_known("distance_km"), F.col("zone_mean"))
+    return tested.groupBy("zone_id").agg(
+        F.max("n_train").alias("n_train"),
+        F.count("*").alias("n_test"),
+        F.count("distance_km").alias("n_scored"),
+        mean_absolute_error(baseline).alias("baseline_mae_min"),
+        mean_absolute_error(F.col("predicted_min")).alias("mae_min"),
     )
 
 
@@ -222,10 +232,28 @@ def mean_absolute_error(guess: Column) -> Column:
     return F.avg(F.abs(guess - F.col("duration_min")))
 
 
+def _recent_split(records: DataFrame, days: int) -> DataFrame:
+    timed = records.where(all_known("zone_id", "dispatch_time", "delivered_time"))
+    return with_recent_holdout(timed.withColumn("duration_min", duration_min()), days)
+
+
+def _with_zone_means(tested: DataFrame, split: DataFrame) -> DataFrame:
+    """Add each zone's ``n_train`` and ``zone_mean``, which is the overall one if it has no past."""
+    past = measure(
+        split.where("NOT is_test")
+        .groupBy("zone_id")
+        .agg(F.count("*").alias("n_train"), F.avg("duration_min").alias("zone_mean")),
+        overall_mean=F.expr("sum(zone_mean * n_train) / sum(n_train)"),
+    )
+    mean = F.coalesce("zone_mean", F.lit(past.figures.overall_mean))
+    joined = lookup(tested, past, ["zone_id"])
+    return joined.withColumns({"n_train": F.zeroifnull("n_train"), "zone_mean": mean})
+
+
 def _tree_inputs() -> dict[str, Column]:
     """``FEATURES`` as the trees see them."""
     return {
-        "_distance": log_cell(F.col("distance_km"), _DISTANCE_GRID),
+        "_distance": F.col("distance_km"),
         "_hour": F.hour("dispatch_time"),
         "_zone": F.col("zone_code"),
     }

@@ -26,8 +26,6 @@ FACTORS = ("van_id", "zone_id", "dispatch_hour", "dispatch_weekday")
 
 # A rate is pulled towards the overall one as if this many average deliveries were added to it.
 _PRIOR_DELIVERIES = 50
-# For the fit, log odds are rounded to this step, so that records merge into few weighted cells.
-_STEP = 0.05
 _PENALTY = 1e-4
 
 
@@ -76,10 +74,9 @@ class FailureModel:
         """Learn from the rows of ``first_attempts``, which are read several times."""
         rates = FailureRates.count(attempts)
         effects = [f"{factor}_effect" for factor in FACTORS]
-        rounded = [(F.rint(F.col(name) / _STEP) * _STEP).alias(name) for name in effects]
         cells = measure(
             rates.with_effects(attempts, were_counted=True)
-            .groupBy(*rounded, F.col("failed").cast("double").alias("label"))
+            .groupBy(*effects, F.col("failed").cast("double").alias("label"))
             .count(),
             has_both_results=F.min("label") < F.max("label"),
         )

@@ -70,6 +70,11 @@ def eta_zone_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return eta.zone_mean_errors(raw_records(spark, data_dir))
 
 
+def eta_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration model's error per zone on the last four weeks, beside the zone mean's."""
+    return eta.zone_errors(raw_records(spark, data_dir))
+
+
 def eta_cleaned_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four weeks of cleaned records, predicted by a model of the weeks before."""
     predicted = eta.backtest(without_outliers(cleaned_records(spark, data_dir, "distance_km")))

@@ -31,9 +31,9 @@ def history(spark):
     """Ten weeks of records whose duration grows with distance, and faster in one zone."""
     rng, records = random.Random(8), []
     for n in range(600):
-        km, zone = rng.choice([1, 1, 1, 4, 9, 20]), rng.choice(["fast", "fast", "slow", None])
+        km, zone = rng.choice([1, 1, 4, 9, 20, 20.01]), rng.choice(["fast", "fast", "slow", None])
         dispatch = MONDAY + timedelta(days=n % 70, hours=rng.choice([0, 9]))
-        minutes = km * (4 if zone == "slow" else 2) + rng.random() * 9
+        minutes = km * (4 if zone == "slow" else 2) + 30 * (km > 20) + rng.random() * 9
         records.append(record(n, minutes, distance_km=km, zone_id=zone, dispatch_time=dispatch))
     return frame(spark, records)
 
@@ -76,7 +76,10 @@ def test_held_out_durations_never_reach_the_model(spark, history):
 
 def test_a_reloaded_model_scores_odd_records_as_before(spark, history, tmp_path):
     model = eta.EtaModel.fit(eta.usable(history), FEW_TREES)
+    eta.EtaModel.fit(eta.usable(history.limit(0))).save(str(tmp_path))
     model.save(str(tmp_path))
+    # What a save leaves behind if it is cut off; made up for the test.
+    (tmp_path / "version-000003" / "trees").mkdir(parents=True)
     arrivals = frame(
         spark,
         [
