@@ -22,12 +22,13 @@ from doorstep.operators.ordered import (
     with_position,
     with_preceding,
 )
-from doorstep.scratch import checkpoint
+from doorstep.scratch import checkpoint, stage
 from doorstep.session import task_rows
 
 VAN_DAY = ("van_id", "route_date")
 TRIP_STOPS = 8
 DEPOT_NODE = 0
+PART_STOPS = 100
 
 
 def stops_of(records: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def routes(stops: DataFrame) -> DataFrame:
 
     Stops are numbered from 1 in file order. A van-day too large for one task is numbered and
     sorted in pieces, and only the finished lists of nodes, four bytes a stop, meet in its row.
-    Where even that is too much, ``legs`` gives the same routes as one row per leg.
+    Where even that is too much, ``route_parts`` gives the same routes in rows of bounded length.
     """
     limit = task_rows(stops.sparkSession)
     stops = stops.select(*VAN_DAY, "row_seq", "reach")
@@ -83,6 +84,25 @@ def routes(stops: DataFrame) -> DataFrame:
     return tours.select(*VAN_DAY, "n_stops", route, "total_cost")
 
 
+def route_parts(stops: DataFrame, part_stops: int = PART_STOPS) -> DataFrame:
+    """The routes of ``routes``, cut into rows of at most ``part_stops`` consecutive ``nodes``.
+
+    The parts of a van-day follow ``part_no`` from 1 and leave out the depot. ``first_reach`` and
+    ``last_reach`` say where a part begins and ends. No task ever holds a whole large van-day.
+    """
+    numbered = with_position(stops.select(*VAN_DAY, "row_seq", "reach"), VAN_DAY, ["row_seq"], "node")
+    visited = with_position(stage(numbered), VAN_DAY, ["reach", "node"], "stop_no")
+    return (
+        visited.withColumn("part_no", F.ceil(F.col("stop_no") / part_stops).cast("int"))
+        .groupBy(*VAN_DAY, "part_no")
+        .agg(
+            F.expr("sort_array(collect_list(struct(stop_no, int(node) AS node))).node AS nodes"),
+            F.min("reach").alias("first_reach"),
+            F.max("reach").alias("last_reach"),
+        )
+    )
+
+
 def legs(stops: DataFrame) -> DataFrame:
     """Every leg of each van-day's cheapest route; the last one returns to the depot."""
     reach = F.col("reach")

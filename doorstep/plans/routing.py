@@ -21,6 +21,11 @@ def fleet_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.routes(_stops(spark, data_dir))
 
 
+def fleet_route_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those round trips in parts of at most a hundred stops, which suits a van-day of any size."""
+    return routing.route_parts(_stops(spark, data_dir))
+
+
 def fleet_route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those round trips leg by leg, with the delivery reached and the running cost."""
     return routing.legs(_stops(spark, data_dir))

@@ -70,6 +70,17 @@ MEASURES = (
     "transport_cost",
 )
 
+# A stop of a van's tour, in metres east and north of the depot.
+STOPS = StructType(
+    _fields(
+        row_seq=LongType(),
+        van_id=StringType(),
+        route_date=DateType(),
+        x_m=LongType(),
+        y_m=LongType(),
+    )
+)
+
 ZONES = StructType(
     _fields(zone_id=StringType(), base_distance_km=DoubleType(), congestion=DoubleType())
 )

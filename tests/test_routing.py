@@ -92,3 +92,13 @@ def test_a_huge_van_day_keeps_every_stop(spark, at_any_size):
     [row] = rows_of(routing.routes(_stops(spark, {"VAN-0": distances})))
     assert row["route"] == [0, *sorted(range(1, 601), key=lambda node: distances[node - 1]), 0]
     assert row["total_cost"] == _cost(row["route"], distances)
+
+
+def test_parts_are_short_and_join_into_the_whole_routes(spark, fleet, at_any_size):
+    stops = _stops(spark, fleet | {"hired": [n * 7 % 31 for n in range(150)]})
+    joined = {}
+    for part in rows_of(routing.route_parts(stops, part_stops=4).orderBy("part_no")):
+        assert 1 <= len(part["nodes"]) <= 4
+        joined.setdefault(part["van_id"], []).extend(part["nodes"])
+    whole = by_key(routing.routes(stops), "van_id", "route")
+    assert {van: [0, *nodes, 0] for van, nodes in joined.items()} == whole
