@@ -27,6 +27,12 @@ def padded_id(prefix: str, number: Column, digits: int) -> Column:
     return F.concat(F.lit(prefix), F.format_string(f"%0{digits}d", number))
 
 
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its ``%XX`` escapes resolved, or as it is if they are malformed."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

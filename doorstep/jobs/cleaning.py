@@ -7,12 +7,14 @@
   did, and of the result;
 - ``zone_features``: volume, speed and failed attempts per zone, standardised for clustering.
 
+``run_by_header`` does the same for well-formed files, whose records may span lines.
 The two smaller jobs start from records that are already loaded, and write one Parquet table.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import total
 from doorstep.jobs import ingest
@@ -26,8 +28,9 @@ from doorstep.sources.tables import table_path, write_table
 
 @dataclass(frozen=True)
 class CleaningResult:
-    """The tables that the job wrote, under the names of their folders."""
+    """The loaded ``records``, and the tables that the job wrote under their folders' names."""
 
+    records: DataFrame
     cleaned: DataFrame
     quality_before: DataFrame
     audit: DataFrame
@@ -44,17 +47,22 @@ def run(
 ) -> CleaningResult:
     """Clean the exports in ``input_dir``, replacing the outputs of any earlier run."""
     loaded = ingest.run(spark, input_dir, f"{output_dir}/ingest")
-    records = ingest.in_file_order(loaded)
     rejected = metric_rows(loaded.ledger, {"rejected_lines": total("n_rejected")})
-    cleaned = clean(records, default_aliases(spark) if aliases is None else aliases, labels_first)
-    reports = {
-        "cleaned": lambda: cleaned.select(*CLEANED_COLUMNS),
-        "quality_before": lambda: quality_metrics(records, RECORD_COLUMNS).unionByName(rejected),
-        "audit": lambda: audit(records, cleaned),
-        "quality_after": lambda: quality_metrics(cleaned, CLEANED_COLUMNS),
-        "zone_features": lambda: zone_profiles(cleaned),
-    }
-    return CleaningResult(**write_reports(spark, reports, output_dir))
+    return _clean_and_report(ingest.in_file_order(loaded), rejected, output_dir, aliases, labels_first)
+
+
+def run_by_header(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    aliases: DataFrame | None = None,
+    labels_first: bool = False,
+) -> CleaningResult:
+    """As ``run``, for files whose columns are matched by name and whose text may hold line breaks."""
+    loaded = ingest.load_by_header(spark, input_dir, f"{output_dir}/ingest")
+    refused = metric_rows(loaded.refused, {"refused_files": F.count("*")})
+    records = loaded.records.drop("file_columns")
+    return _clean_and_report(records, refused, output_dir, aliases, labels_first)
 
 
 def write_cleaned_table(records: DataFrame, aliases: DataFrame, output_dir: str) -> DataFrame:
@@ -68,3 +76,22 @@ def write_analysis_table(records: DataFrame, aliases: DataFrame, output_dir: str
     needed = [name for name in records.columns if name in (*REQUIRED_COLUMNS, *ANALYSIS.names)]
     cleaned = clean(records.select(*needed), aliases)
     return write_table(analysis_view(cleaned), table_path(output_dir, "analysis_deliveries"))
+
+
+def _clean_and_report(
+    records: DataFrame,
+    rejected: DataFrame,
+    output_dir: str,
+    aliases: DataFrame | None,
+    labels_first: bool,
+) -> CleaningResult:
+    spark = records.sparkSession
+    cleaned = clean(records, default_aliases(spark) if aliases is None else aliases, labels_first)
+    reports = {
+        "cleaned": lambda: cleaned.select(*CLEANED_COLUMNS),
+        "quality_before": lambda: quality_metrics(records, RECORD_COLUMNS).unionByName(rejected),
+        "audit": lambda: audit(records, cleaned),
+        "quality_after": lambda: quality_metrics(cleaned, CLEANED_COLUMNS),
+        "zone_features": lambda: zone_profiles(cleaned),
+    }
+    return CleaningResult(records, **write_reports(spark, reports, output_dir) | {"cleaned": cleaned})

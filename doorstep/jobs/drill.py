@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 
 from doorstep.operators.defects import STANDARD_DEFECTS, DefectPlan, damage
-from doorstep.schema import RECORD_COLUMNS
-from doorstep.sources.csv_tables import write_csv
+from doorstep.schema import DELIVERIES
+from doorstep.sources.csv_tables import write_reports
 
 
 def run(records: DataFrame, output_dir: str, plan: DefectPlan = STANDARD_DEFECTS) -> DataFrame:
-    """Write the export ``damaged`` in place of any earlier one.
+    """Write the export ``damaged`` and its ``answer_key`` in place of any earlier ones.
 
-    The export gives nothing away. The returned records say which ``defects`` struck each row.
+    The export gives nothing away; its notes may hold line breaks, so clean it by header. The key
+    and the returned records say which ``defects`` struck each ``row_seq``.
     """
     damaged = damage(records, plan)
-    write_csv(damaged.select(*RECORD_COLUMNS), f"{output_dir}/damaged")
+    outputs = {
+        "damaged": lambda: damaged.select(*DELIVERIES.names),
+        "answer_key": lambda: damaged.select("row_seq", "copy_of", "defects").where("defects != ''"),
+    }
+    write_reports(records.sparkSession, outputs, output_dir)
     return damaged

@@ -1,8 +1,14 @@
 """The queries on CSV files and whole jobs in DuckDB SQL."""
 
-from doorstep.plans.cleaning_sql import CLEANED_COLUMNS
+from doorstep.plans.cleaning_sql import ANALYSIS_TABLE_BUILD, CLEANED_COLUMNS, CLEANING_AUDIT
 from doorstep.plans.inputs_sql import DURATION, RECORD, cleaned
-from doorstep.plans.statistics_sql import described
+from doorstep.plans.performance_sql import DELIVERY_KPIS
+from doorstep.plans.statistics_sql import (
+    CORRELATION_MATRIX,
+    ROLLING_COST_TREND,
+    SUMMARY_STATS,
+    described,
+)
 from doorstep.schema import RECORD as RECORD_SCHEMA
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
@@ -55,6 +61,11 @@ CSV_INGEST = f"""
 CSV_REJECTED_LINES = f"""
     SELECT file_name, line_text, reason FROM {PARSED_LINES} WHERE reason IS NOT NULL"""
 
+CSV_FILE_LEDGER = f"""
+    SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_skipped) AS n_skipped,
+           count(*) FILTER (is_accepted) AS n_accepted, count(reason) AS n_rejected
+    FROM {PARSED_LINES} GROUP BY file_name"""
+
 _TEXTS_READ_BACK = ", ".join(
     f"nullif(nullif({name}, ''), 'NaN') AS {name}"
     for name in ("delivery_id", "van_id", "depot_id", "zone_id", "delivery_outcome")
@@ -70,3 +81,30 @@ ANALYSIS_JOB = f"""
             coalesce(package_weight_kg, median(package_weight_kg) OVER ()) AS package_weight_kg)
         FROM analysis_deliveries)
     {described("filled")}"""
+
+MULTILINE_EXPORT_CLEANING_JOB = f"""
+    WITH loaded AS ({CSV_EXPORT_ROUNDTRIP}),
+    kept AS (SELECT row_seq, {CLEANED_COLUMNS}, 'kept' AS fate FROM {cleaned("loaded")})
+    SELECT * FROM kept
+    UNION ALL BY NAME
+    SELECT *, if(promised_window_end IS NULL, 'no_window_end', 'duplicate') AS fate
+    FROM loaded ANTI JOIN kept USING (row_seq)"""
+
+EXPORTS_TO_REPORTS_JOB = f"""
+    WITH deliveries AS {EXPORTED_RECORDS}, analysis_deliveries AS ({ANALYSIS_TABLE_BUILD})
+    SELECT 'cleaning_audit' AS section, 'all' AS item, metric AS measure, amount::DOUBLE AS amount
+    FROM ({CLEANING_AUDIT})
+    UNION ALL
+    SELECT 'delivery_kpis', concat_ws(':', grain, depot_id, zone_id), measure, amount
+    FROM ({DELIVERY_KPIS}) UNPIVOT INCLUDE NULLS (amount FOR measure IN (
+        n_deliveries, on_time_rate, cost_per_delivery, avg_delivery_min, first_attempt_rate))
+    WHERE grain != 'depot_zone'
+    UNION ALL
+    SELECT 'summary_stats', item, statistic, amount
+    FROM ({SUMMARY_STATS}) UNPIVOT INCLUDE NULLS (amount FOR item IN (
+        distance_km, delivery_time_min, package_weight_kg, shipment_volume, transport_cost))
+    UNION ALL SELECT 'correlation_matrix', var_x, var_y, r FROM ({CORRELATION_MATRIX})
+    UNION ALL
+    SELECT 'rolling_cost_trend', delivery_date::VARCHAR, measure, amount
+    FROM ({ROLLING_COST_TREND}) UNPIVOT INCLUDE NULLS (
+        amount FOR measure IN (daily_mean, rolling_mean))"""

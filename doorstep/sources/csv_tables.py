@@ -26,10 +26,10 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of headed CSV files in place of any earlier output."""
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``rows`` as a folder of headed CSV files, by default in place of earlier output."""
     (
-        rows.write.mode("overwrite")
+        rows.write.mode(mode)
         .options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
         .csv(path)
     )
@@ -52,5 +52,13 @@ def write_reports(
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV by column position. Empty fields and NaN are null; a bad value fails."""
     require_input(spark, path, "CSV files")
-    rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
+    return read_csv_files(spark, [path], schema)
+
+
+def read_csv_files(
+    spark: SparkSession, paths: list[str], schema: StructType, line_end: str = "\n"
+) -> DataFrame:
+    """As ``read_csv``, for the given files, whose records end in ``line_end``."""
+    options = _DIALECT | {"lineSep": line_end, "multiLine": True, "mode": "FAILFAST"}
+    rows = spark.read.options(**options).csv(paths, schema)
     return rows.withColumns({f.name: known_value(rows[f.name], f.dataType) for f in schema})

@@ -3,12 +3,25 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from doorstep.functions.text import percent_decoded
 
-class MissingInputError(FileNotFoundError):
+# Names that Spark hides and that hold no records: markers, checksums and unfinished uploads.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_names|\.DS_Store|.*\.(crc|tmp|part|swp)"
+)
+
+
+class InputError(Exception):
+    """A job cannot go on with the input that it was given; the message says what to do."""
+
+
+class MissingInputError(InputError, FileNotFoundError):
     """A job was pointed at a path that holds no data."""
 
 
@@ -30,13 +43,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The path of a scanned file below ``folder``, or its name if ``folder`` is that file."""
+    depth = urlsplit(qualified(spark, folder)).path.rstrip("/").count("/") - is_file(spark, folder)
+    return percent_decoded(F.regexp_replace(uri, rf"^[^:]*:(//[^/]*)?(/[^/]+){{{depth}}}/", ""))
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths within ``folder`` that match a glob pattern, from the last name to the first.
 
     They are fetched from the JVM one by one, so a caller that stops early pays little.
     """
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, located = _locate(spark, f"{literal}/{pattern}")
+    system, located = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
     for found in reversed(system.globStatus(located) or ()):
         yield found.getPath().toString()
 
@@ -55,6 +78,16 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"No {what} found: {path} is empty.")
 
 
+def require_visible(spark: SparkSession, folder: str) -> None:
+    """Stop at any data below ``folder`` that Spark would pass over because of its name."""
+    parents = ""
+    while any(matching(spark, folder, f"{parents}*")):
+        for path in matching(spark, folder, f"{parents}[_.]*"):
+            if not _BOOKKEEPING.fullmatch(path.rpartition("/")[2]):
+                raise InputError(f"Cannot read {path}: rename it so that it starts with no _ or dot.")
+        parents += "[!_.]*/"
+
+
 def watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """A reader of arriving files that takes at most ``max_files`` into a batch.
 

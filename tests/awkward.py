@@ -34,7 +34,7 @@ DAYS = [datetime(2025, 3, day) for day in (7, 8, 9, 10, 13)] + [
     datetime(2025, 4, day) for day in (6, 7, 9, 10)
 ]
 FAULTS = ["2025-02-30 10:00:00", "2025-03-01", "Infinity", "1e999", "2,5", " 1", "1.0", "yes"]
-FILE_NAMES = ["b.csv", "b.csv", "a b+c%20.csv", "_\u00e9/x=1.csv", "007"]
+FILE_NAMES = ["b.csv", "b.csv", "a b+c%20.csv", "_\u00e9/x=1.csv", "007", "\u0921" * 70 + ".csv"]
 
 
 def tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:

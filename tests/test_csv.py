@@ -15,7 +15,7 @@ from doorstep.schema import DELIVERIES, EXPORT_LINES, RECORD_COLUMNS
 from doorstep.session import configured
 from doorstep.sources import exports
 from doorstep.sources.csv_tables import read_csv, write_csv
-from doorstep.sources.files import MissingInputError
+from doorstep.sources.files import InputError, MissingInputError
 from tests.support import assert_same_rows, by_key, frame, record, rows_of
 
 
@@ -150,3 +150,47 @@ def test_a_large_export_is_unpacked_in_parts_that_keep_its_order(spark, tmp_path
 def test_a_missing_input_stops_the_load(spark, tmp_path, folder, message):
     with pytest.raises(MissingInputError, match=f"No CSV exports found: .* {message}"):
         ingest.run(spark, str(tmp_path / folder), str(tmp_path / "out"))
+
+
+def _write(folder, **contents: str) -> str:
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def test_a_mixed_folder_loads_every_file(spark, tmp_path):
+    long_name = "\u0921" * 70 + ".csv"
+    names = ["a.csv", "may/a.csv", long_name, "file_name=big.csv/part-0", "file_name=big.csv/part-1"]
+    folder = _write(tmp_path / "in 1%", _SUCCESS="", **dict.fromkeys(names, _line()))
+    ledger = ingest.run(spark, folder, f"{tmp_path}/out").ledger
+    assert by_key(ledger, "file_name", "n_accepted") == dict.fromkeys(names[:3], 1) | {"big.csv": 2}
+    alone = ingest.run(spark, f"{folder}/may/a.csv", f"{tmp_path}/out").ledger
+    assert by_key(alone, "file_name", "n_accepted") == {"a.csv": 1}
+
+
+@pytest.mark.parametrize("load", [ingest.run, ingest.load_by_header])
+@pytest.mark.parametrize("name", ["_late.csv", "may/.late.csv"])
+def test_a_file_that_spark_would_hide_is_refused_by_name(spark, tmp_path, load, name):
+    folder = _write(tmp_path / "in", **{"a.csv": _line(), name: _line()})
+    with pytest.raises(InputError, match=name):
+        load(spark, folder, f"{tmp_path}/out")
+
+
+def test_a_reordered_header_is_reported_or_followed(spark, tmp_path):
+    swapped = exports.HEADER.replace("van_id,depot_id", "depot_id,van_id")
+    note = f"see\n\n{exports.HEADER}\r\n{_line()}"
+    contents = {
+        "a [1].csv": f"\ufeff{swapped}\r\n{_line(van_id='DEPOT-1', depot_id='VAN-1')}\r\n",
+        "b.csv": "\n".join([exports.HEADER, _line(delivery_outcome=f'"{note}"'), _line()]),
+        "c.csv": "delivery_id,van_id\nD1,VAN-1\n",
+    }
+    folder = _write(tmp_path / "in", **contents)
+    with pytest.warns(UserWarning, match=r"a \[1\].csv has the header delivery_id,depot_id,van_id"):
+        ingest.run(spark, folder, f"{tmp_path}/by_position")
+    with pytest.warns(UserWarning, match="c.csv was refused because it lacks depot_id,zone_id"):
+        loaded = ingest.load_by_header(spark, folder, f"{tmp_path}/by_header")
+    in_order = rows_of(loaded.records.orderBy("row_seq").drop("file_columns"))
+    expected = [record(1), record(1, delivery_outcome=note), record(1)]
+    assert [row | {"row_seq": 1} for row in in_order] == expected
+    assert len({row["row_seq"] for row in in_order}) == 3
