@@ -7,15 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from doorstep.jobs import analysis, cleaning, drill, ingest, modelling, validation
+from doorstep.jobs import analysis, cleaning, drill, ingest, modelling, reporting, validation
 from doorstep.jobs.merging import DeliveryStore, KpiTable
+from doorstep.jobs.refresh import CleanedStore
 from doorstep.models.eta import Boosting, EtaModel, score_scans, usable
 from doorstep.operators.labels import default_aliases
+from doorstep.operators.touring import plan_tours
 from doorstep.plans.catalogue import named_queries
-from doorstep.schema import DELIVERIES, SCANS, ZONE_ALIASES
+from doorstep.schema import DELIVERIES, SCANS, STOPS, ZONE_ALIASES
 from doorstep.session import get_session
 from doorstep.sources import files
-from doorstep.sources.exports import stream_lines
 from doorstep.sources.feed import stream_scans
 from doorstep.sources.tables import table_path, write_table
 from doorstep.streaming import deliveries, monitors, outcomes
@@ -29,12 +30,18 @@ _ARGUMENTS = {
     "records": {"help": "Parquet table of delivery records with row_seq"},
     "table": {"help": "Parquet table in the analysts' nine columns"},
     "feed": {"help": "folder of Parquet files with scanner messages"},
+    "stops": {"help": "Parquet table of row_seq, van_id, route_date, x_m and y_m"},
     "model": {"help": "folder of a model that 'train' saved"},
     "output": {"help": "folder for the results"},
     "name": {"help": "the query, as 'queries' lists it", "metavar": "name"},
     "data": {"help": "folder that holds the tables as <table>.parquet"},
     "--aliases": {"help": "Parquet table of zone spellings (default: the built-in ones)"},
     "--labels-first": {"help": "standardise zones before judging outliers", "action": "store_true"},
+    "--by-header": {
+        "help": "match columns by each file's header and allow quoted line breaks",
+        "action": "store_true",
+    },
+    "--batches": {"help": "number of batches to cut the backlog into", "type": int, "default": 8},
     "--trees": {"help": "number of boosted trees", "type": int, "default": Boosting.trees},
     "--history": {"help": "Parquet table of delivery records to merge before the scans"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
@@ -44,7 +51,7 @@ _ARGUMENTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and show its main result. The exit status is 1 if an input is missing."""
+    """Run a command and show its main result. The exit status is 1 for unusable input."""
     options = _parser().parse_args(arguments)
     if options.command == "queries":
         for name, query in named_queries().items():
@@ -52,8 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.run(get_session(f"doorstep {options.command}"), options)
-    except files.MissingInputError as missing:
-        print(missing, file=sys.stderr)
+    except files.InputError as problem:
+        print(problem, file=sys.stderr)
         return 1
     if isinstance(result, LiveTable):
         result = result.when_caught_up()
@@ -64,6 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Load CSV exports into the table 'deliveries.parquet' and quarantine unreadable lines."""
+    if options.by_header:
+        return ingest.load_by_header(spark, options.exports, options.output).refused
     loaded = ingest.run(spark, options.exports, options.output)
     write_table(ingest.in_file_order(loaded), table_path(options.output, "deliveries"))
     return loaded.ledger
@@ -71,8 +80,34 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 def _clean(spark: SparkSession, options: Options) -> DataFrame:
     """Clean CSV exports, with quality reports and zone features."""
+    job = cleaning.run_by_header if options.by_header else cleaning.run
     aliases = _aliases(spark, options)
-    return cleaning.run(spark, options.exports, options.output, aliases, options.labels_first).audit
+    return job(spark, options.exports, options.output, aliases, options.labels_first).audit
+
+
+def _report(spark: SparkSession, options: Options) -> DataFrame:
+    """Take CSV exports through cleaning to KPIs, statistics and chart tables."""
+    return reporting.run(spark, options.exports, options.output, _aliases(spark, options))
+
+
+def _refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Take scans into the stored cleaned table; the first run needs --history."""
+    scans = _read(spark, options.feed, SCANS)
+    store = CleanedStore(spark, options.output, _aliases(spark, options))
+    if options.history:
+        store.start(_read(spark, options.history, DELIVERIES))
+    store.refresh(scans)
+    return store.read().groupBy("change_kind").count()
+
+
+def _route(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the table 'tours': a short round trip for every van and day, from coordinates."""
+    return write_table(plan_tours(_read(spark, options.stops, STOPS)), f"{options.output}/tours")
+
+
+def _fill_outcomes(spark: SparkSession, options: Options) -> DataFrame:
+    """Fill the missing outcomes of a backlog of scans whose files are in any order."""
+    return outcomes.fill_backlog(_read(spark, options.feed, SCANS), options.output, options.batches)
 
 
 def _model(spark: SparkSession, options: Options) -> DataFrame:
@@ -130,8 +165,7 @@ def _merge(spark: SparkSession, options: Options) -> DataFrame:
 
 def _watch_exports(spark: SparkSession, options: Options) -> LiveTable:
     """Load CSV exports as they land."""
-    lines = stream_lines(spark, options.exports, options.max_files)
-    return load_exports(lines, options.output, options.every)
+    return load_exports(spark, options.exports, options.output, options.every, options.max_files)
 
 
 def _watching(job: Callable[..., LiveTable], *inputs: Callable[[SparkSession, Options], object]):
@@ -178,8 +212,9 @@ def _saved_model(spark: SparkSession, options: Options) -> EtaModel:
 def _parser() -> argparse.ArgumentParser:
     live = "output --every --max-files"
     commands = {
-        "ingest": (_ingest, "exports output"),
-        "clean": (_clean, "exports output --aliases --labels-first"),
+        "ingest": (_ingest, "exports output --by-header"),
+        "clean": (_clean, "exports output --aliases --labels-first --by-header"),
+        "report": (_report, "exports output --aliases"),
         "model": (_model, "exports output --trees"),
         "extract": (_extract, "records output --aliases"),
         "analyze": (_analyze, "table output"),
@@ -188,6 +223,9 @@ def _parser() -> argparse.ArgumentParser:
         "train": (_train, "records output --trees"),
         "score": (_score, "feed model output"),
         "merge": (_merge, "feed output --history"),
+        "refresh": (_refresh, "feed output --history --aliases"),
+        "route": (_route, "stops output"),
+        "fill-outcomes": (_fill_outcomes, "feed output --batches"),
         "watch-exports": (_watch_exports, f"exports {live}"),
         "watch-latest": (
             _watching(deliveries.latest_deliveries, _aliases),

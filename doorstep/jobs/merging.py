@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 from doorstep.functions.nulls import all_known
 from doorstep.functions.times import hour_start
 from doorstep.operators.kpis import kpis_by
-from doorstep.operators.lookup import lookup, measure
-from doorstep.operators.rescans import keep_latest
 from doorstep.schema import RECORD, RECORD_COLUMNS
 from doorstep.session import in_parallel
+from doorstep.sources.current import UNDATED, CurrentDeliveries
 from doorstep.sources.layered import LayeredTable
+from doorstep.sources.tables import empty_table
 
 # Where a record came from. On equal delivery times the later of these in the alphabet wins.
 HISTORY, SCAN = "history", "scan"
@@ -24,48 +24,38 @@ ORIGIN = ("origin", "origin_id")
 _SCHEMA = StructType([*RECORD.fields]).add("origin", "string").add("origin_id", "long")
 
 
+def with_origin(records: DataFrame, origin: str) -> DataFrame:
+    """The delivery columns and the ``ORIGIN`` of exported records or of scans."""
+    number = F.col("row_seq" if origin == HISTORY else "scan_id").alias("origin_id")
+    return records.select(*RECORD_COLUMNS, F.lit(origin).alias("origin"), number)
+
+
 class DeliveryStore:
     """The latest record of every delivery in ``current``, and those without id in ``set_aside``.
 
-    The winner among a delivery's records does not depend on the order in which they are merged,
-    so a batch may be replayed, and a merge that was stopped is simply run again.
+    A batch may be replayed, and a merge that was stopped is simply run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = LayeredTable(spark, f"{folder}/current", ["delivery_id"], _SCHEMA)
+        self.current = CurrentDeliveries(spark, f"{folder}/current", _SCHEMA, ORIGIN)
         self.set_aside = LayeredTable(spark, f"{folder}/set_aside", ORIGIN, _SCHEMA)
 
     def merge_history(self, records: DataFrame) -> None:
         """Merge exported records, which are known by their ``row_seq``."""
-        self._merge(records, HISTORY, "row_seq")
+        self._merge(with_origin(records, HISTORY))
 
     def merge_scans(self, scans: DataFrame) -> None:
         """Merge a batch of the scanner feed."""
-        self._merge(scans, SCAN, "scan_id")
+        self._merge(with_origin(scans, SCAN))
 
-    def _merge(self, records: DataFrame, origin: str, id_column: str) -> None:
-        source = [F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id")]
-        arrivals = records.select(*RECORD_COLUMNS, *source)
+    def _merge(self, arrivals: DataFrame) -> None:
         has_id = all_known("delivery_id")
-        # In order of dispatch, Parquet's statistics let a reader of recent dates skip the rest.
-        winners = self._winners(arrivals.where(has_id)).sortWithinPartitions("dispatch_time")
         in_parallel(
-            records.sparkSession,
-            lambda: self.current.write(winners),
+            arrivals.sparkSession,
+            lambda: self.current.merge(arrivals.where(has_id)),
             lambda: self.set_aside.write(arrivals.where(~has_id).distinct()),
         )
 
-    def _winners(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that beat each other and what is stored; only these need writing."""
-        if self.current.version() is None:
-            return keep_latest(arrivals, *ORIGIN)
-        rivals = self.current.matching(arrivals).select(
-            "delivery_id", "delivered_time", *ORIGIN, F.lit(True).alias("is_stored")
-        )
-        contenders = arrivals.unionByName(rivals, allowMissingColumns=True)
-        latest = keep_latest(contenders, *ORIGIN, "is_stored")
-        return latest.where(F.isnull("is_stored")).drop("is_stored")
-
 
 @dataclass(frozen=True)
 class Grain:
@@ -88,9 +78,9 @@ ZONE_HOUR = Grain(["zone_id", "hour_start"], "hour_start", hour_start)
 class KpiTable:
     """Stored KPIs of a table of current deliveries. Its version is the one it has caught up to."""
 
-    def __init__(self, deliveries: LayeredTable, path: str, grain: Grain = DEPOT_DAY):
+    def __init__(self, deliveries: CurrentDeliveries, path: str, grain: Grain = DEPOT_DAY):
         self._deliveries, self._grain = deliveries, grain
-        schema = kpis_by(grain.grouped(deliveries.read()), grain.keys).schema
+        schema = self._figures(empty_table(deliveries.spark, deliveries.schema)).schema
         self._stored = LayeredTable(deliveries.spark, path, grain.keys, schema)
 
     def read(self) -> DataFrame:
@@ -98,29 +88,25 @@ class KpiTable:
         return self._stored.read().where("n_deliveries > 0")
 
     def refresh(self) -> None:
-        """Recompute the groups that gained or lost a record since the last refresh, if any."""
-        since, version = self._stored.version(), self._deliveries.version()
+        """Recompute the dates that gained or lost a record since the last refresh, if any.
+
+        Records of other dates are not opened. Null figures hide a group that has become empty.
+        """
+        deliveries, keys = self._deliveries, self._grain.keys
+        since, version = self._stored.version(), deliveries.rows.version()
         if since == version:
             return
         if since is None:
-            figures = kpis_by(self._deliveries.read(version, self._grain.grouped), self._grain.keys)
+            figures = self._figures(deliveries.read(version))
         else:
-            figures = self._recomputed(self._deliveries.changes(since, version), version)
+            days = deliveries.rows.touched(since, version) - {UNDATED}
+            on_these_days = F.to_date(self._grain.period).cast("string").isin(*days)
+            earlier = self.read().where(on_these_days).select(*keys)
+            figures = self._figures(deliveries.read(version, days)).join(earlier, keys, "full")
         self._stored.write(figures, version)
 
-    def _recomputed(self, changes: DataFrame, version: int) -> DataFrame:
-        """New figures for the groups of ``changes``; null ones hide a group that is now empty."""
-        grain = self._grain
-        groups = grain.grouped(changes).select(*grain.keys).distinct()
-        touched = measure(groups, earliest=F.min(grain.period).cast("string"))
-        earliest = F.lit(touched.figures.earliest).cast("timestamp_ntz")
-
-        def members(deliveries: DataFrame) -> DataFrame:
-            recent = grain.grouped(deliveries.where(F.col("dispatch_time") >= earliest))
-            return lookup(recent, touched, grain.keys, "left_semi")
-
-        figures = kpis_by(self._deliveries.read(version, members), grain.keys)
-        return touched.table.join(figures, grain.keys, "left")
+    def _figures(self, deliveries: DataFrame) -> DataFrame:
+        return kpis_by(self._grain.grouped(deliveries), self._grain.keys)
 
 
 def in_arrival_batches(scans: DataFrame, batches: int) -> list[DataFrame]:

@@ -6,15 +6,15 @@ The streams here work off everything that has arrived and return the table that
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.jobs.merging import DeliveryStore, KpiTable, in_arrival_batches
+from doorstep.jobs.refresh import CleanedStore
 from doorstep.models.eta import EtaModel, usable
 from doorstep.plans.inputs import aliases, export_folder, raw_records
 from doorstep.scratch import new_folder
-from doorstep.sources.exports import stream_lines
 from doorstep.sources.feed import stream_scans
 from doorstep.sources.tables import read_table, table_path
 from doorstep.streaming import deliveries, ingest, monitors, outcomes
 
-MERGE_BATCHES = 2
+BACKLOG_BATCHES = 2
 FILES_PER_BATCH = 10_000
 
 
@@ -22,7 +22,7 @@ def upsert_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of current deliveries, after the feed was merged into the history."""
     store = DeliveryStore(spark, new_folder(spark, "store"))
     store.merge_history(raw_records(spark, data_dir))
-    for batch in in_arrival_batches(read_table(spark, data_dir, "delivery_scans"), MERGE_BATCHES):
+    for batch in _backlog(spark, data_dir):
         store.merge_scans(batch)
     return store.current.read()
 
@@ -39,10 +39,19 @@ def daily_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.read()
 
 
+def cleaning_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cleaned table after the feed was taken in, and how each delivery has changed."""
+    store = CleanedStore(spark, new_folder(spark, "cleaned"), aliases(spark, data_dir))
+    store.start(raw_records(spark, data_dir))
+    for batch in _backlog(spark, data_dir):
+        store.refresh(batch)
+    return store.read()
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the CSV exports, each loaded once as it landed."""
-    lines = stream_lines(spark, export_folder(spark, data_dir), FILES_PER_BATCH)
-    return ingest.load_exports(lines, new_folder(spark, "stream")).when_caught_up()
+    exports, output = export_folder(spark, data_dir), new_folder(spark, "stream")
+    return ingest.load_exports(spark, exports, output, max_files=FILES_PER_BATCH).when_caught_up()
 
 
 def stream_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +68,8 @@ def stream_zone_hour_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_outcome_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan's outcome, taken from its van's most recent scan where it was missing."""
-    # The files of a backlog need not follow the order of arrival, so they form a single batch.
-    feed, output = _feed(spark, data_dir, max_files=None), new_folder(spark, "stream")
-    return outcomes.filled_outcomes(feed, output).when_caught_up()
+    backlog = read_table(spark, data_dir, "delivery_scans")
+    return outcomes.fill_backlog(backlog, new_folder(spark, "stream"), BACKLOG_BATCHES)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +98,9 @@ def stream_eta_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.eta_error(feed, model, output).when_caught_up()
 
 
-def _feed(spark: SparkSession, data_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
-    return stream_scans(spark, table_path(data_dir, "delivery_scans"), max_files)
+def _backlog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return in_arrival_batches(read_table(spark, data_dir, "delivery_scans"), BACKLOG_BATCHES)
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_scans(spark, table_path(data_dir, "delivery_scans"), FILES_PER_BATCH)

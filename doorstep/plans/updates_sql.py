@@ -1,9 +1,11 @@
 """In DuckDB SQL, what the merges and streams must arrive at: one computation over all input."""
 
+from doorstep.plans.cleaning_sql import CLEANED_COLUMNS
 from doorstep.plans.files_sql import PARSED_LINES
 from doorstep.plans.inputs_sql import (
     KPIS,
     RECORD,
+    cleaned,
     fences,
     filled_outcome,
     latest,
@@ -25,6 +27,23 @@ DAILY_KPIS_INCREMENTAL = f"""
     SELECT dispatch_time::DATE AS dispatch_date, depot_id, {KPIS}
     FROM ({UPSERT_SCANS}) WHERE dispatch_time IS NOT NULL AND depot_id IS NOT NULL GROUP BY ALL"""
 
+_ALL_RECORDS = f"""(
+    SELECT row_number() OVER (ORDER BY origin, origin_id) AS row_seq, *
+    FROM (SELECT {RECORD}, 'history' AS origin, row_seq AS origin_id FROM deliveries
+          UNION ALL SELECT {RECORD}, 'scan', scan_id FROM {_SCANS}))"""
+
+CLEANING_REFRESH_JOB = f"""
+    WITH before AS (
+        SELECT row_seq AS old_seq, delivery_id AS old_id, delivery_outcome AS old_outcome,
+               package_weight_kg AS old_weight, is_outlier AS old_flag
+        FROM {cleaned()})
+    SELECT {CLEANED_COLUMNS}, origin, origin_id,
+           CASE WHEN old_seq IS NULL THEN 'new' WHEN origin = 'scan' THEN 'replaced'
+                WHEN delivery_outcome != old_outcome OR is_outlier != old_flag
+                     OR package_weight_kg IS DISTINCT FROM old_weight THEN 'revised'
+                ELSE 'same' END AS change_kind
+    FROM {cleaned(_ALL_RECORDS)} LEFT JOIN before ON delivery_id IS NOT DISTINCT FROM old_id"""
+
 STREAM_CSV_INGEST = f"""
     SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_skipped) AS n_skipped,
            count(*) FILTER (is_accepted) AS n_accepted, count(reason) AS n_rejected,

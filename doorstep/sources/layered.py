@@ -6,7 +6,7 @@ marks it with ``_SUCCESS``. Nothing that was committed is ever rewritten or remo
 are never disturbed. There must be only one writer at a time.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from doorstep.operators.top import first_per_group
 from doorstep.sources import files
 from doorstep.sources.tables import empty_table
 
-_LAYER, _SNAPSHOT = "layer", "snapshot"
+_LAYER, _SNAPSHOT, _PART = "layer", "snapshot", "part"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -26,8 +26,11 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class LayeredTable:
     """A table whose newer rows replace older ones with the same ``keys``; without keys, a log.
 
-    Keys must be unique and not null within a layer. After every ``max_layers`` updates, a keyed
-    table is written whole as ``snapshot-<version>``, and reading starts from there.
+    Keys must be unique and not null within a layer. One of them may be the ``partition``, a plain
+    text whose rows are stored apart, so that readers open only the partitions that they name.
+
+    Every ``max_layers`` updates are compacted into a ``snapshot-<version>``. That of a log holds
+    just those updates, and that of a keyed table all rows of the partitions that they touched.
     """
 
     spark: SparkSession
@@ -35,6 +38,7 @@ class LayeredTable:
     keys: Sequence[str] = ()
     schema: StructType | None = None
     max_layers: int = 64
+    partition: str | None = None
 
     def version(self) -> int | None:
         """The number of the latest committed update, if there is one."""
@@ -48,38 +52,65 @@ class LayeredTable:
             raise ValueError(f"Cannot write version {version}: {self.path} is at {latest}.")
         if version > latest:
             self._commit(rows, _LAYER, version)
-        if self.keys and len(self._folders(version)) > self.max_layers:
-            self._commit(self.read(version), _SNAPSHOT, version)
+        updates, _ = self._folders(version)
+        if len(updates) >= self.max_layers:
+            self._commit(self._compacted(updates, version), _SNAPSHOT, version)
 
     def read(
         self,
         version: int | None = None,
         only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Collection[str] | None = None,
     ) -> DataFrame:
-        """The table as it stands, or as it stood after ``version``.
+        """The table, or some ``partitions`` of it, as it stands or as it stood after ``version``.
 
-        ``only`` picks rows before replaced ones are looked for, so the rest are never shuffled.
+        ``only`` picks rows by key before replaced ones are looked for, so the rest are not shuffled.
         """
-        folders = self._folders(version)
-        if not self.keys or len(folders) < 2:
-            return only(self._load(folders))
-        updates, oldest = self._load(folders[:-1]), self._load(folders[-1:])
-        unchanged = only(oldest).join(updates, list(self.keys), "left_anti")
-        if len(folders) > 2:
-            layer = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("long")
-            numbered = updates.withColumn("_layer", layer)
-            updates = first_per_group(numbered, self.keys, [F.desc("_layer")]).drop("_layer")
-        return only(updates).unionByName(unchanged)
+        updates, bases = self._folders(version)
+        if not self.keys:
+            return only(self._load(updates + bases))
+        # Of each partition, the newest base counts.
+        newest = {name: path for base in bases[::-1] for name, path in self._parts(base, partitions)}
+        stored = only(self._load(list(newest.values())))
+        changed = [path for folder in updates for _, path in self._parts(folder, partitions)]
+        if not changed:
+            return stored
+        newer = only(self._load(changed))
+        unchanged = stored.join(newer, list(self.keys), "left_anti")
+        if len(updates) > 1:
+            layer = F.regexp_extract("_metadata.file_path", rf".*/{_LAYER}-(\d+)/", 1).cast("long")
+            numbered = only(self._load(changed).withColumn("_layer", layer))
+            newer = first_per_group(numbered, self.keys, [F.desc("_layer")]).drop("_layer")
+        return newer.unionByName(unchanged)
 
     def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows that have the keys of any of ``rows``."""
-        wanted = measure(rows.select(*self.keys).distinct()).for_join()
-        return self.read(version, lambda stored: stored.join(wanted, list(self.keys), "left_semi"))
+        """The stored rows that have the keys of any of ``rows``.
+
+        Their range reaches the scan, which skips whatever is clustered outside it.
+        """
+        first = F.col(self.keys[0])
+        wanted = measure(rows.select(*self.keys).distinct(), low=F.min(first), high=F.max(first))
+
+        def picked(stored: DataFrame) -> DataFrame:
+            near = stored.where(first.between(wanted.figures.low, wanted.figures.high))
+            return near.join(wanted.for_join(), list(self.keys), "left_semi")
+
+        return self.read(version, picked)
+
+    def written(self, version: int) -> DataFrame:
+        """The rows of one update."""
+        return self._load([self._folder(_LAYER, version)])
+
+    def touched(self, since: int, version: int) -> set[str]:
+        """The partitions that were written after ``since`` and up to ``version``."""
+        return {name for layer in self._layers(since, version) for name, _ in self._parts(layer)}
 
-    def changes(self, since: int, version: int) -> DataFrame:
-        """The rows written after ``since`` and up to ``version``, with the rows they replaced."""
-        written = self._load(self._layers(since, version))
-        return written.unionByName(self.matching(written, since))
+    def _compacted(self, updates: Sequence[str], version: int) -> DataFrame:
+        if not self.keys:
+            return self._load(updates).hint("rebalance")
+        touched = {name for folder in updates for name, _ in self._parts(folder)}
+        rows = self.read(version, partitions=touched)
+        return rows if self.partition else rows.orderBy(*self.keys)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
@@ -96,22 +127,33 @@ class LayeredTable:
     def _layers(self, after: int, up_to: int | None) -> list[str]:
         return [self._folder(_LAYER, version) for version in self._committed(_LAYER, after, up_to)]
 
-    def _folders(self, version: int | None) -> list[str]:
-        """What makes up a version, newest first: its layers, back to a snapshot if there is one."""
-        snapshot = next(self._committed(_SNAPSHOT, up_to=version), None)
-        if snapshot is None:
-            return self._layers(-1, version)
-        return [*self._layers(snapshot, version), self._folder(_SNAPSHOT, snapshot)]
+    def _folders(self, version: int | None) -> tuple[list[str], list[str]]:
+        """The updates since the last snapshot, and the snapshots and first layer; newest first."""
+        snapshots = list(self._committed(_SNAPSHOT, up_to=version))
+        early = self._layers(-1, snapshots[-1] if snapshots else version)
+        updates = self._layers(snapshots[0], version) if snapshots else early[:-1]
+        return updates, [*(self._folder(_SNAPSHOT, number) for number in snapshots), *early[-1:]]
+
+    def _parts(self, folder: str, wanted: Collection[str] | None = None) -> list[tuple[str, str]]:
+        """The name and path of the wanted partitions in a folder; without any, the folder."""
+        if not self.partition:
+            return [("", folder)]
+        found = files.matching(self.spark, folder, f"{_PART}=*")
+        named = ((path.rpartition("=")[2], path) for path in found)
+        return [(name, path) for name, path in named if wanted is None or name in wanted]
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = rows.write
+        if self.partition:
+            parted = rows.withColumn(_PART, F.col(self.partition)).hint("rebalance", _PART)
+            writer = parted.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
         # Whatever lies in the folder was left by an attempt that stopped before its commit.
-        writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
-        writer.parquet(self._folder(kind, version))
+        writer.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(kind, version))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*folders)
+            return reader.parquet(*folders, recursiveFileLookup=True)
         if self.schema is None:
             raise files.MissingInputError(f"No table found: nothing is stored in {self.path}.")
         return empty_table(self.spark, self.schema)

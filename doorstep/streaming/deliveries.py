@@ -1,9 +1,8 @@
 """The latest record of every delivery while scans stream in, and KPIs that follow it."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
@@ -12,6 +11,7 @@ from doorstep.operators.kpis import KPI_INPUTS
 from doorstep.operators.labels import standardize_zones
 from doorstep.operators.rescans import recency
 from doorstep.schema import RECORD_COLUMNS
+from doorstep.sources.current import CurrentDeliveries
 from doorstep.sources.layered import LayeredTable
 from doorstep.streaming.resends import first_arrivals
 from doorstep.streaming.runner import LiveTable, for_each_batch, store_batch
@@ -21,11 +21,17 @@ def latest_deliveries(
     scans: DataFrame, aliases: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
     """Keep ``deliveries``: each one's latest scan with a standard zone, and its number of scans."""
-    details = [name for name in RECORD_COLUMNS if name != "delivery_id"]
-    distinct_scans = first_arrivals(_identified(scans, aliases))
-    counted = _latest(distinct_scans, details, F.count("*").alias("n_scans"))
-    latest = counted.select("scan_id", *RECORD_COLUMNS, "n_scans")
-    table = _table_for(latest, output_dir)
+    carried = [name for name in RECORD_COLUMNS if name not in ("delivery_id", "delivered_time")]
+    # The state of a delivery is its one winning scan, however many there were.
+    latest = (
+        first_arrivals(_identified(scans, aliases))
+        .groupBy("delivery_id")
+        .agg(F.max(recency("scan_id", *carried)).alias("winner"), F.count("*").alias("n_scans"))
+        .select("*", "winner.*")
+        .select("scan_id", *RECORD_COLUMNS, "n_scans")
+    )
+    path = f"{output_dir}/deliveries"
+    table = LayeredTable(scans.sparkSession, path, ["delivery_id"], latest.schema)
     query = for_each_batch(latest, partial(store_batch, table), output_dir, every, "update")
     return LiveTable(query, table.read)
 
@@ -34,29 +40,17 @@ def zone_hour_kpis(
     scans: DataFrame, aliases: DataFrame, output_dir: str, every: str | None = None
 ) -> LiveTable:
     """Keep ``kpis`` per zone and dispatch hour. A re-scan replaces its delivery's earlier scan."""
-    latest = _latest(_identified(scans, aliases), ["zone_id", *KPI_INPUTS])
-    table = _table_for(latest, output_dir)
-    kpis = KpiTable(table, f"{output_dir}/kpis", ZONE_HOUR)
+    needed = _identified(scans, aliases).select("delivery_id", "scan_id", "zone_id", *KPI_INPUTS)
+    path = f"{output_dir}/deliveries"
+    current = CurrentDeliveries(scans.sparkSession, path, needed.schema, ["scan_id"])
+    kpis = KpiTable(current, f"{output_dir}/kpis", ZONE_HOUR)
 
     def store(batch: DataFrame, number: int) -> None:
-        store_batch(table, batch, number)
+        current.merge(batch, number)
         kpis.refresh()
 
-    return LiveTable(for_each_batch(latest, store, output_dir, every, "update"), kpis.read)
+    return LiveTable(for_each_batch(needed, store, output_dir, every), kpis.read)
 
 
 def _identified(scans: DataFrame, aliases: DataFrame) -> DataFrame:
     return standardize_zones(scans.where(all_known("delivery_id")), aliases)
-
-
-def _latest(scans: DataFrame, details: Sequence[str], *others: Column) -> DataFrame:
-    """Each delivery's winning scan. The state is that one scan, however many there were."""
-    carried = [name for name in details if name != "delivered_time"]
-    winner = F.max(recency("scan_id", *carried)).alias("winner")
-    latest = scans.groupBy("delivery_id").agg(winner, *others)
-    return latest.select("*", "winner.*").drop("winner", "is_pending")
-
-
-def _table_for(latest: DataFrame, output_dir: str) -> LayeredTable:
-    path = f"{output_dir}/deliveries"
-    return LayeredTable(latest.sparkSession, path, ["delivery_id"], latest.schema)

@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.session import in_parallel
-from doorstep.sources import exports
+from doorstep.sources import exports, files
 from doorstep.sources.layered import LayeredTable
 from doorstep.streaming.runner import LiveTable, computed_once, for_each_batch
 
@@ -16,19 +16,26 @@ _OUTPUTS = {
 }
 
 
-def load_exports(lines: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
+def load_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    max_files: int | None = None,
+) -> LiveTable:
     """Append each line once to ``records`` or ``quarantine``; the live table is the file ledger.
 
     Every output is written under the number of its batch, so a batch that is run again after a
-    stop adds only what it had not committed.
+    stop adds only what it had not committed. A file that Spark would hide stops the next batch.
     """
-    spark, parsed = lines.sparkSession, exports.parse_lines(lines)
+    parsed = exports.parse_lines(exports.stream_lines(spark, input_dir, max_files))
     tables = {
         name: LayeredTable(spark, f"{output_dir}/{name}", schema=select(parsed).schema)
         for name, select in _OUTPUTS.items()
     }
 
     def store(batch: DataFrame, number: int) -> None:
+        files.require_visible(spark, input_dir)
         with computed_once(batch):
             writes = [partial(tables[n].write, part(batch), number) for n, part in _OUTPUTS.items()]
             in_parallel(batch.sparkSession, *writes)

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.nulls import all_known
+from doorstep.jobs.merging import in_arrival_batches
 from doorstep.operators.missing import fill_outcomes
 from doorstep.operators.top import first_per_group
+from doorstep.scratch import checkpoint
+from doorstep.sources.feed import stream_scans
+from doorstep.sources.files import InputError
 from doorstep.sources.layered import LayeredTable
 from doorstep.streaming.resends import first_arrivals
 from doorstep.streaming.runner import LiveTable, computed_once, for_each_batch
@@ -14,9 +18,9 @@ ARRIVAL_ORDER = ("received_time", "scan_id")
 
 
 def filled_outcomes(scans: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
-    """Append every scan once to ``filled``. Batches must follow each other in order of arrival.
+    """Append every scan once to ``filled``, or stop if a van's scans arrive out of order.
 
-    The last outcome of each van is kept in the table ``vans`` and put in front of the next batch.
+    The last scan of each van is kept in the table ``vans`` and put in front of the next batch.
     Keyed streaming state would send all scans of the hired vans' shared id through one task.
     """
     spark = scans.sparkSession
@@ -27,19 +31,44 @@ def filled_outcomes(scans: DataFrame, output_dir: str, every: str | None = None)
     def store(batch: DataFrame, number: int) -> None:
         with computed_once(batch):
             remembered = vans.read(number - 1)
+            _require_order(batch, remembered)
             both = _marked(batch).unionByName(remembered, allowMissingColumns=True)
-            filled.write(_result(fill_outcomes(both, ARRIVAL_ORDER)), number)
-            known = batch.where(all_known("van_id", "delivery_outcome"))
-            vans.write(first_per_group(known, ["van_id"], [*map(F.desc, ARRIVAL_ORDER)]), number)
+            done = checkpoint(fill_outcomes(both, ARRIVAL_ORDER).where(all_known("was_missing")))
+        filled.write(_result(done), number)
+        of_vans = done.where(all_known("van_id")).drop("was_missing")
+        vans.write(first_per_group(of_vans, ["van_id"], [*map(F.desc, ARRIVAL_ORDER)]), number)
 
     return LiveTable(for_each_batch(reports, store, output_dir, every), filled.read)
 
 
+def fill_backlog(backlog: DataFrame, output_dir: str, batches: int) -> DataFrame:
+    """Stream a table of scans, whose files may be in any order, through ``filled_outcomes``.
+
+    It is cut by ``received_time``, and each part lands in ``<output_dir>/feed`` in its turn.
+    """
+    feed = f"{output_dir}/feed"
+    for part in in_arrival_batches(backlog, batches) or [backlog]:
+        part.select(*ARRIVAL_ORDER, "van_id", "delivery_outcome").write.parquet(feed, "append")
+        live = filled_outcomes(stream_scans(backlog.sparkSession, feed), output_dir)
+        live.query.awaitTermination()
+    return live.read()
+
+
+def _require_order(batch: DataFrame, remembered: DataFrame) -> None:
+    """A scan from before its van's last one would have changed rows that are already written."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    firsts = batch.groupBy("van_id").agg(F.min(arrival).alias("first"))
+    late = firsts.join(remembered, "van_id").where(F.col("first") < arrival).first()
+    if late:
+        raise InputError(
+            f"Scan {late['first'].scan_id} of {late.van_id} was received before scan {late.scan_id}"
+            " but came in a later batch. Work such files off as a backlog, which is put in order."
+        )
+
+
 def _marked(reports: DataFrame) -> DataFrame:
     return reports.withColumn("was_missing", F.isnull("delivery_outcome"))
 
 
 def _result(reports: DataFrame) -> DataFrame:
-    """The marked reports, which leaves out the remembered ones."""
-    marked = reports.where(all_known("was_missing"))
-    return marked.select("scan_id", "van_id", "delivery_outcome", "was_missing")
+    return reports.select("scan_id", "van_id", "delivery_outcome", "was_missing")

@@ -1,18 +1,25 @@
 """Counting each message once, however often and however late it is sent again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_SALTS = 256
 
 
 def first_arrivals(messages: DataFrame, keys: Sequence[str] = ("scan_id",)) -> DataFrame:
-    """One message for each value of ``keys``; only the keys are kept as state.
+    """One message for each value of ``keys``, with one shuffle and one entry of state per value.
 
     A stream's ``dropDuplicates`` combines nothing before its shuffle, so a scanner that is stuck
-    resending would flood one task. Copies are first thinned out by the task that read them.
+    resending would flood one task. Each Arrow batch is therefore first rid of its own copies, which
+    needs neither a shuffle nor state.
     """
-    salted = messages.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return messages.mapInArrow(thinned, messages.schema).dropDuplicates(keys)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep.schema import DELIVERIES, TABLES
+from doorstep.sources.layered import LayeredTable
 
 MONDAY = datetime(2025, 3, 3, 8, 0)
 
@@ -83,11 +84,27 @@ def by_key(result: DataFrame, key: str, value: str) -> dict:
 
 
 def run_sql(data_dir: str, statement: str) -> list[dict]:
+    return sql_table(data_dir, statement).to_pylist()
+
+
+def sql_table(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.sql(statement).to_arrow_table().to_pylist()
+        return database.sql(statement).to_arrow_table()
+
+
+def fail_once_on(monkeypatch, table_name: str) -> None:
+    """Make the next write to a layered table of this name fail."""
+    write, failures = LayeredTable.write, [OSError("storage is unavailable")]
+
+    def failing_write(table, *arguments):
+        if table.path.endswith(table_name) and failures:
+            raise failures.pop()
+        write(table, *arguments)
+
+    monkeypatch.setattr(LayeredTable, "write", failing_write)
 
 
 def last_four_weeks(source: str) -> str:

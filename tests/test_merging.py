@@ -1,16 +1,19 @@
 """Stored tables that are updated in place of being rebuilt."""
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from doorstep.jobs.merging import DeliveryStore, KpiTable, in_arrival_batches
-from doorstep.plans.updates_sql import DAILY_KPIS_INCREMENTAL, UPSERT_SCANS
+from doorstep.jobs.refresh import CleanedStore
+from doorstep.plans.updates_sql import CLEANING_REFRESH_JOB, DAILY_KPIS_INCREMENTAL, UPSERT_SCANS
 from doorstep.schema import SCANS
 from doorstep.sources.files import MissingInputError
 from doorstep.sources.layered import LayeredTable
 from doorstep.sources.tables import read_table
-from tests.support import MONDAY, assert_same_rows, by_key, frame, record, run_sql, scan
+from tests.support import MONDAY, assert_same_rows, by_key, fail_once_on, frame, record, run_sql, scan
 
 
 def _pairs(spark, **values):
@@ -70,7 +73,7 @@ def test_order_and_replays_of_batches_change_nothing(spark, awkward_dir, tmp_pat
 
     assert_same_rows(store.current.read(), run_sql(awkward_dir, UPSERT_SCANS))
     assert_same_rows(kpis.read(), run_sql(awkward_dir, DAILY_KPIS_INCREMENTAL))
-    assert store.current.changes(since=3, version=4).isEmpty()
+    assert not store.current.rows.touched(since=3, version=4)
     without_id = """
         SELECT 'history' AS origin, row_seq AS origin_id FROM deliveries WHERE delivery_id IS NULL
         UNION SELECT 'scan', scan_id FROM delivery_scans WHERE delivery_id IS NULL"""
@@ -96,3 +99,64 @@ def test_a_refresh_writes_only_the_groups_that_changed(spark, tmp_path):
     update = spark.read.parquet(f"{tmp_path}/kpis/layer-0000000001")
     written = by_key(update, "dispatch_date", "n_deliveries")
     assert written == {days[2].date(): None, days[3].date(): 1}
+
+
+def test_one_correction_opens_no_other_date(spark, tmp_path, monkeypatch):
+    days = [MONDAY + timedelta(days=n) for n in range(6)]
+    store = DeliveryStore(spark, str(tmp_path))
+    kpis = KpiTable(store.current, f"{tmp_path}/kpis")
+    store.merge_history(frame(spark, [record(n, dispatch_time=days[n]) for n in range(6)]))
+    kpis.refresh()
+    opened, parquet = [], DataFrameReader.parquet
+
+    def watched(reader, *paths, **options):
+        table = parquet(reader, *paths, **options)
+        opened.extend(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    store.merge_scans(frame(spark, [scan(9, delivery_id="D1", dispatch_time=days[2])], SCANS))
+    kpis.refresh()
+    assert set(re.findall(r"/part=([^/]+)", " ".join(opened))) == {"2025-03-04", "2025-03-05"}
+
+
+def test_a_merge_that_stopped_before_its_index_is_made_good(spark, tmp_path, monkeypatch):
+    store = DeliveryStore(spark, str(tmp_path))
+    store.merge_history(frame(spark, [record(1)]))
+    moves = [scan(n, delivery_id="D1", dispatch_time=MONDAY + timedelta(days=n)) for n in (1, 2)]
+    fail_once_on(monkeypatch, "index")
+    with pytest.raises(OSError, match="unavailable"):
+        store.merge_scans(frame(spark, moves[:1], SCANS))
+    store.merge_scans(frame(spark, moves[1:], SCANS))
+    assert by_key(store.current.read(), "delivery_id", "origin_id") == {"D1": 2}
+
+
+def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, tmp_path):
+    schema = _pairs(spark).schema
+    table = LayeredTable(spark, str(tmp_path), ["key"], schema, max_layers=2, partition="key")
+    for update in ({"a": 0, "b": 0, "c": 0}, {"a": 1}, {"a": 2}, {"b": 3}, {}, {"d": 5}):
+        table.write(_pairs(spark, **update))
+    compacted = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("snap*/part=*"))
+    assert compacted == ["snapshot-0000000002/part=a", "snapshot-0000000004/part=b"]
+    assert by_key(table.read(), "key", "value") == {"a": 2, "b": 3, "c": 0, "d": 5}
+    assert by_key(table.read(1, partitions=["a", "c"]), "key", "value") == {"a": 1, "c": 0}
+
+
+def test_a_log_is_compacted_without_losing_or_repeating_a_row(spark, tmp_path):
+    log = LayeredTable(spark, str(tmp_path), max_layers=3)
+    for version in range(8):
+        log.write(_pairs(spark, same=version))
+    assert sorted(by_key(log.read(), "value", "key")) == list(range(8))
+    assert len({path.split("/")[-2] for path in log.read().inputFiles()}) == 4
+
+
+def test_a_refreshed_table_equals_a_full_cleaning(spark, awkward_dir, tmp_path, monkeypatch):
+    first, second = in_arrival_batches(read_table(spark, awkward_dir, "delivery_scans"), 2)
+    store = CleanedStore(spark, str(tmp_path), read_table(spark, awkward_dir, "zone_aliases"))
+    store.start(read_table(spark, awkward_dir, "deliveries"))
+    store.refresh(second)
+    fail_once_on(monkeypatch, "cleaned")
+    with pytest.raises(OSError, match="unavailable"):
+        store.refresh(first)
+    store.refresh(first)
+    assert_same_rows(store.read(), run_sql(awkward_dir, CLEANING_REFRESH_JOB))

@@ -15,12 +15,12 @@ from doorstep.models.eta import Boosting, EtaModel, usable
 from doorstep.plans import files_sql, updates_sql
 from doorstep.plans.inputs import aliases, raw_records
 from doorstep.schema import SCANS
-from doorstep.sources.exports import stream_lines
 from doorstep.sources.feed import stream_scans
+from doorstep.sources.files import InputError
 from doorstep.sources.layered import LayeredTable
 from doorstep.sources.tables import read_table
 from doorstep.streaming import deliveries, ingest, monitors, outcomes
-from tests.support import MONDAY, arrow_table, assert_same_rows, by_key, run_sql, scan, stored_rows
+from tests.support import MONDAY, arrow_table, assert_same_rows, by_key, fail_once_on, run_sql, scan, stored_rows
 
 JOBS = {
     "latest": (deliveries.latest_deliveries, [aliases], updates_sql.STREAM_LATEST_DELIVERIES),
@@ -80,17 +80,6 @@ def _run_with_restarts(start, feed: Path, output: Path, arrivals: list[list[dict
     return result
 
 
-def _fail_once_on(monkeypatch, table_name: str) -> None:
-    write, failures = LayeredTable.write, [OSError("storage is unavailable")]
-
-    def failing_write(table, *arguments):
-        if table.path.endswith(table_name) and failures:
-            raise failures.pop()
-        write(table, *arguments)
-
-    monkeypatch.setattr(LayeredTable, "write", failing_write)
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_restarts_and_replays_do_not_change_the_result(
     spark, awkward_dir, feed, output, name
@@ -118,7 +107,7 @@ def test_a_crash_between_two_writes_of_a_batch_is_made_good(
 
     first, second, third = _arrivals(awkward_dir, in_order=True)
     _land(feed, first + second)
-    _fail_once_on(monkeypatch, second_table)
+    fail_once_on(monkeypatch, second_table)
     with pytest.raises(StreamingQueryException, match="storage is unavailable"):
         run()
     _land(feed, third)
@@ -161,11 +150,10 @@ def test_every_exported_line_is_stored_once(spark, awkward_dir, feed, output, mo
         for name in landing:
             text = "".join(f"{line['line_text']}\n" for line in lines if line["file_name"] == name)
             (feed / name).write_text(text, "utf-8")
-        arriving = stream_lines(spark, str(feed), max_files=1)
-        return ingest.load_exports(arriving, str(output)).when_caught_up()
+        return ingest.load_exports(spark, str(feed), str(output), max_files=1).when_caught_up()
 
     land_and_run(names[0])
-    _fail_once_on(monkeypatch, "quarantine")
+    fail_once_on(monkeypatch, "quarantine")
     with pytest.raises(StreamingQueryException, match="storage is unavailable"):
         land_and_run(names[1])
     ledger = land_and_run(*names[2:])
@@ -178,3 +166,33 @@ def test_every_exported_line_is_stored_once(spark, awkward_dir, feed, output, mo
     records, quarantine = (LayeredTable(spark, f"{output}/{n}") for n in ("records", "quarantine"))
     assert_same_rows(records.read(), expected(files_sql.CSV_INGEST, "* EXCLUDE duration_min"))
     assert_same_rows(quarantine.read(), expected(files_sql.CSV_REJECTED_LINES))
+
+
+def test_a_mixed_folder_streams_whole_and_a_hidden_file_is_named(spark, feed, output):
+    (feed / "file_name=big.csv").mkdir()
+    for name in ("small.csv", "file_name=big.csv/part-0", "file_name=big.csv/part-1"):
+        (feed / name).write_text("one line\n")
+    ledger = ingest.load_exports(spark, str(feed), str(output)).when_caught_up()
+    assert by_key(ledger, "file_name", "n_lines") == {"small.csv": 1, "big.csv": 2}
+    (feed / "_late.csv").write_text("one line\n")
+    with pytest.raises(InputError, match="_late.csv"):
+        ingest.load_exports(spark, str(feed), str(output))
+
+
+def test_files_out_of_order_give_the_right_outcomes_or_a_clear_stop(spark, feed, output):
+    _land(feed, [scan(1, delivery_outcome="x")])
+    _land(feed, [scan(2, delivery_outcome=None)])
+    one_by_one = outcomes.filled_outcomes(stream_scans(spark, str(feed), 1), f"{output}/live")
+    with pytest.raises(StreamingQueryException, match="Scan 1 of VAN-1 was received before scan 2"):
+        one_by_one.when_caught_up()
+    filled = outcomes.fill_backlog(spark.read.parquet(str(feed)), f"{output}/backlog", batches=2)
+    assert by_key(filled, "scan_id", "delivery_outcome") == {1: "x", 2: "x"}
+    assert LayeredTable(spark, f"{output}/backlog/filled").version() == 1
+
+
+def test_a_flood_of_resends_is_thinned_before_the_shuffle_and_remembered_once(spark, feed, output):
+    _land(feed, [scan(1)] * 5000 + [scan(2)])
+    live = outcomes.filled_outcomes(stream_scans(spark, str(feed)), str(output))
+    assert live.when_caught_up().count() == 2
+    [state] = live.query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
