@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorstep import cli
 from doorstep.jobs import modelling, validation
@@ -12,7 +13,8 @@ from doorstep.plans import cleaning_sql, files_sql, quality_sql, routing_sql, st
 from doorstep.plans.inputs import export_folder, raw_records
 from doorstep.plans.updates_sql import DAILY_KPIS_INCREMENTAL, STREAM_OUTLIER_ALERTS
 from doorstep.schema import ANALYSIS, CLEANED_COLUMNS
-from tests.support import assert_same_rows, rows_of, run_sql, stored_rows, write_tables
+from doorstep.sources.csv_tables import read_csv
+from tests.support import assert_same_rows, rows_of, run_sql, sql_table, stored_rows, write_tables
 
 
 def _report(folder: Path) -> list[dict]:
@@ -24,6 +26,10 @@ def _report(folder: Path) -> list[dict]:
     return rows
 
 
+def _as_read_back(row: dict) -> dict:
+    return {name: None if value in ("", "NaN") else value for name, value in row.items()}
+
+
 def _metrics(rows: list[dict]) -> dict[str, int]:
     return {row["metric"]: int(row["amount"]) for row in rows}
 
@@ -90,9 +96,16 @@ def test_analysis_writes_the_filled_table_and_every_chart(spark, awkward_dir, tm
         "correlations": statistics_sql.CORRELATION_MATRIX,
         "cost_trend": statistics_sql.ROLLING_COST_TREND,
     }
+    filled = """
+        SELECT * REPLACE (
+            coalesce(package_weight_kg, median(package_weight_kg) OVER ()) AS package_weight_kg)
+        FROM analysis_deliveries"""
+    filled_dir = write_tables(tmp_path, analysis_deliveries=run_sql(awkward_dir, filled))
     for name, statement in charts.items():
-        written, expected = _report(tmp_path / name), run_sql(awkward_dir, statement)
-        assert (len(written), list(written[0])) == (len(expected), list(expected[0]))
+        expected = sql_table(filled_dir, statement)
+        written = read_csv(spark, f"{tmp_path}/{name}", from_arrow_schema(expected.schema))
+        assert list(_report(tmp_path / name)[0]) == expected.column_names
+        assert_same_rows(written, [*map(_as_read_back, expected.to_pylist())])
 
 
 def test_modelling_reports_what_the_single_queries_do(spark, exports, exported_dir, tmp_path):
@@ -152,6 +165,17 @@ def test_ingested_records_feed_the_other_commands(spark, exports, awkward_dir, t
     assert "baseline_mae_min" in capsys.readouterr().out
 
 
+def test_a_damaged_export_is_cleaned_whole_and_has_its_answer_key(awkward_dir, spark, tmp_path):
+    _run("damage", f"{awkward_dir}/deliveries.parquet", tmp_path)
+    _run("clean", tmp_path / "damaged", tmp_path, "--by-header")
+    audit = _metrics(_report(tmp_path / "audit"))
+    assert audit["rows_in"] == len(stored_rows(awkward_dir, "deliveries")) + 8
+    assert any("\r\n" in row["delivery_outcome"] for row in _report(tmp_path / "cleaned"))
+    weights = {row["row_seq"]: row["package_weight_kg"] for row in _report(tmp_path / "damaged")}
+    key = [row for row in _report(tmp_path / "answer_key") if not row["copy_of"]]
+    assert [weights[row["row_seq"]] for row in key if "weight" in row["defects"]] == [""] * 15
+
+
 def test_feed_commands(spark, awkward_dir, tmp_path, capsys):
     feed, history, aliases = (
         f"{awkward_dir}/{name}.parquet" for name in ("delivery_scans", "deliveries", "zone_aliases")
@@ -172,7 +196,7 @@ def test_named_queries_can_be_listed_and_saved(spark, awkward_dir, tmp_path, cap
     assert_same_rows(saved, run_sql(awkward_dir, quality_sql.QUALITY_REPORT))
 
 
-@pytest.mark.parametrize("command", ["ingest", "clean", "model", "analyze", "merge", "watch-costs"])
+@pytest.mark.parametrize("command", "ingest clean report model analyze merge refresh route watch-costs".split())
 def test_a_missing_input_ends_with_a_clear_message(spark, tmp_path, capsys, command):
     assert cli.main([command, f"{tmp_path}/absent", f"{tmp_path}/out"]) == 1
     assert f"{tmp_path}/absent does not exist" in capsys.readouterr().err
