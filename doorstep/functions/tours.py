@@ -25,7 +25,7 @@ def leg_costs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def short_paths(costs: np.ndarray) -> np.ndarray:
-    """The nodes of each set in order: the cheapest up to ``EXACT_STOPS``, else better than greedy."""
+    """Each set's nodes in order: the cheapest up to ``EXACT_STOPS``, else no worse than greedy."""
     if costs.shape[1] - 2 <= EXACT_STOPS:
         return _cheapest(costs)
     return _uncrossed(costs, _greedy(costs))
@@ -53,7 +53,8 @@ def _cheapest(costs: np.ndarray) -> np.ndarray:
         best[visited] = np.full((n_sets, end), _UNREACHABLE)
         for last in range(1, end):
             if visited >> last & 1:
-                best[visited][:, last] = (best[visited ^ 1 << last] + costs[:, :end, last]).min(axis=1)
+                arrivals = best[visited ^ 1 << last] + costs[:, :end, last]
+                best[visited][:, last] = arrivals.min(axis=1)
     table, sets = np.stack(list(best.values())), np.arange(n_sets)
     paths, visited = np.full((n_sets, end + 1), end), np.full(n_sets, (1 << end) - 1)
     for place in reversed(range(end)):

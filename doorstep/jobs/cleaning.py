@@ -48,7 +48,8 @@ def run(
     """Clean the exports in ``input_dir``, replacing the outputs of any earlier run."""
     loaded = ingest.run(spark, input_dir, f"{output_dir}/ingest")
     rejected = metric_rows(loaded.ledger, {"rejected_lines": total("n_rejected")})
-    return _clean_and_report(ingest.in_file_order(loaded), rejected, output_dir, aliases, labels_first)
+    records = ingest.in_file_order(loaded)
+    return _clean_and_report(records, rejected, output_dir, aliases, labels_first)
 
 
 def run_by_header(
@@ -58,7 +59,7 @@ def run_by_header(
     aliases: DataFrame | None = None,
     labels_first: bool = False,
 ) -> CleaningResult:
-    """As ``run``, for files whose columns are matched by name and whose text may hold line breaks."""
+    """As ``run``, with columns matched by name and line breaks allowed in quoted text."""
     loaded = ingest.load_by_header(spark, input_dir, f"{output_dir}/ingest")
     refused = metric_rows(loaded.refused, {"refused_files": F.count("*")})
     records = loaded.records.drop("file_columns")
@@ -94,4 +95,5 @@ def _clean_and_report(
         "quality_after": lambda: quality_metrics(cleaned, CLEANED_COLUMNS),
         "zone_features": lambda: zone_profiles(cleaned),
     }
-    return CleaningResult(records, **write_reports(spark, reports, output_dir) | {"cleaned": cleaned})
+    written = write_reports(spark, reports, output_dir) | {"cleaned": cleaned}
+    return CleaningResult(records, **written)

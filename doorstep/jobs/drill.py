@@ -14,9 +14,7 @@ def run(records: DataFrame, output_dir: str, plan: DefectPlan = STANDARD_DEFECTS
     and the returned records say which ``defects`` struck each ``row_seq``.
     """
     damaged = damage(records, plan)
-    outputs = {
-        "damaged": lambda: damaged.select(*DELIVERIES.names),
-        "answer_key": lambda: damaged.select("row_seq", "copy_of", "defects").where("defects != ''"),
-    }
+    key = damaged.select("row_seq", "copy_of", "defects").where("defects != ''")
+    outputs = {"damaged": lambda: damaged.select(*DELIVERIES.names), "answer_key": lambda: key}
     write_reports(records.sparkSession, outputs, output_dir)
     return damaged

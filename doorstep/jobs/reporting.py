@@ -39,7 +39,8 @@ def run(
         return read_csv(spark, f"{output_dir}/{path}", report.schema)
 
     summary, correlations, trend = (
-        written(f"analysis/{name}", charts[name]) for name in ("summary", "correlations", "cost_trend")
+        written(f"analysis/{name}", charts[name])
+        for name in ("summary", "correlations", "cost_trend")
     )
     groups = written("kpis", kpis).where(F.col("grain") != "depot_zone")
     # An empty label reads back as null, which ``concat_ws`` turns into nothing again.

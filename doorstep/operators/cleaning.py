@@ -68,7 +68,7 @@ def audit(records: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def with_fates(records: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Every record with its ``fate``: ``kept`` as cleaned, or ``no_window_end`` or ``duplicate``."""
+    """Every record with its ``fate``: ``kept`` as cleaned, ``no_window_end`` or ``duplicate``."""
     kept = cleaned.select("row_seq", *CLEANED_COLUMNS, F.lit("kept").alias("fate"))
     fate = F.when(F.isnull("promised_window_end"), "no_window_end").otherwise("duplicate")
     others = records.join(kept, "row_seq", "left_anti").withColumn("fate", fate)

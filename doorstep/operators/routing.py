@@ -90,7 +90,9 @@ def route_parts(stops: DataFrame, part_stops: int = PART_STOPS) -> DataFrame:
     The parts of a van-day follow ``part_no`` from 1 and leave out the depot. ``first_reach`` and
     ``last_reach`` say where a part begins and ends. No task ever holds a whole large van-day.
     """
-    numbered = with_position(stops.select(*VAN_DAY, "row_seq", "reach"), VAN_DAY, ["row_seq"], "node")
+    numbered = with_position(
+        stops.select(*VAN_DAY, "row_seq", "reach"), VAN_DAY, ["row_seq"], "node"
+    )
     visited = with_position(stage(numbered), VAN_DAY, ["reach", "node"], "stop_no")
     return (
         visited.withColumn("part_no", F.ceil(F.col("stop_no") / part_stops).cast("int"))

@@ -34,7 +34,9 @@ def plan_tours(stops: DataFrame, piece_stops: int = PIECE_STOPS) -> DataFrame:
     """
     stops = stops.select(*STOPS.names).where(all_known(*STOPS.names))
     counts = measure(stop_counts(stops), total=F.sum("n_stops"), most=F.max("n_stops"))
-    pieces = stops.withColumns({"piece": F.lit(0), "is_whole": F.lit(True), "place": F.col("row_seq")})
+    pieces = stops.withColumns(
+        {"piece": F.lit(0), "is_whole": F.lit(True), "place": F.col("row_seq")}
+    )
     if has_large := (counts.figures.most or 0) > piece_stops:
         large = measure(counts.table.where(F.col("n_stops") > piece_stops).select(*VAN_DAY))
         cut = _cut(lookup(stops, large, VAN_DAY, "left_semi"), piece_stops)
@@ -62,7 +64,7 @@ def _cut(stops: DataFrame, piece_stops: int) -> DataFrame:
 
 
 def _solved(pieces: DataFrame, tasks: int) -> DataFrame:
-    """Replace ``place`` by each stop's zero-based place in its piece, and add the piece's ``cost``."""
+    """Set each stop's zero-based ``place`` in its piece, and add the piece's ``cost``."""
 
     def solve(table: pa.Table) -> pa.Table:
         keys = [*VAN_DAY, "piece"]

@@ -39,8 +39,8 @@ BUSIEST_VAN_DAY_ROUTE = f"""
 FLEET_ROUTES = f"SELECT * FROM {_routes(_STOPS)}"
 
 FLEET_ROUTE_PARTS = f"""
-    SELECT van_id, route_date, (leg_no - 1) // 100 + 1 AS part_no, list(node ORDER BY leg_no) AS nodes,
-           min(d) AS first_reach, max(d) AS last_reach
+    SELECT van_id, route_date, (leg_no - 1) // 100 + 1 AS part_no,
+           list(node ORDER BY leg_no) AS nodes, min(d) AS first_reach, max(d) AS last_reach
     FROM {_legs(_STOPS, "d")} WHERE node > 0 GROUP BY ALL"""
 
 FLEET_ROUTE_LEGS = f"""

@@ -20,8 +20,9 @@ class CurrentDeliveries:
 
     The narrow index is sorted by id and says where each delivery lies and how recent it is, so a
     merge opens no stored record at all. A delivery that moves leaves a marker on its old date.
-    Which record wins is decided as in ``keep_latest`` with these ``tie_breaks``, and does not depend
-    on the order of merging; so a batch may be replayed, and a stopped merge is simply run again.
+    Which record wins is decided as in ``keep_latest`` with these ``tie_breaks``, and does not
+    depend on the order of merging; so a batch may be replayed, and a stopped merge is simply run
+    again.
     """
 
     def __init__(
@@ -42,8 +43,9 @@ class CurrentDeliveries:
         """Store the ``arrivals`` that beat each other and what is stored; all must have an id."""
         self._update_index()
         standing = recency(*self._tie_breaks)
-        rivals = self._index.read() if self.rows.version() is None else self._index.matching(arrivals)
-        rivals = rivals.select("delivery_id", F.col("day").alias("old_day"), standing.alias("rival"))
+        is_new = self.rows.version() is None
+        known = self._index.read() if is_new else self._index.matching(arrivals)
+        rivals = known.select("delivery_id", F.col("day").alias("old_day"), standing.alias("rival"))
         new_day = F.coalesce(F.to_date("dispatch_time").cast("string"), F.lit(UNDATED))
         days = F.array_distinct(F.array(new_day, F.coalesce("old_day", new_day)))
         changes = (
@@ -61,4 +63,6 @@ class CurrentDeliveries:
         version = self.rows.version()
         if version != self._index.version():
             placed = self.rows.written(version).where(~F.col("has_left"))
-            self._index.write(placed.select(*self._index.schema.names).orderBy("delivery_id"), version)
+            self._index.write(
+                placed.select(*self._index.schema.names).orderBy("delivery_id"), version
+            )

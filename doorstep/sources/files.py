@@ -84,7 +84,9 @@ def require_visible(spark: SparkSession, folder: str) -> None:
     while any(matching(spark, folder, f"{parents}*")):
         for path in matching(spark, folder, f"{parents}[_.]*"):
             if not _BOOKKEEPING.fullmatch(path.rpartition("/")[2]):
-                raise InputError(f"Cannot read {path}: rename it so that it starts with no _ or dot.")
+                raise InputError(
+                    f"Cannot read {path}: rename it so that it starts with no _ or dot."
+                )
         parents += "[!_.]*/"
 
 

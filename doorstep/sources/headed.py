@@ -60,9 +60,13 @@ def read_by_header(spark: SparkSession, folder: str) -> HeadedFiles:
     layouts = (_read_layout(spark, *layout, renumber) for layout in readable)
     records = reduce(DataFrame.unionByName, layouts, empty_table(spark, nothing))
     if renumber:
-        numbered = lookup(records, with_position(headers.select("path"), [], ["path"], "n"), ["path"])
+        numbered = lookup(
+            records, with_position(headers.select("path"), [], ["path"], "n"), ["path"]
+        )
         records = numbered.withColumn("row_seq", F.shiftleft("n", _ROW_BITS) + F.col("row_seq"))
-    refused = headers.join(literal_table(spark, lacking, "header string, missing_columns string"), "header")
+    refused = headers.join(
+        literal_table(spark, lacking, "header string, missing_columns string"), "header"
+    )
     return HeadedFiles(
         records.select(*DELIVERIES.names, "file_columns"),
         refused.select("file_name", "missing_columns"),

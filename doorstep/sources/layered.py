@@ -64,13 +64,16 @@ class LayeredTable:
     ) -> DataFrame:
         """The table, or some ``partitions`` of it, as it stands or as it stood after ``version``.
 
-        ``only`` picks rows by key before replaced ones are looked for, so the rest are not shuffled.
+        ``only`` picks rows by key before replaced ones are looked for, so the rest are not
+        shuffled.
         """
         updates, bases = self._folders(version)
         if not self.keys:
             return only(self._load(updates + bases))
         # Of each partition, the newest base counts.
-        newest = {name: path for base in bases[::-1] for name, path in self._parts(base, partitions)}
+        newest = {
+            name: path for base in bases[::-1] for name, path in self._parts(base, partitions)
+        }
         stored = only(self._load(list(newest.values())))
         changed = [path for folder in updates for _, path in self._parts(folder, partitions)]
         if not changed:

@@ -161,7 +161,9 @@ def _write(folder, **contents: str) -> str:
 
 def test_a_mixed_folder_loads_every_file(spark, tmp_path):
     long_name = "\u0921" * 70 + ".csv"
-    names = ["a.csv", "may/a.csv", long_name, "file_name=big.csv/part-0", "file_name=big.csv/part-1"]
+    names = [
+        "a.csv", "may/a.csv", long_name, "file_name=big.csv/part-0", "file_name=big.csv/part-1"
+    ]
     folder = _write(tmp_path / "in 1%", _SUCCESS="", **dict.fromkeys(names, _line()))
     ledger = ingest.run(spark, folder, f"{tmp_path}/out").ledger
     assert by_key(ledger, "file_name", "n_accepted") == dict.fromkeys(names[:3], 1) | {"big.csv": 2}

@@ -196,7 +196,9 @@ def test_named_queries_can_be_listed_and_saved(spark, awkward_dir, tmp_path, cap
     assert_same_rows(saved, run_sql(awkward_dir, quality_sql.QUALITY_REPORT))
 
 
-@pytest.mark.parametrize("command", "ingest clean report model analyze merge refresh route watch-costs".split())
+@pytest.mark.parametrize(
+    "command", "ingest clean report model analyze merge refresh route watch-costs".split()
+)
 def test_a_missing_input_ends_with_a_clear_message(spark, tmp_path, capsys, command):
     assert cli.main([command, f"{tmp_path}/absent", f"{tmp_path}/out"]) == 1
     assert f"{tmp_path}/absent does not exist" in capsys.readouterr().err

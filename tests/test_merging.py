@@ -13,7 +13,16 @@ from doorstep.schema import SCANS
 from doorstep.sources.files import MissingInputError
 from doorstep.sources.layered import LayeredTable
 from doorstep.sources.tables import read_table
-from tests.support import MONDAY, assert_same_rows, by_key, fail_once_on, frame, record, run_sql, scan
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    by_key,
+    fail_once_on,
+    frame,
+    record,
+    run_sql,
+    scan,
+)
 
 
 def _pairs(spark, **values):

@@ -20,7 +20,16 @@ from doorstep.sources.files import InputError
 from doorstep.sources.layered import LayeredTable
 from doorstep.sources.tables import read_table
 from doorstep.streaming import deliveries, ingest, monitors, outcomes
-from tests.support import MONDAY, arrow_table, assert_same_rows, by_key, fail_once_on, run_sql, scan, stored_rows
+from tests.support import (
+    MONDAY,
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    fail_once_on,
+    run_sql,
+    scan,
+    stored_rows,
+)
 
 JOBS = {
     "latest": (deliveries.latest_deliveries, [aliases], updates_sql.STREAM_LATEST_DELIVERIES),

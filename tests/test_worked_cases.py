@@ -101,7 +101,9 @@ def test_overruns_are_ranked_and_the_tariff_itself_is_none(expect):
     records = [record(n, transport_cost=cost) for n, cost in enumerate([70.0, 64.6, 80.0, 70.0])]
     ranking = [(1, 2, "D2", 80.0, 64.6, 15.4), (2, 0, "D0", 70.0, 64.6, 5.4)]
     ranking.append((3, 3, "D3", 70.0, 64.6, 5.4))
-    expect(performance.top_cost_overruns, [("DEPOT-1", *row) for row in ranking], deliveries=records)
+    expect(
+        performance.top_cost_overruns, [("DEPOT-1", *row) for row in ranking], deliveries=records
+    )
 
 
 def test_a_zone_without_a_past_is_predicted_by_the_overall_mean(expect):
@@ -125,7 +127,12 @@ def test_mean_durations_round_halves_to_even(expect):
 def test_rolling_means_span_five_dates_that_have_data(expect):
     days, rolling = (0, 1, 2, 3, 9, 10), [None] * 4 + [3.0, 5.0]
     extract = [
-        {"delivery_id": str(n), "delivery_date": DAYS[n].date(), "zone_id": "a", "transport_cost": n}
+        {
+            "delivery_id": str(n),
+            "delivery_date": DAYS[n].date(),
+            "zone_id": "a",
+            "transport_cost": n,
+        }
         for n in days
     ]
     trend = [(DAYS[n].date(), 1, float(n), mean) for n, mean in zip(days, rolling, strict=True)]
@@ -156,5 +163,7 @@ def test_scans_can_revise_records_that_they_do_not_replace(expect):
     heavy = {"package_weight_kg": 8.0}
     scans = [scan(7, delivery_id="D3", **heavy), scan(8, **heavy)]
     scans.append(scan(9, delivery_id="D1", promised_window_end=None, **heavy))
-    kinds = [("D1", 2.0, "same"), ("D2", 8.0, "revised"), ("D3", 8.0, "replaced"), ("D8", 8.0, "new")]
+    kinds = [
+        ("D1", 2.0, "same"), ("D2", 8.0, "revised"), ("D3", 8.0, "replaced"), ("D8", 8.0, "new")
+    ]
     expect(changes, kinds, deliveries=history, delivery_scans=scans)
