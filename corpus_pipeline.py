@@ -36,7 +36,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     cleaned = TemplateTree().drop_lines(carried, keep_first=True)
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        updated = updated.withField(
+            "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
+        )
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return kept.select(updated.alias("updated")).select("updated.*")
 
