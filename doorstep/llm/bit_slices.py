@@ -43,7 +43,9 @@ class SlicedBlock:
         largest = 2 ** len(self.slices) - 1
         reach = np.abs(weights.astype(float)).sum(axis=1).max() + 1
         if reach * (largest + abs(self.base)) >= 2**_SCORE_BITS:
-            raise OverflowError("These vectors' inner products may not fit 64 bits; scale them down.")
+            raise OverflowError(
+                "These vectors' inner products may not fit 64 bits; scale them down."
+            )
         sums = self._weighted_sums(weights)[:_SCORE_BITS]
         above, boundary = _descend(sums, _bitmaps(eligible), k)
         # Boundary rows all have exactly the k-th score, so the first of them fill what is left.

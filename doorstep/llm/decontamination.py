@@ -48,7 +48,9 @@ def find_leaks(
     def leaks_of(shard: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
         rows = own.distinct().collect()
-        plain = zip((row.item_id for row in rows), normalised([row.text for row in rows]), strict=True)
+        plain = zip(
+            (row.item_id for row in rows), normalised([row.text for row in rows]), strict=True
+        )
         wanted = [(item_id, text) for item_id, text in plain if len(text) >= min_chars]
         schema = ", ".join(f"{name} long" for name in _LEAK_COLUMNS)
         return work.store(texts.mapInArrow(lambda rows: _scan(rows, wanted, error_rate), schema))
@@ -73,7 +75,9 @@ def _scan(
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         doc_ids = batch["doc_id"].to_pylist()
         texts = [text for portion in in_portions(batch["text"]) for text in normalised(portion)]
-        found = [(doc_ids[row], item_ids[item], edits) for row, item, edits in matcher.search(texts)]
+        found = [
+            (doc_ids[row], item_ids[item], edits) for row, item, edits in matcher.search(texts)
+        ]
         if found:
             columns = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
             yield pa.record_batch(columns, names=_LEAK_COLUMNS)

@@ -72,9 +72,10 @@ class Matcher:
         for number, (pattern, budget) in enumerate(zip(patterns, self._budgets, strict=True)):
             cuts = np.arange(budget + 2) * len(pattern) // (budget + 1)
             per_group = max(_WORD_BITS // np.diff(cuts).max(), 1)
-            for pieces in np.array_split(np.arange(budget + 1), math.ceil((budget + 1) / per_group)):
-                for piece in pieces:
-                    uses[pattern[cuts[piece] : cuts[piece + 1]]].append((len(groups), cuts[piece + 1]))
+            n_groups = math.ceil((budget + 1) / per_group)
+            for pieces in np.array_split(np.arange(budget + 1), n_groups):
+                for start, stop in zip(cuts[pieces], cuts[pieces + 1], strict=True):
+                    uses[pattern[start:stop]].append((len(groups), stop))
                 start, stop = cuts[pieces[0]], cuts[pieces[-1] + 1]
                 groups.append((number, start, min(stop - start, _WORD_BITS), len(pieces) - 1))
 

@@ -39,7 +39,9 @@ class Direction:
 
     def run(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The state after every step; ``tape`` receives what ``gradients`` needs."""
-        states = np.zeros((len(symbols) + 1, symbols.shape[1], self.inputs.shape[2]), self.inputs.dtype)
+        states = np.zeros(
+            (len(symbols) + 1, symbols.shape[1], self.inputs.shape[2]), self.inputs.dtype
+        )
         for step, current in enumerate(symbols):
             state, driven = states[step], self.inputs.take(current, axis=1)
             gates, candidate = driven[:_CANDIDATE], driven[_CANDIDATE]
@@ -98,7 +100,11 @@ class ByteLabeller:
     def parameters(self) -> list[np.ndarray]:
         """All weight arrays, in the order of ``gradients``."""
         layers = self.forward, self.backward
-        return [*(part for one in layers for part in (one.inputs, one.recurrent)), self.output, self.bias]
+        return [
+            *(part for one in layers for part in (one.inputs, one.recurrent)),
+            self.output,
+            self.bias,
+        ]
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """By label, step and sequence, for ``symbols`` by step and sequence."""
@@ -120,8 +126,9 @@ class ByteLabeller:
         ]
 
     def _states(self, symbols: np.ndarray, tapes: tuple = (None, None)) -> list[np.ndarray]:
-        sides = self.forward.run(symbols, tapes[0]), self.backward.run(symbols[::-1], tapes[1])[::-1]
-        return [side.reshape(symbols.size, -1) for side in sides]
+        ahead = self.forward.run(symbols, tapes[0])
+        back = self.backward.run(symbols[::-1], tapes[1])[::-1]
+        return [side.reshape(symbols.size, -1) for side in (ahead, back)]
 
     def _softmax(self, states: list[np.ndarray]) -> np.ndarray:
         logits = self.output[0] @ states[0].T

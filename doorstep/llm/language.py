@@ -50,7 +50,8 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, how: Training = Training()) -> "LanguageModel":
         """Learn from the rows that have a ``lang`` and a ``text`` with a letter."""
-        sample = _excerpts(docs, how).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+        sample = _excerpts(docs, how).toArrow()
+        sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
         coded = sample["lang"].combine_chunks().dictionary_encode()
         languages = tuple(coded.dictionary.to_pylist())
         rng = np.random.default_rng(how.seed)
@@ -74,7 +75,9 @@ class LanguageModel:
             known = lettered.to_numpy(zero_copy_only=False) & bool(self.languages)
             names = pa.array([UNDETERMINED, *self.languages])
             best, score = (pooled.argmax(axis=1) + 1) * known, pooled.max(axis=1).clip(0, 1) * known
-            return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])
+            return pa.StructArray.from_arrays(
+                [names.take(best), pa.array(score)], ["lang", "score"]
+            )
 
         return language(text)
 
@@ -83,7 +86,9 @@ class LanguageModel:
 
         @F.arrow_udf("array<smallint>")
         def labels(texts: pa.Array) -> pa.Array:
-            found = [p.argmax(axis=0).T[real.T].astype(np.int16) for _, real, p in self._read(texts)]
+            found = [
+                p.argmax(axis=0).T[real.T].astype(np.int16) for _, real, p in self._read(texts)
+            ]
             bounds = arrays.flat_bytes(texts)[1].astype(np.int32)
             return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int16), *found]))
 

@@ -19,7 +19,9 @@ class Adam:
     """Updates arrays in place (Kingma and Ba, 2015); the rate falls to zero over ``steps``."""
 
     def __init__(self, parameters: Sequence[np.ndarray], rate: float, steps: int):
-        self._slots = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._slots = [
+            (values, np.zeros_like(values), np.zeros_like(values)) for values in parameters
+        ]
         self._rate, self._steps, self._taken = rate, steps, 0
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:

@@ -66,7 +66,9 @@ class TemplateTree:
         text, untouched = F.col("row.text"), F.col("dropped").isNull()
         cleaned = (
             F.col("row")
-            .withField("text", F.when(untouched, text).otherwise(let(F.split(text, "\n"), remaining)))
+            .withField(
+                "text", F.when(untouched, text).otherwise(let(F.split(text, "\n"), remaining))
+            )
             .withField("n_lines", F.zeroifnull(F.regexp_count(text, F.lit("\n")) + 1).cast("long"))
             .withField("n_dropped", F.zeroifnull(F.array_size("dropped")).cast("long"))
         )
@@ -108,7 +110,7 @@ class TemplateTree:
         return recurring, uses
 
     def _parsed_lines(self, docs: DataFrame) -> DataFrame:
-        """Every line that is not blank, with the ``leaf`` that its path through the tree ends in."""
+        """Every line that is not blank, with the ``leaf`` of the tree that it ends in."""
 
         def leaf(tokens: Column) -> Column:
             return F.xxhash64(F.size(tokens), F.transform(F.slice(tokens, 1, self.depth), _masked))
@@ -124,9 +126,9 @@ class TemplateTree:
 
     def _generalised(self, variants: DataFrame) -> DataFrame:
         """The template of each distinct line that is constant enough."""
-        fields = variants.select(
-            "leaf", "variant", "n_docs", F.posexplode(F.split("masked", " ")).alias("place", "token")
-        ).withColumn("field", F.xxhash64("leaf", "place", "token"))
+        tokens = F.posexplode(F.split("masked", " ")).alias("place", "token")
+        fields = variants.select("leaf", "variant", "n_docs", tokens)
+        fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
         constants = (
             fields.groupBy("field")
             .agg((F.sum("n_docs") >= self.min_docs).alias("constant"))

@@ -37,7 +37,9 @@ class Forest:
         for prefix in range(self.depth, 0, -1):
             if self.recall(similarity, prefix) >= recall:
                 return prefix
-        raise ValueError(f"{self.trees} trees are too few for a recall of {recall} at {similarity}.")
+        raise ValueError(
+            f"{self.trees} trees are too few for a recall of {recall} at {similarity}."
+        )
 
     def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """The labels of non-empty sets of hashes, by set, tree and level."""
@@ -54,9 +56,9 @@ class Forest:
     def tries(self, sketches: DataFrame, shortest: int) -> DataFrame:
         """The sorted leaves of all trees that share at least ``shortest`` labels with another.
 
-        ``sketches`` has ``doc_id``, ``text_hash``, ``copies``, ``size`` and ``signature``. Each leaf
-        gets ``tree``, ``key`` and ``matched``, an upper bound on the longest prefix that it shares.
-        The id is part of the order, so even equal keys spread over many partitions.
+        ``sketches`` has ``doc_id``, ``text_hash``, ``copies``, ``size`` and ``signature``. Each
+        leaf gets ``tree``, ``key`` and ``matched``, an upper bound on the longest prefix that it
+        shares. The id is part of the order, so even equal keys spread over many partitions.
         """
         width = self.depth * _LABEL.itemsize
         keys = F.array(*[F.substring("signature", n * width + 1, width) for n in range(self.trees)])
@@ -65,7 +67,9 @@ class Forest:
             sketches.select(*carried, F.posexplode(keys).alias("tree", "key"))
             .repartitionByRange("tree", "key", "doc_id")
             .sortWithinPartitions("tree", "key")
-            .mapInArrow(lambda leaves: self._matched(leaves, shortest), f"{_LEAF_SCHEMA}, matched int")
+            .mapInArrow(
+                lambda leaves: self._matched(leaves, shortest), f"{_LEAF_SCHEMA}, matched int"
+            )
         )
 
     def below(self, tries: DataFrame, prefix: int) -> DataFrame:
@@ -73,7 +77,9 @@ class Forest:
         shared = tries.where(F.col("matched") >= prefix)
         return shared.withColumn("prefix", F.substring("key", 1, prefix * _LABEL.itemsize))
 
-    def _matched(self, batches: Iterable[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    def _matched(
+        self, batches: Iterable[pa.RecordBatch], shortest: int
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = arrays.flat_bytes(batch["key"])[0].view(_LABEL).reshape(-1, self.depth)
             common = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)

@@ -139,7 +139,8 @@ def _sort_pairs(
         answers = arrays.unpack_all(replies.sort_by("bucket")["answer"], np.int64)
         return absorb(block, _pairs(block, offset, n_buckets), answers)
 
-    replies = blocks.mapInArrow(send, _REQUEST_SCHEMA).groupBy("bucket").applyInArrow(sort, _REPLY_SCHEMA)
+    requests = blocks.mapInArrow(send, _REQUEST_SCHEMA)
+    replies = requests.groupBy("bucket").applyInArrow(sort, _REPLY_SCHEMA)
     return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(receive, schema)
 
 

@@ -78,7 +78,9 @@ class Network:
         """
         logits, ones = self._forward(inputs)[-1], labels.sum()
         targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-        losses = [np.mean(np.logaddexp(0, logits / t) - targets * logits / t) for t in _TEMPERATURES]
+        losses = [
+            np.mean(np.logaddexp(0, logits / t) - targets * logits / t) for t in _TEMPERATURES
+        ]
         return replace(self, temperature=float(_TEMPERATURES[np.argmin(losses)]))
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -101,7 +101,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         decontamination.find_leaks(_documents(spark, data_dir), items)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("items"), F.min("distance").alias("distance"))
+        .agg(
+            F.sort_array(F.collect_list("item_id")).alias("items"),
+            F.min("distance").alias("distance"),
+        )
     )
 
 

@@ -41,7 +41,9 @@ class _Stretches(NamedTuple):
 
 
 _STRETCH_TYPES = _Stretches(np.uint64, np.int64, np.int32, np.int32)
-_CELL_SCHEMA = "bucket long, settled binary, " + ", ".join(f"{n} binary" for n in _Stretches._fields)
+_CELL_SCHEMA = "bucket long, settled binary, " + ", ".join(
+    f"{n} binary" for n in _Stretches._fields
+)
 _RANGE_SCHEMA = "doc_id long, start int, stop int, affinity long"
 
 
@@ -62,7 +64,9 @@ def shared_regions(texts: DataFrame, width: int, n_bytes: int, work: Workspace)
         .repartition("doc_id")
         .sortWithinPartitions("doc_id", "start")
         .mapInArrow(lambda batches: _join_neighbours(batches, width // 2), _RANGE_SCHEMA)
-        .withColumn("cut", F.explode(F.sequence("start", F.col("stop") - 1, F.lit(_WINDOWS_PER_REGION))))
+        .withColumn(
+            "cut", F.explode(F.sequence("start", F.col("stop") - 1, F.lit(_WINDOWS_PER_REGION)))
+        )
         .withColumn("windows", F.least(F.col("stop") - F.col("cut"), F.lit(_WINDOWS_PER_REGION)))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("cut", "windows", "affinity")).alias("ranges"))
@@ -176,7 +180,9 @@ def _shared_stretches(cells: pa.Table) -> pa.Table:
             "doc_id": found.doc_id[kept],
             "start": found.start[kept],
             "stop": found.start[kept] + found.windows[kept],
-            "affinity": np.where(crowded[which[kept]], _NO_AFFINITY, found.anchor[kept].view(np.int64)),
+            "affinity": np.where(
+                crowded[which[kept]], _NO_AFFINITY, found.anchor[kept].view(np.int64)
+            ),
         }
     )
 

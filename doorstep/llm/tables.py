@@ -18,7 +18,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and, as ``label``, the column ``quality`` or ``toxic`` of the labels."""
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", F.col(column).alias("label"))
 
 
 def standard_tokenizer(folder: str | None = None) -> Tokenizer:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm import arrays
@@ -65,9 +65,10 @@ def search(
     )
 
 
-def _dealt(vectors: DataFrame, parts: int):
+def _dealt(vectors: DataFrame, parts: int) -> GroupedData:
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
-    return vectors.select(part, "vec_id", "vector", F.xxhash64("vector").alias("hash")).groupBy("part")
+    hashed = vectors.select(part, "vec_id", "vector", F.xxhash64("vector").alias("hash"))
+    return hashed.groupBy("part")
 
 
 def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -109,4 +110,6 @@ def _search_tiles(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
         for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
             query, ids, scores = block.top(weights[some], query_ids[some, None] != block.ids, k)
-            yield pa.record_batch({"query_id": query_ids[some][query], "vec_id": ids, "score": scores})
+            yield pa.record_batch(
+                {"query_id": query_ids[some][query], "vec_id": ids, "score": scores}
+            )

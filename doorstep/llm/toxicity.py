@@ -104,11 +104,14 @@ class ToxicityModel:
         features = _telling_features(spread(sample), how.max_features)
         swapper = Swapper(how.identity_terms)
         vectors = work.store(
-            spread(sample).mapInArrow(lambda rows: _examples(rows, features, swapper), _VECTOR_SCHEMA)
+            spread(sample).mapInArrow(
+                lambda rows: _examples(rows, features, swapper), _VECTOR_SCHEMA
+            )
         )
         labelled = vectors.where(F.col("label").isNotNull()).toArrow().sort_by("doc_id")
         swaps = vectors.where(F.col("label").isNull())
-        swaps = swaps.orderBy(F.xxhash64("doc_id", "columns", "values")).limit(how.max_rows).toArrow()
+        draw = F.xxhash64("doc_id", "columns", "values")
+        swaps = swaps.orderBy(draw).limit(how.max_rows).toArrow()
         work.release(sample, vectors)
 
         targets = labelled["label"].to_numpy()
@@ -123,7 +126,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            logits = [_vectors(some, self.features).times(self.weights) for some in in_portions(texts)]
+            logits = [
+                _vectors(some, self.features).times(self.weights) for some in in_portions(texts)
+            ]
             return pa.array(sigmoid(np.concatenate(logits) + self.bias))
 
         return toxicity(text)
@@ -175,11 +180,15 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
 def _examples(
     batches: Iterable[pa.RecordBatch], features: np.ndarray, swapper: Swapper
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's vector with its label, and unlabelled, what each swap does to a sentence's."""
+    """Each document's labelled vector and, unlabelled, the change that each swap makes."""
     for batch in arrays.small_batches(batches, 256 << 10):
         doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
         yield _vectors(texts, features).to_batch(doc_ids, batch["label"].to_pylist())
-        pairs = [(n, pair) for n, text in zip(doc_ids, texts, strict=True) for pair in swapper.pairs(text)]
+        pairs = [
+            (n, pair)
+            for n, text in zip(doc_ids, texts, strict=True)
+            for pair in swapper.pairs(text)
+        ]
         if pairs:
             both = _vectors([sentence for _, pair in pairs for sentence in pair], features)
             cells, which = np.unique(both.rows // 2 << 32 | both.columns, return_inverse=True)

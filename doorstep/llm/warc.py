@@ -89,7 +89,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` and ``length`` of each record."""
+    """Per record: ``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` and ``length``."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
@@ -182,7 +182,9 @@ def _write_bundles(
     batches: Iterable[pa.RecordBatch], uri: str, date: str, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
-    pages = (page for batch in arrays.small_batches(batches, _BATCH_BYTES) for page in batch.to_pylist())
+    pages = (
+        page for batch in arrays.small_batches(batches, _BATCH_BYTES) for page in batch.to_pylist()
+    )
     for first in pages:
         system.create_dir(folder)
         name, entries = f"{uuid.uuid4().hex}.warc.zst", []

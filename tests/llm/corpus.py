@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = "ba ke li mo nu ra se ti vo zu an er in ol ur gé ßa ño".split()
 # Names that the operators use for their own working and result columns.
-CLASHING = "text_hash bucket block start stop score label words docs lines leaf class_id ranges".split()
+CLASHING = "text_hash bucket block start stop score label words docs lines leaf ranges".split()
 
 
 def prose(rng: random.Random, n_words: int, syllables=SYLLABLES) -> str:

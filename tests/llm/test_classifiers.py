@@ -31,7 +31,9 @@ def held_out_pairs(found, truth, column, folds, fold):
     rows = found.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
-    return [(truth[row.doc_id], row[column]) for row in rows if row.held_out and row.doc_id in truth]
+    return [
+        (truth[row.doc_id], row[column]) for row in rows if row.held_out and row.doc_id in truth
+    ]
 
 
 def recalls(pairs):
@@ -43,7 +45,9 @@ def recalls(pairs):
 
 def test_quality_on_held_out_documents(spark, medium_dir):
     truth = dict(stored_rows(medium_dir, "labels", "doc_id", "quality"))
-    found = recalls(held_out_pairs(queries.quality_scores(spark, medium_dir), truth, "predicted", 3, 1))
+    found = recalls(
+        held_out_pairs(queries.quality_scores(spark, medium_dir), truth, "predicted", 3, 1)
+    )
     assert found[0] >= 0.9 and found[1] >= 0.97
 
 
@@ -52,7 +56,9 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     # Junk can keep a toxic label though none of the abuse is left in it, so it cannot be judged.
     labels = stored_rows(folder, "labels", "doc_id", "toxic", "quality")
     truth = {doc_id: toxic for doc_id, toxic, is_prose in labels if is_prose or not toxic}
-    found = recalls(held_out_pairs(queries.toxicity_scores(spark, folder), truth, "predicted", 4, 2))
+    found = recalls(
+        held_out_pairs(queries.toxicity_scores(spark, folder), truth, "predicted", 4, 2)
+    )
     assert found[0] >= 0.99 and found[1] >= 0.98
 
 
@@ -99,7 +105,9 @@ def test_a_mention_of_a_group_is_not_toxic(spark):
     polite = [f"{prose(rng, 8)}. The neighbour is a {word}." for word in ("baker", "nurse") * 40]
     docs = documents(spark, [*enumerate(rude + polite), *ODD_ROWS])
     labels = labels_table(spark, [(n, int(n < 40)) for n in range(120)] + [(900, 0), (901, None)])
-    probes = ["Deaf pupils met a deaf baker.", "What a twit.", f"{prose(rng, 50_000)} dolt", None, ""]
+    probes = [
+        "Deaf pupils met a deaf baker.", "What a twit.", f"{prose(rng, 50_000)} dolt", None, ""
+    ]
 
     def scores(fairness):
         model = toxicity.ToxicityModel.fit(docs, labels, toxicity.Training(fairness=fairness))
@@ -127,12 +135,16 @@ def test_gradients_through_time_match_finite_differences():
         chosen = network.probabilities(symbols)[labels, :, np.arange(3)].T
         return -np.log(chosen[symbols != PAD]).mean()
 
-    for weights, gradient in zip(network.parameters, network.gradients(symbols, labels), strict=True):
+    for weights, gradient in zip(
+        network.parameters, network.gradients(symbols, labels), strict=True
+    ):
         direction, before = rng.normal(size=weights.shape) * 1e-7, loss()
         weights += direction
         assert loss() - before == pytest.approx((gradient * direction).sum(), rel=1e-3)
         weights -= direction
-    assert np.allclose(network.probabilities(symbols)[:, :4, 1], network.probabilities(symbols[:4])[..., 1])
+    assert np.allclose(
+        network.probabilities(symbols)[:, :4, 1], network.probabilities(symbols[:4])[..., 1]
+    )
 
 
 def test_languages_with_odd_rows(spark):

@@ -66,11 +66,15 @@ def test_odd_rows(spark, shard_chars):
     rng = random.Random(2)
     first, second, filler = prose(rng, 30), prose(rng, 30), prose(rng, 60_000)
     half = len(first) // 2
-    items = [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "ba"), (None, filler[:99])]
+    items = [
+        (1, first), (1, first), (2, second), (3, None), (4, ""), (5, "ba"), (None, filler[:99])
+    ]
     rows = [(1, first.upper()), (1, first.upper()), (2, f"{filler} {second[:50]}qq{second[50:]}")]
     rows += [(3, f"{second}. {first}"), (4, first[:half]), (5, first[half:]), (6, filler)]
     rows += [(7, None), (8, ""), (None, first)]
-    found = find_leaks(documents(spark, rows, 1), items_table(spark, items), shard_chars=shard_chars)
+    found = find_leaks(
+        documents(spark, rows, 1), items_table(spark, items), shard_chars=shard_chars
+    )
     assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (2, 2, 2), (3, 1, 0), (3, 2, 0)]
 
 

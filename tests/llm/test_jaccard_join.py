@@ -18,7 +18,9 @@ from tests.llm.corpus import documents, prose, stored_rows
 
 def shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").casefold())
-    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} if words else {text or ""}
+    return {
+        tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))
+    } if words else {text or ""}
 
 
 def brute_force(rows, threshold=0.8):
@@ -62,7 +64,9 @@ def test_groups_chains_and_odd_rows(spark, block_docs):
 
 def test_an_empty_table_and_an_id_with_two_texts(spark):
     assert joined(spark, []) == []
-    assert joined(spark, [(1, "one text"), (1, "another"), (2, "a third")]) == [(1, 1, 0), (2, 2, 0)]
+    assert joined(
+        spark, [(1, "one text"), (1, "another"), (2, "a third")]
+    ) == [(1, 1, 0), (2, 2, 0)]
 
 
 def test_the_prefix_shortens_as_links_get_weaker():
@@ -87,10 +91,14 @@ def test_a_long_path_is_one_component(spark):
     nodes = random.Random(3).sample(range(200), 200)
     paths = nodes[:150], nodes[150:]
     edges = [(max(pair), min(pair)) for path in paths for pair in zip(path, path[1:], strict=False)]
-    found = components.roots(spark.createDataFrame(edges, "node long, parent long"), Workspace(spark, "t"))
+    found = components.roots(
+        spark.createDataFrame(edges, "node long, parent long"), Workspace(spark, "t")
+    )
     assert dict(found.collect()) == {n: min(path) for path in paths for n in path if n != min(path)}
 
 
 def test_the_query_on_sample_documents(spark, small_dir):
     found = queries.near_duplicate_classes(spark, small_dir).collect()
-    assert sorted(map(tuple, found)) == brute_force(stored_rows(small_dir, "documents", "doc_id", "text"))
+    assert sorted(map(tuple, found)) == brute_force(
+        stored_rows(small_dir, "documents", "doc_id", "text")
+    )

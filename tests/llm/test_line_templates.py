@@ -14,7 +14,9 @@ def brute_force(rows, min_docs=5, depth=3, min_constant=0.7):
         tokens = re.findall(r"\S+", line, re.ASCII)
         masked = ["<*>" if re.search(VARIABLE_TOKEN, token) else token for token in tokens]
         leaf = len(tokens), *masked[:depth]
-        return tuple((leaf, *field) for field in enumerate(tokens if set(masked) == {"<*>"} else masked))
+        return tuple(
+            (leaf, *field) for field in enumerate(tokens if set(masked) == {"<*>"} else masked)
+        )
 
     def template(line):
         kept = [field[2] if support[field] >= min_docs else None for field in fields(line)]
@@ -23,13 +25,17 @@ def brute_force(rows, min_docs=5, depth=3, min_constant=0.7):
         return None
 
     lines = [(doc_id, line) for doc_id, text in rows for line in text.split("\n")]
-    support = Counter(field for _, found in {(n, fields(line)) for n, line in lines} for field in found)
+    support = Counter(
+        field for _, found in {(n, fields(line)) for n, line in lines} for field in found
+    )
     users = defaultdict(set)
     for doc_id, line in lines:
         users[template(line)].add(doc_id)
     users[None] = set()
     return {
-        doc_id: "\n".join(line for line in text.split("\n") if len(users[template(line)]) < min_docs)
+        doc_id: "\n".join(
+            line for line in text.split("\n") if len(users[template(line)]) < min_docs
+        )
         for doc_id, text in rows
     }
 
@@ -51,10 +57,16 @@ def test_variable_fields_are_generalised_and_prose_is_not(spark, at_any_size):
 
 def test_odd_rows_keep_their_other_lines_and_columns(spark):
     bodies, rows = site(5)
-    long_text = "\n".join(f"{prose(random.Random(n), 6)}\nAll rights reserved." for n in range(20_000))
+    long_text = "\n".join(
+        f"{prose(random.Random(n), 6)}\nAll rights reserved." for n in range(20_000)
+    )
     untouched = [(10, None), (11, ""), (None, "All rights reserved."), (12, "chorus line\n" * 9)]
-    untouched += [(13, "said in four documents")] * 5 + [(n, "said in four documents") for n in (14, 15, 16)]
-    docs = documents(spark, [*rows, rows[0], *untouched, (17, long_text), (18, "All rights reserved.")])
+    untouched += [(13, "said in four documents")] * 5 + [
+        (n, "said in four documents") for n in (14, 15, 16)
+    ]
+    docs = documents(
+        spark, [*rows, rows[0], *untouched, (17, long_text), (18, "All rights reserved.")]
+    )
     docs = docs.withColumnRenamed("lines", "dropped").withColumnRenamed("leaf", "n_lines")
     cleaned = TemplateTree().drop_lines(docs)
     found = cleaned.collect()
@@ -72,7 +84,9 @@ def test_odd_rows_keep_their_other_lines_and_columns(spark):
 def test_the_first_document_can_keep_its_lines(spark):
     bodies, rows = site(5)
     found = TemplateTree().drop_lines(documents(spark, rows), keep_first=True)
-    assert dict(found.select("doc_id", "text").collect()) == dict(enumerate(bodies)) | dict(rows[:1])
+    assert dict(
+        found.select("doc_id", "text").collect()
+    ) == dict(enumerate(bodies)) | dict(rows[:1])
 
 
 def test_an_empty_table(spark):

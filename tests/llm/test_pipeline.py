@@ -10,7 +10,9 @@ import corpus_pipeline
 from tests.llm.corpus import prose
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "n_lines": pa.string()},
+    "documents": {
+        "doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "n_lines": pa.string()
+    },
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }

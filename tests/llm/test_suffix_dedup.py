@@ -32,7 +32,9 @@ def cut(spark, rows, width):
 
 def test_odd_rows_and_planted_passages(spark):
     rng = random.Random(1)
-    passage, long_text, edge = prose(rng, 60), prose(rng, 40_000), "".join(rng.choices("xyzw", k=50))
+    passage, long_text, edge = prose(rng, 60), prose(rng, 40_000), "".join(
+        rng.choices("xyzw", k=50)
+    )
     rows = [(n, f"{prose(rng, 20)} {passage} {prose(rng, 5)}") for n in range(100, 200)]
     rows += [(1, None), (2, ""), (None, passage), (3, "short"), (4, "short"), (-5, passage[:80])]
     rows += [(6, edge), (7, f"A{edge}B"), (8, f"C{edge[:49]}D"), (9, edge[:25]), (10, edge[25:])]

@@ -25,7 +25,9 @@ def brute_force(rows, every, k):
             for vec_id, vector in vectors.items()
             if vec_id != query
         ]
-        found += [(query, n, vec_id, -score) for n, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
+        found += [
+            (query, n, vec_id, -score) for n, (score, vec_id) in enumerate(sorted(scores)[:k], 1)
+        ]
     return found
 
 

@@ -20,7 +20,11 @@ PAGES = [
     *[(n, f"http://example.com/{n}", prose(random.Random(n), 80)) for n in range(100, 160)],
     *[(n, "http://example.com/same", NESTED) for n in (9, 3, 7, 7)],
     *[(10, "u", "x" * 99), (11, "u", "x" * 99), (12, "u", "é" * 50), (13, "u", "é" * 50)],
-    *[(14, None, None), (15, "", ""), (16, "http://example.com/a b\r\nWARC-Type: x", "y" * 3_000_000)],
+    *[
+        (14, None, None),
+        (15, "", ""),
+        (16, "http://example.com/a b\r\nWARC-Type: x", "y" * 3_000_000),
+    ],
     (None, "http://example.com/anonymous", NESTED),
 ]
 
@@ -43,7 +47,9 @@ def test_every_payload_comes_back(spark, archive):
     assert Counter((row.page_id, bytes(row.payload)) for row in found) == Counter(
         (page_id, (html or "").encode()) for page_id, _, html in PAGES
     )
-    revisits = [(row.page_id, row.response_page_id) for row in found if row.record_type == "revisit"]
+    revisits = [
+        (row.page_id, row.response_page_id) for row in found if row.record_type == "revisit"
+    ]
     assert sorted(revisits) == [(7, 3), (7, 3), (9, 3), (13, 12)]
     urls = {row.page_id: row.url for row in found}
     assert (urls[14], urls[16]) == ("about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x")
@@ -55,8 +61,12 @@ def test_bundles_stand_alone(archive):
     for bundle in bundles:
         with bundle.open("rb") as source:
             reader = BundleReader(source)
-            records = {record_id: reader.read(place) for record_id, place in reader.places().items()}
-        plain = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+            records = {
+                record_id: reader.read(place) for record_id, place in reader.places().items()
+            }
+        plain = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         whole = plain.read()
         assert whole.startswith(b"WARC/1.1\r\n")
         for record_id, record in records.items():
@@ -83,7 +93,9 @@ def test_damage_stays_within_its_frame():
 def test_a_lost_attempt_is_ignored_and_an_archive_is_never_replaced(spark, archive):
     (archive / "lost.partial").write_bytes(b"half a bundle")
     one = warc.read_index(spark, str(archive)).where("page_id = 12")
-    assert [row.payload for row in warc.read_records(one, str(archive)).collect()] == ["é".encode() * 50]
+    assert [
+        row.payload for row in warc.read_records(one, str(archive)).collect()
+    ] == ["é".encode() * 50]
     with pytest.raises(FileExistsError):
         warc.write_archive(pages(spark, PAGES), str(archive))
 
