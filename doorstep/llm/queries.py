@@ -96,15 +96,15 @@ def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold a benchmark item, with these items and the closest one's distance."""
-    items = read_corpus_table(spark, data_dir, "benchmark")
+    """Whether each document holds benchmark items; if so, which, and the closest one's distance."""
+    docs, items = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
+    leaks = decontamination.find_leaks(docs, items)
+    found = leaks.groupBy("doc_id").agg(item_ids, F.min("distance").alias("distance"))
     return (
-        decontamination.find_leaks(_documents(spark, data_dir), items)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list("item_id")).alias("items"),
-            F.min("distance").alias("distance"),
-        )
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select("doc_id", F.isnotnull("distance").alias("contaminated"), "distance", "item_ids")
     )
 
 

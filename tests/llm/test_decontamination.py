@@ -99,5 +99,5 @@ def test_the_query_finds_exactly_the_quoted_items(spark, medium_dir):
         for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text")
         for folded in [text.casefold()]
     }
-    found = queries.benchmark_leaks(spark, medium_dir).select("doc_id", "items").collect()
-    assert dict(found) == {doc_id: ids for doc_id, ids in quoted.items() if ids}
+    found = queries.benchmark_leaks(spark, medium_dir).collect()
+    assert {row.doc_id: row.item_ids if row.contaminated else [] for row in found} == quoted
