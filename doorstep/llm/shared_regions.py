@@ -57,8 +57,10 @@ def shared_regions(texts: DataFrame, width: int, n_bytes: int, work: Workspace)
     anchors = 2 * n_bytes / (width - _gram_bytes(width) + 2)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(anchors / _ANCHORS_PER_BUCKET), cores)
+    # Where a stretch is sent depends on its batch, so a task that is run again must see the same.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
     ranges = work.store(
-        texts.mapInArrow(lambda batches: _deal_anchors(batches, width, buckets), _CELL_SCHEMA)
+        in_order.mapInArrow(lambda batches: _deal_anchors(batches, width, buckets), _CELL_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(_shared_stretches, _RANGE_SCHEMA)
         .repartition("doc_id")
