@@ -12,7 +12,7 @@ from doorstep.sources.feed import stream_scans
 from doorstep.sources.files import InputError
 from doorstep.sources.layered import LayeredTable
 from doorstep.streaming.resends import first_arrivals
-from doorstep.streaming.runner import LiveTable, computed_once, for_each_batch
+from doorstep.streaming.runner import LiveTable, for_each_batch
 
 ARRIVAL_ORDER = ("received_time", "scan_id")
 
@@ -29,11 +29,11 @@ def filled_outcomes(scans: DataFrame, output_dir: str, every: str | None = None)
     vans = LayeredTable(spark, f"{output_dir}/vans", ["van_id"], reports.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        with computed_once(batch):
-            remembered = vans.read(number - 1)
-            _require_order(batch, remembered)
-            both = _marked(batch).unionByName(remembered, allowMissingColumns=True)
-            done = checkpoint(fill_outcomes(both, ARRIVAL_ORDER).where(all_known("was_missing")))
+        # A cache would not do: Spark misses it where a plan mentions the batch twice.
+        batch, remembered = checkpoint(batch), vans.read(number - 1)
+        _require_order(batch, remembered)
+        both = _marked(batch).unionByName(remembered, allowMissingColumns=True)
+        done = checkpoint(fill_outcomes(both, ARRIVAL_ORDER).where(all_known("was_missing")))
         filled.write(_result(done), number)
         of_vans = done.where(all_known("van_id")).drop("was_missing")
         vans.write(first_per_group(of_vans, ["van_id"], [*map(F.desc, ARRIVAL_ORDER)]), number)
