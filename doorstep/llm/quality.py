@@ -132,7 +132,7 @@ class QualityModel:
         rows = sample.select("doc_id", "label", pooled("text").alias("pooled")).toArrow()
         rows = rows.sort_by("doc_id")
         values = np.frombuffer(b"".join(rows["pooled"].to_pylist()), np.float32)
-        inputs = values.reshape(-1, 2 * how.indexing.dimensions)
+        inputs = values.reshape(-1, vectors.pooled_width)
         return cls(vectors, Network.fit(inputs, rows["label"].to_numpy(), how))
 
     def score(self, text: Column) -> Column:

@@ -87,20 +87,33 @@ class WordVectors:
 
     table: np.ndarray
 
+    @property
+    def pooled_width(self) -> int:
+        """The number of values that ``pool`` gives for a text."""
+        return 4 * self.table.shape[1]
+
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """The mean and the spread of each whole text's vectors; zeros if no token is known."""
+        """Each whole text's vectors pooled in four ways; zeros if none of its tokens has one.
+
+        Their mean and their spread tell what kind of words it has. The size of the vectors of its
+        distinct tokens, and of those that echo one of the two before, tells how it repeats itself.
+        """
         pooled = []
         for portion in in_portions(texts):
             tokens = Tokens(portion, symbols=True)
             slots = _slots(tokens.hashes(), len(self.table))
-            for start, stop in pairwise(tokens.bounds):
-                own, counts = np.unique(slots[start:stop], return_counts=True)
-                vectors = self.table[own].astype(float)
-                counts *= vectors.any(axis=1)
-                shares = counts / max(counts.sum(), 1)
-                mean = shares @ vectors
-                pooled.append([mean, np.sqrt(np.maximum(shares @ vectors**2 - mean**2, 0))])
-        return np.array(pooled, np.float32).reshape(len(texts), 2 * self.table.shape[1])
+            pooled += [self._pooled(slots[start:stop]) for start, stop in pairwise(tokens.bounds)]
+        return np.array(pooled, np.float32).reshape(len(texts), self.pooled_width)
+
+    def _pooled(self, slots: np.ndarray) -> list[np.ndarray]:
+        distinct, which, counts = np.unique(slots, return_inverse=True, return_counts=True)
+        is_echo = (which[2:] == which[1:-1]) | (which[2:] == which[:-2])
+        echoes = np.bincount(which[2:][is_echo], minlength=len(distinct))
+        vectors = self.table[distinct].astype(float)
+        total, sizes = max(counts @ vectors.any(axis=1), 1), np.abs(vectors)
+        mean = counts @ vectors / total
+        deviation = np.sqrt(np.maximum(counts @ vectors**2 / total - mean**2, 0))
+        return [mean, deviation, sizes.sum(axis=0) / total, echoes @ sizes / total]
 
 
 def _slots(hashes: np.ndarray, count: int) -> np.ndarray:

@@ -73,7 +73,7 @@ def test_words_in_the_same_company_get_the_same_vector(spark):
     docs = documents(spark, list(enumerate(texts)))
     indexing = RandomIndexing(min_count=0)
     vectors = indexing.fit(docs)
-    cat, dog, nine = vectors.pool(pa.array(["cat", "dog", "nine"]))
+    cat, dog, nine = vectors.pool(pa.array(["cat", "dog", "nine"]))[:, : indexing.dimensions]
     assert cat @ dog == pytest.approx(1) and cat @ nine < 0.7
     assert (indexing.fit(docs.coalesce(1)).table == vectors.table).all()
 
