@@ -1,48 +1,57 @@
 """Byte-level byte-pair encoding, with the merges as Spark higher-order functions.
 
-A task splits a batch of texts into words and keeps each distinct word once. Spark folds the ranked
-merges over the bytes of those words, and every text gathers the tokens of its own. Words are made
-distinct per batch, not per corpus: that merges common words again in each batch, but no word or
-text is ever shuffled, so frequent words cannot skew anything.
+Texts are split into words, Spark folds the ranked merges over the bytes of the distinct words, and
+every text gathers the tokens of its own. The common words are merged once for the corpus and handed
+to all tasks as a table of bounded size. Any other word is merged once in each batch of texts that
+holds it. So no text and no running word is ever shuffled, and frequent words cannot skew anything.
 """
 
 import base64
-import json
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import arrays
 from doorstep.llm.frames import let, spread, text_or_empty
+from doorstep.llm.merges import MAX_IDS, large_literal, with_merger
 
 # How byte-level vocabularies split a text: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 12 << 20
-# Beyond this length, merging one pair at a time costs more than sweeping the whole word.
-_LONG_WORD_BYTES = 512
-_NO_MERGE = 2**31 - 1
-
-_PairRank = Callable[[Column, Column], Column]
+_BATCH_BYTES = 4 << 20
+_COMMON_WORD_BYTES = 32
+_KNOWN = pa.schema({"word": pa.binary(), "tokens": pa.list_(pa.int32())})
+_BATCH_SCHEMA = (
+    "words array<struct<bytes:array<smallint>,tokens:array<int>>>,"
+    " docs array<struct<doc_id:long,words:array<int>>>"
+)
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A byte-level vocabulary. A token's id is its rank, and lower ranks merge first."""
+    """A byte-level vocabulary. A token's id is its rank, and lower ranks merge first.
+
+    Up to ``common_words`` are merged ahead, as found in about ``scout_docs`` documents. These two
+    change the cost, never the result.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
+    common_words: int = 1_000_000
+    scout_docs: int = 30_000
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte.")
+        if max(self.ranks.values()) >= MAX_IDS:
+            raise ValueError(f"Token ids must be below {MAX_IDS}.")
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -50,22 +59,18 @@ class Tokenizer:
         lines = (line.rpartition(" ") for line in Path(path).read_text().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
-    @property
-    def n_ids(self) -> int:
-        """One more than the largest id."""
-        return max(self.ranks.values()) + 1
-
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``token_ids`` of every row, without special tokens.
 
         A null or empty text has no tokens, and a text of any length is encoded whole. Repeated
         rows and null ids are kept, other columns are ignored, and an empty table gives no rows.
         """
-        pattern = self.pattern
-        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        batches = spread(texts).mapInArrow(
-            lambda rows: _distinct_words(rows, pattern),
-            "words array<binary>, docs array<struct<doc_id:long,words:array<int>>>",
+        texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+        pattern, known = self.pattern, self._known_words(texts)
+        batches = texts.mapInArrow(lambda rows: _as_words(rows, pattern, known), _BATCH_SCHEMA)
+        tokens_of_words = with_merger(
+            self.ranks,
+            lambda merged: F.transform("words", lambda w: F.coalesce(w.tokens, merged(w.bytes))),
         )
 
         def gather(tokens: Column) -> Column:
@@ -75,38 +80,7 @@ class Tokenizer:
 
             return F.transform("docs", of)
 
-        return batches.select(F.inline(let(self.encode_words(F.col("words")), gather)))
-
-    def encode_words(self, words: Column) -> Column:
-        """The token ids of each of an array of non-empty binary words."""
-        n_ids, merges = self.n_ids, self._merges()
-        merge_map, merge_shards = _sharded_map(merges, lambda pair: pair, "bigint")
-        hexadecimal = {token.hex().upper(): rank for token, rank in self.ranks.items()}
-        token_map, token_shards = _sharded_map(
-            hexadecimal, lambda token: zlib.crc32(token.encode()), "string"
-        )
-        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
-
-        def encode(word: Column, merge_ranks: Column) -> Column:
-            def pair_rank(left: Column, right: Column) -> Column:
-                pair = left.cast("long") * (n_ids + 1) + right
-                shard = merge_ranks[(pair % merge_shards).cast("int")]
-                return F.coalesce(shard[pair], F.lit(_NO_MERGE))
-
-            def byte_id(at: Column) -> Column:
-                return byte_ids[F.ascii(F.decode(F.substring(word, at, 1), "ISO-8859-1"))]
-
-            digits = F.hex(word)
-            whole = token_map[(F.crc32(digits.cast("binary")) % token_shards).cast("int")][digits]
-            ids = F.transform(F.sequence(F.lit(1), F.length(word)), byte_id)
-            return let(
-                whole,
-                lambda token: F.when(token.isNotNull(), F.array(token))
-                .when(F.length(word) > _LONG_WORD_BYTES, _merge_in_sweeps(ids, pair_rank))
-                .otherwise(_merge_one_by_one(ids, pair_rank, F.lit(n_ids))),
-            )
-
-        return let(merge_map, lambda ranks: F.transform(words, lambda word: encode(word, ranks)))
+        return batches.select(F.inline(let(tokens_of_words, gather)))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that the ids stand for; null for null. Unknown ids stand for nothing."""
@@ -116,119 +90,61 @@ class Tokenizer:
         """The ids as little-endian unsigned 32-bit integers, as training loaders read them."""
         return _concatenate(token_ids, {n: n.to_bytes(4, "little") for n in self.ranks.values()})
 
-    def _merges(self) -> dict[int, int]:
-        """The rank of every two tokens that together spell a third, keyed by both their ids."""
-        ranks, base = self.ranks, self.n_ids + 1
-        return {
-            ranks[token[:cut]] * base + ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-
-
-def _merge_one_by_one(ids: Column, pair_rank: _PairRank, edge: Column) -> Column:
-    """Merge the leftmost pair of the lowest rank until none is left.
-
-    The word stands between two ``edge`` ids that merge with nothing, so every pair has neighbours.
-    A merge changes only the ranks of the two pairs beside it.
-    """
-
-    def state(tokens: Column, ranks: Column) -> Column:
-        return F.struct(tokens.alias("tokens"), ranks.alias("ranks"))
-
-    def merge_at(word: Column, token: Column, at: Column) -> Column:
-        tokens, ranks, rest = word.tokens, word.ranks, F.size(word.tokens)
-        beside = F.array(pair_rank(tokens[at - 2], token), pair_rank(token, tokens[at + 1]))
-        return state(
-            F.concat(F.slice(tokens, 1, at - 1), F.array(token), F.slice(tokens, at + 2, rest)),
-            F.concat(F.slice(ranks, 1, at - 2), beside, F.slice(ranks, at + 2, rest)),
-        )
-
-    def step(word: Column, _: Column) -> Column:
-        def merge(best: Column) -> Column:
-            place = F.array_position(word.ranks, best).cast("int")
-            merged = let(place, lambda at: merge_at(word, best, at))
-            return F.when(best == _NO_MERGE, word).otherwise(merged)
-
-        return let(F.array_min(word.ranks), merge)
-
-    def fold(tokens: Column) -> Column:
-        return F.aggregate(
-            F.array_repeat(F.lit(0), F.size(tokens) - 3),
-            state(tokens, _pair_ranks(tokens, pair_rank)),
-            step,
-            lambda word: F.slice(word.tokens, 2, F.size(word.tokens) - 2),
+    def _known_words(self, texts: DataFrame) -> pa.Table:
+        """The tokens of the vocabulary, which need no merging, and then the common words."""
+        spark, pattern = texts.sparkSession, self.pattern
+        scouted = texts.sample(min(self.scout_docs / max(texts.count(), 1), 1.0), seed=0)
+        common = (
+            scouted.mapInArrow(lambda rows: _distinct_words(rows, pattern), "word binary")
+            .where(F.length("word") <= _COMMON_WORD_BYTES)
+            .groupBy("word")
+            .count()
+            .orderBy(F.desc("count"))
+            .limit(self.common_words)
+            .repartition(spark.sparkContext.defaultParallelism)
         )
-
-    return let(F.concat(F.array(edge), ids, F.array(edge)), fold)
-
-
-def _merge_in_sweeps(ids: Column, pair_rank: _PairRank) -> Column:
-    """Merge every occurrence of the lowest-ranked pair at once, from left to right.
-
-    In a trained vocabulary a merge never makes a pair of a lower rank, so this gives the same
-    tokens, in as many steps as there are different merges. A megabyte of one letter takes a few.
-    """
-
-    def spelled(tokens: Column) -> Column:
-        inner = F.array_join(tokens.cast("array<string>"), "><")
-        return F.concat(F.lit("<"), inner, F.lit(">"))
-
-    def state(tokens: Column, done: bool) -> Column:
-        return F.struct(tokens.alias("tokens"), F.lit(done).alias("done"))
-
-    def sweep(tokens: Column, ranks: Column) -> Column:
-        best = F.array_min(ranks)
-        pair = F.slice(tokens, F.array_position(ranks, best).cast("int"), 2)
-        merged = F.replace(spelled(tokens), spelled(pair), spelled(F.array(best)))
-        swept = F.split(F.btrim(merged, F.lit("<>")), "><").cast("array<int>")
-        return F.when(best < _NO_MERGE, state(swept, False)).otherwise(state(tokens, True))
-
-    def step(word: Column, _: Column) -> Column:
-        swept = let(_pair_ranks(word.tokens, pair_rank), lambda ranks: sweep(word.tokens, ranks))
-        return F.when(word.done, word).otherwise(swept)
-
-    return let(ids, lambda first: F.aggregate(first, state(first, False), step).tokens)
-
-
-def _pair_ranks(tokens: Column, pair_rank: _PairRank) -> Column:
-    rights = F.slice(tokens, 2, F.size(tokens))
-    return F.transform(rights, lambda right, before: pair_rank(tokens[before], right))
+        spelled = F.arrow_udf(_spelled, "array<smallint>")("word")
+        tokens = with_merger(self.ranks, lambda merged: merged(F.col("bytes")))
+        encoded = common.withColumn("bytes", spelled).select("word", tokens.alias("tokens"))
+        vocabulary = pa.table([list(self.ranks), [[n] for n in self.ranks.values()]], schema=_KNOWN)
+        return pa.concat_tables([vocabulary, encoded.toArrow().cast(_KNOWN)]).combine_chunks()
 
 
 def _concatenate(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
     """Join the binary piece of each id. Spark's strings carry any bytes through unchanged."""
     listed = [base64.b64encode(pieces.get(n, b"")).decode() for n in range(max(pieces) + 1)]
-    table = _literal(listed, "array<binary>").cast("array<string>")
+    table = large_literal(listed, "array<binary>").cast("array<string>")
     parts = F.transform(token_ids, lambda token: F.get(table, token))
     return F.array_join(parts, "").cast("binary")
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant. It reaches the JVM as one string, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and each text as indexes into them."""
+    split = regex.compile(pattern).findall
+    per_text = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
+    words = pa.concat_arrays(per_text).dictionary_encode()
+    bounds = arrays.bounds_of([len(text) for text in per_text]).astype(np.int32)
+    return words.dictionary, pa.ListArray.from_arrays(bounds, words.indices)
 
 
-def _sharded_map(entries: Mapping, hashed: Callable, key_type: str) -> tuple[Column, int]:
-    """A literal map as an array of small maps, and their number: Spark searches maps linearly."""
-    count = len(entries) // 2 | 1
-    shards = [{} for _ in range(count)]
-    for key, value in entries.items():
-        shards[hashed(key) % count][key] = value
-    return _literal(shards, "array<map<string,int>>").cast(f"array<map<{key_type},int>>"), count
+def _spelled(words: pa.Array) -> pa.Array:
+    data, bounds = arrays.flat_bytes(words)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), data.astype(np.int16))
 
 
 def _distinct_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    """One row per batch of texts: its distinct words, and each text as indexes into them."""
-    split = regex.compile(pattern).findall
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
-        per_text = [pa.array(split(text.as_py()), pa.binary()) for text in batch["text"]]
-        words = pa.concat_arrays(per_text).dictionary_encode()
-        bounds = arrays.bounds_of([len(text) for text in per_text]).astype(np.int32)
-        indexes = pa.ListArray.from_arrays(bounds, words.indices)
+        yield pa.record_batch({"word": _split(batch["text"], pattern)[0]})
+
+
+def _as_words(
+    batches: Iterable[pa.RecordBatch], pattern: str, known: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """One row per batch of texts: its distinct words, with tokens where known, and its texts."""
+    for batch in arrays.small_batches(batches, _BATCH_BYTES):
+        distinct, indexes = _split(batch["text"], pattern)
+        tokens = known["tokens"].chunk(0).take(pc.index_in(distinct, known["word"]))
+        words = pa.StructArray.from_arrays([_spelled(distinct), tokens], ["bytes", "tokens"])
         docs = pa.StructArray.from_arrays([batch["doc_id"], indexes], ["doc_id", "words"])
-        columns = {"words": words.dictionary, "docs": docs}
-        yield pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in columns.items()}
-        )
+        columns = [pa.ListArray.from_arrays([0, len(items)], items) for items in (words, docs)]
+        yield pa.record_batch(columns, names=["words", "docs"])

@@ -9,6 +9,7 @@ from doorstep.operators.lookup import measure_stored
 from doorstep.scratch import new_folder
 from doorstep.session import configured
 
+_SPLIT_BYTES = 32 << 20
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,15 +25,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer files than there are cores; others stay as they lie."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < 2 * len(rows.inputFiles()) < cores else rows
+    """Deal out a small table that lies in too few files to use the cores; others stay put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_lumpy = size < cores * _SPLIT_BYTES and 0 < 2 * len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_lumpy else rows
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; lambdas would compute it at every mention."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def attach(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+from dataclasses import replace
 
 import pytest
 import tiktoken
@@ -30,11 +31,11 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_again(spark, tokenizer, libr
     rng = random.Random(1)
     alphabet = "ab E'sé中文ж🙂́\n\r\t 1٣.!\0\x1c\x85\xa0 　﻿"
     texts = [None, "", " ", "It's  we'll\n\n  x ", "<|endoftext|>", prose(rng, 30_000)]
-    texts += ["a" * 20_001, " " * 3000, "ab" * 700, "=" * 513, "=" * 512, "漢字" * 400]
+    texts += ["a" * 300_001, " " * 3000, "ab" * 700, "=" * 513, "=" * 512, "漢字" * 400]
     texts += [prose(rng, 150).replace(" ", "") for _ in range(5)]
     texts += ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(300)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
-    encoded = tokenizer.encode(documents(spark, rows))
+    encoded = replace(tokenizer, common_words=500).encode(documents(spark, rows))
     found = encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids"))).collect()
     assert len(found) == len(rows)
     for doc_id, ids, decoded in found:
