@@ -55,6 +55,20 @@ class _Pairs(NamedTuple):
         return per_pair[self.which]
 
 
+class _Step(NamedTuple):
+    """What is exchanged while the pairs are sorted.
+
+    ``tally`` gives the number that a block sends along with each distinct pair. ``answer`` gets a
+    bucket's number, the place of every received pair among its sorted distinct pairs, and the
+    tallies. ``absorb`` turns a block and the answers to its pairs into rows of ``schema``.
+    """
+
+    tally: Callable[[dict, _Pairs], np.ndarray]
+    answer: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+    absorb: Callable[[dict, _Pairs, np.ndarray], pa.Table]
+    schema: str
+
+
 def prefix_lengths(width: int) -> list[int]:
     """The lengths at which suffixes are ranked; each is at most twice the one before."""
     lengths = [width]
@@ -66,7 +80,7 @@ def prefix_lengths(width: int) -> list[int]:
 def later_occurrences(regions: DataFrame, width: int, work: Workspace) -> DataFrame:
     """Byte ranges covered by ``width``-byte windows that a smaller ``doc_id`` also holds.
 
-    ``regions`` is a stored table as from ``shared_regions``. The ranges have ``doc_id``,
+    ``regions`` comes from ``shared_regions`` and is released here. The ranges have ``doc_id``,
     ``text_hash``, ``start`` and an exclusive ``stop``, and may overlap.
     """
     n_positions = regions.agg(F.sum(F.octet_length("content"))).first()[0] or 0
@@ -79,36 +93,22 @@ def later_occurrences(regions: DataFrame, width: int, work: Workspace) -> DataFr
         .groupBy("block")
         .applyInArrow(lambda rows: _first_ranks(rows, lengths[0]), _BLOCK_SCHEMA)
     )
+    work.release(regions)
+    reranking = _Step(_occurrences, _new_ranks, _rerank, _BLOCK_SCHEMA)
     for offset in offsets:
-        earlier = blocks
-        blocks = work.store(
-            _sort_pairs(earlier, offset, n_blocks, _occurrences, _new_ranks, _rerank, _BLOCK_SCHEMA)
-        )
-        work.release(earlier)
+        blocks = _sort_pairs(blocks, offset, n_blocks, reranking, work)
         if blocks.select("block").isEmpty():
             break
-    spans = work.store(
-        _sort_pairs(blocks, last_offset, n_blocks, _first_docs, _seen_before, _spans, _SPAN_SCHEMA)
-    )
-    work.release(blocks)
+    deciding = _Step(_first_docs, _seen_before, _spans, _SPAN_SCHEMA)
+    spans = _sort_pairs(blocks, last_offset, n_blocks, deciding, work)
     return spans.withColumn("stop", F.col("stop") + (width - 1))
 
 
 def _sort_pairs(
-    blocks: DataFrame,
-    offset: int,
-    n_buckets: int,
-    tally: Callable[[dict, _Pairs], np.ndarray],
-    answer: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
-    absorb: Callable[[dict, _Pairs, np.ndarray], pa.Table],
-    schema: str,
+    blocks: DataFrame, offset: int, n_buckets: int, step: _Step, work: Workspace
 ) -> DataFrame:
-    """One step: sort the rank pairs of all blocks and let each block act on the outcome.
-
-    ``tally`` gives the number that a block sends along with each distinct pair. ``answer`` gets a
-    bucket's number, the place of every received pair among its sorted distinct pairs, and the
-    tallies. ``absorb`` turns a block and the answers to its pairs into rows of ``schema``.
-    """
+    """Sort the rank pairs of all blocks, and store in their place what they make of the outcome."""
+    tally, answer, absorb, schema = step
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.one_by_one(batches):
@@ -140,8 +140,11 @@ def _sort_pairs(
         return absorb(block, _pairs(block, offset, n_buckets), answers)
 
     requests = blocks.mapInArrow(send, _REQUEST_SCHEMA)
-    replies = requests.groupBy("bucket").applyInArrow(sort, _REPLY_SCHEMA)
-    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(receive, schema)
+    replies = work.store(requests.groupBy("bucket").applyInArrow(sort, _REPLY_SCHEMA))
+    answered = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+    outcome = work.store(answered.applyInArrow(receive, schema))
+    work.release(blocks, replies)
+    return outcome
 
 
 def _dense_ranks(values: np.ndarray) -> np.ndarray:

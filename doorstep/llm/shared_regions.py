@@ -4,7 +4,7 @@ Most text is unique, and sorting its suffixes would be wasted. Every window is g
 smallest hash among its shorter substrings (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal
 windows have equal anchors, so a window whose anchor occurs in no other document cannot repeat.
 The test only ever errs towards keeping a window. Neighbouring windows mostly share their anchor,
-so about one entry is shuffled for every quarter window of text.
+so about one entry is shuffled for every sixth of a window of text.
 """
 
 import math
@@ -48,7 +48,7 @@ _RANGE_SCHEMA = "doc_id long, start int, stop int, affinity long"
 
 
 def shared_regions(texts: DataFrame, width: int, n_bytes: int, work: Workspace) -> DataFrame:
-    """Regions that hold every ``width``-byte window that occurs in two documents.
+    """Stored regions that hold every ``width``-byte window that occurs in two documents.
 
     ``texts`` has ``doc_id`` and ``text`` and about ``n_bytes`` in all. A region has ``doc_id``,
     ``text_hash``, its ``start`` and its ``content`` of bounded length. Regions that repeat each
@@ -88,16 +88,18 @@ def shared_regions(texts: DataFrame, width: int, n_bytes: int, work: Workspace)
         F.col("text").cast("binary"),
         lambda data: F.transform("ranges", lambda found: region(data, found)),
     )
-    return (
+    regions = work.store(
         attach(texts, ranges, ["doc_id"], "inner")
         .select("doc_id", F.xxhash64("text").alias("text_hash"), cut_out.alias("regions"))
         .select("doc_id", "text_hash", F.inline_outer("regions"))
     )
+    work.release(ranges)
+    return regions
 
 
 def _gram_bytes(width: int) -> int:
     """Shorter substrings give fewer anchors, and longer ones fewer matches by chance."""
-    return max(width * 9 // 16, 1)
+    return max(width * 2 // 3, 1)
 
 
 def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:

@@ -46,14 +46,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     copies = work.store(_later_copies(digests))
     originals = attach(hashed, copies.select(identity), identity, "left_anti").drop("text_hash")
     n_bytes = digests.agg(F.sum("stop")).first()[0] or 0
-    regions = work.store(shared_regions(originals, min_bytes, n_bytes, work))
+    regions = shared_regions(originals, min_bytes, n_bytes, work)
     ranges = work.store(
         later_occurrences(regions, min_bytes, work)
         .unionByName(copies)
         .groupBy(identity)
         .agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("ranges"))
     )
-    work.release(digests, copies, regions)
+    work.release(digests, copies)
     return (
         attach(hashed, ranges, identity)
         .select("doc_id", F.col("text").cast("binary"), "ranges")
