@@ -98,6 +98,16 @@ def test_quality_with_odd_rows(spark):
     assert null == empty and kept > 0.5 > spoiled
 
 
+def test_pooling_tells_a_stutter_from_the_same_words_in_turn(spark):
+    texts = [
+        "one two three four " * 9, "".join(f"{w} " * 9 for w in ("one", "two", "three", "four"))
+    ]
+    vectors = RandomIndexing().fit(documents(spark, list(enumerate(texts))))
+    in_turn, stutter = vectors.pool(pa.array(texts)).reshape(2, 4, -1)
+    assert np.allclose(in_turn[:3], stutter[:3])
+    assert stutter[3].sum() > in_turn[3].sum() == 0
+
+
 def test_a_mention_of_a_group_is_not_toxic(spark):
     # Made-up sentences, in which one group happens to be named only beside an insult.
     rng = random.Random(2)

@@ -62,6 +62,13 @@ def test_groups_chains_and_odd_rows(spark, block_docs):
     assert joined(spark, rows, block_docs=block_docs) == brute_force(rows)
 
 
+def test_a_third_of_copies_with_nothing_broadcast(spark, as_if_huge):
+    rng = random.Random(4)
+    copied = prose(rng, 150)
+    rows = [(n, [prose(rng, 30), copied, edited(rng, copied, 2)][n % 3]) for n in range(150)]
+    assert joined(spark, rows) == brute_force(rows)
+
+
 def test_an_empty_table_and_an_id_with_two_texts(spark):
     assert joined(spark, []) == []
     assert joined(

@@ -52,6 +52,13 @@ def test_two_letters_repeat_by_chance(spark, width):
     assert cut(spark, rows, width) == brute_force(rows, width)
 
 
+def test_a_third_of_copies_with_nothing_broadcast(spark, as_if_huge):
+    rng = random.Random(3)
+    copied = prose(rng, 50)
+    rows = [(n, copied if n % 3 == 1 else f"{prose(rng, 9)} {copied[n:]}") for n in range(300)]
+    assert cut(spark, rows, 50) == brute_force(rows, 50)
+
+
 def test_unique_texts_and_empty_tables(spark):
     rng = random.Random(2)
     rows = [(n, prose(rng, 40)) for n in range(5)]

@@ -41,7 +41,7 @@ def archive(spark, tmp_path_factory):
     return folder
 
 
-def test_every_payload_comes_back(spark, archive):
+def test_every_payload_comes_back(spark, archive, at_any_size):
     records = warc.read_records(warc.read_index(spark, str(archive)), str(archive))
     found = warc.resolve_revisits(records, "payload").collect()
     assert Counter((row.page_id, bytes(row.payload)) for row in found) == Counter(
