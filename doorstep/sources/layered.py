@@ -78,11 +78,12 @@ class LayeredTable:
         changed = [path for folder in updates for _, path in self._parts(folder, partitions)]
         if not changed:
             return stored
-        newer = only(self._load(changed))
+        written = self._load(changed)
+        newer = only(written)
         unchanged = stored.join(newer, list(self.keys), "left_anti")
         if len(updates) > 1:
             layer = F.regexp_extract("_metadata.file_path", rf".*/{_LAYER}-(\d+)/", 1).cast("long")
-            numbered = only(self._load(changed).withColumn("_layer", layer))
+            numbered = only(written.withColumn("_layer", layer))
             newer = first_per_group(numbered, self.keys, [F.desc("_layer")]).drop("_layer")
         return newer.unionByName(unchanged)
 

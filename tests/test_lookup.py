@@ -50,3 +50,13 @@ def test_a_failure_among_parallel_steps_is_raised(spark):
     assert in_parallel(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_nested_columns_count_towards_a_tables_size(spark):
+    short, long = (
+        measure(
+            spark.sql(f"SELECT array_repeat(struct(1 AS n, binary('four') AS b), {n}) AS items")
+        )
+        for n in (1, 1001)
+    )
+    assert long.figures.n_bytes - short.figures.n_bytes == 1000 * (8 + 8 + 8 + 4)
