@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 
 from doorstep.operators.lookup import measure
 from doorstep.operators.top import first_per_group
+from doorstep.session import configured
 from doorstep.sources import files
 from doorstep.sources.tables import empty_table
 
 _LAYER, _SNAPSHOT, _PART = "layer", "snapshot", "part"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# A small update can still touch many partitions, and one task would open their files in turn.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 @dataclass(frozen=True)
@@ -152,7 +155,9 @@ class LayeredTable:
             parted = rows.withColumn(_PART, F.col(self.partition)).hint("rebalance", _PART)
             writer = parted.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
         # Whatever lies in the folder was left by an attempt that stopped before its commit.
-        writer.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(kind, version))
+        writer = writer.mode("overwrite").option(_MARK_SUCCESS, True)
+        with configured(rows.sparkSession, _SMALL_TASKS if self.partition else {}):
+            writer.parquet(self._folder(kind, version))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if folders:
