@@ -1,9 +1,10 @@
 """Byte-level byte-pair encoding, with the merges as Spark higher-order functions.
 
 Texts are split into words, Spark folds the ranked merges over the bytes of the distinct words, and
-every text gathers the tokens of its own. The common words are merged once for the corpus and handed
-to all tasks as a table of bounded size. Any other word is merged once in each batch of texts that
-holds it. So no text and no running word is ever shuffled, and frequent words cannot skew anything.
+every text gathers the tokens of its own. The common words are merged once for the corpus, into a
+table of bounded size in the shared folder. Any other word is merged once in each batch of texts
+that holds it. So no text and no running word is ever shuffled, and frequent words cannot skew
+anything.
 """
 
 import base64
@@ -14,12 +15,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import arrays
-from doorstep.llm.frames import let, spread, text_or_empty
+from doorstep.llm.frames import Workspace, let, spread, text_or_empty
 from doorstep.llm.merges import MAX_IDS, large_literal, with_merger
 
 # How byte-level vocabularies split a text: contractions, letters, digits, symbols, white space.
@@ -27,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BATCH_BYTES = 4 << 20
 _COMMON_WORD_BYTES = 32
+_COMMON_WORD_FILES = 16
 _KNOWN = pa.schema({"word": pa.binary(), "tokens": pa.list_(pa.int32())})
 _BATCH_SCHEMA = (
     "words array<struct<bytes:array<smallint>,tokens:array<int>>>,"
@@ -44,7 +48,7 @@ class Tokenizer:
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
-    common_words: int = 1_000_000
+    common_words: int = 300_000
     scout_docs: int = 30_000
 
     def __post_init__(self):
@@ -66,8 +70,11 @@ class Tokenizer:
         rows and null ids are kept, other columns are ignored, and an empty table gives no rows.
         """
         texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-        pattern, known = self.pattern, self._known_words(texts)
-        batches = texts.mapInArrow(lambda rows: _as_words(rows, pattern, known), _BATCH_SCHEMA)
+        pattern, common = self.pattern, self._store_common_words(texts)
+        vocabulary = pa.table([list(self.ranks), [[n] for n in self.ranks.values()]], schema=_KNOWN)
+        batches = texts.mapInArrow(
+            lambda rows: _as_words(rows, pattern, _known_words(vocabulary, common)), _BATCH_SCHEMA
+        )
         tokens_of_words = with_merger(
             self.ranks,
             lambda merged: F.transform("words", lambda w: F.coalesce(w.tokens, merged(w.bytes))),
@@ -90,8 +97,8 @@ class Tokenizer:
         """The ids as little-endian unsigned 32-bit integers, as training loaders read them."""
         return _concatenate(token_ids, {n: n.to_bytes(4, "little") for n in self.ranks.values()})
 
-    def _known_words(self, texts: DataFrame) -> pa.Table:
-        """The tokens of the vocabulary, which need no merging, and then the common words."""
+    def _store_common_words(self, texts: DataFrame) -> str:
+        """Merge the words that most batches hold, and return the URI of their table."""
         spark, pattern = texts.sparkSession, self.pattern
         scouted = texts.sample(min(self.scout_docs / max(texts.count(), 1), 1.0), seed=0)
         common = (
@@ -101,19 +108,19 @@ class Tokenizer:
             .count()
             .orderBy(F.desc("count"))
             .limit(self.common_words)
-            .repartition(spark.sparkContext.defaultParallelism)
+            .repartition(min(spark.sparkContext.defaultParallelism, _COMMON_WORD_FILES))
         )
         spelled = F.arrow_udf(_spelled, "array<smallint>")("word")
         tokens = with_merger(self.ranks, lambda merged: merged(F.col("bytes")))
         encoded = common.withColumn("bytes", spelled).select("word", tokens.alias("tokens"))
-        vocabulary = pa.table([list(self.ranks), [[n] for n in self.ranks.values()]], schema=_KNOWN)
-        return pa.concat_tables([vocabulary, encoded.toArrow().cast(_KNOWN)]).combine_chunks()
+        work = Workspace(spark, "words")
+        return work.uri(work.store(encoded))
 
 
 def _concatenate(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
     """Join the binary piece of each id. Spark's strings carry any bytes through unchanged."""
-    listed = [base64.b64encode(pieces.get(n, b"")).decode() for n in range(max(pieces) + 1)]
-    table = large_literal(listed, "array<binary>").cast("array<string>")
+    listed = pa.array([pieces.get(n, b"") for n in range(max(pieces) + 1)])
+    table = large_literal(listed.view(pa.string()))
     parts = F.transform(token_ids, lambda token: F.get(table, token))
     return F.array_join(parts, "").cast("binary")
 
@@ -137,14 +144,26 @@ def _distinct_words(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator
         yield pa.record_batch({"word": _split(batch["text"], pattern)[0]})
 
 
+def _known_words(vocabulary: pa.Table, common_uri: str) -> pa.Table:
+    """The vocabulary's own tokens, which stand for themselves, and then the common words."""
+    system, folder = FileSystem.from_uri(common_uri)
+    common = pq.read_table(folder, filesystem=system, use_threads=False)
+    return pa.concat_tables([vocabulary, common.cast(_KNOWN)])
+
+
 def _as_words(
     batches: Iterable[pa.RecordBatch], pattern: str, known: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """One row per batch of texts: its distinct words, with tokens where known, and its texts."""
+    known_tokens = known["tokens"].combine_chunks()
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         distinct, indexes = _split(batch["text"], pattern)
-        tokens = known["tokens"].chunk(0).take(pc.index_in(distinct, known["word"]))
-        words = pa.StructArray.from_arrays([_spelled(distinct), tokens], ["bytes", "tokens"])
+        tokens = known_tokens.take(pc.index_in(distinct, known["word"]))
+        to_merge = _spelled(pc.if_else(tokens.is_null(), distinct, b""))
+        words = pa.StructArray.from_arrays([to_merge, tokens], ["bytes", "tokens"])
         docs = pa.StructArray.from_arrays([batch["doc_id"], indexes], ["doc_id", "words"])
         columns = [pa.ListArray.from_arrays([0, len(items)], items) for items in (words, docs)]
         yield pa.record_batch(columns, names=["words", "docs"])
+        # The worker now mostly waits for the JVM, which needs the memory that allocators hold back.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from doorstep.operators.lookup import measure_stored
 from doorstep.scratch import new_folder
 from doorstep.session import configured
+from doorstep.sources import files
 
 _SPLIT_BYTES = 32 << 20
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -63,6 +65,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     )
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A Spark path as the URI by which Arrow opens it inside a task."""
+    return re.sub(r"^s3[an]:", "s3:", files.qualified(spark, path))
+
+
 class Workspace:
     """The intermediate tables of one operator run, in the cluster's shared folder.
 
@@ -87,6 +94,10 @@ class Workspace:
         self._made.append((stored, path))
         return stored
 
+    def uri(self, table: DataFrame) -> str:
+        """Where tasks find a table that ``store`` returned."""
+        return next(arrow_uri(self._spark, path) for stored, path in self._made if stored is table)
+
     def release(self, *tables: DataFrame) -> None:
         """Free the storage of tables that ``store`` returned and that nothing will read again."""
         hadoop = self._spark._jsc.hadoopConfiguration()

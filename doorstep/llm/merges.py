@@ -1,9 +1,9 @@
 """Byte-pair merges as a fold over a word's bytes, in Spark's higher-order functions."""
 
-import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm.frames import let
@@ -23,9 +23,19 @@ _SHARD_STRIDE = 251
 _PairRank = Callable[[Column, Column], Column]
 
 
-def large_literal(value: list, kind: str) -> Column:
-    """A large constant. It reaches the JVM as one string, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def large_literal(items: pa.Array) -> Column:
+    """An array literal in Spark's binary layout.
+
+    Made with ``lit``, it would be one object per element, spelled out in every description of the
+    plan and deserialised by every task. This way it is a single block of bytes.
+    """
+    one_row = pa.table({"items": pa.ListArray.from_arrays([0, len(items)], items)})
+    spark = SparkSession.active()
+    local = spark.createDataFrame(one_row)._jdf
+    value = local.queryExecution().executedPlan().executeCollect()[0].getArray(0)
+    sql = spark._jvm.org.apache.spark.sql
+    literal = sql.catalyst.expressions.Literal(value, local.schema().head().dataType())
+    return Column(sql.classic.ExpressionUtils.column(literal))
 
 
 def with_merger(
@@ -44,8 +54,8 @@ def with_merger(
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
                 shards[(left * _SHARD_STRIDE ^ right) & last_shard][left] = rank
-    rank_map = large_literal(shards, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
-    byte_ids = large_literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+    rank_map = large_literal(pa.array(shards, pa.map_(pa.int64(), pa.int64())))
+    byte_ids = large_literal(pa.array([ranks[bytes([byte])] for byte in range(256)]))
 
     def merged(word: Column, bound_map: Column) -> Column:
         def pair_rank(left: Column, right: Column) -> Column:

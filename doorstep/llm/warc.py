@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorstep.llm import arrays
 from doorstep.llm.bundles import BundleReader, BundleWriter, Place
-from doorstep.llm.frames import spread, text_or_empty
+from doorstep.llm.frames import arrow_uri, spread, text_or_empty
 from doorstep.operators.lookup import lookup
 from doorstep.sources import files
 
@@ -81,7 +81,7 @@ def write_archive(
         .drop("last_id")
     )
     date = f"{(captured or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    uri = _arrow_uri(spark, folder)
+    uri = arrow_uri(spark, folder)
     index = lookup(rows, repeated, ["digest"]).mapInArrow(
         lambda batches: _write_bundles(batches, uri, date, layout), from_arrow_schema(_INDEX)
     )
@@ -100,7 +100,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     either a response's ``payload`` or the identifier that a revisit ``refers_to``.
     """
     spark = index.sparkSession
-    uri = _arrow_uri(spark, folder)
+    uri = arrow_uri(spark, folder)
     # Index rows are tiny beside their records, so the partitions must not be coalesced.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -174,10 +174,6 @@ def _format_record(page: dict, record_id: str, date: str) -> bytes:
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", files.qualified(spark, folder))
-
-
 def _write_bundles(
     batches: Iterable[pa.RecordBatch], uri: str, date: str, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
