@@ -6,12 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm import arrays
 from doorstep.llm.gru import PAD, ByteLabeller
 from doorstep.llm.learning import Adam
+from doorstep.operators.lookup import lookup
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -25,9 +26,10 @@ _PORTION_BYTES = 4 << 20
 class Training:
     """How the network is fitted.
 
-    It learns from one excerpt of ``excerpt_chars`` from each of at most ``rows_per_language``
-    documents per language, and ``max_rows`` in all. Each of the ``steps`` draws ``batch`` stretches
-    of ``span`` bytes, evenly from the languages. More languages need more ``hidden`` units.
+    It learns from one excerpt of ``excerpt_chars`` from each of about ``rows_per_language``
+    documents per language, and at most ``max_rows`` in all. Each of the ``steps`` draws ``batch``
+    stretches of ``span`` bytes, evenly from the languages. More languages need more ``hidden``
+    units.
     """
 
     rows_per_language: int = 1000
@@ -112,17 +114,23 @@ class LanguageModel:
 
 
 def _excerpts(docs: DataFrame, how: Training) -> DataFrame:
-    """The bounded training sample. Every task keeps only its own first draws before the shuffle."""
+    """The bounded training sample.
+
+    Languages are counted first, so a row can tell by itself whether it is drawn, and a dominant
+    language is never gathered in one task.
+    """
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    # A row's place among those of its language, as far as a uniform draw lets one expect it.
+    turn = F.col("count") * (F.col("draw") / 2.0**64 + 0.5)
     room = F.greatest(F.length("text") - how.excerpt_chars + 1, F.lit(1))
     start = F.pmod(F.col("draw"), room).cast("int") + 1
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return (
-        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select("lang", "text", F.xxhash64("text", F.lit(how.seed)).alias("draw"))
+        lookup(labelled, labelled.groupBy("lang").count(), ["lang"], "inner")
+        .withColumn("draw", F.xxhash64("text", F.lit(how.seed)))
+        .where((turn <= how.rows_per_language) & F.col("text").rlike(_LETTER))
         .withColumn("text", F.substring("text", start, how.excerpt_chars))
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= how.rows_per_language)
-        .orderBy("turn", "lang")
+        .distinct()
+        .orderBy(turn, "lang")
         .limit(how.max_rows)
     )
 
