@@ -48,7 +48,7 @@ class Tokenizer:
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
-    common_words: int = 300_000
+    common_words: int = 600_000
     scout_docs: int = 30_000
 
     def __post_init__(self):
