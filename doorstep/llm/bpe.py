@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import regex
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,7 @@ from pyspark.sql import functions as F
 from doorstep.llm import arrays
 from doorstep.llm.frames import Workspace, let, spread, text_or_empty
 from doorstep.llm.merges import MAX_IDS, large_literal, with_merger
-
-# How byte-level vocabularies split a text: contractions, letters, digits, symbols, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from doorstep.llm.splitting import SPLIT_PATTERN, split_words
 
 _BATCH_BYTES = 4 << 20
 _COMMON_WORD_BYTES = 32
@@ -127,11 +124,9 @@ def _concatenate(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
 
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as indexes into them."""
-    split = regex.compile(pattern).findall
-    per_text = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
-    words = pa.concat_arrays(per_text).dictionary_encode()
-    bounds = arrays.bounds_of([len(text) for text in per_text]).astype(np.int32)
-    return words.dictionary, pa.ListArray.from_arrays(bounds, words.indices)
+    per_text = split_words(texts, pattern)
+    words = per_text.values.dictionary_encode()
+    return words.dictionary, pa.ListArray.from_arrays(per_text.offsets, words.indices)
 
 
 def _spelled(words: pa.Array) -> pa.Array:
@@ -151,14 +146,19 @@ def _known_words(vocabulary: pa.Table, common_uri: str) -> pa.Table:
     return pa.concat_tables([vocabulary, common.cast(_KNOWN)])
 
 
+def _tokens_if_known(words: pa.Array, known: pa.Table) -> pa.Array:
+    """The tokens of each word, or null. Narrowing ``known`` first keeps the hash tables small."""
+    present = known.filter(pc.is_in(known["word"], words))
+    return present["tokens"].take(pc.index_in(words, present["word"])).combine_chunks()
+
+
 def _as_words(
     batches: Iterable[pa.RecordBatch], pattern: str, known: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     """One row per batch of texts: its distinct words, with tokens where known, and its texts."""
-    known_tokens = known["tokens"].combine_chunks()
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         distinct, indexes = _split(batch["text"], pattern)
-        tokens = known_tokens.take(pc.index_in(distinct, known["word"]))
+        tokens = _tokens_if_known(distinct, known)
         to_merge = _spelled(pc.if_else(tokens.is_null(), distinct, b""))
         words = pa.StructArray.from_arrays([to_merge, tokens], ["bytes", "tokens"])
         docs = pa.StructArray.from_arrays([batch["doc_id"], indexes], ["doc_id", "words"])
