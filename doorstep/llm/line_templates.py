@@ -1,11 +1,13 @@
 """Dropping boilerplate lines by their template, in DataFrame functions only.
 
 Lines are parsed as log messages are, by a tree of fixed depth (He and others, 2017): first by their
-number of tokens, then by their leading tokens. Within a leaf, a token is constant if enough
-documents have it in that place, and any other is a variable field. Deciding by these counts, not by
+number of tokens, then by their leading tokens. Within a leaf, the lines that share a telling token
+vote on every place: a token that most of them have there is constant, and a place without such a
+token is a variable field, however often each of its values occurs. Deciding by these counts, not by
 the order of arrival, gives the same templates however the corpus is partitioned.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ WILDCARD = "<*>"
 VARIABLE_TOKEN = r"[0-9@]|://"
 
 _LINE = ["doc_id", "text_hash", "line_no"]
+_VARIANT = ["leaf", "variant"]
+# In how many places a line must agree with a template, and in how many documents that must recur.
+_BARS = ["quorum", "needed"]
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,7 @@ class TemplateTree:
                 F.count_distinct("doc_id").alias("n_docs")
             )
         )
-        templates = work.store(self._generalised(variants))
+        templates = self._generalised(variants, work)
         uses = work.store(
             lookup(
                 candidates, measure_stored(templates.drop("template")), ["leaf", "variant"], "inner"
@@ -124,28 +129,132 @@ class TemplateTree:
             .withColumn("leaf", let(_tokens(F.col("line")), leaf))
         )
 
-    def _generalised(self, variants: DataFrame) -> DataFrame:
-        """The template of each distinct line that is constant enough."""
-        tokens = F.posexplode(F.split("masked", " ")).alias("place", "token")
-        fields = variants.select("leaf", "variant", "n_docs", tokens)
-        fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
-        constants = (
-            fields.groupBy("field")
-            .agg((F.sum("n_docs") >= self.min_docs).alias("constant"))
-            .where("constant")
-        )
-        token = F.when(F.col("constant"), F.col("token")).otherwise(WILDCARD).alias("token")
-        in_order = F.sort_array(F.collect_list(F.struct("place", token)))
-        return (
-            lookup(fields, constants, ["field"])
-            .groupBy("leaf", "variant")
-            .agg(
-                F.array_join(in_order.token, " ").alias("template"),
-                (F.count("constant") / F.count("*")).alias("share"),
-            )
-            .where(F.col("share") >= self.min_constant)
-            .select("leaf", "variant", "template", F.unhex(F.md5("template")).alias("template_id"))
+    def _generalised(self, variants: DataFrame, work: Workspace) -> DataFrame:
+        """Each distinct line with every template that it fits."""
+
+        def field(token: Column, place: Column) -> Column:
+            name = F.xxhash64("leaf", place, token)
+            return F.struct(place.alias("place"), token.alias("token"), name.alias("field"))
+
+        tokens = F.split("masked", " ")
+        parsed = variants.select(
+            *_VARIANT,
+            "n_docs",
+            F.greatest(F.ceil(F.size(tokens) * self.min_constant - 1e-9), F.lit(1)).alias("quorum"),
+            F.lit(self.min_docs).alias("needed"),
+            F.transform(tokens, field).alias("fields"),
         )
+        ranked = voters = work.store(_ranked(parsed))
+        found = _fitting(ranked, _voted(voters), work)
+        # A large template outvotes the small ones of its leaf, so the other lines vote again.
+        while not (outvoted := work.store(_outvoted(voters, found))).isEmpty():
+            voters = work.store(_ranked(outvoted))
+            found = found.unionByName(_fitting(ranked, _voted(voters), work))
+        rest = ranked.join(found, _VARIANT, "left_anti")
+        found = found.unionByName(_own_templates(rest).select(*found.columns))
+        templates = work.store(found.withColumn("template_id", F.unhex(F.md5("template"))))
+        work.release(ranked)
+        return templates
+
+
+def _ranked(variants: DataFrame) -> DataFrame:
+    """Give each field its ``support`` among these lines, and put the rarest first.
+
+    A line's ``anchor`` is the rarest of its ``quorum`` commonest fields. If no other line has that
+    one, the line agrees with none in enough places, and is left out.
+    """
+    carried = [*_VARIANT, "n_docs", *_BARS]
+    fields = variants.select(*carried, F.inline("fields")).drop("support")
+    shared = fields.groupBy("field").agg(F.sum("n_docs").alias("support")).where("support > 1")
+    entry = F.struct(F.coalesce("support", F.lit(1)).alias("support"), "place", "token", "field")
+    anchor = F.element_at("fields", -F.col("quorum").cast("int"))
+    return (
+        lookup(fields, shared, ["field"])
+        .groupBy(*carried)
+        .agg(F.sort_array(F.collect_list(entry)).alias("fields"))
+        .where(anchor.support >= F.least("needed", F.lit(2)))
+        .withColumn("anchor", anchor.field)
+    )
+
+
+def _voted(ranked: DataFrame) -> DataFrame:
+    """For each anchor, the template of the tokens that most of the lines with that field have."""
+    anchors = ranked.select(F.col("anchor").alias("field")).distinct()
+    held = lookup(_field_names(ranked), anchors, ["field"], "left_semi")
+    votes = (
+        ranked.join(held, _VARIANT)
+        .select(F.col("field").alias("anchor"), *_BARS, "n_docs", F.inline("fields"))
+        .groupBy("anchor", *_BARS, "support", "place", "token", "field")
+        .agg(F.sum("n_docs").alias("votes"))
+    )
+    winner = F.max(F.struct("votes", "support", "token", "field")).alias("winner")
+    has_majority = (2 * F.col("winner.votes") > F.col("voters")).alias("has_majority")
+    entry = F.struct("winner.support", "place", "winner.token", "winner.field", has_majority)
+    return (
+        votes.groupBy("anchor", *_BARS, "place")
+        .agg(winner, F.sum("votes").alias("voters"))
+        .where(F.col("voters") >= F.col("needed"))
+        .groupBy("anchor", *_BARS)
+        .agg(F.sort_array(F.collect_list(entry)).alias("fields"))
+        .transform(_with_template, lambda field: field.has_majority)
+        .select(*_BARS, "template", "constants")
+        .distinct()
+    )
+
+
+def _outvoted(voters: DataFrame, found: DataFrame) -> DataFrame:
+    """The lines without a template, of the leaves that gained one and have enough for another."""
+    settled = found.select(*_VARIANT, F.lit(True).alias("settled")).distinct()
+    marked = voters.join(settled, _VARIANT, "left")
+    n_left = F.sum(F.when(F.isnull("settled"), F.col("n_docs")))
+    again = (F.bool_or("settled") & (n_left >= F.min("needed"))).alias("again")
+    leaves = marked.groupBy("leaf").agg(again).where("again").select("leaf")
+    return lookup(marked.where(F.isnull("settled")), leaves, ["leaf"], "left_semi")
+
+
+def _own_templates(ranked: DataFrame) -> DataFrame:
+    """Each line with just its rare tokens as variables: a line can recur and yet win no vote."""
+    return _with_template(ranked, lambda field: field.support >= F.col("needed"))
+
+
+def _with_template(rows: DataFrame, is_constant: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``template`` of ``fields`` and its ``constants``, where these are enough."""
+
+    def placed(field: Column) -> Column:
+        token = F.when(is_constant(field), field.token).otherwise(WILDCARD)
+        return F.struct(field.place.alias("place"), token.alias("token"))
+
+    template = F.array_join(F.sort_array(F.transform("fields", placed)).token, " ")
+    return rows.withColumns(
+        {"template": template, "constants": F.filter("fields", is_constant).field}
+    ).where(F.size("constants") >= F.col("quorum"))
+
+
+def _fitting(ranked: DataFrame, templates: DataFrame, work: Workspace) -> DataFrame:
+    """Pair lines with the templates of which they have a quorum of constants, if enough lines do.
+
+    A line that may lack ``k`` constants has one of the ``k + 1`` rarest, so only these are joined.
+    """
+    templates = work.store(templates.withColumn("pattern", F.xxhash64("constants")))
+    if templates.isEmpty():
+        return ranked.select(*_VARIANT, F.lit("").alias("template")).limit(0)
+    rarest = F.slice("constants", 1, (F.size("constants") - F.col("quorum") + 1).cast("int"))
+    keys = templates.select("pattern", F.explode(rarest).alias("field"))
+    pairs = lookup(_field_names(ranked), measure_stored(keys), ["field"], "inner")
+    paired = ranked.join(pairs.drop("field").distinct(), _VARIANT)
+    fits = work.store(
+        lookup(paired, measure_stored(templates.drop(*_BARS)), ["pattern"], "inner")
+        .where(F.size(F.array_intersect("fields.field", "constants")) >= F.col("quorum"))
+        .select(*_VARIANT, "n_docs", "needed", "pattern", "template")
+    )
+    work.release(templates)
+    enough = fits.groupBy("pattern").agg((F.sum("n_docs") >= F.min("needed")).alias("enough"))
+    fits = lookup(fits, enough.where("enough"), ["pattern"], "left_semi")
+    return fits.select(*_VARIANT, "template")
+
+
+def _field_names(ranked: DataFrame) -> DataFrame:
+    return ranked.select(*_VARIANT, F.explode("fields.field").alias("field"))
 
 
 def _tokens(line: Column) -> Column:

@@ -4,42 +4,74 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from doorstep.llm import queries
 from doorstep.llm.line_templates import VARIABLE_TOKEN, TemplateTree
 from tests.llm.corpus import documents, prose, stored_rows
 
 
+def leaf_templates(lines, needed, min_constant):
+    """Each template of one leaf with the lines that fit it; ``lines`` maps each to its ids."""
+    size = len(next(iter(lines)))
+    quorum = next(n for n in range(1, size + 1) if n / size >= min_constant)
+
+    def weight(some):
+        return sum(len(lines[line]) for line in some)
+
+    def support(some):
+        return Counter(field for line in some for field in enumerate(line) for _ in lines[line])
+
+    def fitting(constants):
+        fit = {line for line in lines if len(constants & set(enumerate(line))) >= quorum}
+        return fit if weight(fit) >= needed else set()
+
+    found, voters = {}, set(lines)
+    while weight(voters) >= needed:
+        counts = support(voters)
+        anchors = {line: sorted(enumerate(line), key=counts.get)[-quorum] for line in voters}
+        voters = {line for line in voters if counts[anchors[line]] > 1}
+        for place, token in {anchors[line] for line in voters}:
+            holders = [line for line in voters if line[place] == token]
+            if (total := weight(holders)) >= needed:
+                won = frozenset(field for field, n in support(holders).items() if 2 * n > total)
+                found[won] = fitting(won)
+        if voters == (voters := voters.difference(*found.values())):
+            break
+    counts, alike = support(lines), defaultdict(set)
+    for line in set(lines).difference(*found.values()):
+        alike[frozenset(field for field in enumerate(line) if counts[field] >= needed)].add(line)
+    return found | {own: some for own, some in alike.items() if len(own) >= quorum}
+
+
 def brute_force(rows, min_docs=5, depth=3, min_constant=0.7):
-    def fields(line):
+    def parsed(line):
         tokens = re.findall(r"\S+", line, re.ASCII)
         masked = ["<*>" if re.search(VARIABLE_TOKEN, token) else token for token in tokens]
-        leaf = len(tokens), *masked[:depth]
-        return tuple(
-            (leaf, *field) for field in enumerate(tokens if set(masked) == {"<*>"} else masked)
-        )
-
-    def template(line):
-        kept = [field[2] if support[field] >= min_docs else None for field in fields(line)]
-        if kept and sum(map(bool, kept)) / len(kept) >= min_constant:
-            return tuple(token or "<*>" for token in kept)
-        return None
-
-    lines = [(doc_id, line) for doc_id, text in rows for line in text.split("\n")]
-    support = Counter(
-        field for _, found in {(n, fields(line)) for n, line in lines} for field in found
-    )
-    users = defaultdict(set)
-    for doc_id, line in lines:
-        users[template(line)].add(doc_id)
-    users[None] = set()
+        return (len(tokens), *masked[:depth]), tuple(tokens if set(masked) == {"<*>"} else masked)
+
+    leaves = defaultdict(lambda: defaultdict(set))
+    for doc_id, text in rows:
+        for leaf, line in map(parsed, text.split("\n")):
+            if line:
+                leaves[leaf][line].add(doc_id)
+    dropped = set()
+    for lines in leaves.values():
+        needed = min_docs
+        for fit in leaf_templates(lines, needed, min_constant).values():
+            if len(set().union(*(lines[line] for line in fit))) >= needed:
+                dropped |= fit
     return {
-        doc_id: "\n".join(
-            line for line in text.split("\n") if len(users[template(line)]) < min_docs
-        )
+        doc_id: "\n".join(line for line in text.split("\n") if parsed(line)[1] not in dropped)
         for doc_id, text in rows
     }
 
 
+def cleaned_texts(spark, texts, **options):
+    found = TemplateTree().drop_lines(documents(spark, list(enumerate(texts))), **options)
+    return [text for _, text in sorted(found.select("doc_id", "text").collect())]
+
+
 def site(n_pages):
     rng = random.Random(1)
     bodies = [f"It is the {prose(rng, 4)}\n\n{n} {n + 1} {n + 2}" for n in range(n_pages)]
@@ -55,6 +87,20 @@ def test_variable_fields_are_generalised_and_prose_is_not(spark, at_any_size):
     ]
 
 
+@pytest.mark.parametrize("n_docs", [100, 20_000])
+def test_footers_with_two_word_fields_go_at_any_corpus_size(spark, n_docs):
+    rng = random.Random(2)
+    # The names are made up for the test.
+    names = [prose(rng, 3).replace(" ", "").title() for _ in range(2000)]
+    bodies = [f"This page was {prose(rng, 7)}" for _ in range(n_docs)]
+    texts = [
+        f"{body}\nThis page was {'first written' if n < 8 else 'last edited'} by "
+        f"{rng.choice(names[:1000])} {rng.choice(names[1000:])} on 2024-01-{n % 28 + 1}"
+        for n, body in enumerate(bodies)
+    ]
+    assert cleaned_texts(spark, texts) == bodies
+
+
 def test_odd_rows_keep_their_other_lines_and_columns(spark):
     bodies, rows = site(5)
     long_text = "\n".join(
