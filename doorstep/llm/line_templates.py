@@ -31,8 +31,9 @@ class TemplateTree:
     """Finds the templates that recur in at least ``min_docs`` documents.
 
     Lines end at line feeds, and tokens at white space. The tree branches on ``depth`` leading
-    tokens. A line has a template only if a share of ``min_constant`` of its tokens is constant or
-    variable at sight, which keeps prose that merely begins alike from being generalised.
+    tokens. A line counts for every template of its leaf whose constants it has in a share of
+    ``min_constant`` of its places; tokens that are variable at sight agree with each other. So
+    edited copies go with their original, and prose that merely begins alike stays.
     """
 
     min_docs: int = 5
@@ -151,7 +152,7 @@ class TemplateTree:
             voters = work.store(_ranked(outvoted))
             found = found.unionByName(_fitting(ranked, _voted(voters), work))
         rest = ranked.join(found, _VARIANT, "left_anti")
-        found = found.unionByName(_own_templates(rest).select(*found.columns))
+        found = found.unionByName(_fitting(ranked, _repeated(rest), work))
         templates = work.store(found.withColumn("template_id", F.unhex(F.md5("template"))))
         work.release(ranked)
         return templates
@@ -212,9 +213,15 @@ def _outvoted(voters: DataFrame, found: DataFrame) -> DataFrame:
     return lookup(marked.where(F.isnull("settled")), leaves, ["leaf"], "left_semi")
 
 
-def _own_templates(ranked: DataFrame) -> DataFrame:
-    """Each line with just its rare tokens as variables: a line can recur and yet win no vote."""
-    return _with_template(ranked, lambda field: field.support >= F.col("needed"))
+def _repeated(ranked: DataFrame) -> DataFrame:
+    """The templates of lines that are equal but for their rare tokens, which need win no vote."""
+    return (
+        _with_template(ranked, lambda field: field.support >= F.col("needed"))
+        .groupBy(*_BARS, "template", "constants")
+        .agg(F.sum("n_docs").alias("n_docs"))
+        .where(F.col("n_docs") >= F.col("needed"))
+        .drop("n_docs")
+    )
 
 
 def _with_template(rows: DataFrame, is_constant: Callable[[Column], Column]) -> DataFrame:

@@ -41,7 +41,7 @@ def leaf_templates(lines, needed, min_constant):
     counts, alike = support(lines), defaultdict(set)
     for line in set(lines).difference(*found.values()):
         alike[frozenset(field for field in enumerate(line) if counts[field] >= needed)].add(line)
-    return found | {own: some for own, some in alike.items() if len(own) >= quorum}
+    return found | {own: fitting(own) for own, some in alike.items() if weight(some) >= needed}
 
 
 def brute_force(rows, min_docs=5, depth=3, min_constant=0.7):
@@ -101,6 +101,17 @@ def test_footers_with_two_word_fields_go_at_any_corpus_size(spark, n_docs):
     assert cleaned_texts(spark, texts) == bodies
 
 
+def test_an_edited_line_goes_with_a_line_that_recurs_without_a_majority(spark):
+    crowd = [
+        " ".join("abcdefg"[(start + step * place) % 7] for place in range(7))
+        for start in range(7)
+        for step in range(7)
+    ]
+    lines = [f"It is the {words}" for words in crowd]
+    texts = [*lines * 5, "It is the a a a a a y z", "It is the a a v w x y z"]
+    assert cleaned_texts(spark, texts) == [""] * (len(texts) - 1) + texts[-1:]
+
+
 def test_odd_rows_keep_their_other_lines_and_columns(spark):
     bodies, rows = site(5)
     long_text = "\n".join(

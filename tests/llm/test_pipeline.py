@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 
 SCHEMAS = {
     "documents": {
@@ -56,5 +56,27 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert digests[doc_id] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def deduplicated(spark, texts):
+    docs = documents(spark, list(enumerate(texts)))
+    docs = corpus_pipeline.drop_boilerplate(spark, docs, "").localCheckpoint()
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    return dict(docs.select("doc_id", "text").collect())
+
+
+def test_a_large_group_of_edited_copies_leaves_no_remnants(spark):
+    rng = random.Random(2)
+    lines = [prose(rng, n_words) for n_words in (30, 45, 60, 80, 40, 70)]
+
+    def edited_copy():
+        words = [line.split() for line in lines]
+        for line in rng.sample(words, 3):
+            # The first three words choose a line's leaf, within which it is compared.
+            line[rng.randrange(3, len(line))] = prose(rng, 1)
+        return "\n".join(map(" ".join, words))
+
+    texts = [prose(rng, 90), "\n".join(lines), *(edited_copy() for _ in range(60))]
+    assert deduplicated(spark, texts) == dict(enumerate(texts[:2]))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
