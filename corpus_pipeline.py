@@ -30,10 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a recurring line only in its first document, and drop those that lose all their text.
 
-    Were it dropped there too, a text that was copied often enough would vanish altogether.
+    Were it dropped there too, a text that was copied often enough would vanish altogether. Long
+    lines of only a few documents wait for the next stage: without them, a copy would no longer
+    resemble its original, and its short lines would survive.
     """
+    return _without_recurring_lines(docs, TemplateTree(long_docs=TemplateTree.min_docs))
+
+
+def _without_recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     carried = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    cleaned = TemplateTree().drop_lines(carried, keep_first=True)
+    cleaned = tree.drop_lines(carried, keep_first=True)
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         updated = updated.withField(
@@ -44,9 +50,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every class of near duplicates; rows without an id all stay."""
+    """Keep the smallest id of every class of near duplicates; rows without an id all stay.
+
+    A long line that the remaining documents still share is then left only in the first of them.
+    """
     later = JaccardJoin().classes(docs).where(F.col("doc_id") != F.col("class_id"))
-    return lookup(docs, later.select("doc_id"), ["doc_id"], "left_anti")
+    distinct = lookup(docs, later.select("doc_id"), ["doc_id"], "left_anti")
+    return _without_recurring_lines(distinct, TemplateTree())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.frames import Workspace, attach, let, spread, text_or_empty, texts_of
-from doorstep.operators.lookup import lookup, measure_stored
+from doorstep.operators.lookup import lookup, measure, measure_stored
 
 WILDCARD = "<*>"
 # Tokens that are variable at sight: numbers, dates, identifiers, mail and web addresses.
@@ -30,6 +30,8 @@ _BARS = ["quorum", "needed"]
 class TemplateTree:
     """Finds the templates that recur in at least ``min_docs`` documents.
 
+    A line of over ``long_tokens`` tokens does not recur by chance, so ``long_docs`` suffice for it.
+
     Lines end at line feeds, and tokens at white space. The tree branches on ``depth`` leading
     tokens. A line counts for every template of its leaf whose constants it has in a share of
     ``min_constant`` of its places; tokens that are variable at sight agree with each other. So
@@ -39,6 +41,8 @@ class TemplateTree:
     min_docs: int = 5
     depth: int = 3
     min_constant: float = 0.7
+    long_tokens: int = 50
+    long_docs: int = 2
 
     def templates(self, docs: DataFrame) -> DataFrame:
         """Each recurring ``template``, with ``n_docs`` and the smallest id as ``first_doc``."""
@@ -87,7 +91,8 @@ class TemplateTree:
     def _mine(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         """The recurring templates, and the ``template_id`` of every line that has any template."""
         lines = work.store(self._parsed_lines(docs))
-        busy = lines.groupBy("leaf").count().where(F.col("count") >= self.min_docs).select("leaf")
+        sizes = lines.groupBy("leaf", "needed").count()
+        busy = sizes.where(F.col("count") >= F.col("needed")).select("leaf")
         candidates = work.store(
             lookup(lines, busy, ["leaf"], "left_semi")
             .select(*_LINE, "leaf", let(_tokens(F.col("line")), _masked_line).alias("masked"))
@@ -108,18 +113,24 @@ class TemplateTree:
         recurring = work.store(
             uses.groupBy("template_id")
             .agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("first_doc"))
-            .where(F.col("n_docs") >= self.min_docs)
             .join(templates.select("template_id", "template").distinct(), "template_id")
+            .where(F.col("n_docs") >= self._needed(F.split("template", " ")))
             .select("template_id", "template", "n_docs", "first_doc")
         )
         work.release(candidates, variants, templates)
         return recurring, uses
 
+    def _needed(self, tokens: Column) -> Column:
+        """In how many documents a line of these tokens must be to count as recurring."""
+        is_long = F.size(tokens) > self.long_tokens
+        return F.when(is_long, min(self.long_docs, self.min_docs)).otherwise(self.min_docs)
+
     def _parsed_lines(self, docs: DataFrame) -> DataFrame:
         """Every line that is not blank, with the ``leaf`` of the tree that it ends in."""
 
         def leaf(tokens: Column) -> Column:
-            return F.xxhash64(F.size(tokens), F.transform(F.slice(tokens, 1, self.depth), _masked))
+            name = F.xxhash64(F.size(tokens), F.transform(F.slice(tokens, 1, self.depth), _masked))
+            return F.struct(name.alias("leaf"), self._needed(tokens).alias("needed"))
 
         numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
         return (
@@ -127,11 +138,46 @@ class TemplateTree:
             .withColumn("text_hash", F.xxhash64("text"))
             .select("doc_id", "text_hash", numbered)
             .where(F.col("line").rlike(r"\S"))
-            .withColumn("leaf", let(_tokens(F.col("line")), leaf))
+            .select("*", F.inline(F.array(let(_tokens(F.col("line")), leaf))))
         )
 
     def _generalised(self, variants: DataFrame, work: Workspace) -> DataFrame:
         """Each distinct line with every template that it fits."""
+        crowded = measure(variants.groupBy("leaf").count().where("count > 2").select("leaf"))
+        found = self._paired(lookup(variants, crowded, ["leaf"], "left_anti"))
+        if crowded.figures.n_rows:
+            voters = lookup(variants, crowded, ["leaf"], "left_semi")
+            found = found.unionByName(self._elected(voters, work))
+        return work.store(found.withColumn("template_id", F.unhex(F.md5("template"))))
+
+    def _quorum(self, tokens: Column) -> Column:
+        return F.greatest(F.ceil(F.size(tokens) * self.min_constant - 1e-9), F.lit(1))
+
+    def _paired(self, variants: DataFrame) -> DataFrame:
+        """The outcome of the vote in leaves of one or two distinct lines, without a row per token.
+
+        Two lines that agree share a template: the commoner line, or in a tie what both have.
+        """
+        line = F.struct("n_docs", "variant", "masked")
+        pairs = variants.groupBy("leaf").agg(F.min(line).alias("minor"), F.max(line).alias("major"))
+        minor, major = F.split("minor.masked", " "), F.split("major.masked", " ")
+
+        def shared(common: Column) -> Column:
+            is_tie = F.col("minor.n_docs") == F.col("major.n_docs")
+            tied = F.when(is_tie, F.array_join(common, " ", WILDCARD))
+            agree = F.size(F.array_compact(common)) >= self._quorum(common)
+            return F.when(agree, F.coalesce(tied, "major.masked"))
+
+        common = F.zip_with(minor, major, lambda one, other: F.when(one == other, one))
+        differ = F.col("minor.variant") != F.col("major.variant")
+        return (
+            pairs.withColumn("shared", F.when(differ, let(common, shared)))
+            .select("leaf", "shared", F.inline(F.array_distinct(F.array("minor", "major"))))
+            .select(*_VARIANT, F.coalesce("shared", "masked").alias("template"))
+        )
+
+    def _elected(self, variants: DataFrame, work: Workspace) -> DataFrame:
+        """The outcome of the vote in leaves of any size."""
 
         def field(token: Column, place: Column) -> Column:
             name = F.xxhash64("leaf", place, token)
@@ -141,8 +187,8 @@ class TemplateTree:
         parsed = variants.select(
             *_VARIANT,
             "n_docs",
-            F.greatest(F.ceil(F.size(tokens) * self.min_constant - 1e-9), F.lit(1)).alias("quorum"),
-            F.lit(self.min_docs).alias("needed"),
+            self._quorum(tokens).alias("quorum"),
+            self._needed(tokens).alias("needed"),
             F.transform(tokens, field).alias("fields"),
         )
         ranked = voters = work.store(_ranked(parsed))
@@ -153,9 +199,8 @@ class TemplateTree:
             found = found.unionByName(_fitting(ranked, _voted(voters), work))
         rest = ranked.join(found, _VARIANT, "left_anti")
         found = found.unionByName(_fitting(ranked, _repeated(rest), work))
-        templates = work.store(found.withColumn("template_id", F.unhex(F.md5("template"))))
         work.release(ranked)
-        return templates
+        return found
 
 
 def _ranked(variants: DataFrame) -> DataFrame:
@@ -183,7 +228,7 @@ def _voted(ranked: DataFrame) -> DataFrame:
     anchors = ranked.select(F.col("anchor").alias("field")).distinct()
     held = lookup(_field_names(ranked), anchors, ["field"], "left_semi")
     votes = (
-        ranked.join(held, _VARIANT)
+        ranked.join(held.hint("merge"), _VARIANT)
         .select(F.col("field").alias("anchor"), *_BARS, "n_docs", F.inline("fields"))
         .groupBy("anchor", *_BARS, "support", "place", "token", "field")
         .agg(F.sum("n_docs").alias("votes"))
@@ -248,7 +293,7 @@ def _fitting(ranked: DataFrame, templates: DataFrame, work: Workspace) -> DataFr
     rarest = F.slice("constants", 1, (F.size("constants") - F.col("quorum") + 1).cast("int"))
     keys = templates.select("pattern", F.explode(rarest).alias("field"))
     pairs = lookup(_field_names(ranked), measure_stored(keys), ["field"], "inner")
-    paired = ranked.join(pairs.drop("field").distinct(), _VARIANT)
+    paired = ranked.join(pairs.drop("field").distinct().hint("merge"), _VARIANT)
     fits = work.store(
         lookup(paired, measure_stored(templates.drop(*_BARS)), ["pattern"], "inner")
         .where(F.size(F.array_intersect("fields.field", "constants")) >= F.col("quorum"))

@@ -56,8 +56,8 @@ def brute_force(rows, min_docs=5, depth=3, min_constant=0.7):
             if line:
                 leaves[leaf][line].add(doc_id)
     dropped = set()
-    for lines in leaves.values():
-        needed = min_docs
+    for (size, *_), lines in leaves.items():
+        needed = 2 if size > 50 else min_docs
         for fit in leaf_templates(lines, needed, min_constant).values():
             if len(set().union(*(lines[line] for line in fit))) >= needed:
                 dropped |= fit
@@ -112,6 +112,14 @@ def test_an_edited_line_goes_with_a_line_that_recurs_without_a_majority(spark):
     assert cleaned_texts(spark, texts) == [""] * (len(texts) - 1) + texts[-1:]
 
 
+def test_a_long_line_recurs_from_two_documents(spark):
+    rng = random.Random(3)
+    copied, edited, short, chorus = (prose(rng, n_words) for n_words in (51, 60, 50, 60))
+    kept = [short] * 4 + [f"{chorus}\n{chorus}", f"{short} once more\n{short} and again"]
+    texts = [copied, copied, f"{edited} one", f"{edited} two", *kept]
+    assert cleaned_texts(spark, texts) == [""] * 4 + kept
+
+
 def test_odd_rows_keep_their_other_lines_and_columns(spark):
     bodies, rows = site(5)
     long_text = "\n".join(

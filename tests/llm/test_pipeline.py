@@ -78,5 +78,13 @@ def test_a_large_group_of_edited_copies_leaves_no_remnants(spark):
     assert deduplicated(spark, texts) == dict(enumerate(texts[:2]))
 
 
+def test_a_passage_of_two_documents_stays_once_and_a_copy_goes_whole(spark):
+    rng = random.Random(3)
+    passage, first, second = prose(rng, 60), prose(rng, 40), prose(rng, 40)
+    copied = f"{prose(rng, 70)}\n{prose(rng, 20)}"
+    texts = [f"{first}\n{passage}", f"{passage}\n{second}", copied, copied]
+    assert deduplicated(spark, texts) == {0: texts[0], 1: second, 2: copied}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
