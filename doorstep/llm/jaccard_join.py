@@ -1,9 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with equal n-gram sets are reduced to one. The others meet under shared prefixes of an LSH
-forest, where their similarity is verified exactly. The search begins with whole keys and shortens
-the prefix until a link as weak as the weakest one seen is found with the target recall, so a corpus
-of close copies never pays for the large nodes near the root.
+forest, where their similarity is verified exactly. The search begins with whole keys and then
+shortens the prefix so far that a link right at the threshold is found with the target recall. The
+links already found say nothing about weaker ones, so they never end the search early.
 
 A node is verified in tiles of bounded size. A tile returns one row per document, with a count of
 links and one edge of a spanning tree, so the pairs of a large group never become rows.
@@ -27,7 +27,7 @@ from doorstep.operators.lookup import lookup
 _BATCH_BYTES = 4 << 20
 _LINKS_AT_ONCE = 8192
 _SKETCH_SCHEMA = "doc_id long, text_hash long, fingerprint binary, size long, signature binary"
-_LINK_SCHEMA = "node long, parent long, n_links long, weakest double"
+_LINK_SCHEMA = "node long, parent long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -90,12 +90,11 @@ class JaccardJoin:
         )
 
     def _search(self, texts: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
-        """Verify the nodes of ever shorter prefixes, and return the rows of all tiles."""
+        """Verify the nodes of whole keys, then of the shortest prefix; return all tiles' rows."""
         shortest = self.forest.prefix_for(self.threshold, self.recall)
         tries = work.store(self.forest.tries(distinct, shortest))
         links = seen = searched = None
-        prefix = self.forest.depth
-        while searched is None or prefix < searched:
+        for prefix in dict.fromkeys([self.forest.depth, shortest]):
             leaves = self.forest.below(tries, prefix)
             nodes = self._nodes(leaves)
             nodes = work.store(nodes if seen is None else nodes.join(seen, "members", "left_anti"))
@@ -104,8 +103,7 @@ class JaccardJoin:
             work.release(seats)
             links = found if links is None else links.unionByName(found)
             seen = nodes if seen is None else seen.unionByName(nodes)
-            weakest = links.agg(F.min("weakest")).first()[0] or self.threshold
-            searched, prefix = prefix, self.forest.prefix_for(weakest, self.recall)
+            searched = prefix
         work.release(tries)
         return links
 
@@ -178,9 +176,8 @@ class JaccardJoin:
         n_links = np.zeros(len(ids), np.int64)
         np.add.at(n_links, one, copies[other])
         np.add.at(n_links, other, copies[one])
-        weakest = np.full(len(ids), similarity[row, column].min())
-        columns = [ids, ids[_smallest_reachable(len(ids), one, other)], n_links, weakest]
-        return pa.table(columns, names=["node", "parent", "n_links", "weakest"]).filter(n_links > 0)
+        columns = [ids, ids[_smallest_reachable(len(ids), one, other)], n_links]
+        return pa.table(columns, names=["node", "parent", "n_links"]).filter(n_links > 0)
 
 
 def _seats(leaves: DataFrame, nodes: DataFrame) -> DataFrame:

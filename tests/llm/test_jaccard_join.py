@@ -76,6 +76,17 @@ def test_an_empty_table_and_an_id_with_two_texts(spark):
     ) == [(1, 1, 0), (2, 2, 0)]
 
 
+def test_close_copies_do_not_hide_a_lone_link_at_the_threshold(spark):
+    rng = random.Random(5)
+    texts = [text for _ in range(2000) for text in (prose(rng, 54),) * 2]
+    texts[1::2] = [" ".join(text.split()[:44]) for text in texts[1::2]]
+    signatures = Forest().signatures(shingle_sets(pa.array(texts), 5))
+    share_a_key = (signatures[::2] == signatures[1::2]).all(axis=2).any(axis=1)
+    lone, copied = 2 * np.flatnonzero(~share_a_key)[0], prose(rng, 200)
+    rows = list(enumerate([*texts[lone : lone + 2], copied, f"{copied} end"]))
+    assert joined(spark, rows) == [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1)]
+
+
 def test_the_prefix_shortens_as_links_get_weaker():
     forest = Forest()
     assert [forest.prefix_for(s, 0.99999) for s in (0.95, 0.85, 0.8, 0.6)] == [8, 7, 5, 2]
