@@ -96,10 +96,13 @@ def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items; if so, which, and the closest one's distance."""
+    """Whether each document holds benchmark items; if so, which, and the closest one's distance.
+
+    A long line of an item counts as that item, so the distance may be that of such a line.
+    """
     docs, items = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
-    leaks = decontamination.find_leaks(docs, items)
+    leaks = decontamination.find_leaks(docs, decontamination.with_long_lines(items))
     found = leaks.groupBy("doc_id").agg(item_ids, F.min("distance").alias("distance"))
     return (
         docs.select("doc_id")

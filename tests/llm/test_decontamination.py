@@ -92,6 +92,15 @@ def test_a_long_line_betrays_its_item(spark):
     assert sorted(row.doc_id for row in found.collect()) == [0, 2]
 
 
+def test_the_query_reports_one_long_line_of_an_item(spark, tmp_path):
+    rng = random.Random(5)
+    lines = [prose(rng, 25), prose(rng, 6), prose(rng, 25)]
+    items_table(spark, [(7, "\n".join(lines))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, list(enumerate(lines))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.benchmark_leaks(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {0: [7], 1: None, 2: [7]}
+
+
 def test_the_query_finds_exactly_the_quoted_items(spark, medium_dir):
     items = stored_rows(medium_dir, "benchmark", "item_id", "text")
     quoted = {
