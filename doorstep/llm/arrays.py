@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,36 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return part, np.arange(len(part)) - bounds_of(sizes)[part]
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative 64-bit integers, and each one's place among them.
+
+    Where a value and its position fit in one word, a plain sort of the words is much the quickest.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        return np.unique(values, return_inverse=True)
+    words = values.view(np.uint64) << bits
+    words |= np.arange(len(values), dtype=np.uint64)
+    words.sort()
+    order = (words & (1 << bits) - 1).view(np.int64)
+    words >>= bits
+    first = np.ones(len(values), bool)
+    first[1:] = words[1:] != words[:-1]
+    places = np.empty(len(values), np.int64)
+    found = words[first].view(values.dtype)
+    first[:1] = False
+    places[order] = np.cumsum(first, dtype=np.min_scalar_type(len(values)))
+    return found, places
+
+
+def deal(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions in stable order of their buckets; each bucket that occurs; and its size."""
+    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    starts, sizes = runs(narrow[order])
+    return order, narrow[order[starts]].astype(np.int64), sizes
+
+
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket number that occurs, ascending, with the positions that hold it, ascending."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
@@ -109,3 +140,25 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
 def unpack_all(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The integers of a column of packed values, end to end."""
     return np.concatenate([unpack(packed, dtype) for packed in column.to_pylist()])
+
+
+def pack_parts(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
+    """Consecutive rows of several columns, compressed into one value for each of ``sizes``.
+
+    A part is a single frame, and all share a compressor, so that a small part costs little.
+    """
+    rows = np.asarray(np.rec.fromarrays(columns)).view(np.uint8).reshape(len(columns[0]), -1)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parts = (rows[start:stop] for start, stop in pairwise(bounds_of(sizes).tolist()))
+    return pa.array([compress(part.T.copy()) for part in parts], pa.binary())
+
+
+def unpack_parts(packed: pa.ChunkedArray, dtypes: Sequence[type]) -> list[np.ndarray]:
+    """The columns of values that ``pack_parts`` made, each with its parts end to end."""
+    row = np.dtype([("", dtype) for dtype in dtypes])
+    frames, decompress = packed.to_pylist(), zstandard.ZstdDecompressor().decompress
+    bounds = bounds_of([zstandard.frame_content_size(frame) // row.itemsize for frame in frames])
+    rows = np.empty((bounds[-1], row.itemsize), np.uint8)
+    for frame, (start, stop) in zip(frames, pairwise(bounds.tolist()), strict=True):
+        rows[start:stop] = np.frombuffer(decompress(frame), np.uint8).reshape(row.itemsize, -1).T
+    return [rows.view(row).ravel()[name] for name in row.names]

@@ -10,6 +10,9 @@ brings equal pairs together, every bucket sorts and reranks its own, and a secon
 the new ranks. A pair leaves a block once however often it occurs, so no passage floods a bucket.
 Pairs travel as compressed columns, a few bytes each. Only equality of prefixes is needed, so pairs
 are dealt to buckets by a hash, which needs no sampled bounds; no rank ever rests on a hash.
+
+Every block writes to every bucket: the messages number the square of the blocks. So blocks
+grow with the corpus for as long as a task can hold them, and a message is a single small frame.
 """
 
 import math
@@ -25,6 +28,8 @@ from doorstep.llm import arrays
 from doorstep.llm.frames import Workspace
 
 _BLOCK_POSITIONS = 1_000_000
+_MAX_BLOCK_POSITIONS = 3_000_000
+_POSITIONS_PER_MESSAGE = 4096
 # This many bytes, read as a number, are their own rank.
 _LITERAL_BYTES = 7
 _DISCARDED = 0
@@ -34,24 +39,29 @@ _REGION_FIELDS = ("doc_id", "text_hash", "start", "size")
 _BLOCK_SCHEMA = "block long, " + ", ".join(
     f"{name} binary" for name in (*_REGION_FIELDS, "index", "ranks")
 )
-_REQUEST_SCHEMA = "bucket long, sender long, n_pairs long, left binary, right binary, tally binary"
+_REQUEST_SCHEMA = "bucket long, sender long, n_pairs long, pairs binary"
 _REPLY_SCHEMA = "bucket long, sender long, answer binary"
 _SPAN_SCHEMA = "doc_id long, text_hash long, start long, stop long"
 
 
 class _Pairs(NamedTuple):
-    """The rank pairs of one block: the distinct ones, and which of them each position has."""
+    """The rank pairs of one block: the distinct ones, and which of them each position has.
+
+    Taken in ``order``, the distinct pairs go to ``buckets`` in consecutive parts of ``sizes``.
+    """
 
     positions: np.ndarray
     which: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    buckets: list[tuple[int, np.ndarray]]
+    order: np.ndarray
+    buckets: np.ndarray
+    sizes: np.ndarray
 
     def per_position(self, answers: np.ndarray) -> np.ndarray:
         """Hand the buckets' answers, in the order of the buckets, back to the positions."""
         per_pair = np.empty_like(answers)
-        per_pair[np.concatenate([rows for _, rows in self.buckets])] = answers
+        per_pair[self.order] = answers
         return per_pair[self.which]
 
 
@@ -77,6 +87,12 @@ def prefix_lengths(width: int) -> list[int]:
     return lengths
 
 
+def block_count(n_positions: int) -> int:
+    """How many blocks, and as many buckets, share ``n_positions``."""
+    wanted = min(n_positions / _BLOCK_POSITIONS, math.sqrt(n_positions / _POSITIONS_PER_MESSAGE))
+    return math.ceil(max(wanted, n_positions / _MAX_BLOCK_POSITIONS))
+
+
 def later_occurrences(regions: DataFrame, width: int, work: Workspace) -> DataFrame:
     """Byte ranges covered by ``width``-byte windows that a smaller ``doc_id`` also holds.
 
@@ -84,8 +100,7 @@ def later_occurrences(regions: DataFrame, width: int, work: Workspace) -> DataFr
     ``text_hash``, ``start`` and an exclusive ``stop``, and may overlap.
     """
     n_positions = regions.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    cores = regions.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_positions / _BLOCK_POSITIONS), cores)
+    n_blocks = max(block_count(n_positions), regions.sparkSession.sparkContext.defaultParallelism)
     lengths = prefix_lengths(width)
     *offsets, last_offset = np.diff(lengths).tolist()
     blocks = work.store(
@@ -113,30 +128,29 @@ def _sort_pairs(
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.one_by_one(batches):
             pairs = _pairs(block, offset, n_buckets)
-            columns = {"left": pairs.left, "right": pairs.right, "tally": tally(block, pairs)}
-            requests = [
-                {"bucket": bucket, "sender": block["block"], "n_pairs": len(rows)}
-                | {name: arrays.pack(values[rows]) for name, values in columns.items()}
-                for bucket, rows in pairs.buckets
-            ]
-            if requests:
-                yield pa.RecordBatch.from_pylist(requests)
+            if len(pairs.order):
+                sent = [c[pairs.order] for c in (pairs.left, pairs.right, tally(block, pairs))]
+                yield pa.record_batch(
+                    {
+                        "bucket": pairs.buckets,
+                        "sender": np.full(len(pairs.buckets), block["block"]),
+                        "n_pairs": pairs.sizes,
+                        "pairs": arrays.pack_parts(sent, pairs.sizes),
+                    }
+                )
 
     def sort(requests: pa.Table) -> pa.Table:
-        left, right, tallies = (
-            arrays.unpack_all(requests[name], np.int64) for name in ("left", "right", "tally")
-        )
-        places = _dense_ranks(_dense_ranks(left) << 32 | _dense_ranks(right))
+        left, right, tallies = arrays.unpack_parts(requests["pairs"], [np.int64] * 3)
+        places = _dense_ranks(_dense_ranks(left) * len(right) + _dense_ranks(right))
         answers = answer(requests["bucket"][0].as_py(), places, tallies)
-        parts = np.split(answers, np.cumsum(requests["n_pairs"].to_numpy())[:-1])
-        replies = pa.array([arrays.pack(part) for part in parts])
+        replies = arrays.pack_parts([answers], requests["n_pairs"].to_numpy())
         return requests.select(["bucket", "sender"]).append_column("answer", replies)
 
     def receive(home: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(replies):
             return pa.table({})
         (block,) = home.to_pylist()
-        answers = arrays.unpack_all(replies.sort_by("bucket")["answer"], np.int64)
+        (answers,) = arrays.unpack_parts(replies.sort_by("bucket")["answer"], [np.int64])
         return absorb(block, _pairs(block, offset, n_buckets), answers)
 
     requests = blocks.mapInArrow(send, _REQUEST_SCHEMA)
@@ -148,7 +162,7 @@ def _sort_pairs(
 
 
 def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+    return arrays.distinct(values)[1]
 
 
 def _first_ranks(regions: pa.Table, length: int) -> pa.Table:
@@ -170,12 +184,12 @@ def _pairs(block: dict, offset: int, n_buckets: int) -> _Pairs:
     index, ranks = arrays.unpack(block["index"], np.int32), arrays.unpack(block["ranks"], np.int64)
     alive = index != _DISCARDED
     positions = np.flatnonzero(alive[: max(len(alive) - offset, 0)] & alive[offset:])
-    keys = index[positions].astype(np.int64) << 32 | index[positions + offset]
-    keys, which = np.unique(keys, return_inverse=True)
-    left, right = ranks[keys >> 32], ranks[keys & 0xFFFFFFFF]
+    bits = len(ranks).bit_length()
+    keys = index[positions].astype(np.int64) << bits | index[positions + offset]
+    keys, which = arrays.distinct(keys)
+    left, right = ranks[keys >> bits], ranks[keys & (1 << bits) - 1]
     route = arrays.mix(left.view(np.uint64) * arrays.GOLDEN + right.view(np.uint64))
-    buckets = list(arrays.by_bucket(route % np.uint64(n_buckets)))
-    return _Pairs(positions, which, left, right, buckets)
+    return _Pairs(positions, which, left, right, *arrays.deal((route >> 32) * n_buckets >> 32))
 
 
 def _occurrences(block: dict, pairs: _Pairs) -> np.ndarray:

@@ -41,9 +41,7 @@ class _Stretches(NamedTuple):
 
 
 _STRETCH_TYPES = _Stretches(np.uint64, np.int64, np.int32, np.int32)
-_CELL_SCHEMA = "bucket long, settled binary, " + ", ".join(
-    f"{n} binary" for n in _Stretches._fields
-)
+_CELL_SCHEMA = "bucket long, stretches binary"
 _RANGE_SCHEMA = "doc_id long, start int, stop int, affinity long"
 
 
@@ -161,22 +159,18 @@ def _deal_anchors(
         envoy = np.empty(len(counts), np.uint64)
         envoy[which] = place
         route = np.where(settled & (envoy[which] != place), found.anchor + place, found.anchor)
-        cells = [
-            {"bucket": bucket, "settled": arrays.pack(settled[rows])}
-            | {name: arrays.pack(values[rows]) for name, values in found._asdict().items()}
-            for bucket, rows in arrays.by_bucket(route % np.uint64(buckets))
-        ]
-        if cells:
-            yield pa.RecordBatch.from_pylist(cells)
+        order, numbers, sizes = arrays.deal(route % np.uint64(buckets))
+        if len(order):
+            packed = arrays.pack_parts([values[order] for values in (settled, *found)], sizes)
+            yield pa.record_batch({"bucket": numbers, "stretches": packed})
 
 
 def _shared_stretches(cells: pa.Table) -> pa.Table:
-    found = _Stretches(
-        *(arrays.unpack_all(cells[name], kind) for name, kind in _STRETCH_TYPES._asdict().items())
-    )
+    is_settled, *columns = arrays.unpack_parts(cells["stretches"], [np.bool_, *_STRETCH_TYPES])
+    found = _Stretches(*columns)
     which, counts, shared = _census(found)
     settled = np.zeros(len(counts), bool)
-    settled[which[arrays.unpack_all(cells["settled"], np.bool_)]] = True
+    settled[which[is_settled]] = True
     crowded = settled | (counts > _MAX_COMPANIONS)
     kept = np.flatnonzero((shared | settled)[which])
     return pa.table(

@@ -4,9 +4,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from doorstep.llm import prefix_doubling, queries
+from doorstep.llm import arrays, prefix_doubling, queries
 from doorstep.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, prose, stored_rows
 
@@ -70,6 +71,41 @@ def test_prefixes_at_most_double():
     assert prefix_doubling.prefix_lengths(50) == [7, 13, 25, 50]
 
 
+def test_messages_grow_no_faster_than_the_text_while_blocks_stay_bounded():
+    small, large = (prefix_doubling.block_count(n) for n in (250_000_000, 2_000_000_000))
+    assert large**2 <= 8 * small**2
+    assert 10**11 / prefix_doubling.block_count(10**11) <= 3_000_000
+
+
+def test_many_small_parts_share_one_compressor(monkeypatch):
+    made, compressor = [], arrays.zstandard.ZstdCompressor
+    monkeypatch.setattr(
+        arrays.zstandard, "ZstdCompressor", lambda **given: made.append(1) or compressor(**given)
+    )
+    values = np.random.default_rng(0).integers(-(2**62), 2**62, 5000)
+    order, buckets, sizes = arrays.deal(values % 2000)
+    columns = [values[order], values[order] > 0, values[order].astype(np.int32)]
+    packed = arrays.pack_parts(columns, sizes)
+    kinds = [np.int64, np.bool_, np.int32]
+    assert len(made) == 1
+    assert all(map(np.array_equal, arrays.unpack_parts(packed, kinds), columns))
+    assert set(arrays.unpack_parts(packed[7:8], kinds)[0] % 2000) == {buckets[7]}
+
+
+@pytest.mark.parametrize("bits", [3, 54, 55, 62])
+def test_distinct_values_of_any_width(bits):
+    values = np.random.default_rng(bits).integers(0, 2**bits, 500).repeat(2)
+    assert all(map(np.array_equal, arrays.distinct(values), np.unique(values, return_inverse=True)))
+
+
+def test_many_blocks_find_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "block_count", lambda n_positions: 300)
+    rng = random.Random(4)
+    passages = [prose(rng, 15) for _ in range(40)]
+    rows = [(n, f"{prose(rng, 9)} {rng.choice(passages)}") for n in range(120)]
+    assert cut(spark, rows, 50) == brute_force(rows, 50)
+
+
 def test_the_query_on_sample_documents(spark, small_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
