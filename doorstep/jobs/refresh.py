@@ -2,7 +2,8 @@
 
 One scan can move the median weight, its segment's fences and its van's later outcomes, so any
 record may change. The cleaning is therefore computed anew for each batch, but only the deliveries
-that came out differently are written.
+that came out differently are written. They are found from a few narrow columns, so the others are
+never shuffled whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from doorstep.jobs.merging import HISTORY, ORIGIN, SCAN, with_origin
 from doorstep.operators.cleaning import clean
+from doorstep.operators.sieve import Sieve
 from doorstep.schema import CLEANED_COLUMNS
 from doorstep.scratch import stage
 from doorstep.sources.layered import LayeredTable
@@ -39,16 +41,20 @@ class CleanedStore:
         """Take in a batch of the scanner feed; raises ``MissingInputError`` before ``start``."""
         stored = self._cleaned.read()
         self._records.write(with_origin(scans, SCAN).distinct())
-        state = F.struct(*ORIGIN, "zone_id", *_DERIVED).alias("state")
-        fresh = self._full_cleaning().withColumn("state", state)
-        changed = stage(fresh.join(stored.select("key", state), ["key", "state"], "left_anti"))
-        first = self._cleaned.matching(changed, 0).select("key", F.struct(*_DERIVED).alias("first"))
+        fresh = self._full_cleaning()
+        # Led by a number, the join's sort seldom has to compare whole rows.
+        states = ["origin_id", "key", F.struct("origin", "zone_id", *_DERIVED).alias("state")]
+        now, before = fresh.select(states), stored.select(states)
+        differing = stage(now.join(before, now.columns, "left_anti").select("key"))
+        at_start = self._cleaned.matching(differing, 0)
+        first = at_start.select("key", F.struct(*_DERIVED).alias("first"))
         kind = (
             F.when(F.isnull("first"), "new")
             .when(F.col("origin") == SCAN, "replaced")
             .when(F.struct(*_DERIVED) != F.col("first"), "revised")
             .otherwise("same")
         )
+        changed = Sieve(differing).candidates(fresh).join(differing, "key", "left_semi")
         told = changed.join(first, "key", "left").withColumn("change_kind", kind)
         self._cleaned.write(told.select(*stored.columns))
 
@@ -60,7 +66,12 @@ class CleanedStore:
         return self._cleaned.read().select(*CLEANED_COLUMNS, *ORIGIN, "change_kind")
 
     def _full_cleaning(self) -> DataFrame:
-        in_order = self._records.read().withColumn("row_seq", F.struct(*ORIGIN))
+        # No scan replaces a record of the history, so that is read as it lies.
+        records = self._records.written(0)
+        if self._records.version():
+            scans = self._records.read(only=lambda rows: rows.where(F.col("origin") == SCAN))
+            records = records.unionByName(stage(scans))
+        in_order = records.withColumn("row_seq", F.struct(F.col("origin") == SCAN, "origin_id"))
         # All records without an id are one delivery, whose key no id can have.
         key = F.coalesce(F.concat(F.lit("="), "delivery_id"), F.lit("")).alias("key")
-        return clean(in_order, self._aliases).select(key, *CLEANED_COLUMNS, *ORIGIN)
+        return clean(in_order, self._aliases, is_stored=True).select(key, *CLEANED_COLUMNS, *ORIGIN)

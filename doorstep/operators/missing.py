@@ -12,6 +12,8 @@ from doorstep.functions.nulls import nulls_last
 from doorstep.operators.ordered import last_known, with_preceding
 from doorstep.operators.quantiles import median_of
 from doorstep.schema import UNKNOWN_OUTCOME
+from doorstep.scratch import stage
+from doorstep.session import task_rows
 
 
 def forward_fill(
@@ -21,7 +23,8 @@ def forward_fill(
 
     ``order`` is ascending with nulls last. A row without a key belongs to no sequence and gets
     null, even if it had a value. Only rows with a gap are shuffled whole; the others send just
-    their value and its place.
+    their value and its place. If ``n_rows`` says that the table is large, the filled rows are
+    staged, so that reading the result again repeats no shuffle.
     """
     value, has_key = F.col(column), F.col(key).isNotNull()
     sequence = [key, *order, column]
@@ -35,6 +38,8 @@ def forward_fill(
         .where(value.isNull())
         .select(key, *order, F.col("_earlier").alias(column), "_others.*")
     )
+    if (n_rows or 0) > task_rows(rows.sparkSession):
+        filled = stage(filled)
     settled = rows.where(~has_key | value.isNotNull()).withColumn(column, F.when(has_key, value))
     return settled.unionByName(filled)
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.text import names_where
 from doorstep.operators.lookup import lookup
+from doorstep.operators.sieve import Sieve
 from doorstep.operators.top import first_per_group
 from doorstep.schema import RECORD_COLUMNS
+from doorstep.scratch import stage
 
 
 def recency(*tie_breaks: str) -> Column:
@@ -25,6 +27,15 @@ def keep_latest(records: DataFrame, *tie_breaks: str) -> DataFrame:
     return first_per_group(records, ["delivery_id"], [F.desc_nulls_first("delivered_time"), *ties])
 
 
+def rescan_sieve(records: DataFrame) -> Sieve:
+    """A sieve for the ids that occur more than once, null included; only ids are shuffled.
+
+    ``keep_latest`` would keep every record that it rules out.
+    """
+    repeated = records.groupBy("delivery_id").count().where(F.col("count") > 1)
+    return Sieve(stage(repeated.select("delivery_id")))
+
+
 def conflicts(records: DataFrame) -> DataFrame:
     """For each repeated id: its scans, its versions, where they differ and which one is kept.
 
