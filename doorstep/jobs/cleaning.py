@@ -63,7 +63,7 @@ def run_by_header(
     loaded = ingest.load_by_header(spark, input_dir, f"{output_dir}/ingest")
     refused = metric_rows(loaded.refused, {"refused_files": F.count("*")})
     records = loaded.records.drop("file_columns")
-    return _clean_and_report(records, refused, output_dir, aliases, labels_first)
+    return _clean_and_report(records, refused, output_dir, aliases, labels_first, is_stored=True)
 
 
 def write_cleaned_table(records: DataFrame, aliases: DataFrame, output_dir: str) -> DataFrame:
@@ -85,9 +85,11 @@ def _clean_and_report(
     output_dir: str,
     aliases: DataFrame | None,
     labels_first: bool,
+    is_stored: bool = False,
 ) -> CleaningResult:
     spark = records.sparkSession
-    cleaned = clean(records, default_aliases(spark) if aliases is None else aliases, labels_first)
+    aliases = default_aliases(spark) if aliases is None else aliases
+    cleaned = clean(records, aliases, labels_first, is_stored)
     reports = {
         "cleaned": lambda: cleaned.select(*CLEANED_COLUMNS),
         "quality_before": lambda: quality_metrics(records, RECORD_COLUMNS).unionByName(rejected),

@@ -10,6 +10,7 @@ from doorstep.operators.missing import handle_missing
 from doorstep.operators.outliers import flag_outliers, with_timing
 from doorstep.operators.quality import label_metrics, metric_rows, null_counts
 from doorstep.operators.rescans import keep_latest, rescan_sieve
+from doorstep.operators.sieve import Sieve, is_large
 from doorstep.schema import ANALYSIS, CLEANED_COLUMNS
 from doorstep.scratch import stage
 from doorstep.session import task_rows
@@ -84,8 +85,14 @@ def with_fates(records: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Every record with its ``fate``: ``kept`` as cleaned, ``no_window_end`` or ``duplicate``."""
     kept = cleaned.select("row_seq", *CLEANED_COLUMNS, F.lit("kept").alias("fate"))
     fate = F.when(F.isnull("promised_window_end"), "no_window_end").otherwise("duplicate")
-    others = records.join(kept, "row_seq", "left_anti").withColumn("fate", fate)
-    return kept.unionByName(others, allowMissingColumns=True)
+    if is_large(records):
+        # The missing numbers are found first, so that kept records are not shuffled whole.
+        gone = stage(records.select("row_seq").join(kept, "row_seq", "left_anti"))
+        is_gone = F.col("row_seq").eqNullSafe(F.col("_gone"))
+        others = Sieve(gone).candidates(records).join(gone.toDF("_gone"), is_gone, "left_semi")
+    else:
+        others = records.join(kept, "row_seq", "left_anti")
+    return kept.unionByName(others.withColumn("fate", fate), allowMissingColumns=True)
 
 
 def analysis_view(cleaned: DataFrame) -> DataFrame:

@@ -25,12 +25,19 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Text may hold line breaks, so a reader cannot split a file. This keeps each one task-sized.
 _ROWS_PER_FILE = 1_000_000
 
+# The quickest level already shrinks delivery records to under a third.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``rows`` as a folder of headed CSV files, by default in place of earlier output."""
+
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", gzip: bool = False) -> None:
+    """Write ``rows`` as a folder of headed CSV files, by default in place of earlier output.
+
+    With ``gzip`` they are compressed, which costs no parallelism since they are read whole anyway.
+    """
     (
         rows.write.mode(mode)
         .options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+        .options(**(_GZIP if gzip else {}))
         .csv(path)
     )
 

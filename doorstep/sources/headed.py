@@ -7,6 +7,7 @@ be read stops the load; for exports with broken lines, see ``sources.exports``.
 import csv
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +75,20 @@ def read_by_header(spark: SparkSession, folder: str) -> HeadedFiles:
 
 
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The first line of every file, with its carriage return if it has one."""
+    """The first line of every file, with its carriage return if it has one.
+
+    A line that names no delivery column is given as empty. Such lines then collapse as they are
+    read, where otherwise all of them would be sorted to find the first.
+    """
+    line = F.col("value")
+    naming = F.when(reduce(or_, map(line.contains, RECORD_COLUMNS)), line).otherwise("")
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return (
         lines.where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
+        .select(F.col("_metadata.file_path").alias("path"), naming.alias("value"))
         .withColumn("line_id", F.monotonically_increasing_id())
+        .groupBy("path", "value")
+        .agg(F.min("line_id").alias("line_id"))
         .groupBy("path")
         .agg(F.min_by("value", "line_id").alias("header"))
         .withColumn("file_name", files.name_within(spark, folder, F.col("path")))

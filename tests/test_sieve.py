@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from doorstep.operators.sieve import Sieve
-from doorstep.plans import updates, updates_sql
+from doorstep.plans import files, files_sql, updates, updates_sql
 from doorstep.session import BROADCAST_BYTES, TASK_ROWS, configured
+from doorstep.sources.csv_tables import write_csv
+from doorstep.sources.headed import read_by_header
 from tests.support import assert_same_rows, frame, record, run_sql, scan, write_tables
 
 N_RECORDS = 1000
@@ -70,3 +72,18 @@ def test_a_refresh_leaves_untouched_records_out_of_its_shuffles(
     refreshed = updates.cleaning_refresh_job(spark, history_dir)
     assert 0 < sum(shuffled_records + record_shuffles(refreshed)) < N_RECORDS / 2
     assert_same_rows(refreshed, run_sql(history_dir, updates_sql.CLEANING_REFRESH_JOB))
+
+
+def test_kept_records_get_their_fate_without_being_shuffled(spark, history_dir, shuffled_records):
+    fates = files.multiline_export_cleaning_job(spark, history_dir)
+    assert 0 < sum(shuffled_records + record_shuffles(fates)) < N_RECORDS / 4
+    assert_same_rows(fates, run_sql(history_dir, files_sql.MULTILINE_EXPORT_CLEANING_JOB))
+
+
+def test_a_compressed_export_loads_by_header_unchanged(spark, tmp_path):
+    # A label with an empty line and a header inside; made up for the test.
+    label = "\n".join(["North", "", ",".join(reversed(record(0)))])
+    records = frame(spark, [record(1, zone_id=label), record(2)])
+    write_csv(records, str(tmp_path / "export"), gzip=True)
+    assert {path.suffix for path in tmp_path.glob("export/part-*")} == {".gz"}
+    assert_same_rows(read_by_header(spark, str(tmp_path)).records.drop("file_columns"), records)
