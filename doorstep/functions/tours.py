@@ -13,6 +13,7 @@ EXACT_STOPS = 8
 COST_UNIT_M = 10
 _UNREACHABLE = 2**62
 _CURVE_BITS = 31
+_COSTS_IN_CACHE = 16_000
 
 # These functions run in tasks and travel with their job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,8 +21,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def leg_costs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The whole cost units between all points of each set, whose coordinates are in metres."""
-    across, up = (np.subtract(a[:, :, None], a[:, None, :], dtype=float) for a in (x, y))
-    return np.floor(np.sqrt(across**2 + up**2) / COST_UNIT_M).astype(np.int64)
+    x, y = x.astype(float), y.astype(float)
+    costs = np.empty((*x.shape, x.shape[1]), np.int64)
+    step = max(_COSTS_IN_CACHE // x.size, 1)
+    for start in range(0, x.shape[1], step):
+        some = slice(start, start + step)
+        across, up = (a[:, some, None] - a[:, None, :] for a in (x, y))
+        costs[:, some] = np.floor(np.sqrt(across**2 + up**2) / COST_UNIT_M)
+    return costs
 
 
 def short_paths(costs: np.ndarray) -> np.ndarray:
@@ -76,20 +83,27 @@ def _greedy(costs: np.ndarray) -> np.ndarray:
 
 
 def _uncrossed(costs: np.ndarray, paths: np.ndarray) -> np.ndarray:
-    """Reverse stretches of each path for as long as that saves anything (2-opt)."""
-    places, unsettled = np.arange(paths.shape[1]), np.arange(len(paths))
+    """Reverse stretches of each path for as long as that saves anything (2-opt).
+
+    A leg costs the same both ways, so a reversal changes only the two legs at its ends.
+    """
+    size, flat, unsettled = paths.shape[1], costs.ravel(), np.arange(len(paths))
     while len(unsettled):
         path, sets = paths[unsettled], unsettled[:, None]
+        legs, corners = costs[sets, path[:, :-1], path[:, 1:]], sets * size**2
         improved = np.zeros(len(unsettled), bool)
-        for first in places[1:-2]:
-            before, head = path[:, [first - 1]], path[:, [first]]
-            tail, after = path[:, first:-1], path[:, first + 1 :]
-            saved = costs[sets, before, head] + costs[sets, tail, after]
-            saved -= costs[sets, before, tail] + costs[sets, head, after]
-            last = first + saved.argmax(axis=1, keepdims=True)
-            turned = np.where((places >= first) & (places <= last), first + last - places, places)
-            path = np.take_along_axis(path, turned, axis=1)
-            improved |= last[:, 0] > first
+        for first in range(1, size - 2):
+            rows = corners + path[:, first - 1 : first + 1] * size
+            inward = flat.take(rows[:, :1] + path[:, first:-1])
+            onward = flat.take(rows[:, 1:] + path[:, first + 1 :])
+            best = (legs[:, first:] - inward - onward).argmax(axis=1)
+            for one in best.nonzero()[0].tolist():
+                nodes, lengths, reach = path[one], legs[one], best.item(one)
+                last = first + reach
+                nodes[first : last + 1] = nodes[last : first - 1 : -1]
+                lengths[first:last] = lengths[last - 1 : first - 1 : -1]
+                lengths[first - 1], lengths[last] = inward[one, reach], onward[one, reach]
+                improved[one] = True
         paths[unsettled] = path
         unsettled = unsettled[improved]
     return paths

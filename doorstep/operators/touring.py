@@ -21,8 +21,10 @@ from doorstep.schema import STOPS
 from doorstep.scratch import stage
 
 PIECE_STOPS = 1000
-_STOPS_PER_TASK = 50_000
-_COSTS_AT_ONCE = 500_000
+# Pieces of one size share every step of the search, so a task should hold many of each size.
+_STOPS_PER_TASK = 200_000
+_COSTS_AT_ONCE = 8_100_000
+_PIECES_AT_ONCE = 1000
 
 
 def plan_tours(stops: DataFrame, piece_stops: int = PIECE_STOPS) -> DataFrame:
@@ -78,7 +80,7 @@ def _solved(pieces: DataFrame, tasks: int) -> DataFrame:
         for size, depots in set(zip(sizes.tolist(), is_whole.astype(int).tolist(), strict=True)):
             rows = starts[(sizes == size) & (is_whole == depots), None] + np.arange(size)
             rows = np.pad(rows, ((0, 0), (depots, depots)), constant_values=-1)
-            at_once = max(_COSTS_AT_ONCE // rows.shape[1] ** 2, 1)
+            at_once = min(max(_COSTS_AT_ONCE // rows.shape[1] ** 2, 1), _PIECES_AT_ONCE)
             for nodes in np.split(rows, range(at_once, len(rows), at_once)):
                 costs = tours.leg_costs(x[nodes], y[nodes])
                 paths, sets = tours.short_paths(costs), np.arange(len(nodes))[:, None]
@@ -87,7 +89,9 @@ def _solved(pieces: DataFrame, tasks: int) -> DataFrame:
         solved = table.drop_columns("place").append_column("place", [place[:-1]])
         return solved.append_column("cost", [cost[:-1]])
 
-    dealt = pieces.withColumn("task", F.pmod(F.xxhash64(*VAN_DAY, "piece"), F.lit(tasks)))
+    task = F.pmod(F.xxhash64(*VAN_DAY, "piece"), F.lit(tasks)).cast("int")
+    # Hashing the task numbers again would give some partitions several and others none.
+    dealt = pieces.withColumn("task", task).repartitionById(tasks, "task")
     schema = dealt.withColumn("cost", F.col("place")).schema.toNullable()
     return dealt.groupBy("task").applyInArrow(solve, schema)
 

@@ -2,12 +2,13 @@
 
 import math
 import random
+import tracemalloc
 from itertools import groupby, pairwise, permutations
 
 import numpy as np
 import pytest
 
-from doorstep.functions.tours import curve_position
+from doorstep.functions.tours import curve_position, leg_costs, short_paths
 from doorstep.operators.touring import plan_tours
 from doorstep.schema import STOPS
 from tests.support import MONDAY, assert_same_rows, frame, rows_of
@@ -89,3 +90,40 @@ def test_the_curve_moves_one_step_at_a_time():
     x, y = np.indices((16, 16)).reshape(2, -1)
     order = np.argsort(curve_position(x, y))
     assert set(np.abs(np.diff(x[order])) + np.abs(np.diff(y[order]))) == {1}
+
+
+def plain_two_opt(points) -> list[int]:
+    def cost(start, end):
+        return leg(points[start], points[end])
+
+    def saved(first, last):
+        before, head, tail, after = path[first - 1], path[first], path[last], path[last + 1]
+        return cost(before, head) + cost(tail, after) - cost(before, tail) - cost(head, after)
+
+    end, path, earlier = len(points) - 1, [0], None
+    while waiting := [node for node in range(1, end) if node not in path]:
+        path.append(min(waiting, key=lambda node: cost(path[-1], node)))
+    path.append(end)
+    while path != earlier:
+        earlier = path.copy()
+        for first in range(1, end - 1):
+            savings = [saved(first, last) for last in range(first, end)]
+            stretch = slice(first, first + savings.index(max(savings)) + 1)
+            path[stretch] = path[stretch][::-1]
+    return path
+
+
+@pytest.mark.parametrize("reach", [9000, 40])
+def test_sets_solved_together_get_the_paths_of_a_plain_search(reach):
+    points = np.random.default_rng(reach).integers(-reach, reach, (12, 60, 2))
+    found = short_paths(leg_costs(points[..., 0], points[..., 1]))
+    assert found.tolist() == [plain_two_opt(one) for one in points.tolist()]
+
+
+def test_large_sets_fit_side_by_side_in_little_more_than_their_costs():
+    x, y = np.random.default_rng(0).integers(-9000, 9000, (2, 4, 1000))
+    tracemalloc.start()
+    costs = leg_costs(x, y)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.25 * costs.nbytes
