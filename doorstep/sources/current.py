@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.operators.rescans import keep_latest, recency
+from doorstep.operators.rescans import keep_latest, recency, rescan_sieve
+from doorstep.operators.sieve import is_large
 from doorstep.sources.layered import LayeredTable
 
 # The partition of the records that have no dispatch time.
@@ -49,7 +50,7 @@ class CurrentDeliveries:
         new_day = F.coalesce(F.to_date("dispatch_time").cast("string"), F.lit(UNDATED))
         days = F.array_distinct(F.array(new_day, F.coalesce("old_day", new_day)))
         changes = (
-            keep_latest(arrivals, *self._tie_breaks)
+            self._latest(arrivals)
             .join(rivals, "delivery_id", "left")
             .where(F.isnull("rival") | (standing > F.col("rival")))
             .select(*self.schema.names, F.explode(days).alias("day"))
@@ -58,6 +59,13 @@ class CurrentDeliveries:
         self.rows.write(changes, version)
         self._update_index()
 
+    def _latest(self, arrivals: DataFrame) -> DataFrame:
+        """One record per id. Of a large batch, only those with a rival are shuffled for it."""
+        if not is_large(arrivals):
+            return keep_latest(arrivals, *self._tie_breaks)
+        rescanned, single = rescan_sieve(arrivals).split(arrivals)
+        return single.unionByName(keep_latest(rescanned, *self._tie_breaks))
+
     def _update_index(self) -> None:
         """Enter the last update, which a stopped merge may have left out."""
         version = self.rows.version()

@@ -87,3 +87,9 @@ def test_a_compressed_export_loads_by_header_unchanged(spark, tmp_path):
     write_csv(records, str(tmp_path / "export"), gzip=True)
     assert {path.suffix for path in tmp_path.glob("export/part-*")} == {".gz"}
     assert_same_rows(read_by_header(spark, str(tmp_path)).records.drop("file_columns"), records)
+
+
+def test_a_merge_shuffles_the_history_only_to_sort_it_by_date(spark, history_dir, shuffled_records):
+    merged = updates.upsert_scans(spark, history_dir)
+    assert 0 < sum(shuffled_records + record_shuffles(merged)) < 1.25 * N_RECORDS
+    assert_same_rows(merged, run_sql(history_dir, updates_sql.UPSERT_SCANS))
